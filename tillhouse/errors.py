@@ -1,5 +1,7 @@
 """Errors that stop a job for a reason its operator can act on."""
 
+from pyspark.sql import DataFrame
+
 
 class TillhouseError(Exception):
     """Base class of the errors below."""
@@ -25,6 +27,14 @@ class ValidationError(TillhouseError):
     """The warehouse, or the state that a load was about to publish, is inconsistent."""
 
 
+class HistoryError(ValidationError):
+    """The merged product history is inconsistent; ``blockers`` has a row for each product at fault."""
+
+    def __init__(self, message: str, blockers: DataFrame):
+        super().__init__(message)
+        self.blockers = blockers
+
+
 class RunIdInUseError(TillhouseError):
     """The run log already has a run with this id."""
 

@@ -1,6 +1,6 @@
 """Calendar attributes and time literals. None of them depends on the session's time zone."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from tillhouse.schemas import INT, TIME
 
 
+def utc_now() -> datetime:
+    """The current time in UTC, without a zone like every other time here."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def time_literal(moment: datetime | None) -> Column:
     """A wall-clock time as a constant that Spark can push into a Parquet scan."""
     return F.lit(moment and moment.isoformat(sep=" ")).cast(TIME)
@@ -28,16 +33,6 @@ def month_start(time: Column | str) -> Column:
     return F.trunc(F.to_date(time), "month")
 
 
-def month_number(time: Column | str) -> Column:
-    """The month as the number yyyyMM, and 0 for a missing time."""
-    return F.coalesce(F.year(time) * 100 + F.month(time), F.lit(0))
-
-
-def year_quarter(time: Column | str) -> Column:
-    """The quarter as ``2022-Q1``."""
-    return F.concat_ws("-Q", F.lpad(F.year(time).cast("string"), 4, "0"), F.quarter(time).cast("string"))
-
-
 def calendar_attributes(day: Column | str) -> dict[str, Column]:
     """Calendar columns of a date, with English names and the ISO week."""
     return {

@@ -1,11 +1,12 @@
 """Small general-purpose steps that the other operators share."""
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 
 def column(name: str) -> Column:
@@ -19,6 +20,18 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).selectExpr(*nulls).limit(0)
 
 
+def literal_frame(spark: SparkSession, rows: Sequence[Sequence[object]], schema: StructType) -> DataFrame:
+    """A few rows of control data as a frame that lives in the plan and needs no Python worker."""
+    records = json.dumps([dict(zip(schema.names, row, strict=True)) for row in rows], default=str)
+    parsed = F.from_json(F.lit(records), ArrayType(schema), {"mode": "FAILFAST"})
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+
+
+def evaluated(summary: DataFrame) -> DataFrame:
+    """Compute a result with a fixed handful of rows now, so that reading it again costs nothing."""
+    return literal_frame(summary.sparkSession, summary.collect(), summary.schema)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames that have the same column names."""
     return reduce(DataFrame.unionByName, frames)
@@ -55,3 +68,8 @@ def splittable(lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     the lookup gets a shuffle of its own whenever it is too large to broadcast.
     """
     return lookup.withColumns({key: F.get(F.slice(F.array(key), 1, 1), 0) for key in keys})
+
+
+def having_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose ``keys`` occur in ``others``. Either side may have a hot key."""
+    return rows.join(splittable(others.select(*keys).distinct(), keys[:1]), list(keys), "left_semi")

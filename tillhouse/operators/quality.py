@@ -71,26 +71,26 @@ def _is_critical(rules: Sequence[Rule]) -> Column:
     return F.col("rule_name").isin([rule.name for rule in rules if rule.critical])
 
 
-def measure(raw: DataFrame, by: Sequence[str] = ("run_id",), rules: Sequence[Rule] = RULES) -> DataFrame:
+def measure(
+    raw: DataFrame, by: Sequence[str] = ("run_id",), rules: Sequence[Rule] = RULES, also: Sequence[Column] = ()
+) -> DataFrame:
     """One row per group and rule, with its failure counts and status, from a single scan.
 
     Also works on a stream. With no ``by`` columns the whole input is one group, and passes if empty.
+    The aggregates in ``also`` are taken over the same typed lines and follow the other columns.
     """
-    counts = (
-        parse_measures(raw)
-        .groupBy(*by)
-        .agg(F.count("*").alias("total_rows"), *(F.count_if(rule.broken()).alias(rule.name) for rule in rules))
-    )
+    failures = F.struct(*(F.count_if(rule.broken()).alias(rule.name) for rule in rules))
+    counts = parse_measures(raw).groupBy(*by).agg(F.count("*").alias("total_rows"), failures.alias("_failures"), *also)
     per_rule = [
         F.struct(
             F.lit(rule.name).alias("rule_name"),
-            column(rule.name).alias("failed_rows"),
+            F.col("_failures")[rule.name].alias("failed_rows"),
             F.lit(rule.threshold).cast("decimal(15,12)").alias("threshold"),
         )
         for rule in rules
     ]
     failed = _exceeds(F.col("failed_rows"), F.col("total_rows"), F.col("threshold"))
-    return counts.select(*by, "total_rows", F.inline(F.array(*per_rule))).select(
+    return counts.select("*", F.inline(F.array(*per_rule))).select(
         *by,
         "rule_name",
         "failed_rows",
@@ -98,6 +98,7 @@ def measure(raw: DataFrame, by: Sequence[str] = ("run_id",), rules: Sequence[Rul
         F.expr("coalesce(try_divide(100D * failed_rows, total_rows), 0D) as failure_percentage"),
         F.col("threshold").cast("double").alias("threshold_percentage"),
         F.when(failed, "FAIL").otherwise("PASS").alias("status"),
+        *counts.columns[len(by) + 2 :],
     )
 
 
@@ -146,3 +147,9 @@ def account_for_rows(raw: DataFrame, country_codes: DataFrame, rules: Sequence[R
         "if(stopped, received, 0) as stopped",
         *(f"if(stopped, 0, {name}) as {name}" for name in ("dropped", "quarantined", "duplicates", "kept")),
     )
+
+
+def trace_runs(decisions: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each extract's gate decision beside the outcome of the warehouse run with the same id, if any."""
+    outcomes = runs.selectExpr("run_id", "load_mode", "status as load_status", "watermark_end")
+    return decisions.select("run_id", "total_rows", "failed_rules", "stopped").join(outcomes, "run_id", "left")

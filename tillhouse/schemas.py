@@ -17,6 +17,7 @@ from pyspark.sql.types import (
 TEXT = StringType()
 INT = IntegerType()
 LONG = LongType()
+DOUBLE = DoubleType()
 TIME = TimestampNTZType()
 DELIVERED_NUMBER = DecimalType(16, 3)
 PRICE = DecimalType(12, 2)
@@ -87,8 +88,8 @@ QUALITY_METRICS = schema_of(
     rule_name=TEXT,
     failed_rows=LONG,
     total_rows=LONG,
-    failure_percentage=DoubleType(),
-    threshold_percentage=DoubleType(),
+    failure_percentage=DOUBLE,
+    threshold_percentage=DOUBLE,
     status=TEXT,
     job_run_id=TEXT,
     executed_at=TIME,
@@ -174,3 +175,15 @@ BUSINESS_KEYS = {
 DIMENSION_KEYS = {name: schema.names[0] for name, schema in STAR.items() if name != "fact_sales"}
 # Dimensions that are only a key and one column of the sale line.
 MEMBER_DIMENSIONS = ("dim_customer", "dim_country", "dim_invoice")
+
+# The tables that a data folder may hold. Its date dimension need not have calendar attributes.
+STORED_TABLES = {
+    "csv_extracts": CSV_EXTRACTS,
+    "raw_lines": RAW_LINES,
+    "country_codes": COUNTRY_CODES,
+    "cleaned_lines": CLEANED_LINES,
+    "staged_lines": STAGED_LINES,
+    "load_runs": LOAD_RUNS,
+    **STAR,
+    "dim_date": DIM_DATE[:2],
+}
