@@ -21,8 +21,8 @@ _OTHER_TIME_LAYOUTS = (
 )
 
 
-def _padded(pattern: str) -> str:
-    return rf"(?U)\A\s*+{pattern}\s*+\z"
+def _whole(pattern: str) -> str:
+    return rf"\A{pattern}\z"
 
 
 def parse_number(text: Column, kind: DecimalType = DELIVERED_NUMBER) -> Column:
@@ -30,12 +30,10 @@ def parse_number(text: Column, kind: DecimalType = DELIVERED_NUMBER) -> Column:
 
     Null for anything else (``1,000``, ``nan``, ``1.5d``) and for values too large for ``kind``.
     """
-    number = F.regexp_extract(text, _padded(f"({_MANTISSA}(?:[eE][+-]?[0-9]++)?)"), 1)
+    number = F.regexp_extract(strip(text), _whole(f"{_MANTISSA}(?:[eE][+-]?[0-9]++)?"), 0)
     # Rounding 1e-999999999 as a decimal would take minutes, so vanishing values are spotted first.
     vanishes = F.abs(number.try_cast("double")) < 1e-40
-    return (
-        F.when(text.rlike(rf"\A{_MANTISSA}\z"), text).when(vanishes, "0").otherwise(number).try_cast(kind)
-    )
+    return F.when(text.rlike(_whole(_MANTISSA)), text).when(vanishes, "0").otherwise(number).try_cast(kind)
 
 
 def _significant_digits(number: Column) -> Column:
@@ -46,7 +44,7 @@ def parse_identifier(text: Column) -> Column:
     """A whole 64-bit number rewritten plainly: ``007.0`` gives ``7``. Fractions give null."""
     rounded = parse_number(text, DecimalType(19, 0)).try_cast(LONG).cast(TEXT)
     is_whole = _significant_digits(text) == _significant_digits(rounded)
-    return F.when(text.rlike(r"\A[1-9][0-9]{0,17}\z"), text).when(is_whole, rounded)
+    return F.when(text.rlike(_whole("[1-9][0-9]{0,17}")), text).when(is_whole, rounded)
 
 
 def parse_time(text: Column) -> Column:
@@ -55,7 +53,8 @@ def parse_time(text: Column) -> Column:
     The text is cast rather than parsed by pattern, because pattern parsing goes through the
     session's time zone and would move times that fall into a daylight-saving gap.
     """
-    iso = F.when(text.rlike(_padded(_ISO_TIME)), strip(text))
+    text = strip(text)
+    iso = F.when(text.rlike(_whole(_ISO_TIME)), text)
     for layout, rewrite in _OTHER_TIME_LAYOUTS:
-        iso = iso.when(text.rlike(_padded(layout)), F.regexp_replace(text, _padded(layout), rewrite))
+        iso = iso.when(text.rlike(_whole(layout)), F.regexp_replace(text, _whole(layout), rewrite))
     return iso.try_cast(TIME)

@@ -19,14 +19,17 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def squeeze(text: Column | str) -> Column:
+def squeeze(text: Column) -> Column:
     """Strip, and turn each inner run of white space into one space."""
-    return F.trim(F.regexp_replace(text, r"(?U)\s+", " "))
+    # Most text is printable ASCII with single spaces, which is far cheaper to see than to rewrite.
+    may_be_untidy = text.rlike("[^ -~]") | text.contains("  ")
+    return F.trim(F.when(may_be_untidy, F.regexp_replace(text, r"(?U)\s+", " ")).otherwise(text))
 
 
 def is_blank(text: Column) -> Column:
     """True for null and for text that is only white space."""
-    return text.isNull() | ~text.rlike(r"(?U)\S")
+    starts_visibly = (text >= "!") & (text < "\x7f")
+    return text.isNull() | ~(starts_visibly | text.rlike(r"(?U)\S"))
 
 
 def blank_to(text: Column | str, default: str) -> Column:
@@ -35,14 +38,15 @@ def blank_to(text: Column | str, default: str) -> Column:
     return F.when(trimmed != "", trimmed).otherwise(default)
 
 
-def title_case(text: Column | str) -> Column:
+def title_case(text: Column) -> Column:
     """Start every run of letters upper-case: ``BAKER'S 3d`` becomes ``Baker'S 3D``.
 
-    ``initcap`` only sees words that follow a space, so one is put before each run and taken out
-    again afterwards.
+    ``initcap`` only sees words that follow a space. Where a run follows anything else, a space is
+    put before each run and taken out again afterwards.
     """
     spaced = F.regexp_replace(text, r"\p{L}++", " $0")
-    return F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
+    by_runs = F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
+    return F.when(text.rlike(r"[^\p{L} ]\p{L}"), by_runs).otherwise(F.initcap(text))
 
 
 def contains_any(text: Column | str, words: Sequence[str]) -> Column:

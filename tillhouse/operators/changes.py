@@ -32,11 +32,12 @@ def scan_products(raw: DataFrame) -> DataFrame:
     A usable line has a time, a positive quantity and price, a customer and a country. The best is
     the latest, then the dearest, then that of the smallest customer and country.
     """
-    lines = parse_measures(spread(raw)).withColumns({name: strip(name) for name in ("invoiceno", "stockcode", "customerid", "country")})
+    stripped = {name: strip(name) for name in ("invoiceno", "stockcode", "customerid", "country")}
+    lines = parse_measures(spread(raw)).withColumns(stripped)
     usable = F.expr("invoicedate is not null and quantity > 0 and unitprice > 0 and customerid != '' and country != ''")
-    ranked = F.struct(latest_first(F.col("invoicedate")), -F.col("unitprice"), "customerid", "country", "invoicedate", "unitprice")
+    rank = (latest_first(F.col("invoicedate")), -F.col("unitprice"), "customerid", "country")
     return lines.groupBy("stockcode").agg(
-        F.min(F.when(usable, ranked)).alias("best"),
+        F.min(F.when(usable, F.struct(*rank, "invoicedate", "unitprice"))).alias("best"),
         F.max("invoicedate").alias("last_sale"),
         F.bool_or(is_drill()).alias("drilled"),
     )
@@ -77,6 +78,25 @@ def renaming_lines(
     )
 
 
+def change_set_facts(facts: DataFrame, versions: DataFrame, prefix: str = DRILL_INVOICE_PREFIX) -> DataFrame:
+    """The facts of invoices with this prefix, each with the version that its key names, unless it is an ``orphan``."""
+    return (
+        facts.where(is_drill(prefix))
+        .join(versions.drop("stockcode").withColumn("_found", F.lit(True)), "product_key", "left")
+        .selectExpr(
+            "invoiceno",
+            "stockcode",
+            "invoicedate",
+            "product_key",
+            "description",
+            "effective_from",
+            "effective_to",
+            "is_current",
+            "_found is null as orphan",
+        )
+    )
+
+
 def change_set_history(facts: DataFrame, versions: DataFrame, prefix: str = DRILL_INVOICE_PREFIX) -> DataFrame:
     """All versions of the products sold on invoices with this prefix, and those facts per version."""
     drill = facts.where(is_drill(prefix))
@@ -92,12 +112,11 @@ def verify_changes(
     require_columns(facts.columns, ("invoiceno", "stockcode", "invoicedate", "product_key"), "The fact table")
     require_columns(versions.columns, DIM_PRODUCT.names, "The product dimension")
     drill = facts.where(is_drill(prefix))
-    periods = versions.selectExpr("product_key as _version", "effective_from", "effective_to")
     sales = (
-        drill.join(periods, F.expr("product_key = _version"), "left")
+        change_set_facts(facts, versions, prefix)
         .groupBy("stockcode")
         .agg(
-            F.expr("any(_version is null) as orphaned"),
+            F.expr("any(orphan) as orphaned"),
             F.expr("any(invoicedate < effective_from or invoicedate >= effective_to) as outside"),
             F.expr("min(invoicedate) as first_sale"),
             F.expr("if(min(product_key) = max(product_key), min(product_key), null) as only_key"),

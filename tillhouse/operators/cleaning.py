@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.parsing import parse_identifier, parse_number, parse_time
 from tillhouse.functions.text import squeeze, strip, title_case
 from tillhouse.operators.columns import reorder
-from tillhouse.operators.frames import column, splittable
+from tillhouse.operators.frames import column, splittable, with_costly
 from tillhouse.schemas import (
     CLEANED_LINES,
     COUNTRY_CODES,
@@ -24,11 +24,11 @@ MEASURED_FIELDS = ("quantity", "unitprice", "invoicedate")
 
 
 def _normal_text(name: str) -> Column:
-    return F.coalesce(squeeze(name), F.lit(NOT_AVAILABLE))
+    return F.coalesce(squeeze(F.col(name)), F.lit(NOT_AVAILABLE))
 
 
-def _is_dropped_region(country: Column) -> Column:
-    return F.lower(country).isin(*DROPPED_REGIONS)
+def _canonical(name: Column) -> Column:
+    return F.struct(title_case(name).alias("country"), F.lower(name).isin(*DROPPED_REGIONS).alias("dropped"))
 
 
 def trim_extra_text(raw: DataFrame) -> DataFrame:
@@ -41,18 +41,13 @@ def trim_extra_text(raw: DataFrame) -> DataFrame:
 def normalize_text(raw: DataFrame) -> DataFrame:
     """Tidy the white space of the four text fields, fill their nulls, title-case descriptions."""
     fields = {name: _normal_text(name) for name in ("invoiceno", "stockcode", "description", "country")}
-    return raw.withColumns({**fields, "description": title_case(fields["description"])})
+    return raw.withColumns(fields).withColumn("description", title_case(F.col("description")))
 
 
 def parse_measures(raw: DataFrame) -> DataFrame:
     """Type quantity, unit price and sale time; unreadable values become null."""
-    return raw.withColumns(
-        {
-            "quantity": parse_number(F.col("quantity")),
-            "unitprice": parse_number(F.col("unitprice")),
-            "invoicedate": parse_time(F.col("invoicedate")),
-        }
-    )
+    parsers = {"quantity": parse_number, "unitprice": parse_number, "invoicedate": parse_time}
+    return with_costly(raw, {name: parse(F.col(name)) for name, parse in parsers.items()})
 
 
 def coerce_types(raw: DataFrame) -> DataFrame:
@@ -61,12 +56,12 @@ def coerce_types(raw: DataFrame) -> DataFrame:
     return parse_measures(raw).withColumn("customerid", customer)
 
 
-def country_lookup(country_codes: DataFrame) -> DataFrame:
-    """Each lower-cased code or name with its ``_listed_name``; the smallest alpha2 wins a clash."""
+def _country_lookup(country_codes: DataFrame) -> DataFrame:
+    """Each lower-cased code or name with the country ``_listed`` for it; the smallest alpha2 wins a clash."""
     aliases = country_codes.select(
         F.explode(F.array(*map(F.lower, COUNTRY_CODES.names))).alias("_alias"), "alpha2", "country_name"
     )
-    names = aliases.groupBy("_alias").agg(F.min_by("country_name", "alpha2").alias("_listed_name"))
+    names = aliases.groupBy("_alias").agg(_canonical(F.min_by("country_name", "alpha2")).alias("_listed"))
     return splittable(names, ["_alias"])
 
 
@@ -75,18 +70,13 @@ def canonicalize_country(lines: DataFrame, country_codes: DataFrame | None) -> D
 
     Adds ``_matched`` and ``_dropped``. Without a list every spelling stands for itself.
     """
-    if country_codes is None:
-        named = lines.withColumn("_listed_name", F.lit(None).cast(TEXT))
-    else:
-        named = lines.join(country_lookup(country_codes), F.lower("country") == F.col("_alias"), "left")
-    name = F.coalesce("_listed_name", "country")
-    return named.withColumns(
-        {
-            "country": title_case(name),
-            "_matched": F.isnotnull("_listed_name"),
-            "_dropped": _is_dropped_region(name),
-        }
-    ).drop("_alias", "_listed_name")
+    canonical, matched = _canonical(F.col("country")), F.lit(False)
+    if country_codes is not None:
+        lines = lines.join(_country_lookup(country_codes), F.lower("country") == F.col("_alias"), "left")
+        canonical, matched = F.coalesce("_listed", canonical), F.isnotnull("_listed")
+    return lines.withColumns(
+        {"country": canonical["country"], "_matched": matched, "_dropped": canonical["dropped"]}
+    ).drop("_alias", "_listed")
 
 
 def country_spellings(raw: DataFrame, country_codes: DataFrame) -> DataFrame:
@@ -112,7 +102,8 @@ def clean_fields(raw: DataFrame, country_codes: DataFrame | None) -> DataFrame:
     none), and ``_delivered`` keeps the text of those fields so that a line can be repaired.
     """
     kept_text = trim_extra_text(raw).withColumn("_delivered", F.struct(*MEASURED_FIELDS))
-    cleaned = canonicalize_country(coerce_types(normalize_text(kept_text)), country_codes)
+    # Typing comes first, so that a filter on its outcome spares the other lines the work on their text.
+    cleaned = canonicalize_country(normalize_text(coerce_types(kept_text)), country_codes)
     reasons = F.concat_ws(",", *(F.when(F.isnull(name), name) for name in MEASURED_FIELDS))
     return cleaned.withColumn("_reasons", reasons).drop("_matched")
 
@@ -135,8 +126,14 @@ def split_quarantine(cleaned: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def repeated_deliveries(raw: DataFrame) -> DataFrame:
-    """Lines delivered more than once, byte for byte, with their ``copies`` and ``extracts``."""
-    per_extract = raw.groupBy(*REQUIRED_COLUMNS, "run_id").count()
+    """Lines delivered more than once, byte for byte, with their ``copies`` and ``extracts``.
+
+    Counting fingerprints first rules out most lines cheaply. The rest are compared in full.
+    """
+    marked = raw.withColumn("_fingerprint", F.xxhash64(*REQUIRED_COLUMNS))
+    repeated = marked.groupBy("_fingerprint").count().where("count > 1")
+    candidates = marked.join(splittable(repeated, ["_fingerprint"]), "_fingerprint", "left_semi")
+    per_extract = candidates.groupBy(*REQUIRED_COLUMNS, "run_id").count()
     return (
         per_extract.groupBy(*REQUIRED_COLUMNS)
         .agg(F.sum("count").alias("copies"), F.count("run_id").alias("extracts"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.calendar import month_start, year_month
 from tillhouse.functions.sales import NON_COMMERCIAL_WORDS, amount, money_total
 from tillhouse.functions.text import contains_any, first_contained
-from tillhouse.operators.frames import top
+from tillhouse.operators.frames import top, with_costly
 from tillhouse.schemas import EXACT_AMOUNT, NOT_AVAILABLE
 
 RANKING_SIZE = 10
@@ -64,14 +64,10 @@ def top_customers(lines: DataFrame, size: int = RANKING_SIZE) -> DataFrame:
     return _ranking(lines.where(F.col("customerid") != NOT_AVAILABLE), ["customerid"], _total_orders(), size)
 
 
-def is_special() -> Column:
-    """True for lines whose description has a word that marks a service or a stock note."""
-    return contains_any("description", NON_COMMERCIAL_WORDS)
-
-
 def special_records(cleaned: DataFrame) -> DataFrame:
     """The lines of services and stock notes, each with the first ``keyword`` that marks it."""
-    return cleaned.where(is_special()).withColumn("keyword", first_contained("description", NON_COMMERCIAL_WORDS))
+    marked = with_costly(cleaned, {"keyword": first_contained("description", NON_COMMERCIAL_WORDS)})
+    return marked.where("keyword is not null")
 
 
 def headline_counts(lines: DataFrame) -> DataFrame:
@@ -80,5 +76,5 @@ def headline_counts(lines: DataFrame) -> DataFrame:
         F.count("*").alias("line_count"),
         money_total("amount").alias("total_sales"),
         F.expr("count_if(quantity <= 0 or unitprice <= 0) as nonpositive_lines"),
-        F.count_if(is_special()).alias("special_lines"),
+        F.count_if(contains_any("description", NON_COMMERCIAL_WORDS)).alias("special_lines"),
     )

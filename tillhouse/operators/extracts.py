@@ -5,22 +5,20 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.csv import first_line, split_fields, split_lines, unquote
 from tillhouse.functions.text import header_name
-from tillhouse.schemas import REQUIRED_COLUMNS
+from tillhouse.operators.frames import spread, with_costly
+from tillhouse.schemas import INT, REQUIRED_COLUMNS
 
 
 def _with_header(extracts: DataFrame) -> DataFrame:
     """Add the header's ``_names`` (none if it is absent or malformed) and how they differ from the required."""
     names = F.transform(split_fields(F.col("_header")), lambda field: header_name(unquote(field)))
+    named = with_costly(extracts.withColumn("_header", first_line("content")), {"_names": F.coalesce(names, F.array())})
     required = F.lit(list(REQUIRED_COLUMNS))
-    return (
-        extracts.withColumn("_header", first_line("content"))
-        .withColumn("_names", F.coalesce(names, F.array()))
-        .withColumns(
-            {
-                "_missing": F.sort_array(F.array_except(required, "_names")),
-                "_unexpected": F.sort_array(F.array_except("_names", required)),
-            }
-        )
+    return named.withColumns(
+        {
+            "_missing": F.sort_array(F.array_except(required, "_names")),
+            "_unexpected": F.sort_array(F.array_except("_names", required)),
+        }
     )
 
 
@@ -35,28 +33,40 @@ def check_headers(extracts: DataFrame) -> DataFrame:
     )
 
 
-def _value_under(name: Column) -> Column:
-    field = F.get("_fields", (F.array_position("_names", name) - 1).cast("int"))
-    return F.nullif(unquote(field), F.lit(""))
+def _position(name: Column | str) -> Column:
+    return (F.array_position("_names", name) - 1).cast(INT)
+
+
+def _value_at(position: Column) -> Column:
+    field = F.get("_fields", position)
+    return F.when(~field.isin("", '""'), unquote(field))
 
 
 def parse_extracts(extracts: DataFrame) -> DataFrame:
-    """The data lines of the accepted files, as text, with their ``line_no`` (the header being 1).
+    """The well-formed data lines of the accepted files, as text, with their ``line_no`` (the header being 1).
 
-    ``extra`` maps the unexpected columns to their values. ``well_formed`` is false for lines with a
-    stray quote or the wrong number of fields, whose values mean nothing.
+    ``extra`` maps the unexpected columns to their values. A line with a stray quote or the wrong
+    number of fields is left out, because its values may be in the wrong columns.
     """
+    layout = F.struct(
+        *(_position(name).alias(name) for name in REQUIRED_COLUMNS),
+        F.map_from_arrays("_unexpected", F.transform("_unexpected", _position)).alias("extra"),
+        F.size("_names").alias("width"),
+    )
     lines = (
         _with_header(extracts)
         .where("size(_missing) = 0")
-        .select("file_name", "_names", "_unexpected", F.posexplode(split_lines("content")).alias("_index", "_line"))
+        .withColumn("_layout", layout)
+        .select("file_name", "_layout", F.posexplode(split_lines("content")).alias("_index", "_line"))
         .where("_index > 0")
-        .withColumn("_fields", split_fields(F.col("_line")))
     )
-    return lines.select(
-        "file_name",
-        F.expr("_index + 1 as line_no"),
-        *(_value_under(F.lit(name)).alias(name) for name in REQUIRED_COLUMNS),
-        F.map_from_arrays("_unexpected", F.transform("_unexpected", _value_under)).alias("extra"),
-        F.expr("array_size(_fields) <=> array_size(_names) as well_formed"),
+    return (
+        with_costly(spread(lines), {"_fields": split_fields(F.col("_line"))})
+        .where("array_size(_fields) = _layout.width")
+        .select(
+            "file_name",
+            F.expr("_index + 1 as line_no"),
+            *(_value_at(F.col("_layout")[name]).alias(name) for name in REQUIRED_COLUMNS),
+            F.transform_values("_layout.extra", lambda _, position: _value_at(position)).alias("extra"),
+        )
     )

@@ -1,6 +1,6 @@
 """From staged lines to sale facts, and comparing the two."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.calendar import month_start, time_literal, year_month
 from tillhouse.functions.sales import amount, money_total
 from tillhouse.operators.frames import splittable
-from tillhouse.operators.validity import with_valid_version
-from tillhouse.schemas import FACT_AMOUNT, GRAIN, MONEY_TOTAL
+from tillhouse.operators.validity import HistoryShape, with_valid_version
+from tillhouse.schemas import FACT_AMOUNT, GRAIN, GRAIN_BY_TIME, MONEY_TOTAL
 
 
 def to_grain(lines: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def to_grain(lines: DataFrame) -> DataFrame:
     Nothing is summed. ``source_lines`` and ``discarded_amount`` tell what the reduction left out.
     """
     # Bitwise "not" reverses the order of integers and, unlike negation, cannot overflow.
-    grouped = lines.groupBy(*GRAIN).agg(
+    grouped = lines.groupBy(*GRAIN_BY_TIME).agg(
         F.expr("min(struct(~quantity as quantity, -unitprice as unitprice, country)) as _best"),
         F.count("*").alias("source_lines"),
         F.sum(amount()).alias("_staged"),
@@ -54,13 +54,19 @@ def mark_loaded(lines: DataFrame, facts: DataFrame) -> DataFrame:
     return lines.join(loaded, list(GRAIN), "left").fillna({"already_loaded": False})
 
 
-def repoint(facts: DataFrame, versions: DataFrame, **known_shape: int | bool) -> DataFrame:
+def repoint(facts: DataFrame, versions: DataFrame, shape: HistoryShape | None = None) -> DataFrame:
     """Facts keyed to the version valid at their time of sale, with their ``old_product_key``.
 
-    A fact that no version covers keeps its key. ``known_shape`` goes to ``with_valid_version``.
+    A fact that no version covers keeps its key.
     """
     keys = {"old_product_key": F.col("product_key"), "product_key": F.coalesce("version.product_key", "product_key")}
-    return with_valid_version(facts, versions, **known_shape).withColumns(keys).drop("version", "covering_versions")
+    return with_valid_version(facts, versions, shape=shape).withColumns(keys).drop("version", "covering_versions")
+
+
+def describe_facts(star: Mapping[str, DataFrame]) -> DataFrame:
+    """The facts with the country and the product version that their keys name."""
+    versions = star["dim_product"].select("product_key", "description", "effective_from")
+    return star["fact_sales"].join(star["dim_country"], "country_key", "left").join(versions, "product_key", "left")
 
 
 def key_changes(repointed: DataFrame, versions: DataFrame) -> DataFrame:

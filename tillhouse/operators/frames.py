@@ -51,6 +51,17 @@ def top(rows: DataFrame, size: int, *order: Column | str) -> DataFrame:
     return best.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
 
 
+def with_costly(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like ``withColumns``, for expressions that must be evaluated only once per row.
+
+    The optimizer copies a column's expression into every filter that mentions the column. It does
+    not look behind a generator, so the values are passed through one that yields a single row.
+    """
+    computed = rows.withColumns(dict(columns))
+    others = [column(name) for name in computed.columns if name not in columns]
+    return computed.select(*others, F.inline(F.array(F.struct(*columns)))).select(*map(column, computed.columns))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a scan with fewer splits than cores over all cores, ahead of costly text parsing.
 

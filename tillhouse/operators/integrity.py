@@ -86,6 +86,8 @@ def constraint_checks(star: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table that has rows: its ``row_count`` and the ``highest_key`` in its first column."""
-    keys = union_all(rows.selectExpr(f"'{name}' as table_name", f"{rows.columns[0]} as _key") for name, rows in tables.items())
-    return keys.groupBy("table_name").agg(F.count("*").alias("row_count"), F.max("_key").alias("highest_key"))
+    """Per table: its ``row_count`` and the ``highest_key`` in its first column."""
+    return union_all(
+        rows.selectExpr(f"'{name}' as table_name", "count(*) as row_count", f"max({rows.columns[0]}) as highest_key")
+        for name, rows in tables.items()
+    )

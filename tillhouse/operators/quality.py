@@ -62,46 +62,46 @@ def with_thresholds(thresholds: Mapping[str, float], rules: Sequence[Rule] = RUL
     )
 
 
-def _exceeds(failed_rows: Column, total_rows: Column, threshold: Column) -> Column:
-    """Compared in decimals, so that exactly 3 rows in 1,000 pass a threshold of 0.3."""
-    return failed_rows * 100 > threshold * total_rows
-
-
 def _is_critical(rules: Sequence[Rule]) -> Column:
     return F.col("rule_name").isin([rule.name for rule in rules if rule.critical])
 
 
-def measure(
-    raw: DataFrame, by: Sequence[str] = ("run_id",), rules: Sequence[Rule] = RULES, also: Sequence[Column] = ()
-) -> DataFrame:
-    """One row per group and rule, with its failure counts and status, from a single scan.
+def count_failures(raw: DataFrame, by: Sequence[Column | str], rules: Sequence[Rule] = RULES) -> DataFrame:
+    """Per group and ``rule_name``, the ``failed_rows`` and ``total_rows``, from a single scan.
 
-    Also works on a stream. With no ``by`` columns the whole input is one group, and passes if empty.
-    The aggregates in ``also`` are taken over the same typed lines and follow the other columns.
+    ``by`` sees the measures typed. Without any ``by`` the whole input is one group.
     """
-    failures = F.struct(*(F.count_if(rule.broken()).alias(rule.name) for rule in rules))
-    counts = parse_measures(raw).groupBy(*by).agg(F.count("*").alias("total_rows"), failures.alias("_failures"), *also)
-    per_rule = [
+    counts = [
         F.struct(
             F.lit(rule.name).alias("rule_name"),
-            F.col("_failures")[rule.name].alias("failed_rows"),
-            F.lit(rule.threshold).cast("decimal(15,12)").alias("threshold"),
+            F.count_if(rule.broken()).alias("failed_rows"),
+            F.count("*").alias("total_rows"),
         )
         for rule in rules
     ]
-    failed = _exceeds(F.col("failed_rows"), F.col("total_rows"), F.col("threshold"))
-    return counts.select("*", F.inline(F.array(*per_rule))).select(
-        *by,
-        "rule_name",
-        "failed_rows",
-        "total_rows",
-        F.expr("coalesce(try_divide(100D * failed_rows, total_rows), 0D) as failure_percentage"),
-        F.col("threshold").cast("double").alias("threshold_percentage"),
-        F.when(failed, "FAIL").otherwise("PASS").alias("status"),
-        *counts.columns[len(by) + 2 :],
+    return parse_measures(raw).groupBy(*by).agg(F.inline(F.array(*counts)))
+
+
+def judge(counts: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """Add the percentage, the threshold and a PASS or FAIL ``status`` to failure counts. No rows pass."""
+    thresholds = (F.when(F.col("rule_name") == rule.name, rule.threshold).cast("decimal(15, 12)") for rule in rules)
+    threshold = F.coalesce(*thresholds)
+    # Compared in decimals, so that exactly 3 rows in 1,000 pass a threshold of 0.3.
+    failed = F.col("failed_rows") * 100 > threshold * F.col("total_rows")
+    return counts.withColumns(
+        {
+            "failure_percentage": F.expr("coalesce(try_divide(100D * failed_rows, total_rows), 0D)"),
+            "threshold_percentage": threshold.cast("double"),
+            "status": F.when(failed, "FAIL").otherwise("PASS"),
+        }
     )
 
 
+def measure(raw: DataFrame, by: Sequence[str] = ("run_id",), rules: Sequence[Rule] = RULES) -> DataFrame:
+    """The quality metrics of raw lines, or of a stream of them: one row per group and rule."""
+    return judge(count_failures(raw, by, rules), rules)
+
+
 def gate_decisions(metrics: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Per extract: whether it is ``stopped``, and its failed ``critical`` rules and ``warnings``."""
     failed = F.col("status") == "FAIL"

@@ -1,11 +1,15 @@
 """Typing cleaned lines for the warehouse and keeping only real sales of goods."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import calendar_attributes, month_start, year_month
 from tillhouse.functions.sales import MIN_QUANTITY, amount, is_cancellation, is_non_commercial
 from tillhouse.functions.text import blank_to
+from tillhouse.operators.frames import with_costly
 from tillhouse.schemas import EXACT_AMOUNT, INT, NOT_AVAILABLE, PRICE, STAGED_AMOUNT, TYPED_LINES, UNKNOWN
 
 
@@ -40,9 +44,8 @@ def _requirements() -> dict[str, Column]:
 
 def commercial_lines(typed: DataFrame) -> DataFrame:
     """The typed lines that are sales of goods, with their ``line_amount``."""
-    for requirement in _requirements().values():
-        typed = typed.where(requirement)
-    return typed.withColumn("line_amount", amount().try_cast(STAGED_AMOUNT))
+    judged = with_costly(typed, {"_is_sale": reduce(operator.and_, _requirements().values())})
+    return judged.where("_is_sale").drop("_is_sale").withColumn("line_amount", amount().try_cast(STAGED_AMOUNT))
 
 
 def exclusion_bridge(cleaned: DataFrame) -> DataFrame:

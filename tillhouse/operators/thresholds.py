@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.quality import RULES, Rule, gate_decisions, measure
+from tillhouse.operators.quality import RULES, Rule, count_failures, gate_decisions, judge
 from tillhouse.session import materialize
 
 # Scales a median absolute deviation to the standard deviation of normal data.
@@ -17,8 +17,13 @@ def dated_metrics(raw: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
     Run ids have no order, and the median is not moved by late or mistyped dates.
     """
-    median_day = F.expr("percentile_approx(unix_date(to_date(invoicedate)), 0.5, 100) as sale_day")
-    return measure(raw, rules=rules, also=[median_day])
+    daily = count_failures(raw, ["run_id", F.expr("unix_date(to_date(invoicedate)) as _day")], rules)
+    per_extract = daily.groupBy("run_id", "rule_name").agg(
+        F.sum("failed_rows").alias("failed_rows"),
+        F.sum("total_rows").alias("total_rows"),
+        F.percentile("_day", 0.5, F.col("total_rows")).alias("sale_day"),
+    )
+    return judge(per_extract, rules)
 
 
 def fit_thresholds(
@@ -55,7 +60,8 @@ def fit_thresholds(
             F.expr("percentile_approx(total_rows, 0.5) as _lines"),
         )
         .withColumn("_rate", F.expr("(typical_percentage * _lines + 100) / (_lines + 2)"))
-        .withColumn("spread", F.expr(f"greatest({_MAD_TO_DEVIATION} * _deviation, sqrt(_rate * (100 - _rate) / _lines))"))
+        .withColumn("_chance", F.expr("sqrt(_rate * (100 - _rate) / _lines)"))
+        .withColumn("spread", F.greatest(F.col("_deviation") * _MAD_TO_DEVIATION, "_chance"))
     )
     fitted = spreads.selectExpr(
         "rule_name",

@@ -6,6 +6,7 @@ and products with a long one are looked up by sweeping their timeline.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +21,17 @@ from tillhouse.session import materialize
 SHORT_HISTORY = 128
 
 
-def _longest_history(versions: DataFrame) -> int:
-    return versions.groupBy("stockcode").count().agg(F.max("count")).first()[0] or 0
+@dataclass(frozen=True)
+class HistoryShape:
+    """What decides how versions are looked up: the most that one product has, and whether any may overlap."""
+
+    longest: int
+    may_overlap: bool
+
+
+def _inspect(versions: DataFrame) -> HistoryShape:
+    (longest,) = versions.groupBy("stockcode").count().agg(F.max("count")).first()
+    return HistoryShape(longest or 0, may_overlap=True)
 
 
 def _own_stretches(versions: DataFrame) -> DataFrame:
@@ -69,7 +79,7 @@ def _latest_covering(moments: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
-def _sweep(sales: DataFrame, versions: DataFrame, overlapping: bool) -> DataFrame:
+def _sweep(sales: DataFrame, versions: DataFrame, may_overlap: bool) -> DataFrame:
     """The answer for each distinct product and time of ``sales``, from one pass along the timeline."""
     marks = (
         versions.selectExpr("stockcode", "version.effective_from as invoicedate", "1 as covering", "version")
@@ -84,7 +94,7 @@ def _sweep(sales: DataFrame, versions: DataFrame, overlapping: bool) -> DataFram
     )
     swept = accumulate(materialize(marks), ["stockcode"], ["invoicedate"], {"covering": F.sum, "version": F.max})
     found = swept.where("_sold and covering > 0").drop("_sold")
-    if overlapping:
+    if may_overlap:
         # The version that started last may have ended while an older one is still running.
         still_valid = covers(F.col("invoicedate"), "version.effective_from", "version.effective_to")
         outlived = _latest_covering(found.where(~still_valid).drop("version"), versions)
@@ -93,36 +103,28 @@ def _sweep(sales: DataFrame, versions: DataFrame, overlapping: bool) -> DataFram
 
 
 def with_valid_version(
-    rows: DataFrame,
-    versions: DataFrame,
-    attributes: Sequence[str] = (),
-    *,
-    longest_history: int | None = None,
-    overlapping: bool = True,
+    rows: DataFrame, versions: DataFrame, attributes: Sequence[str] = (), shape: HistoryShape | None = None
 ) -> DataFrame:
     """Add ``version`` and ``covering_versions`` to rows that have a stockcode and an invoicedate.
 
     ``version`` is a struct of the key, the period and the ``attributes`` of the covering version
-    that started last, and null if none covers the row. No row is lost or repeated.
-
-    A caller that has already inspected the history can save work by passing ``longest_history``
-    and, if no periods overlap, ``overlapping=False``.
+    that started last, and null if none covers the row. No row is lost or repeated. A caller that
+    has already checked the history saves work by passing its ``shape``.
     """
-    if longest_history is None:
-        longest_history = _longest_history(versions)
+    shape = shape or _inspect(versions)
     packed = versions.where(is_positive_period()).select(
         "stockcode", F.struct("effective_from", "product_key", "effective_to", *attributes).alias("version")
     )
-    stretches = _flattened_stretches if overlapping else _own_stretches
-    if longest_history <= SHORT_HISTORY:
+    stretches = _flattened_stretches if shape.may_overlap else _own_stretches
+    if shape.longest <= SHORT_HISTORY:
         matched = _join_stretches(rows, stretches(packed))
     else:
         counts = versions.groupBy("stockcode").count()
         long = materialize(counts.where(F.col("count") > SHORT_HISTORY).select("stockcode"))
-        swept = _sweep(rows.join(long, "stockcode", "left_semi"), packed.join(long, "stockcode", "left_semi"), overlapping)
+        long_sales, long_versions = (side.join(long, "stockcode", "left_semi") for side in (rows, packed))
         matched = (
             _join_stretches(rows, stretches(packed.join(long, "stockcode", "left_anti")))
-            .join(swept, ["stockcode", "invoicedate"], "left")
+            .join(_sweep(long_sales, long_versions, shape.may_overlap), ["stockcode", "invoicedate"], "left")
             .select(*rows.columns, F.coalesce("_found", "_swept").alias("_found"))
         )
     return matched.selectExpr("*", "coalesce(_found.covering, 0) as covering_versions", "_found.version").drop("_found")

@@ -1,6 +1,6 @@
 """Backfilling facts quarter by quarter in order of arrival, as the incremental loads would have."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from tillhouse.operators.facts import to_grain
 from tillhouse.operators.frames import literal_frame
 from tillhouse.operators.watermarks import in_scope
-from tillhouse.schemas import FACT_AMOUNT, GRAIN, INT, LONG, PRICE, TEXT, TIME, TYPED_LINES, schema_of
+from tillhouse.schemas import FACT_AMOUNT, GRAIN, LONG, TEXT, TIME, TYPED_LINES, schema_of
 from tillhouse.session import concurrently
-from tillhouse.sources.snapshots import SnapshotStore
+from tillhouse.sources.snapshots import Draft, SnapshotStore
 
 BACKFILLED_FACTS = schema_of(
-    *(TYPED_LINES[name] for name in GRAIN), quantity=INT, unitprice=PRICE, country=TEXT, line_amount=FACT_AMOUNT, source_lines=LONG
+    *(TYPED_LINES[name] for name in (*GRAIN, "quantity", "unitprice", "country")),
+    line_amount=FACT_AMOUNT,
+    source_lines=LONG,
 )
 BACKFILL_LOG = schema_of(
     arrival_quarter=TEXT,
@@ -27,8 +29,8 @@ BACKFILL_LOG = schema_of(
 
 
 def backfill_store(spark: SparkSession, folder: str) -> SnapshotStore:
-    """The ``facts`` of a backfill and its ``log``, which has one row per load."""
-    return SnapshotStore(spark, folder, {"facts": BACKFILLED_FACTS, "log": BACKFILL_LOG})
+    """The table ``facts`` of a backfill. Its state holds the ``log``, with one entry per load."""
+    return SnapshotStore(spark, folder, {"facts": BACKFILLED_FACTS})
 
 
 def _label(quarter: date) -> str:
@@ -43,29 +45,43 @@ def _first_arrivals(lines: DataFrame) -> dict[date, int]:
     return {row.quarter: 0 for row in quarters} | dict(counts)
 
 
-def replay_by_quarter(lines: DataFrame, folder: str) -> DataFrame:
+def _load_quarter(draft: Draft, lines: DataFrame, quarter: date, sales_seen: int) -> None:
+    """Add the facts and the log entry of one load. No loaded fact lies beyond the watermark to be met again."""
+    log = draft.state.setdefault("log", [])
+    start, loaded = (log[-1]["watermark_end"], log[-1]["facts_total"]) if log else (None, 0)
+    arrived = F.col("arrived_at") < F.add_months(F.lit(quarter.isoformat()), 3).cast(TIME)
+    scope = lines.where(arrived & in_scope("incremental", start and datetime.fromisoformat(start)))
+    _, added = draft.append(
+        "facts",
+        to_grain(scope).select(*BACKFILLED_FACTS.names),
+        F.expr("coalesce(sum(source_lines), 0) as lines"),
+        F.expr("max(invoicedate) as last_sale"),
+    )
+    log.append(
+        {
+            "arrival_quarter": _label(quarter),
+            "watermark_start": start,
+            "watermark_end": added["last_sale"] or start,
+            "scope_lines": added["lines"],
+            "facts_added": added["row_count"],
+            "facts_total": loaded + added["row_count"],
+            "facts_missed": sales_seen - loaded - added["row_count"],
+        }
+    )
+
+
+def replay_by_quarter(lines: DataFrame, store: SnapshotStore) -> DataFrame:
     """Run one incremental load per quarter of ``arrived_at``, and return the log of those loads.
 
     ``facts_missed`` counts the sales that had arrived but lay behind the watermark. Facts and log
-    row are published together, so a stopped backfill resumes after its last logged quarter, and no
-    loaded fact lies beyond the watermark to be met again.
+    entry are published together, so a stopped backfill resumes after its last logged quarter.
     """
-    spark = lines.sparkSession
-    store = backfill_store(spark, folder)
-    last = store.latest()["log"].orderBy(F.desc("arrival_quarter")).first()
-    done, watermark, total = (last.arrival_quarter, last.watermark_end, last.facts_total) if last else ("", None, 0)
-    seen = 0
+    done = max((entry["arrival_quarter"] for entry in store.latest().state.get("log", ())), default="")
+    sales_seen = 0
     for quarter, first_seen in sorted(_first_arrivals(lines).items()):
-        seen += first_seen
-        if _label(quarter) <= done:
-            continue
-        arrived = F.col("arrived_at") < F.add_months(F.lit(quarter.isoformat()), 3).cast(TIME)
-        sales = to_grain(lines.where(arrived & in_scope("incremental", watermark))).select(*BACKFILLED_FACTS.names)
-        with store.draft() as draft:
-            _, added = draft.append(
-                "facts", sales, F.expr("coalesce(sum(source_lines), 0) as lines"), F.expr("max(invoicedate) as last_sale")
-            )
-            start, watermark, total = watermark, added["last_sale"] or watermark, total + added["row_count"]
-            entry = (_label(quarter), start, watermark, added["lines"], added["row_count"], total, seen - total)
-            draft.append("log", literal_frame(spark, [entry], BACKFILL_LOG))
-    return store.latest()["log"]
+        sales_seen += first_seen
+        if _label(quarter) > done:
+            with store.draft() as draft:
+                _load_quarter(draft, lines, quarter, sales_seen)
+    entries = [[entry[name] for name in BACKFILL_LOG.names] for entry in store.latest().state.get("log", ())]
+    return literal_frame(store.spark, entries, BACKFILL_LOG)

@@ -16,9 +16,19 @@ from tillhouse.operators.columns import require_columns
 from tillhouse.operators.frames import literal_frame
 from tillhouse.operators.history import current_products
 from tillhouse.plans.loading import load
-from tillhouse.schemas import CLEANED_LINES, DIM_PRODUCT, INT, LONG, RAW_LINES, TEXT, TIME, TYPED_LINES, schema_of
+from tillhouse.schemas import (
+    CLEANED_LINES,
+    DIM_PRODUCT,
+    INT,
+    LONG,
+    RAW_LINES,
+    REQUIRED_COLUMNS,
+    TEXT,
+    TYPED_LINES,
+    schema_of,
+)
 from tillhouse.session import concurrently, materialize
-from tillhouse.sources.snapshots import Snapshot, SnapshotStore
+from tillhouse.sources.snapshots import SnapshotStore
 from tillhouse.sources.tables import save, save_measured
 from tillhouse.sources.warehouse import Warehouse, row_count
 
@@ -26,36 +36,50 @@ log = logging.getLogger(__name__)
 
 # The step before which each attempt of the restart drill is stopped, if any.
 RESTART_STOPS = ("facts", "export", None, None)
+# The tables whose rows it counts after each attempt, by the name of the count.
+_COUNTED = {
+    "facts": "fact_sales",
+    "product_versions": "dim_product",
+    "customers": "dim_customer",
+    "invoices": "dim_invoice",
+}
 
 
 class RehearsedStop(TillhouseError):
     """The failure that the restart drill causes on purpose."""
 
 
-def open_source(spark: SparkSession, folder: str, original: str) -> SnapshotStore:
-    """A restorable source of ``raw_lines`` that starts as the Parquet data at ``original``, uncopied."""
-    source = SnapshotStore(spark, folder, {"raw_lines": RAW_LINES})
-    if not source.latest().version:
-        with source.draft() as draft:
-            draft.link("raw_lines", original)
-    return source
+class DrillSource:
+    """The raw lines that a change drill appends to a delivery.
 
-
-def restore_source(source: SnapshotStore) -> Snapshot:
-    """Take the drill's lines out of the source again. The warehouse keeps what it has loaded."""
-    return source.restore(1)
-
-
-def apply_change_set(
-    source: SnapshotStore, versions: DataFrame, preferred: Sequence[str] = (), count: int = changes.DRILL_PRODUCTS
-) -> DataFrame:
-    """Append sales that rename ``count`` current products to the source, and return them typed.
-
-    Refused if the source already has drill invoices or offers too few products.
+    They are saved under ``folder`` and joined to the delivery whenever it is read. The delivered
+    files are neither copied nor changed, so the original can always be restored.
     """
-    require_columns(versions.columns, DIM_PRODUCT.names, "The product dimension")
-    with source.draft() as draft:
-        scanned = materialize(changes.scan_products(draft["raw_lines"]))
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._store = SnapshotStore(spark, folder, {"lines": RAW_LINES})
+
+    def added_to(self, delivered: DataFrame) -> DataFrame:
+        """The source that ingestion reads: the delivered raw lines and, during a drill, its lines."""
+        snapshot = self._store.latest()
+        if not snapshot.paths["lines"]:
+            return delivered
+        shared = [name for name in RAW_LINES.names if name in delivered.columns]
+        return delivered.unionByName(snapshot["lines"].select(*shared), allowMissingColumns=True)
+
+    def apply(
+        self,
+        delivered: DataFrame,
+        versions: DataFrame,
+        preferred: Sequence[str] = (),
+        count: int = changes.DRILL_PRODUCTS,
+    ) -> DataFrame:
+        """Append sales that rename ``count`` current products, and return them typed.
+
+        Refused if the source already has drill invoices or offers too few products.
+        """
+        require_columns(versions.columns, DIM_PRODUCT.names, "The product dimension")
+        scanned = materialize(changes.scan_products(self.added_to(delivered)))
         last_sale, drilled = scanned.agg(F.max("last_sale"), F.bool_or("drilled")).first()
         if drilled:
             raise DrillRefusedError("The source already has drill invoices; restore it first")
@@ -63,10 +87,16 @@ def apply_change_set(
         picked = changes.renaming_lines(offers, time_literal(last_sale), preferred, count).collect()
         if len(picked) < count:
             raise DrillRefusedError(f"The drill needs {count} current products with a usable sale, not {len(picked)}")
-        lines = literal_frame(source.spark, picked, CLEANED_LINES)
-        as_text = (F.col(name).cast(TEXT) for name in RAW_LINES.names[1:])
-        draft.append("raw_lines", lines.select(F.lit(str(uuid.uuid4())).alias("run_id"), *as_text))
-    return lines
+        lines = literal_frame(self._store.spark, picked, CLEANED_LINES)
+        as_text = (F.col(name).cast(TEXT) for name in REQUIRED_COLUMNS)
+        with self._store.draft() as draft:
+            draft.append("lines", lines.select(F.lit(str(uuid.uuid4())).alias("run_id"), *as_text))
+        return lines
+
+    def restore(self) -> None:
+        """Take the drill's lines out of the source again. The warehouse keeps what it has loaded."""
+        with self._store.draft() as draft:
+            draft.paths["lines"].clear()
 
 
 def verify_drill(
@@ -144,16 +174,15 @@ def rehearse_restart(
 
     Returns, per ``attempt``, its entry in the run log and the row counts published after it.
     """
-    tables = {"facts": "fact_sales", "product_versions": "dim_product", "customers": "dim_customer", "invoices": "dim_invoice"}
     attempts = []
     for attempt, stop in enumerate(stops, 1):
-        run_id = str(uuid.uuid4())
+        run_id, interrupt = str(uuid.uuid4()), partial(_stop_before, stop)
         try:
-            load(warehouse, lines, "incremental", run_id=run_id, export_folder=export_folder, before_step=partial(_stop_before, stop))
+            load(warehouse, lines, "incremental", run_id=run_id, export_folder=export_folder, before_step=interrupt)
         except (RehearsedStop, ValidationError) as error:
             log.warning("Attempt %d failed: %s", attempt, error)
         visible = warehouse.store.latest()
-        attempts.append((run_id, attempt, *(row_count(visible, table) for table in tables.values())))
-    counts = literal_frame(warehouse.spark, attempts, schema_of(run_id=TEXT, attempt=INT, **dict.fromkeys(tables, LONG)))
-    logged = warehouse.run_log().entries().join(counts, "run_id")
-    return logged.select("attempt", "status", "watermark_start", "watermark_end", *tables)
+        attempts.append((run_id, attempt, *(row_count(visible, table) for table in _COUNTED.values())))
+    schema = schema_of(run_id=TEXT, attempt=INT, **dict.fromkeys(_COUNTED, LONG))
+    logged = warehouse.run_log().entries().join(literal_frame(warehouse.spark, attempts, schema), "run_id")
+    return logged.select("attempt", "status", "watermark_start", "watermark_end", *_COUNTED)

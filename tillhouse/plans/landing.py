@@ -1,57 +1,87 @@
 """Landing: delivered files become Parquet, and everything later works from that copy."""
 
 import logging
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.errors import MissingColumnsError
+from tillhouse.operators.columns import conform_delivery
 from tillhouse.operators.extracts import check_headers, parse_extracts
 from tillhouse.session import concurrently
+from tillhouse.sources.deliveries import TABLE_FORMATS, Delivery, read_extracts, read_lines
 from tillhouse.sources.tables import save, save_measured
 
 log = logging.getLogger(__name__)
 
-# Only the log is shortened; the saved file report names every file.
-_LOGGED_FILES = 20
+# Only messages are shortened; the saved report names every file.
+_NAMED_FILES = 20
 
 
-def _report_files(extracts: DataFrame, path: str) -> int:
-    """Save and log what was found in the headers. Returns the data lines of the accepted files."""
+@dataclass(frozen=True)
+class Landed:
+    """The saved ``lines`` and report on the ``files`` of a landing, and what it left out."""
+
+    lines: DataFrame
+    files: DataFrame
+    landed_lines: int
+    skipped_lines: int
+    refusal: str | None
+
+
+def _name_files(files: DataFrame, columns: str) -> str:
+    first = files.select("file_name", columns).orderBy("file_name").take(_NAMED_FILES)
+    return "; ".join(f"{file_name} ({names})" for file_name, names in first)
+
+
+def _report_files(extracts: DataFrame, path: str) -> tuple[DataFrame, int, str | None]:
+    """Save and log what the headers show. Returns that, the data lines on offer, and any refusal."""
+    extended = F.expr("accepted and unexpected != ''")
     files, totals = save_measured(
         check_headers(extracts),
         path,
         F.expr("count_if(not accepted) as refused"),
-        F.expr("count_if(accepted and unexpected != '') as extended"),
+        F.count_if(extended).alias("extended"),
         F.expr("coalesce(sum(if(accepted, data_lines, 0)), 0) as data_lines"),
     )
-    findings = (
-        (totals["refused"], "are refused for missing columns", "not accepted", "missing"),
-        (totals["extended"], "have unexpected columns, which are kept", "accepted and unexpected != ''", "unexpected"),
-    )
-    for count, finding, condition, columns in findings:
-        if count:
-            first = files.where(condition).select("file_name", columns).orderBy("file_name").take(_LOGGED_FILES)
-            examples = "; ".join(f"{file_name} ({names})" for file_name, names in first)
-            log.warning("%d files %s. All are listed in %s, starting with: %s", count, finding, path, examples)
-    return totals["data_lines"]
-
+    if totals["extended"]:
+        named = _name_files(files.where(extended), "unexpected")
+        log.warning("%d files have unexpected columns, which are kept. See %s: %s", totals["extended"], path, named)
+    refusal = None
+    if totals["refused"]:
+        named = _name_files(files.where("not accepted"), "missing")
+        refusal = f"{totals['refused']} files are refused for missing columns. See {path}: {named}"
+        log.error(refusal)
+    return files, totals["data_lines"], refusal
 
-def land_extracts(extracts: DataFrame, folder: str) -> DataFrame:
-    """Land the well-formed lines of the acceptable CSV files, replacing the last landing.
 
-    Writes ``lines`` and the report ``files`` under ``folder``, and returns the landed lines.
-    """
-    lines = parse_extracts(extracts).where("well_formed").drop("well_formed")
-    offered, (landed, totals) = concurrently(
+def land_extracts(extracts: DataFrame, folder: str) -> Landed:
+    """Replace ``lines`` under ``folder`` by the well-formed lines of the acceptable files, and report on ``files``."""
+    (files, offered, refusal), (lines, totals) = concurrently(
         extracts.sparkSession,
         lambda: _report_files(extracts, f"{folder}/files"),
-        lambda: save_measured(lines, f"{folder}/lines"),
+        lambda: save_measured(parse_extracts(extracts), f"{folder}/lines"),
     )
-    skipped = offered - totals["row_count"]
-    log.log(logging.WARNING if skipped else logging.INFO, "Landed %d lines and skipped %d", totals["row_count"], skipped)
-    return landed
+    landed, skipped = totals["row_count"], offered - totals["row_count"]
+    log.log(logging.WARNING if skipped else logging.INFO, "Landed %d lines and skipped %d", landed, skipped)
+    return Landed(lines, files, landed, skipped, refusal)
 
 
-def land_delivery(raw: DataFrame, folder: str) -> DataFrame:
-    """Land lines that were read from a text format, so that it is parsed only once."""
-    return save(raw, f"{folder}/lines")
+def land(spark: SparkSession, delivery: Delivery, folder: str, *, strict: bool = False) -> DataFrame:
+    """The raw lines of a delivery, read from Parquet so that any other format is parsed only once.
+
+    Where every file has its own header, its name becomes the ``run_id`` of its lines. Refused files
+    then fail the job if no line is left or if ``strict``.
+    """
+    if delivery.file_format == "parquet":
+        return conform_delivery(read_lines(spark, delivery))
+    if delivery.file_format in TABLE_FORMATS:
+        return save(conform_delivery(read_lines(spark, delivery)), f"{folder}/lines")
+    extracts = read_extracts(spark, delivery)
+    if delivery.file_format == "xlsx":
+        extracts = save(extracts, f"{folder}/sheets")
+    landed = land_extracts(extracts, folder)
+    if landed.refusal and (strict or not landed.landed_lines):
+        raise MissingColumnsError(landed.refusal)
+    return landed.lines.withColumnRenamed("file_name", "run_id").drop("line_no")

@@ -16,7 +16,7 @@ from tillhouse.operators.watermarks import in_scope
 from tillhouse.plans.star import load_dimensions, load_facts
 from tillhouse.schemas import STAR
 from tillhouse.session import concurrently
-from tillhouse.sources.exports import export_csv
+from tillhouse.sources.exports import export_snapshot
 from tillhouse.sources.runlog import Run
 from tillhouse.sources.tables import save
 from tillhouse.sources.warehouse import Warehouse
@@ -48,20 +48,21 @@ def load(
     and the next run reads the same scope again and finds nothing to add. ``before_step`` is told
     of the steps ``dimensions``, ``facts`` and ``export``, and stops the run if it raises.
     """
+    days = sale_days(lines) if days is None else days
     with warehouse.run_log().run(run_id or str(uuid.uuid4()), mode) as run:
         scope = lines.where(in_scope(mode, run.watermark_start))
         with warehouse.store.draft() as draft:
             before_step("dimensions")
             history, (first_sale, last_sale) = concurrently(
                 warehouse.spark,
-                lambda: load_dimensions(draft, scope, sale_days(lines) if days is None else days, derive_versions(lines)),
+                lambda: load_dimensions(draft, scope, days, derive_versions(lines)),
                 scope.agg(F.min("invoicedate"), F.max("invoicedate")).first,
             )
             before_step("facts")
             load_facts(draft, scope, first_sale, history)
         if export_folder:
             before_step("export")
-            export_csv(warehouse.spark, {table: draft[table] for table in STAR}, export_folder)
+            export_snapshot(draft, STAR, export_folder)
         run.watermark_end = last_sale or run.watermark_start
     log.info("Run %s moved the watermark from %s to %s", run.run_id, run.watermark_start, run.watermark_end)
     return run
@@ -72,9 +73,9 @@ def audit_history(versions: DataFrame, folder: str, *, strict: bool = True) -> D
 
     The history of the most-versioned product is saved as ``most_versioned`` under ``folder``.
     """
-    spark, result = versions.sparkSession, audit(versions)
-    verdict, _ = concurrently(spark, result.first, lambda: save(most_versioned_history(versions), f"{folder}/most_versioned"))
-    summary = f"Audit of the product history: {verdict.asDict()}. The longest history is in {folder}/most_versioned"
+    spark, result, sample = versions.sparkSession, audit(versions), f"{folder}/most_versioned"
+    verdict, _ = concurrently(spark, result.first, lambda: save(most_versioned_history(versions), sample))
+    summary = f"Audit of the product history: {verdict.asDict()}. The longest history is in {sample}"
     failed = verdict.status == "FAILED"
     if failed and strict:
         raise ValidationError(summary)

@@ -2,16 +2,23 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import time_literal, utc_now
 from tillhouse.operators.reporting import sales_report
-from tillhouse.sources.tables import save
+from tillhouse.schemas import SALES_REPORT, TEXT
+from tillhouse.sources.tables import read_saved, save
 
 
-def write_report(star: Mapping[str, DataFrame], folder: str) -> DataFrame:
-    """Replace ``sales_report`` under ``folder``, stamped with its ``created_at``, and return its rows."""
+def write_report(star: Mapping[str, DataFrame], folder: str, run_id: str | None = None) -> DataFrame:
+    """Replace ``sales_report`` under ``folder``, stamped with its ``run_id`` and ``created_at``, and return it."""
     report = sales_report(star["fact_sales"], star["dim_product"], star["dim_country"])
-    stamped = report.withColumn("created_at", time_literal(utc_now()))
+    stamped = report.withColumns({"run_id": F.lit(run_id).cast(TEXT), "created_at": time_literal(utc_now())})
     # Seventeen rows at most, so one file.
-    return save(stamped.coalesce(1), f"{folder}/sales_report").drop("created_at")
+    return save(stamped.coalesce(1), f"{folder}/sales_report")
+
+
+def saved_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The last report."""
+    return read_saved(spark, f"{folder}/sales_report", SALES_REPORT, "The sales report")

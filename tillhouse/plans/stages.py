@@ -1,86 +1,100 @@
-"""The entry point that takes raw lines through ingestion, staging, warehouse and report."""
+"""The entry point that takes a delivery through ingestion, staging, warehouse and report."""
 
 import logging
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tillhouse.errors import SettingsError
 from tillhouse.operators.quality import RULES, Rule
 from tillhouse.operators.watermarks import require_mode
+from tillhouse.plans.drills import DrillSource
 from tillhouse.plans.ingestion import ingest, saved_cleaned
+from tillhouse.plans.landing import land
 from tillhouse.plans.loading import audit_history, load
 from tillhouse.plans.reporting import write_report
 from tillhouse.plans.staging import refresh, saved_staging
+from tillhouse.schemas import COUNTRY_CODES
 from tillhouse.settings import Environment
+from tillhouse.sources.deliveries import Delivery
 from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-STAGES = ("ingestion", "staging", "warehouse", "report")
 
+@dataclass(frozen=True)
+class Job:
+    """What the stages of one run share.
+
+    Only ingestion needs the ``delivery`` and the path of the Parquet list of ``country_codes``. If
+    ``strict``, one refused file or stopped extract fails the run instead of being left out.
+    """
+
+    environment: Environment
+    delivery: Delivery | None = None
+    country_codes: str | None = None
+    mode: str = "full"
+    rules: Sequence[Rule] = RULES
+    strict: bool = False
+    run_id: str = field(default_factory=lambda: str(uuid.uuid4()))
+
+    def __post_init__(self) -> None:
+        require_mode(self.mode)
+
+
+def _ingestion(spark: SparkSession, job: Job) -> None:
+    if job.delivery is None:
+        raise SettingsError("The ingestion stage needs a delivery")
+    folder = job.environment.folder
+    delivered = land(spark, job.delivery, folder("landing"), strict=job.strict)
+    raw = DrillSource(spark, folder("drill")).added_to(delivered)
+    countries = spark.read.schema(COUNTRY_CODES).parquet(job.country_codes) if job.country_codes else None
+    ingest(raw, countries, folder("ingestion"), run_id=job.run_id, rules=job.rules, strict=job.strict)
+
+
+def _staging(spark: SparkSession, job: Job) -> None:
+    folder = job.environment.folder
+    refresh(saved_cleaned(spark, folder("ingestion")), folder("staging"), job.run_id)
 
-@dataclass
-class StageRun:
-    """The ``stages`` that ran, or would run, under one ``run_id``, and the ``report`` if one was made."""
 
-    run_id: str
-    stages: tuple[str, ...]
-    seconds: dict[str, float] = field(default_factory=dict)
-    report: DataFrame | None = None
+def _warehouse(spark: SparkSession, job: Job) -> None:
+    folder = job.environment.folder
+    staging, warehouse = saved_staging(spark, folder("staging")), Warehouse(spark, folder("warehouse"))
+    load(warehouse, staging.sales, job.mode, run_id=job.run_id, days=staging.calendar, export_folder=folder("export"))
+    audit_history(warehouse.published()["dim_product"], folder("audit"))
 
 
-def select_stages(stage: str) -> tuple[str, ...]:
-    """The stages meant by a stage's name or by ``all``."""
+def _report(spark: SparkSession, job: Job) -> None:
+    folder = job.environment.folder
+    write_report(Warehouse(spark, folder("warehouse")).published(), folder("report"), job.run_id)
+
+
+STAGES: dict[str, Callable[[SparkSession, Job], None]] = {
+    "ingestion": _ingestion,
+    "staging": _staging,
+    "warehouse": _warehouse,
+    "report": _report,
+}
+
+
+def run_stages(spark: SparkSession, job: Job, stage: str = "all", *, dry_run: bool = False) -> list[str]:
+    """Run one stage or all in order, stopping at the first that fails, and return their names.
+
+    Every stage reads what the one before it saved in the job's environment, so each can run alone.
+    A dry run reads and writes nothing.
+    """
     if stage != "all" and stage not in STAGES:
         raise SettingsError(f"Unknown stage {stage!r}; choose from all, {', '.join(STAGES)}")
-    return STAGES if stage == "all" else (stage,)
-
-
-def run_stages(
-    spark: SparkSession,
-    environment: Environment,
-    raw: DataFrame | None = None,
-    country_codes: DataFrame | None = None,
-    *,
-    stage: str = "all",
-    mode: str = "full",
-    dry_run: bool = False,
-    run_id: str | None = None,
-    rules: Sequence[Rule] = RULES,
-    strict_gate: bool = False,
-) -> StageRun:
-    """Run one stage or all in order, stopping at the first that fails.
-
-    Every stage reads what the one before it saved in ``environment``, so each can run alone and
-    only ingestion needs ``raw``. A dry run only lists the stages.
-    """
-    require_mode(mode)
-    run = StageRun(run_id or str(uuid.uuid4()), select_stages(stage))
-    if dry_run:
-        log.info("Run %s would execute in %s: %s", run.run_id, environment.name, ", ".join(run.stages))
-        return run
-    if raw is None and "ingestion" in run.stages:
-        raise SettingsError("The ingestion stage needs raw lines")
-    folder = environment.folder
-    warehouse = Warehouse(spark, folder("warehouse"))
-
-    for name in run.stages:
-        log.info("Run %s starts the %s stage in %s", run.run_id, name, environment.name)
+    names = list(STAGES) if stage == "all" else [stage]
+    for name in names:
+        if dry_run:
+            log.info("Run %s would execute the %s stage in %s", job.run_id, name, job.environment.name)
+            continue
+        log.info("Run %s starts the %s stage in %s", job.run_id, name, job.environment.name)
         started = time.monotonic()
-        if name == "ingestion":
-            ingest(raw, country_codes, folder("ingestion"), run_id=run.run_id, rules=rules, strict=strict_gate)
-        elif name == "staging":
-            refresh(saved_cleaned(spark, folder("ingestion")), folder("staging"))
-        elif name == "warehouse":
-            staging = saved_staging(spark, folder("staging"))
-            load(warehouse, staging.sales, mode, run_id=run.run_id, days=staging.calendar, export_folder=folder("export"))
-            audit_history(warehouse.published()["dim_product"], folder("audit"))
-        else:
-            run.report = write_report(warehouse.published(), folder("report"))
-        run.seconds[name] = time.monotonic() - started
-        log.info("Run %s finished the %s stage in %.1f s", run.run_id, name, run.seconds[name])
-    return run
+        STAGES[name](spark, job)
+        log.info("Run %s finished the %s stage in %.1f s", job.run_id, name, time.monotonic() - started)
+    return names

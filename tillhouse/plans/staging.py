@@ -24,16 +24,17 @@ class Staging:
 
 def saved_staging(spark: SparkSession, folder: str) -> Staging:
     """The staging tables of the last refresh."""
-    schemas = {"typed": TYPED_LINES, "calendar": CALENDAR_HOURS, "sales": COMMERCIAL_LINES}
     return Staging(
-        **{name: read_saved(spark, f"{folder}/{name}", schema, f"The staging table {name}") for name, schema in schemas.items()}
+        typed=read_saved(spark, f"{folder}/typed", TYPED_LINES, "The typed staging table"),
+        calendar=read_saved(spark, f"{folder}/calendar", CALENDAR_HOURS, "The staging calendar"),
+        sales=read_saved(spark, f"{folder}/sales", COMMERCIAL_LINES, "The staging table of sales"),
     )
 
 
-def refresh(cleaned: DataFrame, folder: str) -> Staging:
+def refresh(cleaned: DataFrame, folder: str, run_id: str | None = None) -> Staging:
     """Replace the tables ``typed``, ``calendar`` and ``sales`` under ``folder``."""
     typed, audit = save_measured(type_lines(cleaned), f"{folder}/typed", *null_audit_measures())
-    log.info("Values lost in typing: %s", audit)
+    log.info("Values that run %s lost in typing: %s", run_id, audit)
     calendar, sales = concurrently(
         cleaned.sparkSession,
         lambda: save(calendar_hours(typed), f"{folder}/calendar"),

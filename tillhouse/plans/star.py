@@ -1,7 +1,6 @@
 """The steps that bring a draft of the star schema up to date, shared by batch and streaming loads."""
 
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -18,8 +17,8 @@ from tillhouse.operators.frames import union_all
 from tillhouse.operators.history import merge_versions
 from tillhouse.operators.history_checks import blocking_products, history_checks, history_outline
 from tillhouse.operators.integrity import fact_checks
-from tillhouse.operators.validity import with_valid_version
-from tillhouse.schemas import FACT_SALES, GRAIN, MEMBER_DIMENSIONS, STAR
+from tillhouse.operators.validity import HistoryShape, with_valid_version
+from tillhouse.schemas import FACT_SALES, GRAIN, GRAIN_BY_TIME, MEMBER_DIMENSIONS, STAR
 from tillhouse.session import concurrently, materialize
 from tillhouse.sources.files import plain_path
 from tillhouse.sources.snapshots import Draft
@@ -30,9 +29,9 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class MergedHistory:
-    """What the fact steps need to know about a product history that has passed its checks."""
+    """A product history that has passed its checks. Sales before ``changed_from`` keep their versions."""
 
-    longest: int
+    shape: HistoryShape
     changed_from: datetime | None
 
 
@@ -49,7 +48,9 @@ def fact_failure(checks: DataFrame) -> str | None:
     return f"The facts failed their checks: {listed}" if any(counts.values()) else None
 
 
-def _write(draft: Draft, table: str, rows: DataFrame, *measures: Column, whole: bool = False) -> tuple[DataFrame, dict[str, Any]]:
+def _write(
+    draft: Draft, table: str, rows: DataFrame, *measures: Column, whole: bool = False
+) -> tuple[DataFrame, dict[str, Any]]:
     """Add to a table of the star, or replace the ``whole`` of it, keeping its recorded size current."""
     write = draft.replace if whole else draft.append
     written, measured = write(table, rows, F.max(STAR[table].names[0]).alias("highest_key"), *measures)
@@ -80,7 +81,7 @@ def _load_products(draft: Draft, versions: DataFrame, keep_leftovers: bool) -> M
         # The draft is about to be discarded, and the evidence has to outlive it.
         blockers = materialize(blocking_products(merged, F.expr("count_if(action = 'untouched') as leftover_versions")))
         raise HistoryError(history_failure(history_checks(blockers)), blockers)
-    return MergedHistory(outline.longest_history, measured["changed_from"])
+    return MergedHistory(HistoryShape(outline.longest_history, may_overlap=False), measured["changed_from"])
 
 
 def load_dimensions(
@@ -90,9 +91,13 @@ def load_dimensions(
 
     Stored versions that ``versions`` lacks stay, unless ``keep_leftovers`` is false.
     """
-    jobs: list[Callable[[], Any]] = [partial(_load_products, draft, versions, keep_leftovers), partial(_load_dates, draft, days)]
-    jobs += [partial(_load_members, draft, table, scope) for table in MEMBER_DIMENSIONS]
-    return concurrently(draft.store.spark, *jobs)[0]
+    history, *_ = concurrently(
+        draft.store.spark,
+        partial(_load_products, draft, versions, keep_leftovers),
+        partial(_load_dates, draft, days),
+        *(partial(_load_members, draft, table, scope) for table in MEMBER_DIMENSIONS),
+    )
+    return history
 
 
 def _in_doubt(draft: Draft, history: MergedHistory) -> Column:
@@ -108,7 +113,7 @@ def _in_doubt(draft: Draft, history: MergedHistory) -> Column:
 
 def _repoint_facts(draft: Draft, history: MergedHistory) -> None:
     """Rewrite the files that hold a fact whose version has changed, and only those."""
-    moved = partial(repoint, versions=draft["dim_product"], longest_history=history.longest, overlapping=False)
+    moved = partial(repoint, versions=draft["dim_product"], shape=history.shape)
     stored = draft["fact_sales"].where(_in_doubt(draft, history)).withColumn("_file", F.col("_metadata.file_path"))
     stale = moved(stored).where("product_key is distinct from old_product_key").select("_file").distinct()
     files = [plain_path(uri) for (uri,) in stale.collect()]
@@ -121,11 +126,11 @@ def _repoint_facts(draft: Draft, history: MergedHistory) -> None:
 def _new_facts(draft: Draft, scope: DataFrame, first_sale: datetime, history: MergedHistory) -> DataFrame:
     loaded = draft.base["fact_sales"].where(F.col("invoicedate") >= time_literal(first_sale))
     sales = to_grain(scope).join(loaded, list(GRAIN), "left_anti")
-    versioned = with_valid_version(sales, draft["dim_product"], longest_history=history.longest, overlapping=False)
+    versioned = with_valid_version(sales, draft["dim_product"], shape=history.shape)
     # Outer joins, so that a sale without a key fails the checks instead of vanishing.
     keyed = resolve_keys(versioned, [key_lookup(draft[table]) for table in ("dim_date", *MEMBER_DIMENSIONS)], "left")
     facts = keyed.selectExpr("*", "version.product_key", "1 as line_count").select(*FACT_SALES.names[1:])
-    return assign_keys(facts, "sales_key", highest_key(draft, "fact_sales"), ["invoicedate", *GRAIN[:-1]])
+    return assign_keys(facts, "sales_key", highest_key(draft, "fact_sales"), GRAIN_BY_TIME)
 
 
 def load_facts(draft: Draft, scope: DataFrame, first_sale: datetime | None, history: MergedHistory) -> None:

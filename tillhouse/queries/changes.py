@@ -11,7 +11,7 @@ from tillhouse.operators.frames import empty_frame
 from tillhouse.plans import drills
 from tillhouse.schemas import CLEANED_LINES
 from tillhouse.session import job_folder
-from tillhouse.sources.tables import read_checked, read_table, read_tables, table_path
+from tillhouse.sources.tables import read_checked, read_table, read_tables
 from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -26,17 +26,24 @@ def latest_valid_line_per_product(spark: SparkSession, data_dir: str) -> DataFra
     return changes.latest_valid_lines(changes.scan_products(raw), versions)
 
 
-def description_change_set(spark: SparkSession, data_dir: str, preferred: Sequence[str] = PREFERRED_PRODUCTS) -> DataFrame:
+def description_change_set(
+    spark: SparkSession, data_dir: str, preferred: Sequence[str] = PREFERRED_PRODUCTS
+) -> DataFrame:
     """Add two renaming sales to a restorable view of the raw lines; no rows if the drill is refused."""
     versions = read_checked(spark, data_dir, "dim_product")
-    source = drills.open_source(spark, job_folder(spark, "source"), table_path(data_dir, "raw_lines"))
+    source = drills.DrillSource(spark, job_folder(spark, "drill"))
     try:
-        return drills.apply_change_set(source, versions, preferred)
+        return source.apply(read_table(spark, data_dir, "raw_lines"), versions, preferred)
     except DrillRefusedError as refusal:
         log.error(refusal)
         return empty_frame(spark, CLEANED_LINES)
 
 
+def change_set_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts of drill invoices, each beside the version that its key names."""
+    return changes.change_set_facts(*read_tables(spark, data_dir, "fact_sales", "dim_product"))
+
+
 def change_set_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of the products on drill invoices, with the drill's facts per version."""
     return changes.change_set_history(*read_tables(spark, data_dir, "fact_sales", "dim_product"))

@@ -26,6 +26,12 @@ from offers
 where place <= 2 and offered >= 2 and not exists (from ({PARSED_LINES}) where {_IS_DRILL})
 """
 
+CHANGE_SET_FACTS = f"""
+select invoiceno, f.stockcode, invoicedate, f.product_key, description, effective_from, effective_to, is_current,
+       p.product_key is null as orphan
+from fact_sales f left join dim_product p on p.product_key = f.product_key where {_IS_DRILL}
+"""
+
 CHANGE_SET_PRODUCT_HISTORY = f"""
 select *, (select count(*) from fact_sales f where {_IS_DRILL} and f.product_key = v.product_key) as drill_facts
 from ({NUMBERED_VERSIONS}) v where stockcode in (select stockcode from fact_sales where {_IS_DRILL})

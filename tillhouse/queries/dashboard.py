@@ -11,7 +11,7 @@ from tillhouse.sources.tables import read_table, read_tables
 def sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the report stage: seven general figures and the five best countries and products."""
     star = {table: read_table(spark, data_dir, table) for table in ("fact_sales", "dim_product", "dim_country")}
-    return write_report(star, job_folder(spark, "report"))
+    return write_report(star, job_folder(spark, "report")).drop("run_id", "created_at")
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from tillhouse.operators.frames import spread
 from tillhouse.plans import ingestion
 from tillhouse.plans.landing import land_extracts
 from tillhouse.session import job_folder
-from tillhouse.sources.tables import read_table, table_path
+from tillhouse.sources.tables import read_table, read_tables, table_path
 
 
 def _raw_for_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +22,8 @@ def extract_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def land_csv_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the delivered CSV files as Parquet, and return the required fields of the landed lines."""
-    return land_extracts(read_table(spark, data_dir, "csv_extracts"), job_folder(spark, "landing")).drop("extra")
+    landed = land_extracts(read_table(spark, data_dir, "csv_extracts"), job_folder(spark, "landing"))
+    return landed.lines.drop("extra")
 
 
 def normalize_text_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +34,7 @@ def normalize_text_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def canonical_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """What becomes of each spelling of a country, and how many lines use it."""
-    return cleaning.country_spellings(read_table(spark, data_dir, "raw_lines"), read_table(spark, data_dir, "country_codes"))
+    return cleaning.country_spellings(*read_tables(spark, data_dir, "raw_lines", "country_codes"))
 
 
 def coerce_field_types(spark: SparkSession, data_dir: str) -> DataFrame:

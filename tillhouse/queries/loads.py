@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 from tillhouse.errors import HistoryError, ValidationError
 from tillhouse.functions.calendar import time_literal
 from tillhouse.operators.changes import is_drill
+from tillhouse.operators.facts import describe_facts
 from tillhouse.operators.frames import empty_frame
 from tillhouse.operators.profiling import column_counts
-from tillhouse.plans.backfill import replay_by_quarter
+from tillhouse.plans.backfill import backfill_store, replay_by_quarter
 from tillhouse.plans.drills import rehearse_restart
 from tillhouse.plans.loading import load
-from tillhouse.plans.stages import run_stages
+from tillhouse.plans.reporting import saved_report
+from tillhouse.plans.stages import Job, run_stages
 from tillhouse.schemas import GRAIN, LONG, STAR, TEXT, schema_of
 from tillhouse.session import job_folder
 from tillhouse.settings import Environment
+from tillhouse.sources.deliveries import Delivery
 from tillhouse.sources.exports import export_csv, read_export
 from tillhouse.sources.runlog import Run
 from tillhouse.sources.tables import read_table, table_path
@@ -26,13 +29,9 @@ from tillhouse.sources.warehouse import Warehouse, highest_key
 log = logging.getLogger(__name__)
 
 _FACT_DETAILS = ("country", "description", "effective_from", "quantity", "unitprice", "line_amount")
-_BLOCKERS = schema_of(stockcode=TEXT, current_versions=LONG, leftover_versions=LONG, overlapping_pairs=LONG, invalid_periods=LONG)
-
-
-def described_facts(star: Mapping[str, DataFrame]) -> DataFrame:
-    """The facts with the country and the product version that their keys name."""
-    versions = star["dim_product"].select("product_key", "description", "effective_from")
-    return star["fact_sales"].join(star["dim_country"], "country_key", "left").join(versions, "product_key", "left")
+_BLOCKERS = schema_of(
+    stockcode=TEXT, current_versions=LONG, leftover_versions=LONG, overlapping_pairs=LONG, invalid_periods=LONG
+)
 
 
 def _new_warehouse(spark: SparkSession) -> Warehouse:
@@ -58,7 +57,7 @@ def warehouse_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = _new_warehouse(spark)
     load(warehouse, read_table(spark, data_dir, "staged_lines"), export_folder=_export_folder(warehouse))
     star = warehouse.published()
-    dated = described_facts(star).join(star["dim_date"], "date_key", "left")
+    dated = describe_facts(star).join(star["dim_date"], "date_key", "left")
     return dated.select(*GRAIN, "sales_key", "full_date", *_FACT_DETAILS)
 
 
@@ -68,7 +67,7 @@ def warehouse_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     was_stored = F.col("sales_key") <= highest_key(warehouse.adopt(data_dir), "fact_sales")
     _try_load(warehouse, data_dir, "incremental")
     stored_key = F.when(was_stored, F.col("sales_key")).alias("stored_sales_key")
-    return described_facts(warehouse.published()).select(*GRAIN, stored_key, *_FACT_DETAILS)
+    return describe_facts(warehouse.published()).select(*GRAIN, stored_key, *_FACT_DETAILS)
 
 
 def warehouse_full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +76,8 @@ def warehouse_full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     is_added = F.col("sales_key") > highest_key(warehouse.adopt(data_dir), "fact_sales")
     run = _try_load(warehouse, data_dir, "full")
     late = (F.col("invoicedate") <= time_literal(run and run.watermark_start)).eqNullSafe(True)
-    return described_facts(warehouse.published()).where(is_added).select(*GRAIN, "sales_key", *_FACT_DETAILS, late.alias("late"))
+    added = describe_facts(warehouse.published()).where(is_added)
+    return added.select(*GRAIN, "sales_key", *_FACT_DETAILS, late.alias("late"))
 
 
 def warehouse_restart_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +103,8 @@ def reload_after_source_restore(spark: SparkSession, data_dir: str) -> DataFrame
 
 def warehouse_quarterly_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the facts by quarter of arrival, and return the log of those loads."""
-    return replay_by_quarter(read_table(spark, data_dir, "staged_lines"), job_folder(spark, "backfill"))
+    store = backfill_store(spark, job_folder(spark, "backfill"))
+    return replay_by_quarter(read_table(spark, data_dir, "staged_lines"), store)
 
 
 def export_star_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,6 +118,7 @@ def export_star_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the raw lines through every stage in a new environment, and return the report."""
-    raw = spark.read.parquet(table_path(data_dir, "raw_lines"))
     environment = Environment(job_folder(spark, "stages"))
-    return run_stages(spark, environment, raw, read_table(spark, data_dir, "country_codes")).report
+    delivery = Delivery(table_path(data_dir, "raw_lines"))
+    run_stages(spark, Job(environment, delivery, table_path(data_dir, "country_codes")))
+    return saved_report(spark, environment.folder("report")).drop("run_id", "created_at")

@@ -100,3 +100,8 @@ def fact_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_constraint_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that break each key, required value, period rule and foreign key of the star."""
     return integrity.constraint_checks({table: read_table(spark, data_dir, table) for table in STAR})
+
+
+def warehouse_table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of each table of the star, and the key above which a load numbers its new rows."""
+    return integrity.table_sizes({table: read_table(spark, data_dir, table) for table in STAR})

@@ -2,7 +2,7 @@
 
 from tillhouse.queries.history_sql import COVERS_SALE
 from tillhouse.queries.staging_sql import CALENDAR_ATTRIBUTES
-from tillhouse.schemas import BUSINESS_KEYS, DIMENSION_KEYS, STORED_TABLES
+from tillhouse.schemas import BUSINESS_KEYS, DIMENSION_KEYS, STAR, STORED_TABLES
 
 SALE = "invoiceno, stockcode, customerid, invoicedate"
 _AMOUNT = "(quantity * unitprice::decimal(22, 2))::decimal(22, 2)"
@@ -130,3 +130,8 @@ WAREHOUSE_CONSTRAINT_CHECKS = " union all ".join(
         ),
     ]
 )
+
+WAREHOUSE_TABLE_SIZES = " union all ".join(
+    f"select '{table}' as table_name, count(*) as row_count, max({schema.names[0]}) as highest_key from {table}"
+    for table, schema in STAR.items()
+)

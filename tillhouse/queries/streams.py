@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.queries.loads import described_facts
+from tillhouse.operators.facts import describe_facts
 from tillhouse.schemas import GRAIN, STORED_TABLES
 from tillhouse.session import job_folder
 from tillhouse.sources.tables import read_table, table_path
@@ -55,5 +55,5 @@ def stream_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star from the stream of staged lines, and return its facts as seen through their keys."""
     target = Warehouse(spark, job_folder(spark, "stream"))
     warehouse.load_continuously(_stream(spark, data_dir, "staged_lines"), target).awaitTermination()
-    facts = described_facts(target.store.latest())
+    facts = describe_facts(target.store.latest())
     return facts.select(*GRAIN, "description", "effective_from", "quantity", "unitprice", "country", "line_amount")

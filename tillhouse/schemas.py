@@ -41,6 +41,8 @@ REQUIRED_COLUMNS = (
 
 # One fact per combination of these.
 GRAIN = ("invoiceno", "stockcode", "customerid", "invoicedate")
+# The same columns for grouping and sorting: times compare fastest, and facts are stored in their order.
+GRAIN_BY_TIME = ("invoicedate", "invoiceno", "stockcode", "customerid")
 
 # Stands for a missing customer, description or country, and is an ordinary member downstream.
 NOT_AVAILABLE = "N/A"
@@ -155,6 +157,16 @@ LOAD_RUNS = schema_of(
     error_message=TEXT,
 )
 
+SALES_REPORT = schema_of(
+    section=TEXT,
+    place=INT,
+    stockcode=TEXT,
+    label=TEXT,
+    figure=MONEY_TOTAL,
+    run_id=TEXT,
+    created_at=TIME,
+)
+
 # The first column of each table of the star is its surrogate key.
 STAR = {
     "dim_date": DIM_DATE,

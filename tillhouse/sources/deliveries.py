@@ -1,27 +1,52 @@
 """Reading sale lines as they were delivered."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.errors import SettingsError
-from tillhouse.operators.columns import conform_delivery
+from tillhouse.schemas import TEXT
+from tillhouse.sources.tables import require_dataset
+from tillhouse.sources.workbooks import workbook_to_csv
 
-# Options under which each format gives its values as text, so that leading zeros survive.
-DELIVERY_FORMATS = {
+# Files of any size that share one layout, with the options that keep their values as text.
+TABLE_FORMATS = {
     "parquet": {},
     "orc": {},
     "csv": {"header": "true", "escape": '"', "enforceSchema": "false"},
     "json": {"primitivesAsString": "true"},
 }
+# Many small files whose layouts may differ, with the names to look for. Each file is one extract.
+EXTRACT_FORMATS = {"csv-extracts": "*.csv", "xlsx": "*.xlsx"}
+FORMATS = (*TABLE_FORMATS, *EXTRACT_FORMATS)
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """The file or folder that holds the sale lines of the whole trading history."""
+
+    path: str
+    file_format: str = "parquet"
+
+    def __post_init__(self) -> None:
+        if self.file_format not in FORMATS:
+            raise SettingsError(f"Unknown delivery format {self.file_format!r}; choose from {', '.join(FORMATS)}")
 
 
-def read_delivery(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """Raw lines from files of any size that share one layout; fails if required columns are missing."""
-    if file_format not in DELIVERY_FORMATS:
-        raise SettingsError(f"Unknown delivery format {file_format!r}; choose from {', '.join(DELIVERY_FORMATS)}")
-    return conform_delivery(spark.read.load(path, file_format, **DELIVERY_FORMATS[file_format]))
+def read_lines(spark: SparkSession, delivery: Delivery) -> DataFrame:
+    """The lines of a delivery in one of the ``TABLE_FORMATS``, under the column names they came with."""
+    require_dataset(spark, delivery.path, "The delivery")
+    return spark.read.load(delivery.path, delivery.file_format, **TABLE_FORMATS[delivery.file_format])
 
 
-def read_extract_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row of ``file_name`` and ``content`` per CSV file, for many small files whose layouts differ."""
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.csv", recursiveFileLookup=True)
-    return files.selectExpr("path as file_name", r"regexp_replace(string(content), '\\A\\uFEFF', '') as content")
+def read_extracts(spark: SparkSession, delivery: Delivery) -> DataFrame:
+    """The ``file_name`` and the CSV ``content`` of each file of a delivery in one of the ``EXTRACT_FORMATS``."""
+    require_dataset(spark, delivery.path, "The delivery")
+    names = EXTRACT_FORMATS[delivery.file_format]
+    files = spark.read.load(delivery.path, "binaryFile", pathGlobFilter=names, recursiveFileLookup=True)
+    if delivery.file_format == "xlsx":
+        content = F.udf(workbook_to_csv, TEXT, useArrow=True)("content")
+    else:
+        content = F.regexp_replace(F.col("content").cast(TEXT), r"\A﻿", "")
+    return files.select(F.col("path").alias("file_name"), content.alias("content"))

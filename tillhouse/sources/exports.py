@@ -1,13 +1,15 @@
-"""CSV copies of tables, for BI tools."""
+"""CSV copies of tables, for BI tools: one folder per table, with a header in every file."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.session import concurrently
+from tillhouse.sources.files import Folder, Journal
+from tillhouse.sources.snapshots import Snapshot
 
 # Quotes are doubled as in RFC 4180, padding is kept, null is an empty field and empty text is "".
 CSV_FORMAT = {
@@ -21,15 +23,35 @@ CSV_FORMAT = {
 }
 
 
-def _write(rows: DataFrame, path: str) -> None:
-    rows.write.mode("overwrite").options(**CSV_FORMAT).csv(path)
+def _write(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
+    rows.write.mode(mode).options(**CSV_FORMAT).csv(path)
 
 
 def export_csv(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:
-    """Write each table to ``folder/<name>`` in place of its last export, with a header in every file."""
+    """Write each table to ``folder/<name>`` in place of its last export."""
     concurrently(spark, *(partial(_write, rows, f"{folder}/{name}") for name, rows in tables.items()))
 
 
+def _catch_up(snapshot: Snapshot, name: str, path: str) -> None:
+    # The journal lists the Parquet paths that the export holds. Overwriting the export clears it.
+    journal = Journal(Folder(snapshot.store.spark, f"{path}/_exported"))
+    number = journal.last_number()
+    exported, wanted = set(journal.read(number) if number else ()), set(snapshot.paths[name])
+    if not exported or not exported <= wanted:
+        _write(snapshot[name], path)
+        journal.write(1, sorted(wanted))
+    elif exported != wanted:
+        # If the job stops during the append, this empty entry makes the next export start over.
+        journal.write(number + 1, [])
+        _write(snapshot.read(name, wanted - exported), path, "append")
+        journal.write(number + 2, sorted(wanted))
+
+
+def export_snapshot(snapshot: Snapshot, names: Iterable[str], folder: str) -> None:
+    """Like ``export_csv``, but a table that has only grown since its last export just has its new rows added."""
+    concurrently(snapshot.store.spark, *(partial(_catch_up, snapshot, name, f"{folder}/{name}") for name in names))
+
+
 def read_export(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
     """An exported table, exactly as it was written."""
     # The reader takes "" for null too, unless null is given a spelling that no value has.

@@ -45,7 +45,6 @@ class Folder:
             stream.write(json.dumps(value, default=str).encode())
         finally:
             stream.close()
-        self._files.mkdirs(target.getParent())
         if not self._files.exists(target) and self._files.rename(pending, target):
             return True
         self._files.delete(pending, False)
@@ -63,6 +62,26 @@ class NewFolder(Folder):
         self._files.delete(self._at(""), True)
 
 
+class Journal:
+    """JSON entries numbered from 1, each in a file of its own that is never changed."""
+
+    def __init__(self, folder: Folder):
+        self._folder = folder
+
+    def last_number(self) -> int:
+        """The number of the newest entry, or 0."""
+        newest = self._folder.last_match("[0-9]*.json")
+        return int(newest.removesuffix(".json")) if newest else 0
+
+    def read(self, number: int) -> Any:
+        """The entry with this number."""
+        return self._folder.read_json(f"{number:012d}.json")
+
+    def write(self, number: int, entry: Any) -> bool:
+        """Add an entry. Returns False if its number is taken."""
+        return self._folder.create_json(f"{number:012d}.json", entry)
+
+
 def plain_path(uri: str) -> str:
     """A file's URI, as Spark reports it, in the form that ``Folder`` and Spark's readers use."""
     return unquote(uri).replace(":///", ":/", 1)

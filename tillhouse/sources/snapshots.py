@@ -15,9 +15,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillhouse.errors import MissingDataError, PublishConflictError
+from tillhouse.errors import PublishConflictError
 from tillhouse.operators.frames import empty_frame
-from tillhouse.sources.files import Folder, NewFolder, plain_path
+from tillhouse.sources.files import Folder, Journal, NewFolder, plain_path
 from tillhouse.sources.tables import save_measured
 
 
@@ -84,21 +84,14 @@ class SnapshotStore:
         self.spark = spark
         self.folder = Folder(spark, folder)
         self.schemas = schemas
-
-    @staticmethod
-    def _manifest(version: int) -> str:
-        return f"manifests/{version:012d}.json"
+        self._manifests = Journal(Folder(spark, f"{folder}/manifests"))
 
     def latest(self) -> Snapshot:
         """The newest snapshot. Before the first, that is version 0 with empty tables."""
-        newest = self.folder.last_match("manifests/*.json")
-        return self.at(int(newest.removesuffix(".json"))) if newest else Snapshot(self, 0, {}, {})
-
-    def at(self, version: int) -> Snapshot:
-        """The snapshot with this number."""
-        if not self.folder.exists(self._manifest(version)):
-            raise MissingDataError(f"Snapshot {version} does not exist at {self.folder.path}")
-        manifest = self.folder.read_json(self._manifest(version))
+        version = self._manifests.last_number()
+        if not version:
+            return Snapshot(self, 0, {}, {})
+        manifest = self._manifests.read(version)
         paths = {
             name: [path if ":" in path else f"{self.folder.path}/{path}" for path in listed]
             for name, listed in manifest["paths"].items()
@@ -117,13 +110,11 @@ class SnapshotStore:
         # The store's own paths are kept relative, so that its folder can be moved or restored.
         inside = f"{self.folder.path}/"
         paths = {name: [path.removeprefix(inside) for path in listed] for name, listed in draft.paths.items()}
-        if not self.folder.create_json(self._manifest(draft.version), {"paths": paths, "state": draft.state}):
+        if not self._manifests.write(draft.version, {"paths": paths, "state": draft.state}):
             draft.folder.discard()
             raise PublishConflictError(f"Another writer published snapshot {draft.version} of {self.folder.path}")
 
-    def restore(self, version: int) -> Snapshot:
-        """Publish an earlier snapshot again as the newest."""
-        earlier = self.at(version)
+    def compact(self, name: str, *order: str) -> None:
+        """Rewrite a table that many appends have scattered, so that each file holds a narrow range of ``order``."""
         with self.draft() as draft:
-            draft.paths, draft.state = earlier.paths, earlier.state
-        return self.at(draft.version)
+            draft.replace(name, draft[name].orderBy(*order))

@@ -25,14 +25,17 @@ def require_dataset(spark: SparkSession, path: str, dataset: str) -> None:
 
 
 def read_saved(spark: SparkSession, path: str, schema: StructType, dataset: str) -> DataFrame:
-    """A saved dataset, with its declared schema."""
-    require_dataset(spark, path, dataset)
+    """What ``save`` wrote, with its declared schema. A write that was interrupted counts as missing."""
+    if not Folder(spark, path).exists("_SUCCESS"):
+        raise MissingDataError(f"{dataset} has not been saved at {path}")
     return spark.read.schema(schema).parquet(path)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of a data folder, with its declared schema."""
-    return read_saved(spark, table_path(data_dir, name), STORED_TABLES[name], f"The table {name}")
+    path = table_path(data_dir, name)
+    require_dataset(spark, path, f"The table {name}")
+    return spark.read.schema(STORED_TABLES[name]).parquet(path)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -49,7 +52,7 @@ def read_checked(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def save(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` in place of the dataset's previous contents, and return the written copy."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from tillhouse.errors import MissingDataError, SettingsError
 from tillhouse.operators.integrity import table_sizes
-from tillhouse.schemas import LOAD_RUNS, PRODUCT_EVENTS, STAR
+from tillhouse.schemas import BUSINESS_KEYS, LOAD_RUNS, MEMBER_DIMENSIONS, PRODUCT_EVENTS, STAR
 from tillhouse.session import concurrently
 from tillhouse.sources.files import Folder
 from tillhouse.sources.runlog import RunLog
@@ -60,6 +60,14 @@ class Warehouse:
             draft.state["sizes"] = {name: {"row_count": rows, "highest_key": key} for name, rows, key in sizes}
         return self.published()
 
+    def compact(self) -> None:
+        """Rewrite the tables that loads append to. Facts are put in time order, which lets loads skip old ones."""
+        self.published()
+        for name in ("fact_sales", "product_events"):
+            self.store.compact(name, "invoicedate", "stockcode")
+        for name in MEMBER_DIMENSIONS:
+            self.store.compact(name, *BUSINESS_KEYS[name])
+
 
 def row_count(snapshot: Snapshot, table: str) -> int:
     """The number of rows in a table of the star."""

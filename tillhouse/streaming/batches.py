@@ -1,8 +1,11 @@
-"""File streams, and publishing each of their batches exactly once."""
+"""File streams, and publishing each of their batches exactly once.
+
+The saved tables are a stream's memory of what it has seen. So no line is ever too late, and
+executors hold no state that grows with the history.
+"""
 
 import re
-from collections.abc import Callable
-from datetime import datetime
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,17 +54,15 @@ def publish_batches(
     return writer.option("checkpointLocation", f"{store.folder.path}/checkpoint").start()
 
 
-def sale_span(lines: DataFrame) -> tuple[datetime | None, datetime | None]:
-    """The earliest and the latest time of sale."""
-    return tuple(lines.agg(F.min("invoicedate"), F.max("invoicedate")).first())
-
-
-def unseen(lines: DataFrame, table: DataFrame, keys: list[str], span: tuple[datetime | None, datetime | None]) -> DataFrame:
-    """One line for each value of ``keys`` that ``table`` lacks. The keys include the time of sale.
+def unseen(lines: DataFrame, seen: DataFrame, keys: Sequence[str], times: DataFrame) -> DataFrame:
+    """One line for each value of ``keys`` that ``seen`` lacks, in time order. The keys include the time of sale.
 
-    The table itself is the memory of what has been seen, so nothing is ever too late and executors
-    hold no state. Only its rows within the batch's ``span`` are read, and copies within the batch
-    shrink before they are shuffled.
+    Only the part of ``seen`` between the first and the last ``invoicedate`` of ``times`` is read,
+    and copies among the lines shrink before they are shuffled.
     """
-    known = table.where(F.col("invoicedate").between(*map(time_literal, span)))
-    return lines.dropDuplicates(keys).join(known, keys, "left_anti").sortWithinPartitions("invoicedate")
+    time_first = sorted(keys, key=lambda name: name != "invoicedate")
+    fresh = lines.dropDuplicates(time_first)
+    if not seen.isEmpty():
+        span = times.agg(F.min("invoicedate"), F.max("invoicedate")).first()
+        fresh = fresh.join(seen.where(F.col("invoicedate").between(*map(time_literal, span))), time_first, "left_anti")
+    return fresh.sortWithinPartitions("invoicedate")

@@ -11,7 +11,7 @@ from tillhouse.operators.quality import RULES, Rule, measure
 from tillhouse.schemas import CLEANED_LINES, QUALITY_METRICS, QUARANTINED_LINES
 from tillhouse.session import concurrently
 from tillhouse.sources.snapshots import Draft, SnapshotStore
-from tillhouse.streaming.batches import publish_batches, sale_span, unseen
+from tillhouse.streaming.batches import publish_batches, unseen
 
 
 def cleaning_store(spark: SparkSession, folder: str) -> SnapshotStore:
@@ -29,7 +29,7 @@ def clean_lines(
         fields = CLEANED_LINES.names
 
         def append_cleaned() -> None:
-            draft.append("cleaned", unseen(valid.select(*fields), draft["cleaned"], fields, sale_span(parse_measures(batch))))
+            draft.append("cleaned", unseen(valid.select(*fields), draft["cleaned"], fields, parse_measures(batch)))
 
         concurrently(store.spark, append_cleaned, lambda: draft.append("quarantine", rejected))
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import DateType
 from tillhouse.functions.sales import amount, money_total
 from tillhouse.schemas import GRAIN, LONG, MONEY_TOTAL, TEXT, TYPED_LINES, schema_of
 from tillhouse.sources.snapshots import Draft, SnapshotStore
-from tillhouse.streaming.batches import publish_batches, sale_span, unseen
+from tillhouse.streaming.batches import publish_batches, unseen
 
 DAILY_REVENUE = schema_of(full_date=DateType(), country=TEXT, line_count=LONG, units=LONG, revenue=MONEY_TOTAL)
 
@@ -22,7 +22,7 @@ def pass_sales_once(lines: DataFrame, store: SnapshotStore, every: str | None =
     """Append one line of each grain, however far apart its lines arrive."""
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        draft.append("sales", unseen(batch.select(*TYPED_LINES.names), draft["sales"], list(GRAIN), sale_span(batch)))
+        draft.append("sales", unseen(batch.select(*TYPED_LINES.names), draft["sales"], GRAIN, batch))
 
     return publish_batches(lines, store, apply, every=every)
 
@@ -47,13 +47,17 @@ def track_daily_revenue(lines: DataFrame, store: SnapshotStore, every: str | Non
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         fields = TYPED_LINES.names
-        fresh, _ = draft.append("counted", unseen(batch.select(*fields), draft["counted"], fields, sale_span(batch)))
+        fresh, _ = draft.append("counted", unseen(batch.select(*fields), draft["counted"], fields, batch))
         additions = fresh.select(F.to_date("invoicedate"), "country", F.lit(1), "quantity", amount())
         totals = (
             draft["daily_revenue"]
             .unionByName(additions.toDF(*DAILY_REVENUE.names))
             .groupBy("full_date", "country")
-            .agg(F.sum("line_count").alias("line_count"), F.sum("units").alias("units"), money_total("revenue").alias("revenue"))
+            .agg(
+                F.sum("line_count").alias("line_count"),
+                F.sum("units").alias("units"),
+                money_total("revenue").alias("revenue"),
+            )
         )
         draft.replace("daily_revenue", totals)
 
