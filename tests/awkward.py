@@ -31,7 +31,8 @@ COUNTRIES = ["Veskar", "veskar", "Quenmark", "Ürlenia", "", " ", "N/A", "all",
 CUSTOMERS = ["N/A", "N/A", "7", "10", "9", "", "007", "200117"]
 NUMBER_TEXTS = ["6", "6.0", " +6 ", "1e2", ".85", "6.", "0", "-2.5", "0.0004", "0.0005", "1.0005"]
 BAD_NUMBER_TEXTS = [None, "", "six", "1,000", "nan", "1.5d", "0x1A", "99999999999999"]
-TIME_TEXTS = ["2022-03-05 09:07:00", "\xa02022-03-13 02:30:00\t", "3/5/2022 9:07", "25/03/2022 09:07", "12/31/2023 23:59"]
+TIME_TEXTS = ["2022-03-05 09:07:00", "\xa02022-03-13 02:30:00\t"]
+TIME_TEXTS += ["3/5/2022 9:07", "25/03/2022 09:07", "12/31/2023 23:59"]
 BAD_TIME_TEXTS = [None, "", "2022-02-30 09:07:00", "2022-03-05", "13/13/2022 9:07", "soon"]
 
 
@@ -63,7 +64,8 @@ def _raw_lines(pick: random.Random) -> list[dict]:
 
 
 def _csv_extracts(pick: random.Random) -> list[dict]:
-    values = ["007", "", '""', " padded ", '"a,b"', '"say ""hi"""', '""""', "é", "a\rb"] * 6 + ['7"', '"open', '"a"b', ' "a"']
+    values = ["007", "", '""', " padded ", '"a,b"', '"say ""hi"""', '""""', "é", "a\rb"] * 6
+    values += ['7"', '"open', '"a"b', ' "a"']
 
     def content() -> str:
         names = [pick.choice([name, name.upper(), f" {name}\xa0", f'"{name}"']) for name in REQUIRED_COLUMNS]
@@ -100,12 +102,17 @@ def _cleaned_lines(pick: random.Random) -> list[dict]:
 
 def staged_lines(pick: random.Random, count: int = 1200) -> list[dict]:
     """Lines that repeat, share their grain, arrive late and change description at most sales."""
-    lines = [_typed_line(pick, [1, 2, 2, 6, 2147483647, -2147483648], ["0.85", "1.25", "9999999999.99"]) for _ in range(count)]
+    quantities, prices = [1, 2, 2, 6, 2147483647, -2147483648], ["0.85", "1.25", "9999999999.99"]
+    lines = [_typed_line(pick, quantities, prices) for _ in range(count)]
     for line in pick.sample(lines, count // 3):
         other = pick.choice(lines)
-        lines.append(line | {name: other[name] for name in pick.sample(["description", "quantity", "unitprice", "country"], 2)})
+        differing = pick.sample(["description", "quantity", "unitprice", "country"], 2)
+        lines.append(line | {name: other[name] for name in differing})
     delays = [0] * 8 + [-1, 40, 200]
-    return [line | {"arrived_at": line["invoicedate"] + timedelta(days=pick.choice(delays))} for line in _repeated(pick, lines)]
+    return [
+        line | {"arrived_at": line["invoicedate"] + timedelta(days=pick.choice(delays))}
+        for line in _repeated(pick, lines)
+    ]
 
 
 def damaged_versions(pick: random.Random, hot_versions: int = 200) -> list[dict]:

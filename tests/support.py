@@ -1,6 +1,6 @@
 """Building small inputs and comparing results. All sale lines in the tests are made up."""
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
@@ -10,11 +10,11 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillhouse.schemas import STORED_TABLES
+from tillhouse.schemas import RAW_LINES, STAGED_LINES, STORED_TABLES, TEXT, schema_of
 
 
 def at(text: str | None) -> datetime | None:
@@ -68,6 +68,20 @@ def frame(spark: SparkSession, rows: Iterable[Mapping], schema: StructType) -> D
     return spark.createDataFrame(_arrow(rows, schema), schema)
 
 
+def raw_frame(spark: SparkSession, *lines: Mapping) -> DataFrame:
+    return frame(spark, lines, RAW_LINES)
+
+
+def sales_frame(spark: SparkSession, *lines: Mapping) -> DataFrame:
+    return frame(spark, lines, STAGED_LINES)
+
+
+def evaluate(spark: SparkSession, expression: Callable[[Column], Column], texts: Iterable[str | None]) -> dict:
+    """What a column expression makes of each text."""
+    rows = frame(spark, [{"text": text} for text in texts], schema_of(text=TEXT))
+    return dict(rows.select("text", expression(rows.text)).collect())
+
+
 def write_rows(path: Path, rows: Iterable[Mapping], schema: StructType) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(_arrow(rows, schema), path)
@@ -103,7 +117,7 @@ def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
 def assert_matches_sql(result: DataFrame, data_dir: str | Path, sql: str) -> None:
     """The same columns, types and rows in any order. Only doubles may differ, in their last digits."""
     actual, expected = result.toArrow(), run_sql(data_dir, sql)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     got, wanted = (sorted(zip(*table.to_pydict().values()), key=_sort_key) for table in (actual, expected))
     for row, expected_row in zip(got, wanted):
         if row != expected_row:

@@ -24,9 +24,9 @@ def first_line(content: Column | str) -> Column:
 
 def split_fields(line: Column) -> Column:
     """The line's fields, still in their quotes; null if it has a stray quote."""
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    )
+    is_well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(is_well_formed, fields)
 
 
 def unquote(field: Column) -> Column:

@@ -101,8 +101,7 @@ def change_set_history(facts: DataFrame, versions: DataFrame, prefix: str = DRIL
     """All versions of the products sold on invoices with this prefix, and those facts per version."""
     drill = facts.where(is_drill(prefix))
     per_version = drill.groupBy("product_key").agg(F.count("*").alias("drill_facts"))
-    history = history_of(versions, drill.select("stockcode").distinct())
-    return history.join(per_version, "product_key", "left").fillna({"drill_facts": 0})
+    return history_of(versions, drill).join(per_version, "product_key", "left").fillna({"drill_facts": 0})
 
 
 def verify_changes(

@@ -15,6 +15,7 @@ from tillhouse.schemas import (
     REQUIRED_COLUMNS,
     TEXT,
 )
+from tillhouse.session import materialize
 
 # Values of the country field that name no country. Their lines are dropped.
 DROPPED_REGIONS = ("unspecified", "european community", "channel islands")
@@ -22,6 +23,9 @@ DROPPED_REGIONS = ("unspecified", "european community", "channel islands")
 # A line that lacks one of these cannot be used and goes to quarantine.
 MEASURED_FIELDS = ("quantity", "unitprice", "invoicedate")
 
+# This many 64-bit fingerprints make a hash table of about 200 MB.
+BROADCAST_FINGERPRINTS = 3_000_000
+
 
 def _normal_text(name: str) -> Column:
     return F.coalesce(squeeze(F.col(name)), F.lit(NOT_AVAILABLE))
@@ -125,15 +129,18 @@ def split_quarantine(cleaned: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def repeated_deliveries(raw: DataFrame) -> DataFrame:
-    """Lines delivered more than once, byte for byte, with their ``copies`` and ``extracts``.
+def _possibly_repeated(raw: DataFrame) -> DataFrame:
+    """Rule out the lines with a unique fingerprint, if the other fingerprints are few enough to broadcast."""
+    fingerprint = F.xxhash64(*REQUIRED_COLUMNS)
+    repeated = materialize(raw.groupBy(fingerprint.alias("_repeated")).count().where("count > 1").drop("count"))
+    if repeated.count() > BROADCAST_FINGERPRINTS:
+        return raw
+    return raw.join(F.broadcast(repeated), fingerprint == F.col("_repeated"), "left_semi")
 
-    Counting fingerprints first rules out most lines cheaply. The rest are compared in full.
-    """
-    marked = raw.withColumn("_fingerprint", F.xxhash64(*REQUIRED_COLUMNS))
-    repeated = marked.groupBy("_fingerprint").count().where("count > 1")
-    candidates = marked.join(splittable(repeated, ["_fingerprint"]), "_fingerprint", "left_semi")
-    per_extract = candidates.groupBy(*REQUIRED_COLUMNS, "run_id").count()
+
+def repeated_deliveries(raw: DataFrame) -> DataFrame:
+    """Lines delivered more than once, byte for byte, with their ``copies`` and ``extracts``."""
+    per_extract = _possibly_repeated(raw).groupBy(*REQUIRED_COLUMNS, "run_id").count()
     return (
         per_extract.groupBy(*REQUIRED_COLUMNS)
         .agg(F.sum("count").alias("copies"), F.count("run_id").alias("extracts"))

@@ -33,8 +33,10 @@ class _Cell(NamedTuple):
     high: Decimal
 
 
-def _count_cells(rows: DataFrame, name: str, *cell: Column) -> list[Row]:
-    return rows.groupBy(*cell).agg(F.count("*").alias("n"), F.min(name).alias("low"), F.max(name).alias("high")).collect()
+def _count_cells(rows: DataFrame, name: str, cell: Column) -> list[Row]:
+    """One row per cell. Their number is bounded by the constants above, whatever the size of the data."""
+    counts = rows.groupBy(cell).agg(F.count("*").alias("n"), F.min(name).alias("low"), F.max(name).alias("high"))
+    return counts.collect()
 
 
 def _locate(ranks: Iterable[int], counted: Iterable[Row], below: int) -> dict[int, _Cell]:
@@ -47,20 +49,14 @@ def _locate(ranks: Iterable[int], counted: Iterable[Row], below: int) -> dict[in
 
 
 def _narrow(rows: DataFrame, name: str, located: dict[int, _Cell]) -> dict[int, _Cell]:
-    value = F.col(name)
-    cells = sorted(set(located.values()))
-    position = F.coalesce(
-        *(
-            F.when(
-                value.between(cell.low, cell.high),
-                F.struct(
-                    F.lit(number).alias("parent"),
-                    F.floor((value - cell.low).cast(DOUBLE) * (_CELLS_PER_SPLIT / float(cell.high - cell.low))).alias("part"),
-                ),
-            )
-            for number, cell in enumerate(cells)
-        )
-    )
+    """Split the cells that hold the wanted ranks, and find each rank's smaller cell."""
+    value, cells = F.col(name), sorted(set(located.values()))
+
+    def position_in(number: int, cell: _Cell) -> Column:
+        part = F.floor((value - cell.low).cast(DOUBLE) * (_CELLS_PER_SPLIT / float(cell.high - cell.low)))
+        return F.when(value.between(cell.low, cell.high), F.struct(F.lit(number).alias("parent"), part.alias("part")))
+
+    position = F.coalesce(*(position_in(number, cell) for number, cell in enumerate(cells)))
     parts = defaultdict(list)
     for row in _count_cells(rows.where(position.isNotNull()), name, position.alias("position")):
         parts[cells[row.position.parent]].append(row)

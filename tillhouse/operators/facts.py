@@ -84,9 +84,9 @@ def missed_sales(lines: DataFrame, facts: DataFrame, watermark: datetime | None)
     passed = F.col("invoicedate") <= time_literal(watermark)
     return (
         lines.where(passed)
-        .join(facts.where(passed), list(GRAIN), "left_anti")
         .groupBy(*GRAIN)
         .agg(F.count("*").alias("line_count"), F.min("arrived_at").alias("first_arrival"))
+        .join(facts.where(passed).select(*GRAIN), list(GRAIN), "left_anti")
         .withColumn("days_late", F.expr("datediff(to_date(first_arrival), to_date(invoicedate))"))
     )
 

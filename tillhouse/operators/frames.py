@@ -71,16 +71,17 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 <= cores else rows
 
 
-def splittable(lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Prepare a table that was just grouped by ``keys`` for a join with skewed rows.
+def splittable(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Make Spark forget that ``rows`` may be partitioned by ``keys``, so that a hot key can be split.
 
-    Adaptive execution splits a hot join partition only if both sides come straight from a
-    shuffle. Passing the keys through an identity expression hides the grouping's partitioning, so
-    the lookup gets a shuffle of its own whenever it is too large to broadcast.
+    Spark saves a shuffle wherever an earlier partitioning will do. But adaptive execution splits a
+    skewed join only between shuffles, and a finer grouping would inherit the hot partition. Passing
+    the keys through an identity expression prevents both.
     """
-    return lookup.withColumns({key: F.get(F.slice(F.array(key), 1, 1), 0) for key in keys})
+    return rows.withColumns({key: F.greatest(key, key) for key in keys})
 
 
 def having_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose ``keys`` occur in ``others``. Either side may have a hot key."""
-    return rows.join(splittable(others.select(*keys).distinct(), keys[:1]), list(keys), "left_semi")
+    wanted = splittable(others.select(*keys).distinct(), keys)
+    return splittable(rows.join(wanted, list(keys), "left_semi"), keys)

@@ -10,7 +10,7 @@ from tillhouse.functions.periods import covers
 from tillhouse.functions.text import blank_to
 from tillhouse.operators.columns import require_columns
 from tillhouse.operators.dimensions import assign_keys
-from tillhouse.operators.frames import splittable
+from tillhouse.operators.frames import having_keys, splittable
 from tillhouse.operators.ordered import accumulate, type2_history
 from tillhouse.schemas import BUSINESS_KEYS, DIM_PRODUCT, INT, UNKNOWN
 
@@ -134,7 +134,7 @@ def catalog_as_of(versions: DataFrame, moment: datetime) -> DataFrame:
 
 def history_of(versions: DataFrame, products: DataFrame) -> DataFrame:
     """All versions of the stockcodes in ``products``, with ``version_no`` counting from 1."""
-    chosen = versions.join(products.select("stockcode"), "stockcode", "left_semi").withColumn("version_no", F.lit(1))
+    chosen = having_keys(versions, products, ["stockcode"]).withColumn("version_no", F.lit(1))
     return accumulate(chosen, ["stockcode"], VERSION_ORDER, {"version_no": F.sum}).select(
         "product_key",
         "stockcode",

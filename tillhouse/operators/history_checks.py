@@ -57,7 +57,9 @@ def _starting_within(periods: DataFrame, versions: DataFrame) -> DataFrame:
 def overlapping_pairs(versions: DataFrame) -> DataFrame:
     """The pairs of a product's versions in which each starts before the other ends."""
     overrunning = _with_next_from(versions).where(_OVERRUNS)
-    earlier = overrunning.selectExpr("stockcode", "product_key as _key", "effective_from as _from", "effective_to as _to")
+    earlier = overrunning.selectExpr(
+        "stockcode", "product_key as _key", "effective_from as _from", "effective_to as _to"
+    )
     return (
         _starting_within(earlier, versions)
         .where("(_from < effective_from or _key < product_key) and (effective_to is null or effective_to > _from)")
@@ -80,7 +82,9 @@ def overlap_counts(versions: DataFrame) -> DataFrame:
     """
     positive = is_positive_period()
     bounds = versions.select(
-        "stockcode", positive.alias("_positive"), F.expr("stack(2, true, effective_from, false, effective_to) as (_opens, _time)")
+        "stockcode",
+        positive.alias("_positive"),
+        F.expr("stack(2, true, effective_from, false, effective_to) as (_opens, _time)"),
     )
     marks = (
         bounds.where("_time is not null")

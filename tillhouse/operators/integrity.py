@@ -43,7 +43,9 @@ def _key_violations(star: Mapping[str, DataFrame]) -> DataFrame:
         for number, table in enumerate(tables)
     ]
     pointers = ", ".join(f"{tables.index(table)}, {key}" for table, key in DIMENSION_KEYS.items())
-    used = star["fact_sales"].selectExpr(f"stack({len(DIMENSION_KEYS)}, {pointers}) as (_table, _key)", "false as _owns")
+    used = star["fact_sales"].selectExpr(
+        f"stack({len(DIMENSION_KEYS)}, {pointers}) as (_table, _key)", "false as _owns"
+    )
     return (
         union_all([*owned, used.where("_key is not null")])
         .groupBy("_table", "_key")
@@ -82,7 +84,8 @@ def constraint_checks(star: Mapping[str, DataFrame]) -> DataFrame:
         schema_of(table_name=TEXT, check_name=TEXT, violations=LONG),
     )
     found = [_key_violations(star), *(_row_violations(table, star[table]) for table in STAR)]
-    return union_all([declared, *found]).groupBy("table_name", "check_name").agg(F.expr("sum(violations) as violations"))
+    counts = union_all([declared, *found])
+    return counts.groupBy("table_name", "check_name").agg(F.sum("violations").alias("violations"))
 
 
 def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:

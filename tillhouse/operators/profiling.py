@@ -9,6 +9,8 @@ from tillhouse.functions.sketches import distinct_sketch
 from tillhouse.operators.frames import column, literal_frame, union_all
 from tillhouse.schemas import INT, TEXT, schema_of
 
+_LISTED_COLUMNS = schema_of(_column=INT, table_name=TEXT, column_name=TEXT, data_type=TEXT)
+
 
 def column_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and column: its ``data_type`` and its exact counts of rows, nulls and distinct non-null values.
@@ -20,7 +22,8 @@ def column_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
         values = F.posexplode(F.array(*(column(name).cast(TEXT) for name in rows.columns)))
         stacked.append(rows.select(values).selectExpr(f"pos + {len(listed)} as _column", "col as _value"))
         listed += [
-            (number, table, field.name, field.dataType.simpleString()) for number, field in enumerate(rows.schema, len(listed))
+            (number, table, field.name, field.dataType.simpleString())
+            for number, field in enumerate(rows.schema, len(listed))
         ]
     counts = (
         union_all(stacked)
@@ -33,7 +36,7 @@ def column_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.expr("count(_value) as distinct_count"),
         )
     )
-    columns = literal_frame(counts.sparkSession, listed, schema_of(_column=INT, table_name=TEXT, column_name=TEXT, data_type=TEXT))
+    columns = literal_frame(counts.sparkSession, listed, _LISTED_COLUMNS)
     # The counts have at most one row per column.
     return columns.join(F.broadcast(counts), "_column", "left").drop("_column").fillna(0)
 

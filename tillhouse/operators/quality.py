@@ -119,10 +119,9 @@ def gate_decisions(metrics: DataFrame, rules: Sequence[Rule] = RULES) -> DataFra
     )
 
 
-def admitted_lines(raw: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The lines of the extracts that the gate did not stop."""
-    stopped = decisions.where("stopped").selectExpr("run_id as _stopped_run")
-    return raw.join(stopped, F.expr("run_id <=> _stopped_run"), "left_anti")
+def admitted_lines(raw: DataFrame, stopped: DataFrame) -> DataFrame:
+    """The lines of the extracts whose ``run_id`` is not in ``stopped``."""
+    return raw.join(stopped.selectExpr("run_id as _stopped_run"), F.expr("run_id <=> _stopped_run"), "left_anti")
 
 
 def account_for_rows(raw: DataFrame, country_codes: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:

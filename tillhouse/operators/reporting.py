@@ -58,14 +58,17 @@ def _product_totals(facts: DataFrame, versions: DataFrame) -> DataFrame:
 
 def _general_section(figures: DataFrame, first_place: int) -> DataFrame:
     rows = ", ".join(
-        f"{place}, '{label}', cast({label} as decimal(38, 2))" for place, label in enumerate(figures.columns, first_place)
+        f"{place}, '{label}', cast({label} as decimal(38, 2))"
+        for place, label in enumerate(figures.columns, first_place)
     )
     return figures.selectExpr(f"stack({len(figures.columns)}, {rows}) as (place, label, figure)").selectExpr(
         "'general' as section", "place", "string(null) as stockcode", "label", "figure"
     )
 
 
-def sales_report(facts: DataFrame, versions: DataFrame, countries: DataFrame, size: int = REPORT_RANKING_SIZE) -> DataFrame:
+def sales_report(
+    facts: DataFrame, versions: DataFrame, countries: DataFrame, size: int = REPORT_RANKING_SIZE
+) -> DataFrame:
     """Seven general figures and the top countries and products, as rows of section, place and figure."""
     sales = facts.agg(*_order_measures()).toDF("total_revenue", "total_orders", "total_customers")
     catalog = (
@@ -78,9 +81,8 @@ def sales_report(facts: DataFrame, versions: DataFrame, countries: DataFrame, si
             "count_if(historical > 0) as products_with_history",
         )
     )
-    by_country = (
-        facts.groupBy("country_key").agg(_revenue()).join(countries, "country_key").groupBy("country").agg(_revenue("revenue"))
-    )
+    by_key = facts.groupBy("country_key").agg(_revenue())
+    by_country = by_key.join(countries, "country_key").groupBy("country").agg(_revenue("revenue"))
     best_countries = top(by_country, size, F.desc("revenue"), "country").selectExpr(
         "'top_countries' as section", "place", "string(null) as stockcode", "country as label", "revenue as figure"
     )
@@ -162,9 +164,9 @@ def version_revenue(facts: DataFrame, versions: DataFrame) -> DataFrame:
     # Both the rows and their totals come from here, and the facts should be read only once.
     per_version = materialize(_version_sales(facts, versions.select(*described)))
     per_product = per_version.groupBy("stockcode").agg(F.sum("revenue").alias("_product_revenue"))
-    return per_version.join(splittable(per_product, ["stockcode"]), "stockcode").select(
-        *described, "facts", "units", "revenue", ratio(F.col("revenue"), F.col("_product_revenue")).alias("revenue_share")
-    )
+    share = ratio(F.col("revenue"), F.col("_product_revenue")).alias("revenue_share")
+    with_totals = per_version.join(splittable(per_product, ["stockcode"]), "stockcode")
+    return with_totals.select(*described, "facts", "units", "revenue", share)
 
 
 def estimated_distincts(facts: DataFrame) -> DataFrame:

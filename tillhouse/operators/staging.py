@@ -1,8 +1,5 @@
 """Typing cleaned lines for the warehouse and keeping only real sales of goods."""
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,29 +28,31 @@ def type_lines(cleaned: DataFrame) -> DataFrame:
     return cleaned.select(*TYPED_LINES.names).withColumns(_staging_types())
 
 
-def _requirements() -> dict[str, Column]:
-    """What a typed line must satisfy to be a sale, named for the rule that it otherwise breaks."""
-    return {
+def _with_outcome(typed: DataFrame) -> DataFrame:
+    """Add ``outcome``: the first rule that keeps a line from being a sale of goods, or ``kept``."""
+    requirements = {
         "cancelled": ~is_cancellation(F.col("invoiceno")),
         "quantity": F.col("quantity") >= MIN_QUANTITY,
         "price": F.col("unitprice") > 0,
         "undated": F.isnotnull("invoicedate"),
-        "description": ~is_non_commercial(F.col("description")),
+        "description": ~F.col("_non_commercial"),
     }
+    broken = [F.when(~holds.eqNullSafe(True), rule) for rule, holds in requirements.items()]
+    searched = with_costly(typed, {"_non_commercial": is_non_commercial(F.col("description"))})
+    return searched.withColumn("outcome", F.coalesce(*broken, F.lit("kept"))).drop("_non_commercial")
 
 
 def commercial_lines(typed: DataFrame) -> DataFrame:
     """The typed lines that are sales of goods, with their ``line_amount``."""
-    judged = with_costly(typed, {"_is_sale": reduce(operator.and_, _requirements().values())})
-    return judged.where("_is_sale").drop("_is_sale").withColumn("line_amount", amount().try_cast(STAGED_AMOUNT))
+    sales = _with_outcome(typed).where("outcome = 'kept'").drop("outcome")
+    return sales.withColumn("line_amount", amount().try_cast(STAGED_AMOUNT))
 
 
 def exclusion_bridge(cleaned: DataFrame) -> DataFrame:
     """Lines and their unrounded amounts by month and by the first rule that excludes them."""
-    broken = [F.when(~holds.eqNullSafe(True), rule) for rule, holds in _requirements().items()]
     return (
-        cleaned.withColumns({"_amount": amount(), **_staging_types()})
-        .groupBy(month_start("invoicedate").alias("_month"), F.coalesce(*broken, F.lit("kept")).alias("outcome"))
+        _with_outcome(cleaned.withColumns({"_amount": amount(), **_staging_types()}))
+        .groupBy(month_start("invoicedate").alias("_month"), "outcome")
         .agg(F.count("*").alias("line_count"), F.sum("_amount").cast(EXACT_AMOUNT).alias("amount"))
         .select(year_month("_month").alias("year_month"), "outcome", "line_count", "amount")
     )

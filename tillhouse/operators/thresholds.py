@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.quality import RULES, Rule, count_failures, gate_decisions, judge
+from tillhouse.operators.quality import RULES, Rule, count_failures, judge
 from tillhouse.session import materialize
 
 # Scales a median absolute deviation to the standard deviation of normal data.
@@ -13,10 +13,11 @@ _MAD_TO_DEVIATION = 1.4826
 
 
 def dated_metrics(raw: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """Quality metrics per extract, with the ``sale_day`` (days since 1970) of the extract's median line.
+    """Metrics of the non-critical rules per extract, with the ``sale_day`` (days since 1970) of its median line.
 
     Run ids have no order, and the median is not moved by late or mistyped dates.
     """
+    rules = [rule for rule in rules if not rule.critical]
     daily = count_failures(raw, ["run_id", F.expr("unix_date(to_date(invoicedate)) as _day")], rules)
     per_extract = daily.groupBy("run_id", "rule_name").agg(
         F.sum("failed_rows").alias("failed_rows"),
@@ -26,33 +27,13 @@ def dated_metrics(raw: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     return judge(per_extract, rules)
 
 
-def fit_thresholds(
-    metrics: DataFrame, rules: Sequence[Rule] = RULES, deviations: float = 3.0, held_out_share: float = 0.25
-) -> DataFrame:
-    """Per non-critical rule, a threshold learned from the earlier extracts and tried on the later ones.
-
-    The threshold is a control limit: the median failure percentage plus ``deviations`` times its
-    spread. The spread is measured by the median absolute deviation, so a past incident does not
-    teach the rule to accept the next one. It is never less than the chance variation in an extract
-    of typical size, so a rule that has never failed does not fail on its first bad line.
-
-    ``metrics`` comes from ``dated_metrics``. Extracts that the gate stopped are not learned from,
-    and the latest ``held_out_share`` of the others only serve to count alarms.
-    """
-    metrics = materialize(metrics)
-    admitted = gate_decisions(metrics, rules).where("not stopped").select("run_id")
-    observed = metrics.where(F.col("rule_name").isin([rule.name for rule in rules if not rule.critical]))
-    usable = observed.join(admitted, "run_id", "left_semi")
-    cutoff = usable.agg(F.percentile_approx("sale_day", 1 - held_out_share)).first()[0]
-    earlier = F.col("sale_day") <= F.lit(cutoff)
-
-    # The broadcast frames have one row per rule.
-    centres = usable.where(earlier).groupBy("rule_name").agg(
+def _control_limits(metrics: DataFrame, deviations: float) -> DataFrame:
+    """One row per rule, which is why these frames can be broadcast."""
+    centres = metrics.groupBy("rule_name").agg(
         F.expr("percentile_approx(failure_percentage, 0.5) as typical_percentage")
     )
-    spreads = (
-        usable.where(earlier)
-        .join(F.broadcast(centres), "rule_name")
+    return (
+        metrics.join(F.broadcast(centres), "rule_name")
         .groupBy("rule_name", "typical_percentage")
         .agg(
             F.expr("count(*) as fitted_extracts"),
@@ -62,20 +43,37 @@ def fit_thresholds(
         .withColumn("_rate", F.expr("(typical_percentage * _lines + 100) / (_lines + 2)"))
         .withColumn("_chance", F.expr("sqrt(_rate * (100 - _rate) / _lines)"))
         .withColumn("spread", F.greatest(F.col("_deviation") * _MAD_TO_DEVIATION, "_chance"))
+        .selectExpr(
+            "rule_name",
+            "fitted_extracts",
+            "typical_percentage",
+            "spread",
+            f"least(typical_percentage + {deviations} * spread, 100D) as learned_threshold",
+        )
     )
-    fitted = spreads.selectExpr(
-        "rule_name",
-        "fitted_extracts",
-        "typical_percentage",
-        "spread",
-        f"least(typical_percentage + {deviations} * spread, 100D) as learned_threshold",
-    )
+
+
+def fit_thresholds(metrics: DataFrame, deviations: float = 3.0, held_out_share: float = 0.25) -> DataFrame:
+    """Per rule in ``dated_metrics``, a threshold learned from the earlier extracts and tried on the later ones.
+
+    The threshold is a control limit: the median failure percentage plus ``deviations`` times its
+    spread. The spread is measured by the median absolute deviation, so a past incident does not
+    teach the rule to accept the next one. It is never less than the chance variation in an extract
+    of typical size, so a rule that has never failed does not fail on its first bad line.
+
+    The latest ``held_out_share`` of the extracts only serve to count the alarms that the learned and
+    the configured threshold would raise.
+    """
+    metrics = materialize(metrics)
+    (cutoff,) = metrics.agg(F.percentile_approx("sale_day", 1 - held_out_share)).first()
+    held_out = (F.col("sale_day") > F.lit(cutoff)).eqNullSafe(True)
+    limits = _control_limits(metrics.where(~held_out), deviations)
     return (
-        usable.join(F.broadcast(fitted), "rule_name")
-        .groupBy(*fitted.columns, F.col("threshold_percentage").alias("configured_threshold"))
+        metrics.join(F.broadcast(limits), "rule_name")
+        .groupBy(*limits.columns, F.col("threshold_percentage").alias("configured_threshold"))
         .agg(
-            F.count_if(~earlier).alias("held_out_extracts"),
-            F.count_if(~earlier & F.expr("failure_percentage > learned_threshold")).alias("learned_alarms"),
-            F.count_if(~earlier & F.expr("status = 'FAIL'")).alias("configured_alarms"),
+            F.count_if(held_out).alias("held_out_extracts"),
+            F.count_if(held_out & F.expr("failure_percentage > learned_threshold")).alias("learned_alarms"),
+            F.count_if(held_out & F.expr("status = 'FAIL'")).alias("configured_alarms"),
         )
     )

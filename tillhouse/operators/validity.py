@@ -1,8 +1,11 @@
 """Finding the product version that was valid at a time of sale.
 
-Joining on the product and testing the period costs sales times versions, which is the fastest plan
-for a short history and quadratic for a long one. So the length of the histories is checked first,
-and products with a long one are looked up by sweeping their timeline.
+Each history is first cut into stretches of time that do not overlap, so that a sale matches one
+row at most. Sales are then joined on the product, with the period as a further condition.
+
+That join costs sales times versions, which is quadratic for a best seller with a long history. So
+long histories are grouped into pages of neighbouring stretches: one join finds a sale's page, and
+the next compares the sale with that page alone. The sales themselves are only ever joined.
 """
 
 from collections.abc import Sequence
@@ -12,13 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.periods import covers, is_positive_period
-from tillhouse.operators.frames import splittable
+from tillhouse.operators.frames import having_keys, splittable
 from tillhouse.operators.intervals import BLOCK, moment_blocks, period_blocks
-from tillhouse.operators.ordered import accumulate
+from tillhouse.operators.ordered import accumulate, with_next
 from tillhouse.session import materialize
 
-# The most versions that a sale is compared with one by one.
-SHORT_HISTORY = 128
+# The most versions, or pages of them, that one join compares a sale with.
+PAGE_SIZE = 128
 
 
 @dataclass(frozen=True)
@@ -34,78 +37,98 @@ def _inspect(versions: DataFrame) -> HistoryShape:
     return HistoryShape(longest or 0, may_overlap=True)
 
 
-def _own_stretches(versions: DataFrame) -> DataFrame:
-    return versions.selectExpr(
-        "stockcode as _product",
-        "version.effective_from as _from",
-        "version.effective_to as _to",
-        "named_struct('covering', 1L, 'version', version) as _found",
-    )
-
-
-def _flattened_stretches(short: DataFrame) -> DataFrame:
-    """Cut short histories at every start and end, so that no sale can match two rows."""
+def _cut_short_histories(versions: DataFrame) -> DataFrame:
+    """Cut each history at all its starts and ends, within one row. The caller has checked that all are short."""
     bounds = "sort_array(array_compact(array_union(_all.effective_from, _all.effective_to)))"
-    covering = "filter(_all, v -> v.effective_from <= _from and (v.effective_to is null or v.effective_to > _from))"
-    stretches = (
-        short.groupBy("stockcode")
+    running = "filter(_all, v -> v.effective_from <= _from and (v.effective_to is null or v.effective_to > _from))"
+    return (
+        versions.groupBy("stockcode")
         .agg(F.collect_list("version").alias("_all"))
-        .selectExpr("stockcode as _product", "_all", f"{bounds} as _bounds")
-        .selectExpr("*", "posexplode_outer(_bounds) as (_position, _from)")
-        .selectExpr("_product", "_from", "get(_bounds, _position + 1) as _to", f"{covering} as _covering")
-        .selectExpr("*", "named_struct('covering', bigint(size(_covering)), 'version', array_max(_covering)) as _found")
+        .selectExpr("*", f"{bounds} as _bounds")
+        .selectExpr("*", "posexplode_outer(_bounds) as (_index, _from)")
+        .selectExpr("stockcode", "_from", "get(_bounds, _index + 1) as _to", f"{running} as _running")
+        .selectExpr("stockcode", "_from", "_to", "size(_running) as covering", "array_max(_running) as version")
     )
-    return splittable(stretches.drop("_covering"), ["_product"])
-
 
-def _join_stretches(rows: DataFrame, stretches: DataFrame) -> DataFrame:
-    matches = F.expr("stockcode = _product") & covers(F.col("invoicedate"), "_from", "_to")
-    return rows.join(stretches, matches, "left").drop("_product", "_from", "_to")
 
-
-def _latest_covering(moments: DataFrame, versions: DataFrame) -> DataFrame:
-    """For each moment, the latest version among all that cover it."""
-    needed = versions.join(moments.select("stockcode").distinct(), "stockcode", "left_semi")
+def _latest_covering(stretches: DataFrame, versions: DataFrame) -> DataFrame:
+    """Add to each stretch the latest ``version`` among all that are running at its start."""
+    needed = having_keys(versions, stretches, ["stockcode"])
     best_in_block = (
         period_blocks(needed, "version.effective_from", "version.effective_to")
         .groupBy("stockcode", *BLOCK)
         .agg(F.max("version").alias("version"))
     )
     return (
-        moment_blocks(moments, "invoicedate")
-        .join(splittable(best_in_block, ["stockcode"]), ["stockcode", *BLOCK])
-        .groupBy(*moments.columns)
+        moment_blocks(stretches, "_from")
+        .join(splittable(best_in_block, ["stockcode"]).hint("merge"), ["stockcode", *BLOCK])
+        .groupBy(*stretches.columns)
         .agg(F.max("version").alias("version"))
     )
 
 
-def _sweep(sales: DataFrame, versions: DataFrame, may_overlap: bool) -> DataFrame:
-    """The answer for each distinct product and time of ``sales``, from one pass along the timeline."""
+def _cut_long_histories(versions: DataFrame) -> DataFrame:
+    """Cut each history at all its starts and ends, by counting them along its timeline."""
+    bounds = versions.selectExpr(
+        "stockcode",
+        "stack(2, version.effective_from, 1, version, version.effective_to, -1, null) as (_from, covering, version)",
+    )
+    totals = {"covering": F.sum, "version": F.max}
     marks = (
-        versions.selectExpr("stockcode", "version.effective_from as invoicedate", "1 as covering", "version")
-        .unionByName(
-            versions.selectExpr("stockcode", "version.effective_to as invoicedate", "-1 as covering"),
-            allowMissingColumns=True,
-        )
-        .unionByName(sales.selectExpr("stockcode", "invoicedate", "true as _sold"), allowMissingColumns=True)
-        .where("invoicedate is not null")
-        .groupBy("stockcode", "invoicedate")
-        .agg(F.expr("sum(covering) as covering"), F.expr("max(version) as version"), F.expr("any(_sold) as _sold"))
+        bounds.where("_from is not null")
+        .groupBy("stockcode", "_from")
+        .agg(*(total(name).alias(name) for name, total in totals.items()))
     )
-    swept = accumulate(materialize(marks), ["stockcode"], ["invoicedate"], {"covering": F.sum, "version": F.max})
-    found = swept.where("_sold and covering > 0").drop("_sold")
-    if may_overlap:
-        # The version that started last may have ended while an older one is still running.
-        still_valid = covers(F.col("invoicedate"), "version.effective_from", "version.effective_to")
-        outlived = _latest_covering(found.where(~still_valid).drop("version"), versions)
-        found = found.where(still_valid).unionByName(outlived)
-    return found.selectExpr("stockcode", "invoicedate", "struct(covering, version) as _swept")
+    swept = with_next(accumulate(marks, ["stockcode"], ["_from"], totals), ["stockcode"], ["_from"], "_from", "_to")
+    stretches = materialize(swept.where("covering > 0"))
+    # The version that started last may have ended while an older one is still running.
+    is_running = covers(F.col("_from"), "version.effective_from", "version.effective_to")
+    outlived = _latest_covering(stretches.where(~is_running).drop("version"), versions)
+    return stretches.where(is_running).unionByName(outlived)
+
+
+def _stretches(versions: DataFrame, shape: HistoryShape) -> DataFrame:
+    """Disjoint periods ``[_from, _to)`` per product, with the number of ``covering`` versions and the latest."""
+    if shape.may_overlap:
+        return _cut_short_histories(versions) if shape.longest <= PAGE_SIZE else _cut_long_histories(versions)
+    return versions.selectExpr("*", "version.effective_from as _from", "version.effective_to as _to", "1 as covering")
+
+
+def _join_periods(rows: DataFrame, periods: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the columns of the one period with equal ``keys`` that holds a row's time of sale, if any."""
+    theirs = {key: f"_their_{key}" for key in keys}
+    matches = [covers(F.col("invoicedate"), "_from", "_to"), *(F.col(key) == F.col(theirs[key]) for key in keys)]
+    lookup = splittable(periods, keys).withColumnsRenamed(theirs)
+    return rows.join(lookup, matches, "left").drop("_from", "_to", *theirs.values())
+
+
+def _join_by_pages(rows: DataFrame, stretches: DataFrame, most: int) -> DataFrame:
+    """Join with up to ``most`` stretches per product, through ever smaller pages of them."""
+    counted = accumulate(stretches.withColumn("_number", F.lit(1)), ["stockcode"], ["_from"], {"_number": F.sum})
+    numbered = materialize(counted)
+    sizes = [PAGE_SIZE]
+    while sizes[-1] * PAGE_SIZE < most:
+        sizes.append(sizes[-1] * PAGE_SIZE)
+
+    def in_pages(size: int) -> DataFrame:
+        return numbered.withColumn("_page", F.expr(f"(_number - 1) div {size}"))
+
+    keys = ("stockcode", "_page")
+    rows = rows.withColumn("_page", F.lit(0))
+    for size in reversed(sizes):
+        pages = (
+            in_pages(size * PAGE_SIZE)
+            .groupBy(*keys, F.expr(f"(_number - 1) div {size} as _inner_page"))
+            .agg(F.min("_from").alias("_from"), F.max_by("_to", "_from").alias("_to"))
+        )
+        rows = _join_periods(rows, pages, keys).drop("_page").withColumnRenamed("_inner_page", "_page")
+    return _join_periods(rows, in_pages(PAGE_SIZE), keys).drop("_page", "_number")
 
 
 def with_valid_version(
     rows: DataFrame, versions: DataFrame, attributes: Sequence[str] = (), shape: HistoryShape | None = None
 ) -> DataFrame:
-    """Add ``version`` and ``covering_versions`` to rows that have a stockcode and an invoicedate.
+    """Add ``covering_versions`` and ``version`` to rows that have a stockcode and an invoicedate.
 
     ``version`` is a struct of the key, the period and the ``attributes`` of the covering version
     that started last, and null if none covers the row. No row is lost or repeated. A caller that
@@ -115,16 +138,9 @@ def with_valid_version(
     packed = versions.where(is_positive_period()).select(
         "stockcode", F.struct("effective_from", "product_key", "effective_to", *attributes).alias("version")
     )
-    stretches = _flattened_stretches if shape.may_overlap else _own_stretches
-    if shape.longest <= SHORT_HISTORY:
-        matched = _join_stretches(rows, stretches(packed))
+    stretches = _stretches(packed, shape)
+    if shape.longest <= PAGE_SIZE:
+        matched = _join_periods(rows, stretches, ["stockcode"])
     else:
-        counts = versions.groupBy("stockcode").count()
-        long = materialize(counts.where(F.col("count") > SHORT_HISTORY).select("stockcode"))
-        long_sales, long_versions = (side.join(long, "stockcode", "left_semi") for side in (rows, packed))
-        matched = (
-            _join_stretches(rows, stretches(packed.join(long, "stockcode", "left_anti")))
-            .join(_sweep(long_sales, long_versions, shape.may_overlap), ["stockcode", "invoicedate"], "left")
-            .select(*rows.columns, F.coalesce("_found", "_swept").alias("_found"))
-        )
-    return matched.selectExpr("*", "coalesce(_found.covering, 0) as covering_versions", "_found.version").drop("_found")
+        matched = _join_by_pages(rows, stretches, 2 * shape.longest if shape.may_overlap else shape.longest)
+    return matched.select(*rows.columns, F.expr("coalesce(covering, 0L) as covering_versions"), "version")

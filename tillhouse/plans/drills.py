@@ -144,7 +144,8 @@ def rehearse_renaming(warehouse: Warehouse, staged: DataFrame, folder: str) -> D
         .select("stockcode", "description", "_line.*")
     )
     # These lines skip ingestion, so they get the suffix as its title-casing would leave it.
-    renaming = changes.renaming_lines(offers, time_literal(first_run.watermark_end), suffix=changes.DRILL_SUFFIX.title())
+    suffix = changes.DRILL_SUFFIX.title()
+    renaming = changes.renaming_lines(offers, time_literal(first_run.watermark_end), suffix=suffix)
     added = literal_frame(warehouse.spark, renaming.collect(), TYPED_LINES)
     load(warehouse, lines.unionByName(added), "incremental")
 

@@ -11,7 +11,7 @@ from tillhouse.errors import QualityGateError
 from tillhouse.functions.calendar import time_literal, utc_now
 from tillhouse.operators.cleaning import clean_fields, split_quarantine
 from tillhouse.operators.columns import conform_delivery
-from tillhouse.operators.frames import column, spread
+from tillhouse.operators.frames import column, literal_frame, spread
 from tillhouse.operators.profiling import sign_counts
 from tillhouse.operators.quality import RULES, Rule, admitted_lines, gate_decisions, measure
 from tillhouse.schemas import CLEANED_LINES, QUALITY_METRICS, TEXT
@@ -21,6 +21,10 @@ from tillhouse.sources.tables import read_saved, save, save_measured
 
 log = logging.getLogger(__name__)
 
+_STOP_MESSAGE = "Extract %s is stopped by critical quality rules: %s"
+# Up to this many stopped extracts are broadcast, which spares the raw lines a shuffle.
+_FEW_STOPS = 10_000
+
 
 @dataclass(frozen=True)
 class Ingested:
@@ -64,16 +68,16 @@ def save_metrics(metrics: DataFrame, folder: str, job_run_id: str | None = None)
     return fresh.select(*metrics.columns)
 
 
-def apply_gate(metrics: DataFrame, rules: Sequence[Rule] = RULES, *, strict: bool = False) -> DataFrame:
-    """The gate's decisions. Each stopped extract is logged as an error; if ``strict``, it stops the job."""
-    decisions = gate_decisions(metrics, rules)
-    message = None
-    for stop in decisions.where("stopped").select("run_id", "critical").toLocalIterator():
-        message = f"Extract {stop.run_id} is stopped by critical quality rules: {stop.critical}"
-        log.error(message)
-    if strict and message:
-        raise QualityGateError(message)
-    return decisions
+def enforce_gate(decisions: DataFrame, *, strict: bool = False) -> DataFrame:
+    """Log an error for each stopped extract and return those extracts. If ``strict``, one of them fails the job."""
+    stopped = decisions.where("stopped").select("run_id", "critical")
+    first = stopped.take(_FEW_STOPS + 1)
+    are_few = len(first) <= _FEW_STOPS
+    for stop in first if are_few else stopped.toLocalIterator():
+        log.error(_STOP_MESSAGE, *stop)
+    if strict and first:
+        raise QualityGateError(_STOP_MESSAGE % tuple(first[0]))
+    return F.broadcast(literal_frame(decisions.sparkSession, first, stopped.schema)) if are_few else stopped
 
 
 def quarantine(raw: DataFrame, country_codes: DataFrame | None, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -119,8 +123,9 @@ def ingest(
     raw = spread(conform_delivery(raw))
     if "run_id" not in raw.columns:
         raw = raw.withColumn("run_id", F.lit(run_id).cast(TEXT))
-    decisions = apply_gate(save_metrics(measure(raw, rules=rules), folder, run_id), rules, strict=strict)
-    valid, rejected = split_quarantine(clean_fields(admitted_lines(raw, decisions), country_codes))
+    decisions = gate_decisions(save_metrics(measure(raw, rules=rules), folder, run_id), rules)
+    admitted = admitted_lines(raw, enforce_gate(decisions, strict=strict))
+    valid, rejected = split_quarantine(clean_fields(admitted, country_codes))
     cleaned, (quarantined, totals) = concurrently(
         raw.sparkSession,
         lambda: _save_cleaned(valid, f"{folder}/cleaned"),

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.errors import ValidationError
+from tillhouse.errors import SettingsError, ValidationError
 from tillhouse.operators.dimensions import sale_days
 from tillhouse.operators.frames import literal_frame
 from tillhouse.operators.history import derive_versions, most_versioned_history
@@ -48,6 +48,8 @@ def load(
     and the next run reads the same scope again and finds nothing to add. ``before_step`` is told
     of the steps ``dimensions``, ``facts`` and ``export``, and stops the run if it raises.
     """
+    if warehouse.is_streamed():
+        raise SettingsError(f"The warehouse at {warehouse.folder} is loaded by a stream; batch loads need their own")
     days = sale_days(lines) if days is None else days
     with warehouse.run_log().run(run_id or str(uuid.uuid4()), mode) as run:
         scope = lines.where(in_scope(mode, run.watermark_start))

@@ -33,11 +33,12 @@ def saved_staging(spark: SparkSession, folder: str) -> Staging:
 
 def refresh(cleaned: DataFrame, folder: str, run_id: str | None = None) -> Staging:
     """Replace the tables ``typed``, ``calendar`` and ``sales`` under ``folder``."""
-    typed, audit = save_measured(type_lines(cleaned), f"{folder}/typed", *null_audit_measures())
-    log.info("Values that run %s lost in typing: %s", run_id, audit)
-    calendar, sales = concurrently(
+    lines = type_lines(cleaned)
+    (typed, audit), calendar, sales = concurrently(
         cleaned.sparkSession,
-        lambda: save(calendar_hours(typed), f"{folder}/calendar"),
-        lambda: save(commercial_lines(typed), f"{folder}/sales"),
+        lambda: save_measured(lines, f"{folder}/typed", *null_audit_measures()),
+        lambda: save(calendar_hours(lines), f"{folder}/calendar"),
+        lambda: save(commercial_lines(lines), f"{folder}/sales"),
     )
+    log.info("Values that run %s lost in typing: %s", run_id, audit)
     return Staging(typed, calendar, sales)

@@ -26,6 +26,9 @@ from tillhouse.sources.warehouse import highest_key, row_count
 
 log = logging.getLogger(__name__)
 
+# Only the message is shortened; the error itself carries every product.
+_NAMED_PRODUCTS = 20
+
 
 @dataclass(frozen=True)
 class MergedHistory:
@@ -71,6 +74,13 @@ def _load_dates(draft: Draft, days: DataFrame) -> None:
     _write(draft, "dim_date", with_calendar(dates), whole=True)
 
 
+def _history_error(merged: DataFrame) -> HistoryError:
+    # The draft is about to be discarded, and the evidence has to outlive it.
+    blockers = materialize(blocking_products(merged, F.expr("count_if(action = 'untouched') as leftover_versions")))
+    first = ", ".join(row.stockcode for row in blockers.orderBy("stockcode").take(_NAMED_PRODUCTS))
+    return HistoryError(f"{history_failure(history_checks(blockers))}. Products at fault include: {first}", blockers)
+
+
 def _load_products(draft: Draft, versions: DataFrame, keep_leftovers: bool) -> MergedHistory:
     merged = merge_versions(draft["dim_product"], versions, highest_key(draft, "dim_product"))
     if not keep_leftovers:
@@ -78,9 +88,7 @@ def _load_products(draft: Draft, versions: DataFrame, keep_leftovers: bool) -> M
     merged, measured = _write(draft, "dim_product", merged, F.expr("min(changed_from) as changed_from"), whole=True)
     outline = history_outline(merged).first()
     if not outline.sound:
-        # The draft is about to be discarded, and the evidence has to outlive it.
-        blockers = materialize(blocking_products(merged, F.expr("count_if(action = 'untouched') as leftover_versions")))
-        raise HistoryError(history_failure(history_checks(blockers)), blockers)
+        raise _history_error(merged)
     return MergedHistory(HistoryShape(outline.longest_history, may_overlap=False), measured["changed_from"])
 
 

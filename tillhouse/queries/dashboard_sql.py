@@ -63,7 +63,8 @@ from (
     from (select country, {_REVENUE} from fact_sales join dim_country using (country_key) group by all)
     qualify place <= 5
     union all
-    select 'top_products', row_number() over (order by revenue desc, stockcode) as place, stockcode, description, revenue
+    select 'top_products', row_number() over (order by revenue desc, stockcode) as place,
+           stockcode, description, revenue
     from ({DASHBOARD_PRODUCT_SALES})
     qualify place <= 5
 )

@@ -81,7 +81,8 @@ OVERLAPPING_PRODUCT_VERSIONS = """
 select a.product_key as first_key, b.product_key as second_key, a.stockcode,
        greatest(a.effective_from, b.effective_from) as overlap_from, least(a.effective_to, b.effective_to) as overlap_to
 from dim_product a join dim_product b on a.stockcode = b.stockcode and a.product_key < b.product_key
-where a.effective_from < coalesce(b.effective_to, 'infinity') and b.effective_from < coalesce(a.effective_to, 'infinity')
+where a.effective_from < coalesce(b.effective_to, 'infinity')
+  and b.effective_from < coalesce(a.effective_to, 'infinity')
 """
 
 VERSION_BOUNDARY_BREAKS = f"""

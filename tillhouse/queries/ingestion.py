@@ -61,7 +61,8 @@ def quality_rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_gate_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which extracts the gate stops and why, decided from their saved metrics."""
-    decisions = ingestion.apply_gate(quality_rule_metrics(spark, data_dir))
+    decisions = quality.gate_decisions(quality_rule_metrics(spark, data_dir))
+    ingestion.enforce_gate(decisions)
     return decisions.select("run_id", "stopped", "critical", "warnings")
 
 

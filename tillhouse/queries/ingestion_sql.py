@@ -73,7 +73,8 @@ with split as (
     from numbered where regexp_full_match(line, '{_CSV_FIELD}(,{_CSV_FIELD})*')
 ), headers as (
     select e.file_name,
-           coalesce([lower(regexp_replace({stripped("field")}, '{_SPACE}+', '_', 'g')) for field in fields], []) as names
+           coalesce([lower(regexp_replace({stripped("field")}, '{_SPACE}+', '_', 'g')) for field in fields], [])
+               as names
     from csv_extracts e left join parsed p on p.file_name = e.file_name and line_no = 1
 )
 """
@@ -112,7 +113,8 @@ from (select run_id, invoiceno, stockcode from raw_lines) r positional join ({PA
 """
 
 QUARANTINE_BAD_LINES = f"""
-select run_id, {_normal("invoiceno")} as invoiceno, {_normal("stockcode")} as stockcode, quantity, unitprice, invoicedate,
+select run_id, {_normal("invoiceno")} as invoiceno, {_normal("stockcode")} as stockcode,
+       quantity, unitprice, invoicedate,
        concat_ws(',', if(quantity is null, 'quantity', null), if(unitprice is null, 'unitprice', null),
                  if(invoicedate is null, 'invoicedate', null)) as reasons
 from ({PARSED_LINES})
@@ -144,7 +146,9 @@ count(*) filter (broken) as failed_rows, count(*) as total_rows,
 if(100 * failed_rows <= threshold * total_rows, 'PASS', 'FAIL') as status
 """
 
-QUALITY_RULE_METRICS = f"select run_id, rule_name, {_METRICS} from ({_RULE_RESULTS}) group by run_id, rule_name, threshold"
+QUALITY_RULE_METRICS = f"""
+select run_id, rule_name, {_METRICS} from ({_RULE_RESULTS}) group by run_id, rule_name, threshold
+"""
 
 OVERALL_QUALITY_METRICS = f"""
 select * exclude (threshold_percentage)
@@ -176,6 +180,8 @@ select distinct {_CLEANED_FIELDS} from ({_CLEANED}) where not (is_stopped or is_
 
 UNGATED_CLEANED_LINES = f"select distinct {_CLEANED_FIELDS} from ({_CLEANED}) where not (is_dropped or is_unreadable)"
 
+UNGATED_QUARANTINE = f"select run_id, {_CLEANED_FIELDS} from ({_CLEANED}) where is_unreadable and not is_dropped"
+
 INGESTION_ROW_ACCOUNTING = f"""
 select run_id, count(*) as received, count(*) filter (fate = 'stopped') as stopped,
        count(*) filter (fate = 'dropped') as dropped, count(*) filter (fate = 'quarantined') as quarantined,

@@ -1,7 +1,6 @@
 """Whole warehouse jobs. Each works in a new folder, and those that start from the stored star only read it."""
 
 import logging
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

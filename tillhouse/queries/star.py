@@ -36,8 +36,8 @@ def member_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def extend(table: str) -> DataFrame:
         saved = save(_extended(read_table(spark, data_dir, table), lines), f"{folder}/{table}")
-        members = saved.toDF("member_key", "member", "stored_key")
-        return members.select(F.lit(table.removeprefix("dim_")).alias("dimension"), "member", "member_key", "stored_key")
+        dimension = F.lit(table.removeprefix("dim_")).alias("dimension")
+        return saved.toDF("member_key", "member", "stored_key").select(dimension, "member", "member_key", "stored_key")
 
     return union_all(concurrently(spark, *(partial(extend, table) for table in MEMBER_DIMENSIONS)))
 
@@ -57,7 +57,8 @@ def resolve_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_version_at_sale(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored product version that was valid when each staged line was sold."""
     matched = with_valid_version(*read_tables(spark, data_dir, "staged_lines", "dim_product"), ["description"])
-    return matched.selectExpr(*GRAIN, "covering_versions", "version.product_key", "version.description as version_description")
+    description = F.col("version.description").alias("version_description")
+    return matched.select(*GRAIN, "covering_versions", "version.product_key", description)
 
 
 def fact_product_key_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

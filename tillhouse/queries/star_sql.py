@@ -101,7 +101,8 @@ FACT_INTEGRITY_CHECKS = f"""
 select 'null_keys' as check_name, count(*) as violations from fact_sales
 where {" or ".join(f"{key} is null" for key in DIMENSION_KEYS.values())}
 union all select 'orphan_product', count(*) from fact_sales anti join dim_product using (product_key)
-union all select 'wrong_version', count(*) from fact_sales join dim_product using (product_key) where not ({COVERS_SALE})
+union all select 'wrong_version', count(*)
+from fact_sales join dim_product using (product_key) where not ({COVERS_SALE})
 """
 
 

@@ -48,5 +48,5 @@ def read_extracts(spark: SparkSession, delivery: Delivery) -> DataFrame:
     if delivery.file_format == "xlsx":
         content = F.udf(workbook_to_csv, TEXT, useArrow=True)("content")
     else:
-        content = F.regexp_replace(F.col("content").cast(TEXT), r"\A﻿", "")
+        content = F.regexp_replace(F.col("content").cast(TEXT), r"\A\ufeff", "")
     return files.select(F.col("path").alias("file_name"), content.alias("content"))

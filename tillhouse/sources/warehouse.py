@@ -36,6 +36,10 @@ class Warehouse:
             raise MissingDataError(f"No warehouse has been published at {self.folder}")
         return snapshot
 
+    def is_streamed(self) -> bool:
+        """Whether a stream has loaded lines. It revises the history from events that only it records."""
+        return bool(self.store.latest().paths["product_events"])
+
     def run_log(self) -> RunLog:
         """The log of this warehouse's loads."""
         snapshot = self.store.latest()

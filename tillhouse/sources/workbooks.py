@@ -62,7 +62,8 @@ def workbook_to_csv(content: bytes) -> str:
     book = zipfile.ZipFile(io.BytesIO(content))
     shared = [_text(item) for item in _elements(book, "xl/sharedStrings.xml", "si")]
     time_styles = _time_styles(book)
-    from_1904 = any(setup.get("date1904") in ("1", "true") for setup in _elements(book, "xl/workbook.xml", "workbookPr"))
+    properties = _elements(book, "xl/workbook.xml", "workbookPr")
+    from_1904 = any(entry.get("date1904") in ("1", "true") for entry in properties)
     day_zero = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
     last_day = (datetime.max - day_zero).days
 

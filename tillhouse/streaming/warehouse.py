@@ -58,7 +58,6 @@ def load_continuously(lines: DataFrame, warehouse: Warehouse, every: str | None
             history = load_dimensions(draft, batch, sale_days(batch), versions, keep_leftovers=False)
             load_facts(draft, batch, first_sale, history)
 
-    stored = warehouse.store.latest()
-    if stored.paths["dim_product"] and not stored.paths["product_events"]:
+    if warehouse.store.latest().paths["dim_product"] and not warehouse.is_streamed():
         raise SettingsError(f"The warehouse at {warehouse.folder} was loaded in batches; a stream needs its own")
     return publish_batches(lines, warehouse.store, apply, every=every)
