@@ -83,6 +83,7 @@ def test_the_change_drill_from_start_to_restore(spark, tillhouse, root, delivery
     assert tillhouse("drill-restore") == 0
     assert tillhouse("run", delivery) == 1
     assert "Products at fault include: 0042, 0043" in caplog.text
+    assert tillhouse("run", "--stage=warehouse", "--prune-versions") == 0
 
 
 def test_a_dry_run_lists_the_stages_and_writes_nothing(tillhouse, root, tmp_path, capsys):

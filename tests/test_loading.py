@@ -92,6 +92,15 @@ def test_a_source_that_lost_a_version_is_refused(warehouse):
     assert rows_of(logged, "status", "watermark_end", "error_message") == [("FAILED", None, str(refusal.value))]
 
 
+def test_pruning_removes_lost_versions_but_never_orphans_a_fact(warehouse):
+    run(warehouse, JANUARY, MAY, sale("2022-02-01", "Jug", invoiceno="retired", stockcode="0007"))
+    with pytest.raises(ValidationError, match="orphan_product=1"):
+        run(warehouse, MAY, prune_versions=True)
+    run(warehouse, JANUARY, prune_versions=True)
+    assert descriptions(warehouse) == [("january", "Mug"), ("may", "Mug"), ("retired", "Jug")]
+    assert row_count(warehouse.published(), "dim_product") == 2
+
+
 def test_a_load_survives_the_failure_of_every_first_attempt_to_read(spark, warehouse):
     def survives(_):
         if TaskContext.get().attemptNumber() == 0:
@@ -112,7 +121,9 @@ def stored_star(folder, **fact):
         dim_product=[version(40, "2022-01-10", description="Outdated")],
         dim_date=[keys | {"full_date": at("2022-01-10").date()}],
         load_runs=[{"run_id": "old", "status": "SUCCESS", "watermark_end": at("2032-01-01")}],
-        **dict.fromkeys(("dim_customer", "dim_country", "dim_invoice"), [JANUARY | keys]),
+        dim_customer=[JANUARY | keys],
+        dim_invoice=[JANUARY | keys],
+        dim_country=[JANUARY | keys, *(MAY | {"country_key": key} for key in (41, 42))],
     )
 
 

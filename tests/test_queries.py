@@ -90,6 +90,11 @@ def test_product_dimension_merge(spark, data_dir):
     assert_keys(merged, "product_key", scalar(data_dir, "select max(product_key) from dim_product"))
 
 
+def test_reverted_product_versions(spark, data_dir):
+    reverted = history.reverted_product_versions(spark, data_dir)
+    assert_matches_sql(reverted.drop("likely_typo"), data_dir, history_sql.REVERTED_VERSIONS)
+
+
 def test_date_dimension_load(spark, data_dir):
     dates = star.date_dimension_load(spark, data_dir)
     assert_matches_sql(dates.drop("date_key"), data_dir, star_sql.EXTENDED_DATES)

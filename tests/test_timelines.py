@@ -12,7 +12,7 @@ from tests.awkward import damaged_versions, staged_lines
 from tests.support import at, frame, rows_of, sale, sales_frame, version
 from tillhouse.errors import MissingColumnsError
 from tillhouse.operators import validity
-from tillhouse.operators.history import derive_versions, merge_versions
+from tillhouse.operators.history import derive_versions, merge_versions, reverted_versions
 from tillhouse.operators.history_checks import audit, history_outline, overlap_counts, overlapping_pairs
 from tillhouse.operators.intervals import BLOCK, moment_blocks, period_blocks
 from tillhouse.operators.ordered import accumulate, with_next, with_previous
@@ -123,6 +123,13 @@ def test_a_gap_can_be_published_but_fails_the_audit(spark, first, sound, damage)
     assert damage is None or verdict[damage] == 1
 
 
+def test_a_reverted_description_is_a_likely_typo_if_it_is_close(spark):
+    names = ["Tea Mug", "Tea Mgu", "Tea Mug", "Winter Beaker", "Tea Mug", "Cup"]
+    versions = [version(key, f"2022-0{key}-01", description=name) for key, name in enumerate(names, 1)]
+    reverted = reverted_versions(frame(spark, versions, DIM_PRODUCT))
+    assert rows_of(reverted, "description", "likely_typo") == [("Tea Mgu", True), ("Winter Beaker", False)]
+
+
 def test_a_dimension_without_history_columns_cannot_be_merged(spark):
     versions = frame(spark, [], DIM_PRODUCT)
     with pytest.raises(MissingColumnsError, match="effective_to, is_current"):

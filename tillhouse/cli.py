@@ -51,12 +51,13 @@ def _run(spark: SparkSession, options: Options) -> None:
     """Take a delivery through ingestion, staging, warehouse and report."""
     job = Job(
         options.environment,
-        Delivery(options.delivery, options.format) if options.delivery else None,
-        options.countries,
-        options.mode,
-        with_thresholds(dict(options.threshold)),
-        options.strict,
-        options.run_id or str(uuid.uuid4()),
+        delivery=Delivery(options.delivery, options.format) if options.delivery else None,
+        country_codes=options.countries,
+        mode=options.mode,
+        rules=with_thresholds(dict(options.threshold)),
+        strict=options.strict,
+        prune_versions=options.prune_versions,
+        run_id=options.run_id or str(uuid.uuid4()),
     )
     stages = run_stages(spark, job, options.stage, dry_run=options.dry_run)
     outcome = "would execute" if options.dry_run else "completed"
@@ -172,6 +173,7 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("--run-id", help="default: a new one")
     run.add_argument("--threshold", type=_threshold, action="append", default=[], metavar="RULE=PERCENT")
     run.add_argument("--strict", action="store_true", help="fail on any refused file or stopped extract")
+    run.add_argument("--prune-versions", action="store_true", help="remove product versions that the source has lost")
 
     drill_apply.add_argument("--prefer", action="append", default=[], metavar="STOCKCODE", help="rename this first")
     for drill in (drill_apply, command("drill-verify", _drill_verify)):

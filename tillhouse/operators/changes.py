@@ -9,7 +9,7 @@ from tillhouse.functions.calendar import latest_first
 from tillhouse.functions.text import strip
 from tillhouse.operators.cleaning import parse_measures
 from tillhouse.operators.columns import require_columns
-from tillhouse.operators.frames import having_keys, spread, top
+from tillhouse.operators.frames import having_keys, top
 from tillhouse.operators.history import VERSION_ORDER, current_products, history_of
 from tillhouse.operators.ordered import with_previous
 from tillhouse.schemas import DIM_PRODUCT
@@ -33,7 +33,7 @@ def scan_products(raw: DataFrame) -> DataFrame:
     the latest, then the dearest, then that of the smallest customer and country.
     """
     stripped = {name: strip(name) for name in ("invoiceno", "stockcode", "customerid", "country")}
-    lines = parse_measures(spread(raw)).withColumns(stripped)
+    lines = parse_measures(raw).withColumns(stripped)
     usable = F.expr("invoicedate is not null and quantity > 0 and unitprice > 0 and customerid != '' and country != ''")
     rank = (latest_first(F.col("invoicedate")), -F.col("unitprice"), "customerid", "country")
     return lines.groupBy("stockcode").agg(

@@ -99,33 +99,45 @@ def country_spellings(raw: DataFrame, country_codes: DataFrame) -> DataFrame:
     )
 
 
-def clean_fields(raw: DataFrame, country_codes: DataFrame | None) -> DataFrame:
-    """Every raw line in its cleaned form, none removed yet.
+def is_readable() -> Column:
+    """True for typed lines that have all their ``MEASURED_FIELDS``."""
+    return F.expr(" and ".join(f"{name} is not null" for name in MEASURED_FIELDS))
 
-    ``_dropped`` marks lines of dropped regions, ``_reasons`` lists the unreadable fields (empty if
-    none), and ``_delivered`` keeps the text of those fields so that a line can be repaired.
-    """
-    kept_text = trim_extra_text(raw).withColumn("_delivered", F.struct(*MEASURED_FIELDS))
+
+def clean_fields(raw: DataFrame, country_codes: DataFrame | None) -> DataFrame:
+    """Every raw line in its cleaned form, none removed yet. ``_dropped`` marks those of dropped regions."""
     # Typing comes first, so that a filter on its outcome spares the other lines the work on their text.
-    cleaned = canonicalize_country(normalize_text(coerce_types(kept_text)), country_codes)
-    reasons = F.concat_ws(",", *(F.when(F.isnull(name), name) for name in MEASURED_FIELDS))
-    return cleaned.withColumn("_reasons", reasons).drop("_matched")
+    tidy = normalize_text(trim_extra_text(coerce_types(raw)))
+    return canonicalize_country(tidy, country_codes).drop("_matched")
 
 
-def split_quarantine(cleaned: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split the result of ``clean_fields`` into valid and quarantined lines, repeats kept.
+def valid_lines(raw: DataFrame, country_codes: DataFrame | None) -> DataFrame:
+    """The readable lines, cleaned, without those of dropped regions. Repeats are kept."""
+    valid = clean_fields(raw, country_codes).where(is_readable() & ~F.col("_dropped"))
+    return reorder(valid.drop("_dropped"), CLEANED_LINES.names)
 
-    Lines of dropped regions are in neither, whether or not they are readable.
+
+def unreadable_lines(raw: DataFrame, country_codes: DataFrame | None) -> DataFrame:
+    """The lines for the quarantine, cleaned, without those of dropped regions. Repeats are kept.
+
+    ``reasons`` names the unreadable fields, and ``delivered`` keeps their text so that a line can be repaired.
     """
-    remaining = cleaned.where("not _dropped").drop("_dropped")
-    readable = F.expr(" and ".join(f"{name} is not null" for name in MEASURED_FIELDS))
-    valid = remaining.where(readable).drop("_reasons", "_delivered")
-    quarantined = remaining.where(~readable).withColumns(
-        {"reasons": F.col("_reasons"), "delivered": F.col("_delivered")}
+    cleaned = clean_fields(raw.withColumn("_delivered", F.struct(*MEASURED_FIELDS)), country_codes)
+    reasons = F.concat_ws(",", *(F.when(F.isnull(name), name) for name in MEASURED_FIELDS))
+    explained = cleaned.where(~is_readable() & ~F.col("_dropped")).withColumns(
+        {"reasons": reasons, "delivered": F.col("_delivered")}
     )
+    return reorder(explained.drop("_dropped", "_delivered"), QUARANTINED_LINES.names)
+
+
+def unreadable_values(quarantined: DataFrame) -> DataFrame:
+    """Each ``delivered`` text that put lines into quarantine, by ``field``, with its lines and extracts."""
+    fields = ", ".join(f"'{name}', {name} is null, delivered.{name}" for name in MEASURED_FIELDS)
     return (
-        reorder(valid, CLEANED_LINES.names),
-        reorder(quarantined.drop("_reasons", "_delivered"), QUARANTINED_LINES.names),
+        quarantined.selectExpr("run_id", f"stack({len(MEASURED_FIELDS)}, {fields}) as (field, _unreadable, _text)")
+        .where("_unreadable")
+        .groupBy("field", F.col("_text").alias("delivered"))
+        .agg(F.count("*").alias("line_count"), F.count_distinct("run_id").alias("extracts"))
     )
 
 

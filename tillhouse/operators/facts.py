@@ -98,19 +98,22 @@ def reconcile(lines: DataFrame, facts: DataFrame) -> DataFrame:
     they are shuffled.
     """
     values = (*GRAIN, "quantity", "unitprice")
-    stacked = lines.selectExpr(*values, "true as _staged", "quantity * unitprice as staged_amount").unionByName(
-        facts.selectExpr(*values, "false as _staged", "line_amount as stored_amount"), allowMissingColumns=True
+    stacked = lines.selectExpr(*values, "true as _staged").unionByName(
+        facts.selectExpr(*values, "false as _staged", "line_amount"), allowMissingColumns=True
     )
-    amounts = [F.sum(name).alias(name) for name in ("staged_amount", "stored_amount")]
     per_value = stacked.groupBy(*values).agg(
-        F.expr("any(_staged) as staged"), F.expr("any(not _staged) as stored"), *amounts
+        F.expr("count_if(_staged) as lines"), F.expr("any(not _staged) as stored"), F.expr("sum(line_amount) as total")
     )
-    outcome = """case when not any(stored) then 'not_loaded' when not any(staged) then 'not_in_source'
-                      when any(staged and stored and quantity is not null and unitprice is not null) then 'match'
+    outcome = """case when not any(stored) then 'not_loaded' when sum(lines) = 0 then 'not_in_source'
+                      when any(lines > 0 and stored and quantity is not null and unitprice is not null) then 'match'
                       else 'differs' end as outcome"""
     return (
         per_value.groupBy(*GRAIN)
-        .agg(F.expr(outcome), *amounts)
+        .agg(
+            F.expr(outcome),
+            F.sum(amount() * F.col("lines")).alias("staged_amount"),
+            F.sum("total").alias("stored_amount"),
+        )
         .groupBy(month_start("invoicedate").alias("year_month"), "outcome")
         .agg(
             F.count("*").alias("sale_count"),

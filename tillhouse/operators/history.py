@@ -11,11 +11,13 @@ from tillhouse.functions.text import blank_to
 from tillhouse.operators.columns import require_columns
 from tillhouse.operators.dimensions import assign_keys
 from tillhouse.operators.frames import having_keys, splittable
-from tillhouse.operators.ordered import accumulate, type2_history
-from tillhouse.schemas import BUSINESS_KEYS, DIM_PRODUCT, INT, UNKNOWN
+from tillhouse.operators.ordered import accumulate, type2_history, with_next, with_previous
+from tillhouse.schemas import BUSINESS_KEYS, DIM_PRODUCT, INT, PRODUCT_VERSIONS, UNKNOWN
 
 # The order of a product's versions. The key only decides between versions stored twice.
 VERSION_ORDER = ("effective_from", "product_key")
+# The most single-character edits that count as a slip of the hand.
+TYPO_EDITS = 2
 
 
 def _described(lines: DataFrame) -> DataFrame:
@@ -47,6 +49,12 @@ def revise_versions(versions: DataFrame, events: DataFrame, arrivals: DataFrame)
     return derive_versions(starts.unionByName(affected).unionByName(arrivals))
 
 
+def retired_versions(stored: DataFrame, lines: DataFrame) -> DataFrame:
+    """The stored versions, without their keys, of the products that ``lines`` no longer has."""
+    sold = splittable(lines.select("stockcode").distinct(), ["stockcode"])
+    return stored.join(sold, "stockcode", "left_anti").select(*PRODUCT_VERSIONS.names)
+
+
 def merge_versions(stored: DataFrame, derived: DataFrame, above: int) -> DataFrame:
     """The product dimension after taking in ``derived``; stored keys stay and nothing is deleted.
 
@@ -150,3 +158,24 @@ def most_versioned_history(versions: DataFrame) -> DataFrame:
     """The history of the product with the most versions, if any has two; ties go to the smaller code."""
     counts = versions.groupBy("stockcode").count().where("count > 1")
     return history_of(versions, counts.orderBy(F.desc("count"), "stockcode").limit(1))
+
+
+def reverted_versions(versions: DataFrame) -> DataFrame:
+    """The versions after which a product went back to its ``usual_description``.
+
+    ``likely_typo`` marks those that differ from it by only a few characters.
+    """
+    timeline = (["stockcode"], VERSION_ORDER, "description")
+    return (
+        with_next(with_previous(versions, *timeline, "usual_description"), *timeline, "_following")
+        .where("usual_description = _following and description != usual_description")
+        .select(
+            "product_key",
+            "stockcode",
+            "effective_from",
+            "effective_to",
+            "description",
+            "usual_description",
+            (F.levenshtein("description", "usual_description", TYPO_EDITS) > 0).alias("likely_typo"),
+        )
+    )

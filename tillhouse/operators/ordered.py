@@ -2,7 +2,8 @@
 
 A window partitioned by product gives the best seller, which may hold a third of all rows, to a
 single task. These steps cut each timeline into slices of four weeks instead, work inside the
-slices in parallel, and then connect them through at most two rows per slice.
+slices in parallel, and then connect them through at most two rows per slice. With one row per
+second, the finest that tills record, a slice has under 2.5 million rows at any scale.
 
 In all of them ``order`` starts with the time column and continues with its tie-breakers.
 """

@@ -1,9 +1,10 @@
 """Column profiles and summaries of any dataset."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tillhouse.functions.sketches import distinct_sketch
 from tillhouse.operators.frames import column, literal_frame, union_all
@@ -12,28 +13,35 @@ from tillhouse.schemas import INT, TEXT, schema_of
 _LISTED_COLUMNS = schema_of(_column=INT, table_name=TEXT, column_name=TEXT, data_type=TEXT)
 
 
+def _stacked(rows: DataFrame, first_number: int, kinds: Sequence[DataType]) -> DataFrame:
+    """One row per value, with the number of its ``_column``. It lies in the slot for its type, among nulls."""
+    cells, nulls = [], {kind: F.lit(None).cast(kind) for kind in kinds}
+    for number, field in enumerate(rows.schema, first_number):
+        value = column(field.name)
+        cells += [F.lit(number), value.isNull(), *(nulls | {field.dataType: value}).values()]
+    names = ["_column", "_is_null", *(f"_slot_{number}" for number in range(len(kinds)))]
+    return rows.select(F.stack(F.lit(len(rows.columns)), *cells).alias(*names))
+
+
 def column_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and column: its ``data_type`` and its exact counts of rows, nulls and distinct non-null values.
 
     All values are stacked and counted in one shuffle, which is keyed by the value and so is even.
     """
-    listed, stacked = [], []
+    kinds = list(dict.fromkeys(field.dataType for rows in tables.values() for field in rows.schema))
+    listed, stacks = [], []
     for table, rows in tables.items():
-        values = F.posexplode(F.array(*(column(name).cast(TEXT) for name in rows.columns)))
-        stacked.append(rows.select(values).selectExpr(f"pos + {len(listed)} as _column", "col as _value"))
-        listed += [
-            (number, table, field.name, field.dataType.simpleString())
-            for number, field in enumerate(rows.schema, len(listed))
-        ]
+        stacks.append(_stacked(rows, len(listed), kinds))
+        listed += [(number, table, *described) for number, described in enumerate(rows.dtypes, len(listed))]
+    values = union_all(stacks)
     counts = (
-        union_all(stacked)
-        .groupBy("_column", "_value")
+        values.groupBy(*values.columns)
         .count()
         .groupBy("_column")
         .agg(
             F.expr("sum(count) as row_count"),
-            F.expr("sum(if(_value is null, count, 0)) as null_count"),
-            F.expr("count(_value) as distinct_count"),
+            F.expr("sum(if(_is_null, count, 0)) as null_count"),
+            F.expr("count_if(not _is_null) as distinct_count"),
         )
     )
     columns = literal_frame(counts.sparkSession, listed, _LISTED_COLUMNS)

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tillhouse.errors import SettingsError
 from tillhouse.functions.sales import MIN_QUANTITY, is_cancellation
 from tillhouse.functions.text import is_blank, strip
-from tillhouse.operators.cleaning import clean_fields, parse_measures
-from tillhouse.operators.frames import column
+from tillhouse.operators.cleaning import clean_fields, is_readable, parse_measures
+from tillhouse.operators.frames import column, spread
 
 
 @dataclass(frozen=True)
@@ -131,14 +131,18 @@ def account_for_rows(raw: DataFrame, country_codes: DataFrame, rules: Sequence[R
     """
     gate_rules = [rule for rule in rules if rule.critical]
     decisions = gate_decisions(measure(raw, rules=gate_rules), gate_rules).select("run_id", "stopped")
-    cleaned = clean_fields(raw, country_codes).drop("_delivered")
+    cleaned = clean_fields(spread(raw), country_codes)
     distinct = cleaned.groupBy(*map(column, cleaned.columns)).agg(F.count("*").alias("_copies"))
-    counts = distinct.groupBy("run_id").agg(
-        F.expr("sum(_copies) as received"),
-        F.expr("sum(if(_dropped, _copies, 0)) as dropped"),
-        F.expr("sum(if(not _dropped and _reasons != '', _copies, 0)) as quarantined"),
-        F.expr("sum(if(not _dropped and _reasons = '', _copies - 1, 0)) as duplicates"),
-        F.expr("count_if(not _dropped and _reasons = '') as kept"),
+    counts = (
+        distinct.withColumn("_readable", is_readable())
+        .groupBy("run_id")
+        .agg(
+            F.expr("sum(_copies) as received"),
+            F.expr("sum(if(_dropped, _copies, 0)) as dropped"),
+            F.expr("sum(if(not _dropped and not _readable, _copies, 0)) as quarantined"),
+            F.expr("sum(if(not _dropped and _readable, _copies - 1, 0)) as duplicates"),
+            F.expr("count_if(not _dropped and _readable) as kept"),
+        )
     )
     return counts.join(decisions, "run_id").selectExpr(
         "run_id",

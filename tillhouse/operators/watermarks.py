@@ -1,5 +1,6 @@
 """The high watermark of incremental loads: the latest sale time that has been loaded."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -7,9 +8,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import SettingsError
 from tillhouse.functions.calendar import time_literal
+from tillhouse.functions.sales import amount, money_total, ratio
 from tillhouse.operators.ordered import accumulate, with_previous
 
 LOAD_MODES = ("full", "incremental")
+DELAY_HORIZONS = (1, 3, 7, 30, 90, 365)
 
 _SETS_WATERMARK = "status = 'SUCCESS' and watermark_end is not null"
 
@@ -58,6 +61,23 @@ def preview_scopes(lines: DataFrame, watermark: datetime | None) -> DataFrame:
     return lines.agg(F.inline(F.array(*map(preview, LOAD_MODES))))
 
 
+def arrival_delays(lines: DataFrame, horizons: Sequence[int] = DELAY_HORIZONS) -> DataFrame:
+    """Per horizon: the lines that arrived more than that many calendar days after their sale, and their amount."""
+    delay = F.datediff(F.to_date("arrived_at"), F.to_date("invoicedate"))
+    by_delay = lines.groupBy(delay.alias("_days")).agg(F.count("*").alias("_lines"), F.sum(amount()).alias("_amount"))
+
+    def later_than(days: int) -> Column:
+        late_lines = F.expr(f"coalesce(sum(_lines) filter (where _days > {days}), 0)")
+        return F.struct(
+            F.lit(days).alias("later_than_days"),
+            late_lines.alias("line_count"),
+            ratio(late_lines, F.sum("_lines")).alias("line_share"),
+            money_total(F.when(F.col("_days") > days, F.col("_amount"))).alias("amount"),
+        )
+
+    return by_delay.agg(F.inline(F.array(*map(later_than, horizons))))
+
+
 def audit_runs(runs: DataFrame) -> DataFrame:
     """Each run with the watermark it should have started from, and whether it did or lowered it."""
     order = ("finished_at", "watermark_end", "run_id")

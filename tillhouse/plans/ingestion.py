@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import QualityGateError
 from tillhouse.functions.calendar import time_literal, utc_now
-from tillhouse.operators.cleaning import clean_fields, split_quarantine
+from tillhouse.operators.cleaning import unreadable_lines, valid_lines
 from tillhouse.operators.columns import conform_delivery
 from tillhouse.operators.frames import column, literal_frame, spread
 from tillhouse.operators.profiling import sign_counts
@@ -82,11 +82,12 @@ def enforce_gate(decisions: DataFrame, *, strict: bool = False) -> DataFrame:
 
 def quarantine(raw: DataFrame, country_codes: DataFrame | None, folder: str) -> tuple[DataFrame, DataFrame]:
     """Without any gate, save the ``valid`` lines and the ``quarantine``, repeats kept, and return both."""
-    valid, rejected = split_quarantine(clean_fields(spread(raw), country_codes))
-    saved_valid, saved_rejected = concurrently(
-        raw.sparkSession, lambda: save(valid, f"{folder}/valid"), lambda: save(rejected, f"{folder}/quarantine")
+    valid, quarantined = concurrently(
+        raw.sparkSession,
+        lambda: save(valid_lines(spread(raw), country_codes), f"{folder}/valid"),
+        lambda: save(unreadable_lines(raw, country_codes), f"{folder}/quarantine"),
     )
-    return saved_valid, saved_rejected
+    return valid, quarantined
 
 
 def _save_cleaned(valid: DataFrame, path: str) -> DataFrame:
@@ -120,12 +121,13 @@ def ingest(
     extract named for this job's ``run_id``. Metrics are saved before the gate decides, so a stop
     leaves its evidence. A stopped extract is left out or, if ``strict``, fails the job.
     """
-    raw = spread(conform_delivery(raw))
+    raw = conform_delivery(raw)
     if "run_id" not in raw.columns:
         raw = raw.withColumn("run_id", F.lit(run_id).cast(TEXT))
     decisions = gate_decisions(save_metrics(measure(raw, rules=rules), folder, run_id), rules)
-    admitted = admitted_lines(raw, enforce_gate(decisions, strict=strict))
-    valid, rejected = split_quarantine(clean_fields(admitted, country_codes))
+    stopped = enforce_gate(decisions, strict=strict)
+    valid = valid_lines(admitted_lines(spread(raw), stopped), country_codes)
+    rejected = unreadable_lines(admitted_lines(raw, stopped), country_codes)
     cleaned, (quarantined, totals) = concurrently(
         raw.sparkSession,
         lambda: _save_cleaned(valid, f"{folder}/cleaned"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.errors import SettingsError, ValidationError
 from tillhouse.operators.dimensions import sale_days
 from tillhouse.operators.frames import literal_frame
-from tillhouse.operators.history import derive_versions, most_versioned_history
+from tillhouse.operators.history import derive_versions, most_versioned_history, retired_versions
 from tillhouse.operators.history_checks import audit
 from tillhouse.operators.watermarks import in_scope
 from tillhouse.plans.star import load_dimensions, load_facts
@@ -36,6 +36,7 @@ def load(
     run_id: str | None = None,
     days: DataFrame | None = None,
     export_folder: str | None = None,
+    prune_versions: bool = False,
     before_step: Callable[[str], None] = _log_step,
 ) -> Run:
     """Load the full history of commercial ``lines`` and return the run's entry in the log.
@@ -44,6 +45,9 @@ def load(
     instead. Facts, customers, countries and invoices come from the scope, which in incremental
     mode is the lines after the last successful watermark.
 
+    Stored versions that the lines no longer give are kept, which usually fails the checks. With
+    ``prune_versions`` they are removed and their facts move, unless their whole product is gone.
+
     The watermark moves only after the export. A run that fails in between has published its facts,
     and the next run reads the same scope again and finds nothing to add. ``before_step`` is told
     of the steps ``dimensions``, ``facts`` and ``export``, and stops the run if it raises.
@@ -55,9 +59,13 @@ def load(
         scope = lines.where(in_scope(mode, run.watermark_start))
         with warehouse.store.draft() as draft:
             before_step("dimensions")
+            versions = derive_versions(lines)
+            if prune_versions:
+                versions = versions.unionByName(retired_versions(draft["dim_product"], lines))
+                draft.state["validated"] = False
             history, (first_sale, last_sale) = concurrently(
                 warehouse.spark,
-                lambda: load_dimensions(draft, scope, days, derive_versions(lines)),
+                lambda: load_dimensions(draft, scope, days, versions, keep_leftovers=not prune_versions),
                 scope.agg(F.min("invoicedate"), F.max("invoicedate")).first,
             )
             before_step("facts")

@@ -31,6 +31,7 @@ class Job:
 
     Only ingestion needs the ``delivery`` and the path of the Parquet list of ``country_codes``. If
     ``strict``, one refused file or stopped extract fails the run instead of being left out.
+    ``mode`` and ``prune_versions`` go to the warehouse's ``load``.
     """
 
     environment: Environment
@@ -39,6 +40,7 @@ class Job:
     mode: str = "full"
     rules: Sequence[Rule] = RULES
     strict: bool = False
+    prune_versions: bool = False
     run_id: str = field(default_factory=lambda: str(uuid.uuid4()))
 
     def __post_init__(self) -> None:
@@ -63,7 +65,15 @@ def _staging(spark: SparkSession, job: Job) -> None:
 def _warehouse(spark: SparkSession, job: Job) -> None:
     folder = job.environment.folder
     staging, warehouse = saved_staging(spark, folder("staging")), Warehouse(spark, folder("warehouse"))
-    load(warehouse, staging.sales, job.mode, run_id=job.run_id, days=staging.calendar, export_folder=folder("export"))
+    load(
+        warehouse,
+        staging.sales,
+        job.mode,
+        run_id=job.run_id,
+        days=staging.calendar,
+        export_folder=folder("export"),
+        prune_versions=job.prune_versions,
+    )
     audit_history(warehouse.published()["dim_product"], folder("audit"))
 
 

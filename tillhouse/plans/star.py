@@ -4,25 +4,24 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
-from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.errors import HistoryError, ValidationError
 from tillhouse.functions.calendar import time_literal
-from tillhouse.operators.dimensions import assign_keys, key_lookup, new_members, with_calendar
+from tillhouse.operators.dimensions import assign_keys, new_members, with_calendar
 from tillhouse.operators.facts import repoint, resolve_keys, to_grain
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.history import merge_versions
 from tillhouse.operators.history_checks import blocking_products, history_checks, history_outline
 from tillhouse.operators.integrity import fact_checks
 from tillhouse.operators.validity import HistoryShape, with_valid_version
-from tillhouse.schemas import FACT_SALES, GRAIN, GRAIN_BY_TIME, MEMBER_DIMENSIONS, STAR
+from tillhouse.schemas import FACT_SALES, GRAIN_BY_TIME, MEMBER_DIMENSIONS, PLAIN_DIMENSIONS, STAR
 from tillhouse.session import concurrently, materialize
 from tillhouse.sources.files import plain_path
 from tillhouse.sources.snapshots import Draft
-from tillhouse.sources.warehouse import highest_key, row_count
+from tillhouse.sources.warehouse import highest_key, member_keys, row_count, write_table
 
 log = logging.getLogger(__name__)
 
@@ -51,27 +50,14 @@ def fact_failure(checks: DataFrame) -> str | None:
     return f"The facts failed their checks: {listed}" if any(counts.values()) else None
 
 
-def _write(
-    draft: Draft, table: str, rows: DataFrame, *measures: Column, whole: bool = False
-) -> tuple[DataFrame, dict[str, Any]]:
-    """Add to a table of the star, or replace the ``whole`` of it, keeping its recorded size current."""
-    write = draft.replace if whole else draft.append
-    written, measured = write(table, rows, F.max(STAR[table].names[0]).alias("highest_key"), *measures)
-    draft.state.setdefault("sizes", {})[table] = {
-        "row_count": measured["row_count"] + (0 if whole else row_count(draft, table)),
-        "highest_key": max(measured["highest_key"] or 0, highest_key(draft, table)),
-    }
-    return written, measured
-
-
 def _load_members(draft: Draft, table: str, scope: DataFrame) -> None:
-    _write(draft, table, new_members(scope, draft[table], highest_key(draft, table)))
+    write_table(draft, table, new_members(scope, draft[table], highest_key(draft, table)))
 
 
 def _load_dates(draft: Draft, days: DataFrame) -> None:
     stored = draft["dim_date"].select("date_key", "full_date")
     dates = stored.unionByName(new_members(days, stored, highest_key(draft, "dim_date")))
-    _write(draft, "dim_date", with_calendar(dates), whole=True)
+    write_table(draft, "dim_date", with_calendar(dates), whole=True)
 
 
 def _history_error(merged: DataFrame) -> HistoryError:
@@ -85,7 +71,8 @@ def _load_products(draft: Draft, versions: DataFrame, keep_leftovers: bool) -> M
     merged = merge_versions(draft["dim_product"], versions, highest_key(draft, "dim_product"))
     if not keep_leftovers:
         merged = merged.where("action != 'untouched'")
-    merged, measured = _write(draft, "dim_product", merged, F.expr("min(changed_from) as changed_from"), whole=True)
+    first_change = F.min("changed_from").alias("changed_from")
+    merged, measured = write_table(draft, "dim_product", merged, first_change, whole=True)
     outline = history_outline(merged).first()
     if not outline.sound:
         raise _history_error(merged)
@@ -108,37 +95,42 @@ def load_dimensions(
     return history
 
 
-def _in_doubt(draft: Draft, history: MergedHistory) -> Column:
-    """True for the stored facts whose product key may be wrong after the merge.
+def _in_doubt(draft: Draft, history: MergedHistory) -> Column | None:
+    """A condition for the stored facts whose product key may be wrong after the merge; None if there are none.
 
     In a validated warehouse these are only the facts from the history's first change on. Facts are
     stored in time order, so Parquet skips the others.
     """
-    if draft.base.state.get("validated"):
-        return F.col("invoicedate") >= time_literal(history.changed_from)
-    return F.lit(True)
+    if not draft.paths["fact_sales"]:
+        return None
+    if not draft.state.get("validated"):
+        return F.lit(True)
+    return F.col("invoicedate") >= time_literal(history.changed_from) if history.changed_from else None
 
 
-def _repoint_facts(draft: Draft, history: MergedHistory) -> None:
-    """Rewrite the files that hold a fact whose version has changed, and only those."""
-    moved = partial(repoint, versions=draft["dim_product"], shape=history.shape)
-    stored = draft["fact_sales"].where(_in_doubt(draft, history)).withColumn("_file", F.col("_metadata.file_path"))
+def _rewrite_moved_facts(draft: Draft, in_doubt: Column, shape: HistoryShape) -> list[str]:
+    """Append new copies of the stored files that hold a fact whose version has changed, and return the old files."""
+    moved = partial(repoint, versions=draft["dim_product"], shape=shape)
+    stored = draft.base["fact_sales"].where(in_doubt).withColumn("_file", F.col("_metadata.file_path"))
     stale = moved(stored).where("product_key is distinct from old_product_key").select("_file").distinct()
     files = [plain_path(uri) for (uri,) in stale.collect()]
     if files:
-        draft.leave_out("fact_sales", files)
-        rewritten = moved(draft.read("fact_sales", files)).sortWithinPartitions("invoicedate")
-        draft.append("fact_sales", rewritten.select(*FACT_SALES.names))
+        rewritten = moved(draft.read("fact_sales", files)).select(*FACT_SALES.names)
+        draft.append("fact_sales", rewritten.sortWithinPartitions("invoicedate"))
+    return files
 
 
-def _new_facts(draft: Draft, scope: DataFrame, first_sale: datetime, history: MergedHistory) -> DataFrame:
+def _add_facts(draft: Draft, scope: DataFrame, first_sale: datetime, shape: HistoryShape) -> DataFrame:
+    """Append the sales of ``scope`` that are not loaded yet, and return them as written."""
     loaded = draft.base["fact_sales"].where(F.col("invoicedate") >= time_literal(first_sale))
-    sales = to_grain(scope).join(loaded, list(GRAIN), "left_anti")
-    versioned = with_valid_version(sales, draft["dim_product"], shape=history.shape)
+    sales = to_grain(scope).join(loaded, list(GRAIN_BY_TIME), "left_anti")
+    versioned = with_valid_version(sales, draft["dim_product"], shape=shape)
     # Outer joins, so that a sale without a key fails the checks instead of vanishing.
-    keyed = resolve_keys(versioned, [key_lookup(draft[table]) for table in ("dim_date", *MEMBER_DIMENSIONS)], "left")
+    keyed = resolve_keys(versioned, [member_keys(draft, table) for table in PLAIN_DIMENSIONS], "left")
     facts = keyed.selectExpr("*", "version.product_key", "1 as line_count").select(*FACT_SALES.names[1:])
-    return assign_keys(facts, "sales_key", highest_key(draft, "fact_sales"), GRAIN_BY_TIME)
+    numbered = assign_keys(facts, "sales_key", highest_key(draft, "fact_sales"), GRAIN_BY_TIME)
+    written, _ = write_table(draft, "fact_sales", numbered)
+    return written
 
 
 def load_facts(draft: Draft, scope: DataFrame, first_sale: datetime | None, history: MergedHistory) -> None:
@@ -146,12 +138,15 @@ def load_facts(draft: Draft, scope: DataFrame, first_sale: datetime | None, hist
 
     ``first_sale`` is the earliest time in ``scope``, and None if it is empty.
     """
-    unchecked = []
-    if draft.paths["fact_sales"] and (history.changed_from or not draft.base.state.get("validated")):
-        _repoint_facts(draft, history)
-        unchecked.append(draft["fact_sales"].where(_in_doubt(draft, history)))
-    if first_sale:
-        unchecked.append(_write(draft, "fact_sales", _new_facts(draft, scope, first_sale, history))[0])
+    in_doubt = _in_doubt(draft, history)
+    stale_files, unchecked = concurrently(
+        draft.store.spark,
+        lambda: [] if in_doubt is None else _rewrite_moved_facts(draft, in_doubt, history.shape),
+        lambda: [] if first_sale is None else [_add_facts(draft, scope, first_sale, history.shape)],
+    )
+    if in_doubt is not None:
+        draft.leave_out("fact_sales", stale_files)
+        unchecked = [draft["fact_sales"].where(in_doubt), *(added.where(~in_doubt) for added in unchecked)]
     if unchecked and (failure := fact_failure(fact_checks(union_all(unchecked), draft["dim_product"]))):
         raise ValidationError(failure)
     draft.state["validated"] = True

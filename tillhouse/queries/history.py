@@ -48,6 +48,11 @@ def most_versioned_product_history(spark: SparkSession, data_dir: str) -> DataFr
     return history.most_versioned_history(read_table(spark, data_dir, "dim_product"))
 
 
+def reverted_product_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The descriptions that were taken back again, to tell typos from real renamings."""
+    return history.reverted_versions(read_table(spark, data_dir, "dim_product"))
+
+
 def audit_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit that follows each load. Here a FAILED verdict is returned rather than raised."""
     return audit_history(read_checked(spark, data_dir, "dim_product"), job_folder(spark, "audit"), strict=False)

@@ -43,8 +43,9 @@ select stockcode, effective_from, coalesce(d.description, s.description) as desc
 from dim_product s full join ({PRODUCT_VERSION_HISTORY}) d using (stockcode, effective_from)
 """
 
-BLOCKING_PRODUCTS = f"""
-with merged as materialized (select *, row_number() over () as id from ({MERGED_VERSIONS}))
+# Needs a table ``versions`` with the columns of the merge.
+BLOCKING_PRODUCTS = """
+with merged as materialized (select *, row_number() over () as id from versions)
 select stockcode, count(*) filter (is_current) as current_versions,
        count(*) filter (action = 'untouched') as leftover_versions,
        sum((select count(*) from merged b
@@ -115,3 +116,12 @@ from (select count(distinct stockcode) as products, count(*) as versions,
              count(*) filter (stockcode is null or effective_from is null or is_current is null) as null_values
       from dim_product)
 """
+
+# Without ``likely_typo``, for which DuckDB would count bytes instead of characters.
+REVERTED_VERSIONS = """
+select product_key, stockcode, effective_from, effective_to, description,
+       lag(description) over timeline as usual_description
+from dim_product
+window timeline as (partition by stockcode order by effective_from, product_key)
+qualify usual_description = lead(description) over timeline and usual_description <> description
+"""

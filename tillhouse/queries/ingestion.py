@@ -11,8 +11,8 @@ from tillhouse.session import job_folder
 from tillhouse.sources.tables import read_table, read_tables, table_path
 
 
-def _raw_for_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "raw_lines"))
+def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "raw_lines")
 
 
 def extract_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def land_csv_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_text_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four text fields of every raw line, tidied."""
-    normalized = cleaning.normalize_text(_raw_for_parsing(spark, data_dir))
+    normalized = cleaning.normalize_text(spread(_raw(spark, data_dir)))
     return normalized.select("run_id", "invoiceno", "stockcode", "description", "country")
 
 
@@ -39,24 +39,29 @@ def canonical_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coerce_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed quantity, price, time and customer of every raw line."""
-    typed = cleaning.coerce_types(_raw_for_parsing(spark, data_dir))
+    typed = cleaning.coerce_types(_raw(spark, data_dir))
     return typed.select("run_id", "invoiceno", "stockcode", "quantity", "unitprice", "invoicedate", "customerid")
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save valid and unreadable lines apart, and return the unreadable ones with their reasons."""
-    _, rejected = ingestion.quarantine(read_table(spark, data_dir, "raw_lines"), None, job_folder(spark, "quarantine"))
+    _, rejected = ingestion.quarantine(_raw(spark, data_dir), None, job_folder(spark, "quarantine"))
     return rejected.select("run_id", "invoiceno", "stockcode", "quantity", "unitprice", "invoicedate", "reasons")
 
 
+def quarantine_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered values that put lines into quarantine and how often, to be taken up with their senders."""
+    return cleaning.unreadable_values(cleaning.unreadable_lines(_raw(spark, data_dir), None))
+
+
 def exact_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw lines that were delivered more than once."""
-    return cleaning.repeated_deliveries(read_table(spark, data_dir, "raw_lines"))
+    return cleaning.repeated_deliveries(_raw(spark, data_dir))
 
 
 def quality_rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each extract by the seven quality rules, and save the results."""
-    return ingestion.save_metrics(quality.measure(_raw_for_parsing(spark, data_dir)), job_folder(spark, "quality"))
+    return ingestion.save_metrics(quality.measure(_raw(spark, data_dir)), job_folder(spark, "quality"))
 
 
 def quality_gate_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,18 +73,18 @@ def quality_gate_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_quality_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each extract's quality beside the outcome of its warehouse run."""
-    decisions = quality.gate_decisions(quality.measure(_raw_for_parsing(spark, data_dir)))
+    decisions = quality.gate_decisions(quality.measure(_raw(spark, data_dir)))
     return quality.trace_runs(decisions, read_table(spark, data_dir, "load_runs"))
 
 
 def quality_threshold_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thresholds for the non-critical rules, learned from earlier extracts and tried on the latest."""
-    return thresholds.fit_thresholds(thresholds.dated_metrics(_raw_for_parsing(spark, data_dir)))
+    return thresholds.fit_thresholds(thresholds.dated_metrics(_raw(spark, data_dir)))
 
 
 def ingestion_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the rows of each extract end up."""
-    return quality.account_for_rows(_raw_for_parsing(spark, data_dir), read_table(spark, data_dir, "country_codes"))
+    return quality.account_for_rows(_raw(spark, data_dir), read_table(spark, data_dir, "country_codes"))
 
 
 def ingest_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,9 +95,9 @@ def ingest_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and distinct values of every column of the raw lines."""
-    return profiling.column_profile(_raw_for_parsing(spark, data_dir))
+    return profiling.column_profile(_raw(spark, data_dir))
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same profile with estimated distinct counts, from one scan."""
-    return profiling.approximate_column_profile(read_table(spark, data_dir, "raw_lines"))
+    return profiling.approximate_column_profile(_raw(spark, data_dir))

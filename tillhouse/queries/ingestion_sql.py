@@ -121,6 +121,16 @@ from ({PARSED_LINES})
 where reasons <> '' and lower({_normal("country")}) not in {_REGIONS}
 """
 
+QUARANTINE_CAUSES = f"""
+select field, delivered, count(*) as line_count, count(distinct run_id) as extracts
+from (select p.run_id, p.country, unnest(['quantity', 'unitprice', 'invoicedate']) as field,
+             unnest([r.quantity, r.unitprice, r.invoicedate]) as delivered,
+             unnest([p.quantity is null, p.unitprice is null, p.invoicedate is null]) as unreadable
+      from raw_lines r positional join ({PARSED_LINES}) p)
+where unreadable and lower({_normal("country")}) not in {_REGIONS}
+group by all
+"""
+
 EXACT_DUPLICATE_LINES = f"""
 select {", ".join(_FIELDS)}, count(*) as copies, count(distinct run_id) as extracts
 from raw_lines group by all having count(*) > 1

@@ -33,6 +33,10 @@ _BLOCKERS = schema_of(
 )
 
 
+def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "staged_lines")
+
+
 def _new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, job_folder(spark, "warehouse"))
 
@@ -41,11 +45,10 @@ def _export_folder(warehouse: Warehouse) -> str:
     return f"{warehouse.folder}/export"
 
 
-def _try_load(warehouse: Warehouse, data_dir: str, mode: str) -> Run | None:
-    """Load the staged lines. A load that fails its checks is logged and changes nothing."""
-    lines = read_table(warehouse.spark, data_dir, "staged_lines")
+def _try_load(warehouse: Warehouse, lines: DataFrame, mode: str, *, prune_versions: bool = False) -> Run | None:
+    """A load that fails its checks is logged and changes nothing."""
     try:
-        return load(warehouse, lines, mode, export_folder=_export_folder(warehouse))
+        return load(warehouse, lines, mode, export_folder=_export_folder(warehouse), prune_versions=prune_versions)
     except ValidationError as error:
         log.error("Nothing was published. %s", error)
         return None
@@ -54,7 +57,7 @@ def _try_load(warehouse: Warehouse, data_dir: str, mode: str) -> Run | None:
 def warehouse_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star from the staged lines alone, and return its facts as seen through their keys."""
     warehouse = _new_warehouse(spark)
-    load(warehouse, read_table(spark, data_dir, "staged_lines"), export_folder=_export_folder(warehouse))
+    load(warehouse, _staged(spark, data_dir), export_folder=_export_folder(warehouse))
     star = warehouse.published()
     dated = describe_facts(star).join(star["dim_date"], "date_key", "left")
     return dated.select(*GRAIN, "sales_key", "full_date", *_FACT_DETAILS)
@@ -64,7 +67,7 @@ def warehouse_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the sales after the watermark into the stored star, and return all facts afterwards."""
     warehouse = _new_warehouse(spark)
     was_stored = F.col("sales_key") <= highest_key(warehouse.adopt(data_dir), "fact_sales")
-    _try_load(warehouse, data_dir, "incremental")
+    _try_load(warehouse, _staged(spark, data_dir), "incremental")
     stored_key = F.when(was_stored, F.col("sales_key")).alias("stored_sales_key")
     return describe_facts(warehouse.published()).select(*GRAIN, stored_key, *_FACT_DETAILS)
 
@@ -73,7 +76,7 @@ def warehouse_full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all sales into the stored star, and return the facts added; ``late`` ones lay behind the watermark."""
     warehouse = _new_warehouse(spark)
     is_added = F.col("sales_key") > highest_key(warehouse.adopt(data_dir), "fact_sales")
-    run = _try_load(warehouse, data_dir, "full")
+    run = _try_load(warehouse, _staged(spark, data_dir), "full")
     late = (F.col("invoicedate") <= time_literal(run and run.watermark_start)).eqNullSafe(True)
     added = describe_facts(warehouse.published()).where(is_added)
     return added.select(*GRAIN, "sales_key", *_FACT_DETAILS, late.alias("late"))
@@ -83,14 +86,14 @@ def warehouse_restart_after_failure(spark: SparkSession, data_dir: str) -> DataF
     """Four incremental loads of the stored star, the first two of which are stopped on purpose."""
     warehouse = _new_warehouse(spark)
     warehouse.adopt(data_dir)
-    return rehearse_restart(warehouse, read_table(spark, data_dir, "staged_lines"), _export_folder(warehouse))
+    return rehearse_restart(warehouse, _staged(spark, data_dir), _export_folder(warehouse))
 
 
 def reload_after_source_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try a full load without the drill's invoices, and return the products whose history blocks it."""
     warehouse = _new_warehouse(spark)
     warehouse.adopt(data_dir)
-    restored = read_table(spark, data_dir, "staged_lines").where(~is_drill())
+    restored = _staged(spark, data_dir).where(~is_drill())
     try:
         load(warehouse, restored, export_folder=_export_folder(warehouse))
     except ValidationError as error:
@@ -100,10 +103,18 @@ def reload_after_source_restore(spark: SparkSession, data_dir: str) -> DataFrame
     return empty_frame(spark, _BLOCKERS)
 
 
+def repair_after_source_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load without the drill's invoices, removing the versions that the source has lost, and return those."""
+    warehouse = _new_warehouse(spark)
+    before = warehouse.adopt(data_dir)["dim_product"]
+    _try_load(warehouse, _staged(spark, data_dir).where(~is_drill()), "full", prune_versions=True)
+    return before.join(warehouse.published()["dim_product"], "product_key", "left_anti")
+
+
 def warehouse_quarterly_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the facts by quarter of arrival, and return the log of those loads."""
     store = backfill_store(spark, job_folder(spark, "backfill"))
-    return replay_by_quarter(read_table(spark, data_dir, "staged_lines"), store)
+    return replay_by_quarter(_staged(spark, data_dir), store)
 
 
 def export_star_csv(spark: SparkSession, data_dir: str) -> DataFrame:

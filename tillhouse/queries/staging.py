@@ -13,9 +13,14 @@ def refresh_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh(read_table(spark, data_dir, "cleaned_lines"), job_folder(spark, "staging")).sales
 
 
+def staging_typed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cleaned line in staging's types, before any business rule."""
+    return staging.type_lines(read_table(spark, data_dir, "cleaned_lines"))
+
+
 def staging_null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values are too large for staging's types."""
-    return staging.type_lines(read_table(spark, data_dir, "cleaned_lines")).agg(*staging.null_audit_measures())
+    return staging_typed_lines(spark, data_dir).agg(*staging.null_audit_measures())
 
 
 def staging_calendar_hours(spark: SparkSession, data_dir: str) -> DataFrame:

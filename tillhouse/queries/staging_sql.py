@@ -34,6 +34,8 @@ select * exclude (amount, outcome), try_cast({AMOUNT} as decimal(14, 2)) as line
 from ({_JUDGED}) where outcome = 'kept'
 """
 
+STAGING_TYPED_LINES = f"select * exclude (amount) from ({_TYPED})"
+
 STAGING_NULL_AUDIT = f"""
 select count(*) as total_rows, sum((quantity is null)::int)::bigint as null_quantity,
        sum((unitprice is null)::int)::bigint as null_unitprice,

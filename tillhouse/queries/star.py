@@ -10,7 +10,7 @@ from tillhouse.operators import dimensions, facts, integrity, watermarks
 from tillhouse.operators.frames import evaluated, union_all
 from tillhouse.operators.validity import with_valid_version
 from tillhouse.plans.star import fact_failure
-from tillhouse.schemas import GRAIN, MEMBER_DIMENSIONS, STAR
+from tillhouse.schemas import GRAIN, MEMBER_DIMENSIONS, PLAIN_DIMENSIONS, STAR
 from tillhouse.session import concurrently, job_folder
 from tillhouse.sources.tables import read_table, read_tables, save
 
@@ -49,7 +49,7 @@ def fact_grain_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored keys of each staged line that has all four, and whether its sale is loaded."""
-    lines, stored, *members = read_tables(spark, data_dir, "staged_lines", "fact_sales", "dim_date", *MEMBER_DIMENSIONS)
+    lines, stored, *members = read_tables(spark, data_dir, "staged_lines", "fact_sales", *PLAIN_DIMENSIONS)
     keyed = facts.mark_loaded(facts.resolve_keys(lines, map(dimensions.key_lookup, members)), stored)
     return keyed.select(*GRAIN, "date_key", "customer_key", "country_key", "invoice_key", "already_loaded")
 
@@ -80,6 +80,11 @@ def late_lines_missed(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.missed_sales(lines, stored, watermarks.last_watermark(runs))
 
 
+def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much arrives days, weeks or months late, which tells how often a full load is needed."""
+    return watermarks.arrival_delays(read_table(spark, data_dir, "staged_lines"))
+
+
 def staging_fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging against the stored facts, by month."""
     return facts.reconcile(*read_tables(spark, data_dir, "staged_lines", "fact_sales"))

@@ -74,6 +74,14 @@ from staged_lines anti join fact_sales using ({SALE})
 where invoicedate <= {WATERMARK} group by {SALE}
 """
 
+ARRIVAL_DELAY_PROFILE = " union all ".join(
+    f"""select {days} as later_than_days, count(*) as line_count,
+               count(*) / (select nullif(count(*), 0) from staged_lines) as line_share,
+               coalesce(sum({_AMOUNT}), 0) as amount
+        from staged_lines where arrived_at::date - invoicedate::date > {days}"""
+    for days in (1, 3, 7, 30, 90, 365)
+)
+
 STAGING_FACT_RECONCILIATION = f"""
 select strftime(invoicedate, '%Y-%m') as year_month,
        case when f.rows is null then 'not_loaded' when s.rows is null then 'not_in_source'

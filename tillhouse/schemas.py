@@ -187,8 +187,11 @@ BUSINESS_KEYS = {
 DIMENSION_KEYS = {name: schema.names[0] for name, schema in STAR.items() if name != "fact_sales"}
 # Dimensions that are only a key and one column of the sale line.
 MEMBER_DIMENSIONS = ("dim_customer", "dim_country", "dim_invoice")
+# Dimensions without history, whose second column is their business key.
+PLAIN_DIMENSIONS = ("dim_date", *MEMBER_DIMENSIONS)
 
-# The tables that a data folder may hold. Its date dimension need not have calendar attributes.
+# The tables that a data folder may hold. Its dates have no calendar attributes, and its facts have
+# amounts as narrow as staging's.
 STORED_TABLES = {
     "csv_extracts": CSV_EXTRACTS,
     "raw_lines": RAW_LINES,
@@ -198,4 +201,5 @@ STORED_TABLES = {
     "load_runs": LOAD_RUNS,
     **STAR,
     "dim_date": DIM_DATE[:2],
+    "fact_sales": schema_of(*FACT_SALES[:-2], line_amount=STAGED_AMOUNT, line_count=INT),
 }

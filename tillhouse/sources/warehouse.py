@@ -1,27 +1,38 @@
 """The saved warehouse: its six tables and its run log."""
 
 from functools import partial
+from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.errors import MissingDataError, SettingsError
-from tillhouse.operators.integrity import table_sizes
-from tillhouse.schemas import BUSINESS_KEYS, LOAD_RUNS, MEMBER_DIMENSIONS, PRODUCT_EVENTS, STAR
+from tillhouse.operators.dimensions import key_lookup
+from tillhouse.schemas import BUSINESS_KEYS, LOAD_RUNS, MEMBER_DIMENSIONS, PLAIN_DIMENSIONS, PRODUCT_EVENTS, STAR
 from tillhouse.session import concurrently
 from tillhouse.sources.files import Folder
 from tillhouse.sources.runlog import RunLog
-from tillhouse.sources.snapshots import Snapshot, SnapshotStore
+from tillhouse.sources.snapshots import Draft, Snapshot, SnapshotStore
 from tillhouse.sources.tables import read_checked, table_path
 
 # Beside the star: the runs from before an adoption, and the events that a streaming load keeps.
 _TABLES = {**STAR, "load_runs": LOAD_RUNS, "product_events": PRODUCT_EVENTS}
 
 
+def _inspect(spark: SparkSession, data_dir: str, table: str) -> dict[str, Any]:
+    """What loads need to know about a table that they did not write. Fails if it lacks a column."""
+    rows = read_checked(spark, data_dir, table)
+    measures = ["count(*) as row_count", f"max({rows.columns[0]}) as highest_key"]
+    if table in PLAIN_DIMENSIONS:
+        measures.append(f"count(distinct {rows.columns[1]}) < count(*) as repeats_members")
+    return rows.selectExpr(*measures).first().asDict()
+
+
 class Warehouse:
     """A star schema under ``folder``.
 
-    The state of each snapshot holds ``sizes`` (per table, its ``row_count`` and ``highest_key``)
-    and, once a load has checked all facts against the product history, ``validated``.
+    The state of each snapshot describes its ``tables`` (``row_count`` and ``highest_key`` of each)
+    and is ``validated`` once a load has checked all facts against the product history.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -57,11 +68,8 @@ class Warehouse:
                 draft.link(name, table_path(data_dir, name))
             if Folder(self.spark, table_path(data_dir, "load_runs")).exists():
                 draft.link("load_runs", table_path(data_dir, "load_runs"))
-            checks = [partial(read_checked, self.spark, data_dir, name) for name in STAR]
-            *_, sizes = concurrently(
-                self.spark, *checks, lambda: table_sizes({name: draft[name] for name in STAR}).collect()
-            )
-            draft.state["sizes"] = {name: {"row_count": rows, "highest_key": key} for name, rows, key in sizes}
+            inspected = concurrently(self.spark, *(partial(_inspect, self.spark, data_dir, name) for name in STAR))
+            draft.state["tables"] = dict(zip(STAR, inspected, strict=True))
         return self.published()
 
     def compact(self) -> None:
@@ -73,11 +81,34 @@ class Warehouse:
             self.store.compact(name, *BUSINESS_KEYS[name])
 
 
+def _described(snapshot: Snapshot, table: str) -> dict[str, Any]:
+    return snapshot.state.setdefault("tables", {}).setdefault(table, {})
+
+
 def row_count(snapshot: Snapshot, table: str) -> int:
     """The number of rows in a table of the star."""
-    return snapshot.state.get("sizes", {}).get(table, {}).get("row_count", 0)
+    return _described(snapshot, table).get("row_count", 0)
 
 
 def highest_key(snapshot: Snapshot, table: str) -> int:
     """The largest key that a table of the star has ever held, and at least 0."""
-    return max(snapshot.state.get("sizes", {}).get(table, {}).get("highest_key") or 0, 0)
+    return max(_described(snapshot, table).get("highest_key") or 0, 0)
+
+
+def member_keys(snapshot: Snapshot, table: str) -> DataFrame:
+    """One key per member of a dimension without history. Only an adopted one can hold a member twice."""
+    keys = snapshot[table].select(*STAR[table].names[:2])
+    return key_lookup(keys) if _described(snapshot, table).get("repeats_members") else keys
+
+
+def write_table(
+    draft: Draft, table: str, rows: DataFrame, *measures: Column, whole: bool = False
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Add to a table of the star, or replace the ``whole`` of it, keeping its description current."""
+    write = draft.replace if whole else draft.append
+    written, measured = write(table, rows, F.max(STAR[table].names[0]).alias("highest_key"), *measures)
+    _described(draft, table).update(
+        row_count=measured["row_count"] + (0 if whole else row_count(draft, table)),
+        highest_key=max(measured["highest_key"] or 0, highest_key(draft, table)),
+    )
+    return written, measured

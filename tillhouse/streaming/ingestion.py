@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.cleaning import clean_fields, parse_measures, split_quarantine
+from tillhouse.operators.cleaning import parse_measures, unreadable_lines, valid_lines
 from tillhouse.operators.frames import spread
 from tillhouse.operators.quality import RULES, Rule, measure
 from tillhouse.schemas import CLEANED_LINES, QUALITY_METRICS, QUARANTINED_LINES
@@ -24,14 +24,13 @@ def clean_lines(
 ) -> StreamingQuery:
     """Append each distinct cleaned line once, and every unreadable line to the quarantine."""
 
-    def apply(draft: Draft, batch: DataFrame) -> None:
-        valid, rejected = split_quarantine(clean_fields(spread(batch), country_codes))
-        fields = CLEANED_LINES.names
-
-        def append_cleaned() -> None:
-            draft.append("cleaned", unseen(valid.select(*fields), draft["cleaned"], fields, parse_measures(batch)))
+    def append_cleaned(draft: Draft, batch: DataFrame) -> None:
+        valid = valid_lines(spread(batch), country_codes).select(*CLEANED_LINES.names)
+        draft.append("cleaned", unseen(valid, draft["cleaned"], valid.columns, parse_measures(batch)))
 
-        concurrently(store.spark, append_cleaned, lambda: draft.append("quarantine", rejected))
+    def apply(draft: Draft, batch: DataFrame) -> None:
+        rejected = unreadable_lines(batch, country_codes)
+        concurrently(store.spark, lambda: append_cleaned(draft, batch), lambda: draft.append("quarantine", rejected))
 
     return publish_batches(raw, store, apply, every=every)
 
