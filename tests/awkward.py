@@ -188,3 +188,15 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "dim_date": _dimension("date_key", "full_date", [_time(pick).date() for _ in range(200)]),
         "load_runs": _load_runs(pick),
     }
+
+
+def mendable_tables(seed: int = 1) -> dict[str, list[dict]]:
+    """Like ``awkward_tables``, but a load can repair the star: its versions and facts all come from the source."""
+    pick, tables = random.Random(seed), awkward_tables(seed)
+    lines = sorted(tables["staged_lines"], key=lambda line: line["invoicedate"], reverse=True)
+    first_sales = {line["stockcode"]: line["invoicedate"] for line in lines}
+    versions = [
+        damaged | {"stockcode": product, "effective_from": start}
+        for damaged, (product, start) in zip(tables["dim_product"], first_sales.items())
+    ]
+    return tables | {"dim_product": versions[1:], "fact_sales": _facts(pick, pick.sample(lines, 700))}

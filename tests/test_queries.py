@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tests.awkward import awkward_tables
+from tests.awkward import awkward_tables, mendable_tables
 from tests.support import assert_matches_sql, run_sql, write_data_folder
 from tillhouse.queries import (
     changes,
@@ -121,6 +121,15 @@ def test_warehouse_full_reload(spark, data_dir):
     assert_keys(added, "sales_key", scalar(data_dir, "select max(sales_key) from fact_sales"))
 
 
+def test_loads_that_repair_a_damaged_star(spark, tmp_path):
+    data_dir = write_data_folder(tmp_path, **mendable_tables())
+    facts = loads.warehouse_incremental_load(spark, data_dir)
+    assert_matches_sql(facts, data_dir, loads_sql.WAREHOUSE_INCREMENTAL_LOAD)
+    added = loads.warehouse_full_reload(spark, data_dir).drop("sales_key")
+    assert_matches_sql(added, data_dir, loads_sql.FULL_RELOAD_FACTS)
+    assert not added.isEmpty()
+
+
 def assert_from_staged_lines(spark, data_dir, rows, *names):
     assert rows.join(read_table(spark, data_dir, "staged_lines"), [*GRAIN, *names], "left_anti").isEmpty()
 

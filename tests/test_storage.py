@@ -7,7 +7,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import at, frame, rows_of
+from tests.support import at, frame, rows_of, write_rows
 from tillhouse.errors import PublishConflictError, RunIdInUseError, SettingsError
 from tillhouse.schemas import LOAD_RUNS, LONG, TEXT, TIME, schema_of
 from tillhouse.session import concurrently, shared_folder
@@ -59,6 +59,17 @@ def test_the_second_of_two_writers_is_refused(spark, store):
     assert ids(store.latest()["a"]) == [0]
 
 
+def test_a_file_can_be_left_out_of_nested_folders(spark, store, tmp_path):
+    for number in range(2):
+        write_rows(tmp_path / f"elsewhere/year={number}/rows.parquet", [{"id": number}], NUMBERS)
+    with store.draft() as draft:
+        draft.link("a", f"{tmp_path}/elsewhere")
+        draft.leave_out("a", [f"file:{tmp_path}/elsewhere/year=0/rows.parquet"])
+        with pytest.raises(ValueError, match="not part of"):
+            draft.leave_out("a", [f"file:{tmp_path}/unknown.parquet"])
+    assert ids(store.latest()["a"]) == [1]
+
+
 def test_compaction_keeps_the_rows(store):
     for start in (4, 0, 2):
         append(store, "a", start, start + 2)

@@ -91,11 +91,14 @@ def quarantine(raw: DataFrame, country_codes: DataFrame | None, folder: str) ->
 
 
 def _save_cleaned(valid: DataFrame, path: str) -> DataFrame:
-    """Save each distinct line once, and log what the cleaned data looks like."""
+    """Save each distinct line once, and log what the cleaned data looks like.
+
+    Each file is in time order. Staging keeps that order, so a watermark can skip the old lines unread.
+    """
     fields = [column(name) for name in valid.columns if name != "run_id"]
     nulls = sum(F.count_if(field.isNull()) for field in fields)
     cleaned, totals = save_measured(
-        valid.groupBy(*fields).agg(F.count("*").alias("_copies")),
+        valid.groupBy(*fields).agg(F.count("*").alias("_copies")).sortWithinPartitions("invoicedate"),
         path,
         nulls.alias("null_values"),
         F.expr("coalesce(sum(_copies - 1), 0) as duplicates_removed"),

@@ -72,9 +72,12 @@ class Draft(Snapshot):
 
     def leave_out(self, name: str, files: Collection[str]) -> None:
         """Take some files out of a table. They stay on disk for earlier snapshots."""
-        affected = {*files, *(file.rpartition("/")[0] for file in files)}.intersection(self.paths[name])
-        remaining = sorted(set(map(plain_path, self.read(name, affected).inputFiles())).difference(files))
-        self.paths[name] = [path for path in self.paths[name] if path not in affected] + remaining
+        holders = {*files, *(file[:end] for file in files for end, mark in enumerate(file) if mark == "/")}
+        affected = holders.intersection(self.paths[name])
+        listed = set(map(plain_path, self.read(name, affected).inputFiles()))
+        if unknown := set(files) - listed:
+            raise ValueError(f"{min(unknown)} is not part of the table {name}")
+        self.paths[name] = [path for path in self.paths[name] if path not in affected] + sorted(listed - set(files))
 
 
 class SnapshotStore:

@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import MissingDataError, SettingsError
 from tillhouse.operators.dimensions import key_lookup
-from tillhouse.schemas import BUSINESS_KEYS, LOAD_RUNS, MEMBER_DIMENSIONS, PLAIN_DIMENSIONS, PRODUCT_EVENTS, STAR
+from tillhouse.schemas import (
+    BUSINESS_KEYS,
+    DIMENSION_KEYS,
+    LOAD_RUNS,
+    MEMBER_DIMENSIONS,
+    PLAIN_DIMENSIONS,
+    PRODUCT_EVENTS,
+    STAR,
+)
 from tillhouse.session import concurrently
 from tillhouse.sources.files import Folder
 from tillhouse.sources.runlog import RunLog
@@ -19,15 +27,26 @@ from tillhouse.sources.tables import read_checked, table_path
 _TABLES = {**STAR, "load_runs": LOAD_RUNS, "product_events": PRODUCT_EVENTS}
 
 
-def _inspect(spark: SparkSession, data_dir: str, table: str) -> dict[str, Any]:
-    """What loads need to know about a table that they did not write. Fails if it lacks a column."""
+def _measure(spark: SparkSession, data_dir: str, table: str) -> dict[str, Any]:
     rows = read_checked(spark, data_dir, table)
     measures = ["count(*) as row_count", f"max({rows.columns[0]}) as highest_key"]
     if table in PLAIN_DIMENSIONS:
         measures.append(f"count(distinct {rows.columns[1]}) < count(*) as repeats_members")
+    if table == "fact_sales":
+        measures += [f"max({key}) as {key}" for key in DIMENSION_KEYS.values()]
     return rows.selectExpr(*measures).first().asDict()
 
 
+def _inspect(spark: SparkSession, data_dir: str) -> dict[str, dict[str, Any]]:
+    """What loads need to know about tables that they did not write. Fails if one lacks a column."""
+    measured = concurrently(spark, *(partial(_measure, spark, data_dir, table) for table in STAR))
+    tables = dict(zip(STAR, measured, strict=True))
+    # A fact may name a key that its dimension lacks, and a new member must not inherit that fact.
+    for table, key in DIMENSION_KEYS.items():
+        tables[table]["highest_key"] = max(tables[table]["highest_key"] or 0, tables["fact_sales"].pop(key) or 0)
+    return tables
+
+
 class Warehouse:
     """A star schema under ``folder``.
 
@@ -68,8 +87,7 @@ class Warehouse:
                 draft.link(name, table_path(data_dir, name))
             if Folder(self.spark, table_path(data_dir, "load_runs")).exists():
                 draft.link("load_runs", table_path(data_dir, "load_runs"))
-            inspected = concurrently(self.spark, *(partial(_inspect, self.spark, data_dir, name) for name in STAR))
-            draft.state["tables"] = dict(zip(STAR, inspected, strict=True))
+            draft.state["tables"] = _inspect(self.spark, data_dir)
         return self.published()
 
     def compact(self) -> None:
@@ -91,7 +109,7 @@ def row_count(snapshot: Snapshot, table: str) -> int:
 
 
 def highest_key(snapshot: Snapshot, table: str) -> int:
-    """The largest key that a table of the star has ever held, and at least 0."""
+    """The largest key of a table of the star that has ever been in use, and at least 0."""
     return max(_described(snapshot, table).get("highest_key") or 0, 0)
 
 
