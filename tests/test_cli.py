@@ -122,7 +122,8 @@ def test_environments(monkeypatch):
 def test_streaming_into_an_environment(spark, tillhouse, root, tmp_path):
     write_rows(tmp_path / "arrivals/0.parquet", [sale()], STAGED_LINES)
     assert tillhouse("stream", f"--staged={tmp_path}/arrivals") == 0
-    assert Warehouse(spark, f"{root}/dev/warehouse").published()["fact_sales"].count() == 1
+    assert tillhouse("export") == 0
+    assert rows_of(spark.read.csv(f"{root}/dev/export/fact_sales", header=True), "stockcode") == [("0042",)]
 
 
 def test_checking_an_adopted_star_names_its_broken_constraints(tillhouse, tmp_path, caplog):

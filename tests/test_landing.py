@@ -71,6 +71,10 @@ def test_workbook_rows_are_padded_and_times_follow_the_workbooks_calendar():
     assert lines == ["a,b", "1904-01-02 12:00:00,", "1e12" + "," * 26 + "far"]
 
 
+def test_a_file_that_is_no_workbook_has_no_lines():
+    assert workbook_to_csv(b"locked for editing") == ""
+
+
 @pytest.fixture
 def extracts(tmp_path):
     files = {

@@ -56,9 +56,9 @@ def test_thresholds_can_be_changed(spark):
         with_thresholds({"no_such_rule": 1})
 
 
-@pytest.mark.parametrize("few_stops", [10, 1], ids=["broadcast", "joined"])
-def test_only_critical_failures_stop_an_extract(spark, caplog, monkeypatch, few_stops):
-    monkeypatch.setattr(ingestion, "_FEW_STOPS", few_stops)
+@pytest.mark.parametrize("few_extracts", [10, 1], ids=["broadcast", "joined"])
+def test_only_critical_failures_stop_an_extract(spark, caplog, monkeypatch, few_extracts):
+    monkeypatch.setattr(ingestion, "_FEW_EXTRACTS", few_extracts)
     raw = raw_frame(
         spark,
         raw_line(run_id="warned", customerid=None),
@@ -70,6 +70,7 @@ def test_only_critical_failures_stop_an_extract(spark, caplog, monkeypatch, few_
     assert rows_of(admitted_lines(raw, ingestion.enforce_gate(decisions)), "run_id") == [("warned",)]
     assert "stopped is stopped by critical quality rules: invoicedate_not_null,invoiceno_not_null" in caplog.text
     assert "stockcode_not_null" in caplog.text
+    assert "warned fails non-critical quality rules: customerid_not_null" in caplog.text
 
 
 def test_metrics_are_saved_before_a_strict_gate_fails_the_job(spark, tmp_path):

@@ -23,10 +23,11 @@ from tillhouse.plans.loading import audit_history
 from tillhouse.plans.reporting import saved_report
 from tillhouse.plans.stages import STAGES, Job, run_stages
 from tillhouse.queries import changes, dashboard, exploration, history, ingestion, loads, staging, star, streams
-from tillhouse.schemas import STAGED_LINES
+from tillhouse.schemas import STAGED_LINES, STAR
 from tillhouse.session import build_session
 from tillhouse.settings import ENVIRONMENT_VARIABLE, Environment
 from tillhouse.sources.deliveries import FORMATS, Delivery
+from tillhouse.sources.exports import export_snapshot
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.batches import read_stream
 from tillhouse.streaming.warehouse import load_continuously
@@ -96,6 +97,11 @@ def _explore(spark: SparkSession, options: Options) -> None:
     key_findings(datasets).show(truncate=60, vertical=True)
 
 
+def _export(spark: SparkSession, options: Options) -> None:
+    """Bring the CSV export up to date, which a stream does not do by itself."""
+    export_snapshot(_warehouse(spark, options).published(), STAR, options.environment.folder("export"))
+
+
 def _adopt(spark: SparkSession, options: Options) -> None:
     """Start the warehouse from existing Parquet tables, without copying them."""
     _warehouse(spark, options).adopt(options.data)
@@ -185,8 +191,11 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="an interval such as '5 minutes' (default: load what is there and end)")
     stream.add_argument("--files-per-batch", type=int)
 
-    for name, action in (("status", _status), ("check", _check), ("explore", _explore), ("compact", _compact)):
-        command(name, action)
+    command("export", _export)
+    command("status", _status)
+    command("check", _check)
+    command("explore", _explore)
+    command("compact", _compact)
 
     query = command("query", _query, in_environment=False)
     query.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s")

@@ -21,9 +21,8 @@ from tillhouse.sources.tables import read_saved, save, save_measured
 
 log = logging.getLogger(__name__)
 
-_STOP_MESSAGE = "Extract %s is stopped by critical quality rules: %s"
-# Up to this many stopped extracts are broadcast, which spares the raw lines a shuffle.
-_FEW_STOPS = 10_000
+# Up to this many failing extracts are broadcast, which spares the raw lines a shuffle.
+_FEW_EXTRACTS = 10_000
 
 
 @dataclass(frozen=True)
@@ -69,15 +68,21 @@ def save_metrics(metrics: DataFrame, folder: str, job_run_id: str | None = None)
 
 
 def enforce_gate(decisions: DataFrame, *, strict: bool = False) -> DataFrame:
-    """Log an error for each stopped extract and return those extracts. If ``strict``, one of them fails the job."""
-    stopped = decisions.where("stopped").select("run_id", "critical")
-    first = stopped.take(_FEW_STOPS + 1)
-    are_few = len(first) <= _FEW_STOPS
-    for stop in first if are_few else stopped.toLocalIterator():
-        log.error(_STOP_MESSAGE, *stop)
-    if strict and first:
-        raise QualityGateError(_STOP_MESSAGE % tuple(first[0]))
-    return F.broadcast(literal_frame(decisions.sparkSession, first, stopped.schema)) if are_few else stopped
+    """Log every extract that failed a rule, and return the stopped ones. If ``strict``, a stop fails the job."""
+    flagged = decisions.where("failed_rules > 0")
+    first = flagged.take(_FEW_EXTRACTS + 1)
+    are_few, stop = len(first) <= _FEW_EXTRACTS, None
+    for extract in first if are_few else flagged.toLocalIterator():
+        if extract.warnings:
+            log.warning("Extract %s fails non-critical quality rules: %s", extract.run_id, extract.warnings)
+        if extract.stopped:
+            stop = f"Extract {extract.run_id} is stopped by critical quality rules: {extract.critical}"
+            log.error(stop)
+    if strict and stop:
+        raise QualityGateError(stop)
+    if are_few:
+        flagged = F.broadcast(literal_frame(decisions.sparkSession, first, flagged.schema))
+    return flagged.where("stopped")
 
 
 def quarantine(raw: DataFrame, country_codes: DataFrame | None, folder: str) -> tuple[DataFrame, DataFrame]:

@@ -32,8 +32,9 @@ covering as (
 ), unloaded as (
     select {SALE}, {_DETAILS}
     from ({FACT_GRAIN_DEDUP}) anti join fact_sales using ({SALE}) join versions using (stockcode) where {COVERS_SALE}
-), verdict as (
-    select not exists ({BLOCKING_PRODUCTS}) and not exists (from repointed where ({COVERS_SALE}) is not true) as passed
+), blockers as materialized ({BLOCKING_PRODUCTS}),
+verdict as (
+    select (select count(*) from blockers) = 0 and count(*) filter ({COVERS_SALE}) = count(*) as passed from repointed
 )
 """
 _MERGED = f"with versions as materialized ({MERGED_VERSIONS})"

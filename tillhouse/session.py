@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.errors import SettingsError
 
 SESSION_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

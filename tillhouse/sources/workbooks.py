@@ -58,7 +58,12 @@ def _column_number(address: str) -> int:
 
 
 def workbook_to_csv(content: bytes) -> str:
-    """Times become ``yyyy-MM-dd HH:mm:ss``, line breaks become spaces, and empty rows are left out."""
+    """Times become ``yyyy-MM-dd HH:mm:ss``, line breaks become spaces, and empty rows are left out.
+
+    A file that is no workbook, such as an editor's lock file, gives no text and so is refused like an empty file.
+    """
+    if not zipfile.is_zipfile(io.BytesIO(content)):
+        return ""
     book = zipfile.ZipFile(io.BytesIO(content))
     shared = [_text(item) for item in _elements(book, "xl/sharedStrings.xml", "si")]
     time_styles = _time_styles(book)
