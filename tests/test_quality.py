@@ -81,6 +81,11 @@ def test_metrics_are_saved_before_a_strict_gate_fails_the_job(spark, tmp_path):
     assert not (tmp_path / "cleaned").exists()
 
 
+def test_stopping_a_delivery_that_is_one_extract_fails_the_job(spark, tmp_path):
+    with pytest.raises(QualityGateError, match="Extract job"):
+        ingestion.ingest(raw_frame(spark, raw_line(stockcode="")).drop("run_id"), None, str(tmp_path), run_id="job")
+
+
 def test_saving_a_run_again_replaces_only_its_metrics(spark, tmp_path):
     folder = str(tmp_path)
     ingestion.save_metrics(measure(raw_frame(spark, raw_line(run_id="a"), raw_line(run_id="b/../c"))), folder)

@@ -125,13 +125,14 @@ def ingest(
 ) -> Ingested:
     """Write ``quality``, ``quarantine`` and ``cleaned`` under ``folder``.
 
-    Each value of the column ``run_id`` is one extract; without that column, all lines are one
-    extract named for this job's ``run_id``. Metrics are saved before the gate decides, so a stop
-    leaves its evidence. A stopped extract is left out or, if ``strict``, fails the job.
+    Each value of the column ``run_id`` is one extract. A stopped extract is left out or, if
+    ``strict``, fails the job. Without that column all lines are one extract, named for this job's
+    ``run_id``, whose stop always fails the job. Metrics are saved before the gate decides, so a stop
+    leaves its evidence.
     """
     raw = conform_delivery(raw)
     if "run_id" not in raw.columns:
-        raw = raw.withColumn("run_id", F.lit(run_id).cast(TEXT))
+        raw, strict = raw.withColumn("run_id", F.lit(run_id).cast(TEXT)), True
     decisions = gate_decisions(save_metrics(measure(raw, rules=rules), folder, run_id), rules)
     stopped = enforce_gate(decisions, strict=strict)
     valid = valid_lines(admitted_lines(spread(raw), stopped), country_codes)
