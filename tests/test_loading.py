@@ -10,7 +10,7 @@ from tests.support import at, rows_of, sale, sales_frame, version, write_data_fo
 from tillhouse.errors import HistoryError, MissingColumnsError, MissingDataError, ValidationError
 from tillhouse.operators.facts import describe_facts
 from tillhouse.operators.integrity import constraint_checks
-from tillhouse.plans import backfill
+from tillhouse.plans import backfill, recovery
 from tillhouse.plans.loading import load
 from tillhouse.schemas import DIM_PRODUCT, DIMENSION_KEYS, STAR
 from tillhouse.sources.exports import read_export
@@ -96,7 +96,9 @@ def test_pruning_removes_lost_versions_but_never_orphans_a_fact(warehouse):
     run(warehouse, JANUARY, MAY, sale("2022-02-01", "Jug", invoiceno="retired", stockcode="0007"))
     with pytest.raises(ValidationError, match="orphan_product=1"):
         run(warehouse, MAY, prune_versions=True)
-    run(warehouse, JANUARY, prune_versions=True)
+    restored = sales_frame(warehouse.spark, JANUARY)
+    assert rows_of(recovery.reload_or_name_blockers(warehouse, restored)) == [("0042", 2, 1, 1, 0)]
+    assert rows_of(recovery.reload_and_prune(warehouse, restored), "description") == [("Cup",)]
     assert descriptions(warehouse) == [("january", "Mug"), ("may", "Mug"), ("retired", "Jug")]
     assert row_count(warehouse.published(), "dim_product") == 2
 

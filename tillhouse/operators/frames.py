@@ -68,7 +68,7 @@ def spread(rows: DataFrame) -> DataFrame:
     A compact delivery would otherwise be parsed by one task. Larger inputs are left as they are.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
 def splittable(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

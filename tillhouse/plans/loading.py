@@ -3,6 +3,7 @@
 import logging
 import uuid
 from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -78,6 +79,15 @@ def load(
     return run
 
 
+def try_load(warehouse: Warehouse, lines: DataFrame, mode: str = "full", **options: Any) -> Run | None:
+    """Like ``load``, but a run that fails its checks is only logged, and gives None."""
+    try:
+        return load(warehouse, lines, mode, **options)
+    except ValidationError as error:
+        log.error("Nothing was published. %s", error)
+        return None
+
+
 def audit_history(versions: DataFrame, folder: str, *, strict: bool = True) -> DataFrame:
     """Audit the product history and return the one-row result; if ``strict``, a FAILED verdict raises.
 

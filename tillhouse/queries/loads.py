@@ -1,36 +1,25 @@
 """Whole warehouse jobs. Each works in a new folder, and those that start from the stored star only read it."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.errors import HistoryError, ValidationError
 from tillhouse.functions.calendar import time_literal
-from tillhouse.operators.changes import is_drill
 from tillhouse.operators.facts import describe_facts
-from tillhouse.operators.frames import empty_frame
 from tillhouse.operators.profiling import column_counts
 from tillhouse.plans.backfill import backfill_store, replay_by_quarter
 from tillhouse.plans.drills import rehearse_restart
-from tillhouse.plans.loading import load
+from tillhouse.plans.loading import load, try_load
 from tillhouse.plans.reporting import saved_report
 from tillhouse.plans.stages import Job, run_stages
-from tillhouse.schemas import GRAIN, LONG, STAR, TEXT, schema_of
+from tillhouse.schemas import GRAIN, STAR
 from tillhouse.session import job_folder
 from tillhouse.settings import Environment
 from tillhouse.sources.deliveries import Delivery
 from tillhouse.sources.exports import export_csv, read_export
-from tillhouse.sources.runlog import Run
 from tillhouse.sources.tables import read_table, table_path
 from tillhouse.sources.warehouse import Warehouse, highest_key
 
-log = logging.getLogger(__name__)
-
 _FACT_DETAILS = ("country", "description", "effective_from", "quantity", "unitprice", "line_amount")
-_BLOCKERS = schema_of(
-    stockcode=TEXT, current_versions=LONG, leftover_versions=LONG, overlapping_pairs=LONG, invalid_periods=LONG
-)
 
 
 def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,15 +34,6 @@ def _export_folder(warehouse: Warehouse) -> str:
     return f"{warehouse.folder}/export"
 
 
-def _try_load(warehouse: Warehouse, lines: DataFrame, mode: str, *, prune_versions: bool = False) -> Run | None:
-    """A load that fails its checks is logged and changes nothing."""
-    try:
-        return load(warehouse, lines, mode, export_folder=_export_folder(warehouse), prune_versions=prune_versions)
-    except ValidationError as error:
-        log.error("Nothing was published. %s", error)
-        return None
-
-
 def warehouse_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star from the staged lines alone, and return its facts as seen through their keys."""
     warehouse = _new_warehouse(spark)
@@ -67,7 +47,7 @@ def warehouse_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the sales after the watermark into the stored star, and return all facts afterwards."""
     warehouse = _new_warehouse(spark)
     was_stored = F.col("sales_key") <= highest_key(warehouse.adopt(data_dir), "fact_sales")
-    _try_load(warehouse, _staged(spark, data_dir), "incremental")
+    try_load(warehouse, _staged(spark, data_dir), "incremental", export_folder=_export_folder(warehouse))
     stored_key = F.when(was_stored, F.col("sales_key")).alias("stored_sales_key")
     return describe_facts(warehouse.published()).select(*GRAIN, stored_key, *_FACT_DETAILS)
 
@@ -76,7 +56,7 @@ def warehouse_full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all sales into the stored star, and return the facts added; ``late`` ones lay behind the watermark."""
     warehouse = _new_warehouse(spark)
     is_added = F.col("sales_key") > highest_key(warehouse.adopt(data_dir), "fact_sales")
-    run = _try_load(warehouse, _staged(spark, data_dir), "full")
+    run = try_load(warehouse, _staged(spark, data_dir), "full", export_folder=_export_folder(warehouse))
     late = (F.col("invoicedate") <= time_literal(run and run.watermark_start)).eqNullSafe(True)
     added = describe_facts(warehouse.published()).where(is_added)
     return added.select(*GRAIN, "sales_key", *_FACT_DETAILS, late.alias("late"))
@@ -89,28 +69,6 @@ def warehouse_restart_after_failure(spark: SparkSession, data_dir: str) -> DataF
     return rehearse_restart(warehouse, _staged(spark, data_dir), _export_folder(warehouse))
 
 
-def reload_after_source_restore(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Try a full load without the drill's invoices, and return the products whose history blocks it."""
-    warehouse = _new_warehouse(spark)
-    warehouse.adopt(data_dir)
-    restored = _staged(spark, data_dir).where(~is_drill())
-    try:
-        load(warehouse, restored, export_folder=_export_folder(warehouse))
-    except ValidationError as error:
-        log.error("Nothing was published. %s", error)
-        if isinstance(error, HistoryError):
-            return error.blockers.select(*_BLOCKERS.names)
-    return empty_frame(spark, _BLOCKERS)
-
-
-def repair_after_source_restore(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load without the drill's invoices, removing the versions that the source has lost, and return those."""
-    warehouse = _new_warehouse(spark)
-    before = warehouse.adopt(data_dir)["dim_product"]
-    _try_load(warehouse, _staged(spark, data_dir).where(~is_drill()), "full", prune_versions=True)
-    return before.join(warehouse.published()["dim_product"], "product_key", "left_anti")
-
-
 def warehouse_quarterly_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the facts by quarter of arrival, and return the log of those loads."""
     store = backfill_store(spark, job_folder(spark, "backfill"))

@@ -20,7 +20,7 @@ from ({FACT_GRAIN_DEDUP}) join ({PRODUCT_VERSION_HISTORY}) using (stockcode) whe
 """
 
 # From ``versions``: the stored facts after repointing, the sales that are not loaded, and whether the checks pass.
-_LOAD_STEPS = f"""
+LOAD_STEPS = f"""
 covering as (
     select sales_key, description, effective_from, effective_to
     from fact_sales join versions using (stockcode) where {COVERS_SALE}
@@ -37,8 +37,7 @@ verdict as (
     select (select count(*) from blockers) = 0 and count(*) filter ({COVERS_SALE}) = count(*) as passed from repointed
 )
 """
-_MERGED = f"with versions as materialized ({MERGED_VERSIONS})"
-_RELOAD = f"{_MERGED}, {_LOAD_STEPS}"
+_RELOAD = f"with versions as materialized ({MERGED_VERSIONS}), {LOAD_STEPS}"
 
 WAREHOUSE_INCREMENTAL_LOAD = f"""{_RELOAD}
 select {SALE}, sales_key as stored_sales_key, {_DETAILS}
@@ -76,23 +75,6 @@ select attempt, if(passed and attempt > 2, 'SUCCESS', 'FAILED') as status,
 from attempts
 """
 
-_RESTORED = "with restored as materialized (select * from staged_lines where not starts_with(invoiceno, 'SCD2DEMO'))"
-
-RELOAD_AFTER_SOURCE_RESTORE = f"""{_RESTORED}
-select * from (with staged_lines as (from restored) select * from ({_MERGED} select * from ({BLOCKING_PRODUCTS})))
-"""
-
-REPAIR_AFTER_SOURCE_RESTORE = f"""{_RESTORED}
-select * from (
-    with staged_lines as (from restored),
-    versions as materialized (
-        select * from ({MERGED_VERSIONS})
-        where action <> 'untouched' or stockcode not in (select stockcode from restored)
-    ), {_LOAD_STEPS}
-    select dim_product.* from dim_product anti join versions on stored_key = product_key where (from verdict)
-)
-"""
-
 WAREHOUSE_QUARTERLY_REPLAY = f"""
 with lines as (select *, year(arrived_at) || '-Q' || quarter(arrived_at) as arrival from staged_lines),
 loads as (
