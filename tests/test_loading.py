@@ -147,6 +147,20 @@ def test_a_fact_that_no_version_covers_blocks_the_load(warehouse, tmp_path):
     assert warehouse.published().version == adopted.version
 
 
+def test_one_fact_outside_its_version_blocks_the_load(warehouse, tmp_path):
+    retired = dict.fromkeys(DIMENSION_KEYS.values(), 1) | {"stockcode": "retired"}
+    facts = [line | retired for line in (JANUARY, MARCH, MAY)]
+    stored = {"dim_product": [version(1, "2022-02-01", stockcode="retired")], "fact_sales": facts}
+    warehouse.adopt(write_data_folder(tmp_path / "stored", **stored))
+    with pytest.raises(ValidationError, match="null_keys=0, orphan_product=0, wrong_version=1"):
+        run(warehouse)
+
+
+def test_a_sale_without_a_customer_fails_the_load_instead_of_vanishing(warehouse):
+    with pytest.raises(ValidationError, match="null_keys=1"):
+        run(warehouse, JANUARY, MARCH | {"customerid": None}, MAY | {"description": "Mug"})
+
+
 def test_a_star_without_history_columns_cannot_be_adopted(warehouse, tmp_path):
     folder = stored_star(tmp_path / "stored")
     write_rows(tmp_path / "stored/dim_product.parquet", [], DIM_PRODUCT[:-1])

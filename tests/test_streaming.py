@@ -8,6 +8,7 @@ import pytest
 from tests.awkward import awkward_tables, staged_lines
 from tests.support import assert_matches_sql, at, rows_of, sale, sales_frame, write_data_folder, write_rows
 from tillhouse.errors import SettingsError
+from tillhouse.operators import frames
 from tillhouse.operators.facts import describe_facts
 from tillhouse.operators.integrity import constraint_checks
 from tillhouse.plans.loading import load
@@ -47,6 +48,8 @@ def feed(spark, tmp_path, monkeypatch):
         with monkeypatch.context() as patched, pytest.raises(Exception, match="lost the connection"):
             patched.setattr(Journal, "write", publish_then_stop)
             deliver(1)
+        # The last batch is treated as too large for any shortcut by broadcast.
+        monkeypatch.setattr(frames, "BROADCAST_FINGERPRINTS", 0)
         deliver(2)
 
     return run

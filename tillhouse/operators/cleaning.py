@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.parsing import parse_identifier, parse_number, parse_time
 from tillhouse.functions.text import squeeze, strip, title_case
 from tillhouse.operators.columns import reorder
-from tillhouse.operators.frames import column, splittable, with_costly
+from tillhouse.operators.frames import column, fingerprint, narrow_by_fingerprints, splittable, with_costly
 from tillhouse.schemas import (
     CLEANED_LINES,
     COUNTRY_CODES,
@@ -23,9 +23,6 @@ DROPPED_REGIONS = ("unspecified", "european community", "channel islands")
 # A line that lacks one of these cannot be used and goes to quarantine.
 MEASURED_FIELDS = ("quantity", "unitprice", "invoicedate")
 
-# This many 64-bit fingerprints make a hash table of about 200 MB.
-BROADCAST_FINGERPRINTS = 3_000_000
-
 
 def _normal_text(name: str) -> Column:
     return F.coalesce(squeeze(F.col(name)), F.lit(NOT_AVAILABLE))
@@ -141,18 +138,14 @@ def unreadable_values(quarantined: DataFrame) -> DataFrame:
     )
 
 
-def _possibly_repeated(raw: DataFrame) -> DataFrame:
-    """Rule out the lines with a unique fingerprint, if the other fingerprints are few enough to broadcast."""
-    fingerprint = F.xxhash64(*REQUIRED_COLUMNS)
-    repeated = materialize(raw.groupBy(fingerprint.alias("_repeated")).count().where("count > 1").drop("count"))
-    if repeated.count() > BROADCAST_FINGERPRINTS:
-        return raw
-    return raw.join(F.broadcast(repeated), fingerprint == F.col("_repeated"), "left_semi")
-
-
 def repeated_deliveries(raw: DataFrame) -> DataFrame:
-    """Lines delivered more than once, byte for byte, with their ``copies`` and ``extracts``."""
-    per_extract = _possibly_repeated(raw).groupBy(*REQUIRED_COLUMNS, "run_id").count()
+    """Lines delivered more than once, byte for byte, with their ``copies`` and ``extracts``.
+
+    Counting fingerprints first rules out most lines cheaply. The rest are compared in full.
+    """
+    repeated = materialize(raw.groupBy(fingerprint(REQUIRED_COLUMNS)).count().where("count > 1").drop("count"))
+    candidates = narrow_by_fingerprints(raw, REQUIRED_COLUMNS, repeated, repeated.count())
+    per_extract = candidates.groupBy(*REQUIRED_COLUMNS, "run_id").count()
     return (
         per_extract.groupBy(*REQUIRED_COLUMNS)
         .agg(F.sum("count").alias("copies"), F.count("run_id").alias("extracts"))

@@ -36,6 +36,16 @@ def to_grain(lines: DataFrame) -> DataFrame:
     )
 
 
+def since(sales: DataFrame, moment: datetime | None) -> DataFrame:
+    """The rows sold at or after ``moment``; none if it is None."""
+    return sales.where(F.col("invoicedate") >= time_literal(moment))
+
+
+def unloaded_sales(lines: DataFrame, facts: DataFrame) -> DataFrame:
+    """One sale for each grain of ``lines`` that has no fact."""
+    return to_grain(lines).join(facts, list(GRAIN_BY_TIME), "left_anti")
+
+
 def resolve_keys(lines: DataFrame, lookups: Iterable[DataFrame], how: str = "inner") -> DataFrame:
     """Add the key of each lookup, matched on the one column that it shares with the lines.
 

@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+# This many 64-bit fingerprints make a hash table of about 200 MB.
+BROADCAST_FINGERPRINTS = 3_000_000
+
 
 def column(name: str) -> Column:
     """The column with exactly this name, even if it has dots or backticks."""
@@ -85,3 +88,23 @@ def having_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Data
     """The ``rows`` whose ``keys`` occur in ``others``. Either side may have a hot key."""
     wanted = splittable(others.select(*keys).distinct(), keys)
     return splittable(rows.join(wanted, list(keys), "left_semi"), keys)
+
+
+def fingerprint(keys: Sequence[str]) -> Column:
+    """A 64-bit hash of these columns."""
+    return F.xxhash64(*keys).alias("_fingerprint")
+
+
+def narrow_by_fingerprints(rows: DataFrame, keys: Sequence[str], fingerprints: DataFrame, count: int) -> DataFrame:
+    """Drop the rows whose ``keys`` have none of the ``count`` fingerprints, if those are few enough to broadcast.
+
+    This needs no shuffle and only saves work. Other rows may remain, so an exact step has to follow.
+    """
+    if count > BROADCAST_FINGERPRINTS:
+        return rows
+    return rows.join(F.broadcast(fingerprints), F.xxhash64(*keys) == F.col("_fingerprint"), "left_semi")
+
+
+def narrow(rows: DataFrame, keys: Sequence[str], wanted: DataFrame, count: int) -> DataFrame:
+    """Like ``narrow_by_fingerprints``, for the ``keys`` of the ``count`` rows of ``wanted``."""
+    return narrow_by_fingerprints(rows, keys, wanted.select(fingerprint(keys)), count)

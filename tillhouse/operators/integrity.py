@@ -34,6 +34,18 @@ def fact_checks(facts: DataFrame, versions: DataFrame) -> DataFrame:
     return joined.agg(as_rows(checks, "check_name", "violations"))
 
 
+def extreme_facts(facts: DataFrame) -> DataFrame:
+    """Two stand-ins per product key, which pass ``fact_checks`` exactly when all of its facts do.
+
+    They have the first and the last time of sale, and a null for each key that any fact lacks.
+    """
+    keys = [key for key in DIMENSION_KEYS.values() if key != "product_key"]
+    return facts.groupBy("product_key").agg(
+        *(F.expr(f"if(any({key} is null), null, min({key})) as {key}") for key in keys),
+        F.expr("explode(array(min(invoicedate), max(invoicedate))) as invoicedate"),
+    )
+
+
 def _key_violations(star: Mapping[str, DataFrame]) -> DataFrame:
     """All primary and foreign keys in one shuffle: each key value with its owners and its users."""
     tables = list(STAR)

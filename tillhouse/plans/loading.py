@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import SettingsError, ValidationError
 from tillhouse.operators.dimensions import sale_days
+from tillhouse.operators.facts import since, unloaded_sales
 from tillhouse.operators.frames import literal_frame
 from tillhouse.operators.history import derive_versions, most_versioned_history, retired_versions
 from tillhouse.operators.history_checks import audit
@@ -70,7 +71,8 @@ def load(
                 scope.agg(F.min("invoicedate"), F.max("invoicedate")).first,
             )
             before_step("facts")
-            load_facts(draft, scope, first_sale, history)
+            # Both sides start at the first sale, so an empty scope is known to be empty without a scan.
+            load_facts(draft, unloaded_sales(since(scope, first_sale), since(draft["fact_sales"], first_sale)), history)
         if export_folder:
             before_step("export")
             export_snapshot(draft, STAR, export_folder)

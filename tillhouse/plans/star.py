@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from tillhouse.errors import HistoryError, ValidationError
 from tillhouse.functions.calendar import time_literal
 from tillhouse.operators.dimensions import assign_keys, new_members, with_calendar
-from tillhouse.operators.facts import repoint, resolve_keys, to_grain
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.facts import repoint, resolve_keys
+from tillhouse.operators.frames import narrow
 from tillhouse.operators.history import merge_versions
 from tillhouse.operators.history_checks import blocking_products, history_checks, history_outline
-from tillhouse.operators.integrity import fact_checks
+from tillhouse.operators.integrity import extreme_facts, fact_checks
 from tillhouse.operators.validity import HistoryShape, with_valid_version
 from tillhouse.schemas import FACT_SALES, GRAIN_BY_TIME, MEMBER_DIMENSIONS, PLAIN_DIMENSIONS, STAR
 from tillhouse.session import concurrently, materialize
@@ -31,9 +31,14 @@ _NAMED_PRODUCTS = 20
 
 @dataclass(frozen=True)
 class MergedHistory:
-    """A product history that has passed its checks. Sales before ``changed_from`` keep their versions."""
+    """A product history that has passed its checks.
+
+    Only sales of the products in ``changes``, from ``changed_from`` on, may now have another version.
+    """
 
     shape: HistoryShape
+    changes: DataFrame
+    change_count: int
     changed_from: datetime | None
 
 
@@ -71,12 +76,17 @@ def _load_products(draft: Draft, versions: DataFrame, keep_leftovers: bool) -> M
     merged = merge_versions(draft["dim_product"], versions, highest_key(draft, "dim_product"))
     if not keep_leftovers:
         merged = merged.where("action != 'untouched'")
-    first_change = F.min("changed_from").alias("changed_from")
-    merged, measured = write_table(draft, "dim_product", merged, first_change, whole=True)
+    measures = (F.count("changed_from").alias("changes"), F.min("changed_from").alias("first_change"))
+    merged, measured = write_table(draft, "dim_product", merged, *measures, whole=True)
     outline = history_outline(merged).first()
     if not outline.sound:
         raise _history_error(merged)
-    return MergedHistory(HistoryShape(outline.longest_history, may_overlap=False), measured["changed_from"])
+    return MergedHistory(
+        shape=HistoryShape(outline.longest_history, may_overlap=False),
+        changes=merged.where("changed_from is not null"),
+        change_count=measured["changes"],
+        changed_from=measured["first_change"],
+    )
 
 
 def load_dimensions(
@@ -95,23 +105,26 @@ def load_dimensions(
     return history
 
 
-def _in_doubt(draft: Draft, history: MergedHistory) -> Column | None:
-    """A condition for the stored facts whose product key may be wrong after the merge; None if there are none.
+def _in_doubt(draft: Draft, history: MergedHistory) -> Column:
+    """True for the stored facts whose product key may be wrong after the merge.
 
     In a validated warehouse these are only the facts from the history's first change on. Facts are
     stored in time order, so Parquet skips the others.
     """
-    if not draft.paths["fact_sales"]:
-        return None
-    if not draft.state.get("validated"):
-        return F.lit(True)
-    return F.col("invoicedate") >= time_literal(history.changed_from) if history.changed_from else None
+    if draft.state.get("validated"):
+        return F.col("invoicedate") >= time_literal(history.changed_from)
+    return F.lit(True)
 
 
-def _rewrite_moved_facts(draft: Draft, in_doubt: Column, shape: HistoryShape) -> list[str]:
+def _rewrite_moved_facts(draft: Draft, history: MergedHistory) -> list[str]:
     """Append new copies of the stored files that hold a fact whose version has changed, and return the old files."""
-    moved = partial(repoint, versions=draft["dim_product"], shape=shape)
-    stored = draft.base["fact_sales"].where(in_doubt).withColumn("_file", F.col("_metadata.file_path"))
+    validated = draft.state.get("validated")
+    if not draft.base.paths["fact_sales"] or (validated and not history.change_count):
+        return []
+    stored = draft.base["fact_sales"].where(_in_doubt(draft, history)).withColumn("_file", F.col("_metadata.file_path"))
+    if validated:
+        stored = narrow(stored, ["stockcode"], history.changes, history.change_count)
+    moved = partial(repoint, versions=draft["dim_product"], shape=history.shape)
     stale = moved(stored).where("product_key is distinct from old_product_key").select("_file").distinct()
     files = [plain_path(uri) for (uri,) in stale.collect()]
     if files:
@@ -120,34 +133,26 @@ def _rewrite_moved_facts(draft: Draft, in_doubt: Column, shape: HistoryShape) ->
     return files
 
 
-def _add_facts(draft: Draft, scope: DataFrame, first_sale: datetime, shape: HistoryShape) -> DataFrame:
-    """Append the sales of ``scope`` that are not loaded yet, and return them as written."""
-    loaded = draft.base["fact_sales"].where(F.col("invoicedate") >= time_literal(first_sale))
-    sales = to_grain(scope).join(loaded, list(GRAIN_BY_TIME), "left_anti")
+def _add_facts(draft: Draft, sales: DataFrame, shape: HistoryShape) -> None:
     versioned = with_valid_version(sales, draft["dim_product"], shape=shape)
     # Outer joins, so that a sale without a key fails the checks instead of vanishing.
     keyed = resolve_keys(versioned, [member_keys(draft, table) for table in PLAIN_DIMENSIONS], "left")
     facts = keyed.selectExpr("*", "version.product_key", "1 as line_count").select(*FACT_SALES.names[1:])
-    numbered = assign_keys(facts, "sales_key", highest_key(draft, "fact_sales"), GRAIN_BY_TIME)
-    written, _ = write_table(draft, "fact_sales", numbered)
-    return written
+    write_table(draft, "fact_sales", assign_keys(facts, "sales_key", highest_key(draft, "fact_sales"), GRAIN_BY_TIME))
 
 
-def load_facts(draft: Draft, scope: DataFrame, first_sale: datetime | None, history: MergedHistory) -> None:
-    """Repoint stored facts, add the sales of ``scope`` that are not loaded yet, and check both.
-
-    ``first_sale`` is the earliest time in ``scope``, and None if it is empty.
-    """
-    in_doubt = _in_doubt(draft, history)
-    stale_files, unchecked = concurrently(
+def load_facts(draft: Draft, sales: DataFrame, history: MergedHistory) -> None:
+    """Repoint the stored facts, add the result of ``unloaded_sales``, and check both."""
+    is_new = F.col("sales_key") > highest_key(draft, "fact_sales")
+    stale_files, _ = concurrently(
         draft.store.spark,
-        lambda: [] if in_doubt is None else _rewrite_moved_facts(draft, in_doubt, history.shape),
-        lambda: [] if first_sale is None else [_add_facts(draft, scope, first_sale, history.shape)],
+        partial(_rewrite_moved_facts, draft, history),
+        partial(_add_facts, draft, sales, history.shape),
     )
-    if in_doubt is not None:
-        draft.leave_out("fact_sales", stale_files)
-        unchecked = [draft["fact_sales"].where(in_doubt), *(added.where(~in_doubt) for added in unchecked)]
-    if unchecked and (failure := fact_failure(fact_checks(union_all(unchecked), draft["dim_product"]))):
-        raise ValidationError(failure)
+    draft.leave_out("fact_sales", stale_files)
+    unchecked, versions = draft["fact_sales"].where(is_new | _in_doubt(draft, history)), draft["dim_product"]
+    # The facts themselves are only joined, to be counted, once their stand-ins have failed.
+    if fact_failure(fact_checks(extreme_facts(unchecked), versions)):
+        raise ValidationError(fact_failure(fact_checks(unchecked, versions)))
     draft.state["validated"] = True
     log.info("Rows per table: %s", {table: row_count(draft, table) for table in STAR})

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.calendar import time_literal
+from tillhouse.operators.frames import narrow
 from tillhouse.sources.snapshots import Draft, SnapshotStore
 
 
@@ -54,15 +55,16 @@ def publish_batches(
     return writer.option("checkpointLocation", f"{store.folder.path}/checkpoint").start()
 
 
-def unseen(lines: DataFrame, seen: DataFrame, keys: Sequence[str], times: DataFrame) -> DataFrame:
-    """One line for each value of ``keys`` that ``seen`` lacks, in time order. The keys include the time of sale.
+def unseen(lines: DataFrame, seen: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One line for each value of ``keys`` that ``seen`` lacks, in time order. The keys include time and invoice.
 
-    Only the part of ``seen`` between the first and the last ``invoicedate`` of ``times`` is read,
-    and copies among the lines shrink before they are shuffled.
+    Only the part of ``seen`` near those times and invoices is compared, and copies among the lines
+    shrink before they are shuffled.
     """
     time_first = sorted(keys, key=lambda name: name != "invoicedate")
     fresh = lines.dropDuplicates(time_first)
     if not seen.isEmpty():
-        span = times.agg(F.min("invoicedate"), F.max("invoicedate")).first()
-        fresh = fresh.join(seen.where(F.col("invoicedate").between(*map(time_literal, span))), time_first, "left_anti")
+        count, *span = lines.agg(F.count("*"), F.min("invoicedate"), F.max("invoicedate")).first()
+        same_period = seen.where(F.col("invoicedate").between(*map(time_literal, span)))
+        fresh = fresh.join(narrow(same_period, ["invoicedate", "invoiceno"], lines, count), time_first, "left_anti")
     return fresh.sortWithinPartitions("invoicedate")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.cleaning import parse_measures, unreadable_lines, valid_lines
+from tillhouse.operators.cleaning import unreadable_lines, valid_lines
 from tillhouse.operators.frames import spread
 from tillhouse.operators.quality import RULES, Rule, measure
 from tillhouse.schemas import CLEANED_LINES, QUALITY_METRICS, QUARANTINED_LINES
@@ -26,7 +26,7 @@ def clean_lines(
 
     def append_cleaned(draft: Draft, batch: DataFrame) -> None:
         valid = valid_lines(spread(batch), country_codes).select(*CLEANED_LINES.names)
-        draft.append("cleaned", unseen(valid, draft["cleaned"], valid.columns, parse_measures(batch)))
+        draft.append("cleaned", unseen(valid, draft["cleaned"], valid.columns))
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         rejected = unreadable_lines(batch, country_codes)

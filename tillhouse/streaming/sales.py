@@ -22,7 +22,7 @@ def pass_sales_once(lines: DataFrame, store: SnapshotStore, every: str | None =
     """Append one line of each grain, however far apart its lines arrive."""
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        draft.append("sales", unseen(batch.select(*TYPED_LINES.names), draft["sales"], GRAIN, batch))
+        draft.append("sales", unseen(batch.select(*TYPED_LINES.names), draft["sales"], GRAIN))
 
     return publish_batches(lines, store, apply, every=every)
 
@@ -47,7 +47,7 @@ def track_daily_revenue(lines: DataFrame, store: SnapshotStore, every: str | Non
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         fields = TYPED_LINES.names
-        fresh, _ = draft.append("counted", unseen(batch.select(*fields), draft["counted"], fields, batch))
+        fresh, _ = draft.append("counted", unseen(batch.select(*fields), draft["counted"], fields))
         additions = fresh.select(F.to_date("invoicedate"), "country", F.lit(1), "quantity", amount())
         totals = (
             draft["daily_revenue"]

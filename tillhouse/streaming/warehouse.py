@@ -1,5 +1,6 @@
 """Keeping product history, and the whole star schema, current from lines that arrive in any order."""
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.errors import SettingsError
-from tillhouse.functions.calendar import time_literal
 from tillhouse.operators.dimensions import sale_days
+from tillhouse.operators.facts import since, unloaded_sales
+from tillhouse.operators.frames import narrow
 from tillhouse.operators.history import product_events, revise_versions
 from tillhouse.plans.star import load_dimensions, load_facts
 from tillhouse.schemas import PRODUCT_EVENTS, PRODUCT_VERSIONS
@@ -17,16 +19,29 @@ from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.batches import publish_batches
 
 
-def _take_in(draft: Draft, batch: DataFrame, versions: DataFrame) -> tuple[DataFrame, datetime | None]:
-    """Record the batch's product events. Returns the revised ``versions`` and the batch's earliest time.
+@dataclass(frozen=True)
+class _Arrivals:
+    """The product events of one batch."""
+
+    events: DataFrame
+    count: int
+    first_sale: datetime | None
+
+    def touching(self, table: DataFrame, *keys: str) -> DataFrame:
+        """A part of a saved table that has all its rows, from the first sale on, that share ``keys`` with an event."""
+        return narrow(since(table, self.first_sale), keys, self.events, self.count)
+
+
+def _take_in(draft: Draft, batch: DataFrame, versions: DataFrame) -> tuple[_Arrivals, DataFrame]:
+    """Record the batch's product events, and return them with the revised ``versions``.
 
     Events are kept, not only versions, because a late line can split a version, and the old
     description then resumes at the next sale after it.
     """
     events = product_events(batch).sortWithinPartitions("invoicedate")
-    arrivals, measured = draft.append("product_events", events, F.expr("min(invoicedate) as first_sale"))
-    recent = draft.base["product_events"].where(F.col("invoicedate") >= time_literal(measured["first_sale"]))
-    return revise_versions(versions, recent, arrivals), measured["first_sale"]
+    events, measured = draft.append("product_events", events, F.min("invoicedate").alias("first_sale"))
+    arrivals = _Arrivals(events, measured["row_count"], measured["first_sale"])
+    return arrivals, revise_versions(versions, arrivals.touching(draft.base["product_events"], "stockcode"), events)
 
 
 def history_store(spark: SparkSession, folder: str) -> SnapshotStore:
@@ -38,8 +53,8 @@ def track_product_history(lines: DataFrame, store: SnapshotStore, every: str | N
     """Keep the versions that all lines so far would give in one batch job."""
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        versions, first_sale = _take_in(draft, batch, draft["versions"])
-        if first_sale:
+        arrivals, versions = _take_in(draft, batch, draft["versions"])
+        if arrivals.count:
             draft.replace("versions", versions)
 
     return publish_batches(lines, store, apply, every=every)
@@ -53,10 +68,11 @@ def load_continuously(lines: DataFrame, warehouse: Warehouse, every: str | None
     """
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        versions, first_sale = _take_in(draft, batch, draft["dim_product"])
-        if first_sale:
-            history = load_dimensions(draft, batch, sale_days(batch), versions, keep_leftovers=False)
-            load_facts(draft, batch, first_sale, history)
+        arrivals, versions = _take_in(draft, batch, draft["dim_product"])
+        if arrivals.count:
+            history = load_dimensions(draft, batch, sale_days(arrivals.events), versions, keep_leftovers=False)
+            loaded = arrivals.touching(draft["fact_sales"], "stockcode", "invoicedate")
+            load_facts(draft, unloaded_sales(batch, loaded), history)
 
     if warehouse.store.latest().paths["dim_product"] and not warehouse.is_streamed():
         raise SettingsError(f"The warehouse at {warehouse.folder} was loaded in batches; a stream needs its own")
