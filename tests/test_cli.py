@@ -65,9 +65,10 @@ def test_one_run_id_goes_through_all_stages(spark, tillhouse, root, delivery, ca
     assert tillhouse("run", "--stage=warehouse", "--mode=incremental") == 0
     assert tillhouse("run", "--stage=report") == 0
     assert figures(spark, root) == first
-    assert [tillhouse(command) for command in ("check", "status", "explore")] == [0, 0, 0]
+    assert [tillhouse(command) for command in ("check", "status", "explore", "dashboard")] == [0, 0, 0, 0]
     printed = capsys.readouterr().out
-    assert all(text in printed for text in ("PASSED", "night-1", "top_country"))
+    assert all(text in printed for text in ("PASSED", "night-1", "top_country", "avg_order_value"))
+    assert rows_of(spark.read.parquet(f"{root}/dev/dashboard/customers"), "revenue") == [(first["total_revenue"],)]
 
 
 def test_the_change_drill_from_start_to_restore(spark, tillhouse, root, delivery, caplog):

@@ -54,6 +54,8 @@ def test_thresholds_can_be_changed(spark):
     assert not gate_decisions(measure(raw, rules=with_thresholds({"invoiceno_not_null": 50}))).first().stopped
     with pytest.raises(SettingsError, match="no_such_rule"):
         with_thresholds({"no_such_rule": 1})
+    with pytest.raises(SettingsError, match="percentage"):
+        with_thresholds({"invoiceno_not_null": -1})
 
 
 @pytest.mark.parametrize("few_extracts", [10, 1], ids=["broadcast", "joined"])

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.awkward import awkward_tables, mendable_tables
 from tests.support import assert_matches_sql, run_sql, write_data_folder
+from tillhouse.cli import QUERIES
+from tillhouse.operators.quality import RULES
 from tillhouse.queries import (
     changes,
     changes_sql,
@@ -84,6 +86,22 @@ def test_query_matches_its_sql(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), data_dir, EXACT[query])
 
 
+def test_every_query_without_sql_has_a_test_of_its_own():
+    assert not [name for name, query in QUERIES.items() if query not in EXACT and f"test_{name}" not in globals()]
+
+
+def test_quality_threshold_fit(spark, data_dir):
+    percentages = defaultdict(list)
+    for metric in run_sql(data_dir, ingestion_sql.QUALITY_RULE_METRICS).to_pylist():
+        percentages[metric["rule_name"]].append(metric["failure_percentage"])
+    fitted = ingestion.quality_threshold_fit(spark, data_dir).collect()
+    assert {row.rule_name for row in fitted} == percentages.keys() - {rule.name for rule in RULES if rule.critical}
+    for row in fitted:
+        assert row.fitted_extracts + row.held_out_extracts == len(percentages[row.rule_name])
+        assert row.typical_percentage in percentages[row.rule_name]
+        assert row.typical_percentage < row.learned_threshold <= 100
+
+
 def test_product_dimension_merge(spark, data_dir):
     merged = history.product_dimension_merge(spark, data_dir)
     assert_matches_sql(merged.drop("product_key"), data_dir, history_sql.MERGED_VERSIONS)

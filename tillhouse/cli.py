@@ -20,7 +20,7 @@ from tillhouse.plans.exploration import key_findings, write_datasets
 from tillhouse.plans.ingestion import saved_cleaned, saved_metrics
 from tillhouse.plans.landing import land
 from tillhouse.plans.loading import audit_history
-from tillhouse.plans.reporting import saved_report
+from tillhouse.plans.reporting import saved_report, write_dashboard
 from tillhouse.plans.stages import STAGES, Job, run_stages
 from tillhouse.queries import changes, dashboard, exploration, history, ingestion, loads, staging, star, streams
 from tillhouse.schemas import STAGED_LINES, STAR
@@ -97,6 +97,12 @@ def _explore(spark: SparkSession, options: Options) -> None:
     key_findings(datasets).show(truncate=60, vertical=True)
 
 
+def _dashboard(spark: SparkSession, options: Options) -> None:
+    """Save the dashboard's datasets: sales by month, country, product and customer."""
+    datasets = write_dashboard(_warehouse(spark, options).published(), options.environment.folder("dashboard"))
+    datasets["kpis"].show()
+
+
 def _export(spark: SparkSession, options: Options) -> None:
     """Bring the CSV export up to date, which a stream does not do by itself."""
     export_snapshot(_warehouse(spark, options).published(), STAR, options.environment.folder("export"))
@@ -195,6 +201,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("status", _status)
     command("check", _check)
     command("explore", _explore)
+    command("dashboard", _dashboard)
     command("compact", _compact)
 
     query = command("query", _query, in_environment=False)

@@ -66,12 +66,12 @@ def with_costly(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a scan with fewer splits than cores over all cores, ahead of costly text parsing.
+    """Deal a scan that would leave a quarter of the cores idle over all of them, ahead of costly work on text.
 
-    A compact delivery would otherwise be parsed by one task. Larger inputs are left as they are.
+    A compact delivery would otherwise be cleaned by one task. Larger inputs are left as they are.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= 0.75 * cores else rows
 
 
 def splittable(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

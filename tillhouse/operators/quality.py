@@ -57,6 +57,8 @@ def with_thresholds(thresholds: Mapping[str, float], rules: Sequence[Rule] = RUL
     unknown = sorted(set(thresholds).difference(rule.name for rule in rules))
     if unknown:
         raise SettingsError(f"Unknown quality rules: {', '.join(unknown)}")
+    if not all(0 <= percent <= 100 for percent in thresholds.values()):
+        raise SettingsError("A threshold is a percentage from 0 to 100")
     return tuple(
         replace(rule, threshold=Decimal(str(thresholds.get(rule.name, rule.threshold)))) for rule in rules
     )

@@ -1,14 +1,13 @@
 """The exploration run: the datasets behind a first look at the cleaned sales, and what stands out."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators import distribution, exploration, profiling
-from tillhouse.session import concurrently
-from tillhouse.sources.tables import save
+from tillhouse.sources.tables import save_all
 
 
 def write_datasets(cleaned: DataFrame, folder: str) -> dict[str, DataFrame]:
@@ -28,11 +27,7 @@ def write_datasets(cleaned: DataFrame, folder: str) -> dict[str, DataFrame]:
         "amount_histogram": partial(distribution.histogram, lines, "amount"),
         "special_records": partial(exploration.special_records, cleaned),
     }
-
-    def write(name: str, build: Callable[[], DataFrame]) -> tuple[str, DataFrame]:
-        return name, save(build(), f"{folder}/{name}")
-
-    return dict(concurrently(cleaned.sparkSession, *(partial(write, *dataset) for dataset in datasets.items())))
+    return save_all(cleaned.sparkSession, datasets, folder)
 
 
 def key_findings(datasets: Mapping[str, DataFrame]) -> DataFrame:

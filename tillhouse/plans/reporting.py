@@ -1,19 +1,20 @@
-"""The report stage."""
+"""The report stage, and the datasets behind the dashboard."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import time_literal, utc_now
-from tillhouse.operators.reporting import sales_report
+from tillhouse.operators import reporting
 from tillhouse.schemas import SALES_REPORT, TEXT
-from tillhouse.sources.tables import read_saved, save
+from tillhouse.sources.tables import read_saved, save, save_all
 
 
 def write_report(star: Mapping[str, DataFrame], folder: str, run_id: str | None = None) -> DataFrame:
     """Replace ``sales_report`` under ``folder``, stamped with its ``run_id`` and ``created_at``, and return it."""
-    report = sales_report(star["fact_sales"], star["dim_product"], star["dim_country"])
+    report = reporting.sales_report(star["fact_sales"], star["dim_product"], star["dim_country"])
     stamped = report.withColumns({"run_id": F.lit(run_id).cast(TEXT), "created_at": time_literal(utc_now())})
     # Seventeen rows at most, so one file.
     return save(stamped.coalesce(1), f"{folder}/sales_report")
@@ -22,3 +23,16 @@ def write_report(star: Mapping[str, DataFrame], folder: str, run_id: str | None
 def saved_report(spark: SparkSession, folder: str) -> DataFrame:
     """The last report."""
     return read_saved(spark, f"{folder}/sales_report", SALES_REPORT, "The sales report")
+
+
+def write_dashboard(star: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Replace each dashboard dataset under its name in ``folder``, and return them by name."""
+    facts = star["fact_sales"]
+    datasets = {
+        "kpis": partial(reporting.kpis, facts),
+        "kpi_slices": partial(reporting.kpi_slices, facts, star["dim_date"], star["dim_country"]),
+        "products": partial(reporting.product_sales, facts, star["dim_product"]),
+        "product_versions": partial(reporting.version_revenue, facts, star["dim_product"]),
+        "customers": partial(reporting.customer_analysis, facts, star["dim_customer"]),
+    }
+    return save_all(facts.sparkSession, datasets, folder)

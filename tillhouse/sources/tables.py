@@ -1,6 +1,7 @@
 """Reading and writing Parquet datasets."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql.types import StructType
 from tillhouse.errors import MissingDataError
 from tillhouse.operators.columns import require_columns
 from tillhouse.schemas import STORED_TABLES
+from tillhouse.session import concurrently
 from tillhouse.sources.files import Folder
 
 
@@ -56,6 +58,15 @@ def save(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def save_all(spark: SparkSession, datasets: Mapping[str, Callable[[], DataFrame]], folder: str) -> dict[str, DataFrame]:
+    """Build and ``save`` independent datasets side by side, each under its name in ``folder``."""
+
+    def build_and_save(name: str) -> tuple[str, DataFrame]:
+        return name, save(datasets[name](), f"{folder}/{name}")
+
+    return dict(concurrently(spark, *(partial(build_and_save, name) for name in datasets)))
+
+
 def save_measured(
     rows: DataFrame, path: str, *measures: Column, without: Sequence[str] = ()
 ) -> tuple[DataFrame, dict[str, Any]]:
