@@ -1,15 +1,19 @@
 """The Spark session, the cluster's shared folder, and running independent jobs side by side."""
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.errors import SettingsError
+from tillhouse.sources.files import Folder
 
 SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -60,6 +64,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let Python tasks import this package even if only the submitting machine has it installed."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    archive = f"{package.name}.zip"
+    if not package.is_dir() or any(path.endswith(f"/{archive}") for path in context.listFiles):
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as modules:
+        for module in sorted(package.rglob("*.py")):
+            modules.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    folder = Folder(spark, job_folder(spark, "package"))
+    folder.create(archive, content.getvalue())
+    context.addPyFile(f"{folder.path}/{archive}")
+
+
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent Spark jobs side by side and return their results in order.
 

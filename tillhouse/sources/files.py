@@ -38,11 +38,15 @@ class Folder:
             stream.close()
 
     def create_json(self, name: str, value: Any) -> bool:
-        """Make a JSON file appear whole. Returns False, and leaves the file alone, if it already exists."""
+        """Like ``create``, for a value written as JSON."""
+        return self.create(name, json.dumps(value, default=str).encode())
+
+    def create(self, name: str, content: bytes) -> bool:
+        """Make a file appear whole. Returns False, and leaves the file alone, if it already exists."""
         target, pending = self._at(name), self._at(f"_pending-{uuid.uuid4().hex}")
         stream = self._files.create(pending, False)
         try:
-            stream.write(json.dumps(value, default=str).encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._files.exists(target) and self._files.rename(pending, target):
