@@ -111,7 +111,8 @@ def fit_classifier(
     batches: list[SubwordBags], labels: np.ndarray, weights: np.ndarray, dimensions: int, epochs: int
 ) -> SubwordClassifier:
     """Train embeddings and softmax together on the weighted cross-entropy of the texts in ``batches``."""
-    prior = np.bincount(labels, weights, 2) + 0.5
+    # One imagined example makes label 1 the rare one when there are no others.
+    prior = np.bincount(labels, weights, 2) + [0.9, 0.1]
     output = np.random.default_rng(0).normal(size=(2, dimensions)).astype(np.float32)
     model = SubwordClassifier(np.zeros((_BUCKETS, dimensions), np.float32), output, np.log(prior / prior.sum()))
     if len(np.unique(labels)) < 2:
