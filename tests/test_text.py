@@ -11,6 +11,7 @@ from tillhouse.functions.text import (
     WHITE_SPACE,
     blank_to,
     first_contained,
+    fold_case,
     header_name,
     is_blank,
     squeeze,
@@ -39,6 +40,19 @@ def test_white_space_handling(spark, expression, expected):
     assert evaluate(spark, expression, texts) == {text: expected(text) for text in texts}
 
 
+def test_title_case_changes_only_letters_and_only_once(spark):
+    expected = {"İZMİR": "İzmir", "MKⅡ ⓐⒷ": "MkⅡ ⓐⒷ", "ΟΔΟΣ 3δ": "Οδος 3Δ", "ǰA ŉA": "ǰa ŉa"}
+    assert evaluate(spark, title_case, expected) == expected
+    cased = [letter for letter in map(chr, range(0x2D00)) if letter.lower() != letter.upper()]
+    once = evaluate(spark, title_case, [f"{letter}a b{letter}c" for letter in cased]).values()
+    assert evaluate(spark, title_case, once) == {text: text for text in once}
+
+
+@pytest.mark.parametrize("spellings", [("Türkiye", "TÜRKİYE", "TÜRKIYE"), ("Großland", "GROSSLAND", "GROẞLAND")])
+def test_folding_makes_all_cases_equal(spark, spellings):
+    assert len(set(evaluate(spark, fold_case, spellings).values())) == 1
+
+
 def test_title_case_starts_every_run_of_letters(spark):
     texts = random_texts("abABéÉжЖ  3'-(.") + ["BAKER'S 3d café", "long-WORD " * 2000]
     assert evaluate(spark, title_case, texts) == {text: text.title() for text in texts}

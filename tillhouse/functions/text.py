@@ -42,11 +42,34 @@ def title_case(text: Column) -> Column:
     """Start every run of letters upper-case: ``BAKER'S 3d`` becomes ``Baker'S 3D``.
 
     ``initcap`` only sees words that follow a space. Where a run follows anything else, a space is
-    put before each run and taken out again afterwards.
+    put before each run and taken out again afterwards. Only letters change, and a second
+    application changes nothing.
     """
     spaced = F.regexp_replace(text, r"\p{L}++", " $0")
     by_runs = F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
-    return F.when(text.rlike(r"[^\p{L} ]\p{L}"), by_runs).otherwise(F.initcap(text))
+    beyond_common_latin = (F.octet_length(text) > F.length(text)) & text.rlike(r"[^\x00-\u012f]")
+    return (
+        F.when(beyond_common_latin, _title_case_each_run(text))
+        .when(text.rlike(r"[^\p{L} ]\p{L}"), by_runs)
+        .otherwise(F.initcap(text))
+    )
+
+
+def _title_case_each_run(text: Column) -> Column:
+    """The slow way, for scripts in which case also changes symbols, or turns one letter into a letter and a mark."""
+
+    def titled(run: Column) -> Column:
+        plain = F.regexp_replace(run, "(?<!^)İ", "i")
+        capitalized = F.initcap(plain)
+        is_stable = ~capitalized.rlike(r"\P{L}") & (F.initcap(capitalized) == capitalized)
+        return F.when(~run.rlike(r"^\p{L}"), run).when(is_stable, capitalized).otherwise(F.lower(plain))
+
+    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(r"\p{L}+|\P{L}+"), 0), titled), "")
+
+
+def fold_case(text: Column | str) -> Column:
+    """A form in which texts that differ only in case are equal, also where ``ß`` meets ``SS`` or ``İ`` meets ``i``."""
+    return F.replace(F.lower(F.upper(F.lower(text))), F.lit("i\u0307"), F.lit("i"))
 
 
 def contains_any(text: Column | str, words: Sequence[str]) -> Column:
