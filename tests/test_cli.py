@@ -83,7 +83,9 @@ def test_the_change_drill_from_start_to_restore(spark, tillhouse, root, delivery
 
     assert tillhouse("drill-restore") == 0
     assert tillhouse("run", delivery) == 1
-    assert "Products at fault include: 0042, 0043" in caplog.text
+    (listing,) = root.glob("dev/warehouse/refusals/*")
+    assert f"All 2 products at fault are listed in file:{listing}" in caplog.text
+    assert sorted(row.stockcode for row in spark.read.parquet(str(listing)).collect()) == ["0042", "0043"]
     assert tillhouse("run", "--stage=warehouse", "--prune-versions") == 0
 
 
@@ -97,7 +99,8 @@ def test_a_dry_run_lists_the_stages_and_writes_nothing(tillhouse, root, tmp_path
 def test_a_failing_stage_stops_the_run(tillhouse, root, delivery, tmp_path):
     write_rows(tmp_path / "delivered/april.parquet", [raw_line(run_id="april", stockcode=None)], RAW_LINES)
     assert tillhouse("run", delivery, "--env=test", "--strict") == 1
-    assert [str(path.relative_to(root)) for path in root.glob("*/*/*")] == ["test/ingestion/quality"]
+    evidence = sorted(str(path.relative_to(root)) for path in root.glob("*/*/*"))
+    assert evidence == ["test/ingestion/gate", "test/ingestion/quality"]
     tolerant = "--threshold=stockcode_not_null=100"
     assert tillhouse("run", delivery, "--env=test", "--strict", "--stage=ingestion", tolerant) == 0
     assert tillhouse("run", "--env=prod", "--stage=staging") == 1

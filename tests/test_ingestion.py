@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import at, frame, raw_frame, raw_line, rows_of, sale
 from tillhouse.errors import MissingColumnsError, MissingDataError
-from tillhouse.operators import cleaning, frames
+from tillhouse.operators import cleaning
 from tillhouse.operators.columns import conform_delivery
 from tillhouse.plans.ingestion import ingest, saved_metrics
 from tillhouse.plans.staging import refresh, saved_staging
@@ -52,10 +52,7 @@ def test_the_quarantine_keeps_delivered_text_and_is_replaced_by_each_run(spark,
     assert rows_of(spark.read.parquet(f"{tmp_path}/cleaned"), "quantity") == [(2,)]
 
 
-@pytest.mark.parametrize("limit", [100, 0], ids=["few fingerprints", "too many fingerprints"])
-def test_repeats_are_compared_in_full(spark, monkeypatch, limit):
-    monkeypatch.setattr(frames, "BROADCAST_FINGERPRINTS", limit)
-    # A fingerprint skips nulls, so these two different lines share one.
+def test_repeats_are_compared_in_full(spark):
     twins = [raw_line(customerid="7", country=None), raw_line(customerid=None, country="7")]
     raw = raw_frame(spark, *twins, raw_line(), raw_line(), raw_line(run_id="run-2"))
     assert rows_of(cleaning.repeated_deliveries(raw), "customerid", "copies", "extracts") == [("77", 3, 2)]

@@ -1,5 +1,6 @@
 """Series of warehouse loads: repeated, late, failing and restarted ones."""
 
+import re
 from decimal import Decimal
 
 import pytest
@@ -10,8 +11,9 @@ from tests.support import at, rows_of, sale, sales_frame, version, write_data_fo
 from tillhouse.errors import HistoryError, MissingColumnsError, MissingDataError, ValidationError
 from tillhouse.operators.facts import describe_facts
 from tillhouse.operators.integrity import constraint_checks
-from tillhouse.plans import backfill, recovery
+from tillhouse.plans import backfill, drills, recovery, star
 from tillhouse.plans.loading import load
+from tillhouse.queries import loads
 from tillhouse.schemas import DIM_PRODUCT, DIMENSION_KEYS, STAR
 from tillhouse.sources.exports import read_export
 from tillhouse.sources.warehouse import Warehouse, row_count
@@ -81,6 +83,52 @@ def test_a_late_renaming_rewrites_only_the_files_whose_facts_move(warehouse):
     assert january_file in published["fact_sales"].inputFiles()
 
 
+def test_a_late_renaming_leaves_the_files_and_the_export_of_earlier_months_alone(spark, warehouse, tmp_path):
+    days = [f"{year}-{month:02}-{day}" for year in (2022, 2023) for month in range(1, 13) for day in (10, 20)]
+    lines = [sale(day, "Mug", invoiceno=day, stockcode=code) for day in days for code in ("0042", "0043")]
+    export = tmp_path / "export"
+
+    def fact_files():
+        return {*warehouse.published()["fact_sales"].inputFiles(), *map(str, export.glob("fact_sales/*/*.csv"))}
+
+    run(warehouse, *lines, export_folder=str(export))
+    before = fact_files()
+    run(warehouse, *lines, sale("2023-12-15", "Typo"), sale("2024-01-05", "Mug"), export_folder=str(export))
+    assert len(before) == 2 * 24
+    assert [re.findall(r"sale_month=(\d+)", file) for file in before - fact_files()] == [["202312"]] * 2
+    published = warehouse.published()
+    assert describe_facts(published).where("effective_from = timestamp_ntz'2023-12-20 00:00:00'").count() == 2
+    for table, schema in STAR.items():
+        assert rows_of(read_export(spark, str(export), table, schema)) == rows_of(published[table])
+
+
+def test_a_rewrite_that_doubles_facts_is_not_published(warehouse, monkeypatch):
+    run(warehouse, JANUARY, MARCH)
+    before, repoint = contents(warehouse), star.repoint
+    monkeypatch.setattr(star, "repoint", lambda facts, **history: repoint(facts.union(facts), **history))
+    with pytest.raises(ValidationError, match="wrote 2 facts in place of 1"):
+        run(warehouse, JANUARY, MARCH, sale("2022-02-10", "Typo"))
+    assert contents(warehouse) == before
+
+
+def test_every_product_that_blocks_a_load_stays_readable(spark, warehouse):
+    codes = [{"stockcode": f"{number:04}"} for number in range(25)]
+    run(warehouse, *(line | code for line in (JANUARY, MAY) for code in codes))
+    with pytest.raises(HistoryError) as refusal:
+        run(warehouse, *(JANUARY | code for code in codes))
+    (path,) = re.findall(r"All 25 products at fault are listed in (.*) \(", str(refusal.value))
+    assert path.startswith(warehouse.folder) and spark.read.parquet(path).count() == 25
+
+
+def test_the_change_drill_raises_if_its_verification_fails(spark, warehouse, tmp_path, monkeypatch):
+    def failing(*tables, verify=drills.changes.verify_changes):
+        return verify(*tables).withColumn("passed", F.lit(False))
+
+    monkeypatch.setattr(drills.changes, "verify_changes", failing)
+    with pytest.raises(ValidationError, match="failed its verification"):
+        drills.rehearse_renaming(warehouse, sales_frame(spark, JANUARY), f"{tmp_path}/drill")
+
+
 def test_a_source_that_lost_a_version_is_refused(warehouse):
     run(warehouse, JANUARY, MAY)
     before = contents(warehouse)
@@ -170,6 +218,16 @@ def test_a_star_without_history_columns_cannot_be_adopted(warehouse, tmp_path):
         warehouse.published()
 
 
+def test_a_load_logs_a_missing_history_column_as_its_failure(spark, warehouse, tmp_path, monkeypatch):
+    folder = stored_star(tmp_path / "stored")
+    write_rows(tmp_path / "stored/dim_product.parquet", [], DIM_PRODUCT[:-1])
+    monkeypatch.setattr(loads, "_new_warehouse", lambda _: warehouse)
+    with pytest.raises(MissingColumnsError, match="is_current") as drift:
+        loads.warehouse_incremental_load(spark, folder)
+    logged = warehouse.run_log().entries().where("run_id != 'old'")
+    assert rows_of(logged, "status", "error_message") == [("FAILED", str(drift.value))]
+
+
 def test_a_stopped_backfill_resumes_after_its_last_quarter(spark, tmp_path, monkeypatch):
     lines = sales_frame(spark, MARCH, MARCH, MAY, JANUARY | {"arrived_at": at("2022-12-31 23:59")})
     store = backfill.backfill_store(spark, str(tmp_path))

@@ -58,9 +58,7 @@ def test_thresholds_can_be_changed(spark):
         with_thresholds({"invoiceno_not_null": -1})
 
 
-@pytest.mark.parametrize("few_extracts", [10, 1], ids=["broadcast", "joined"])
-def test_only_critical_failures_stop_an_extract(spark, caplog, monkeypatch, few_extracts):
-    monkeypatch.setattr(ingestion, "_FEW_EXTRACTS", few_extracts)
+def test_only_critical_failures_stop_an_extract(spark, caplog, tmp_path):
     raw = raw_frame(
         spark,
         raw_line(run_id="warned", customerid=None),
@@ -68,10 +66,14 @@ def test_only_critical_failures_stop_an_extract(spark, caplog, monkeypatch, few_
         raw_line(run_id="stopped"),
         raw_line(run_id=None, stockcode=None),
     )
-    decisions = gate_decisions(measure(raw))
-    assert rows_of(admitted_lines(raw, ingestion.enforce_gate(decisions)), "run_id") == [("warned",)]
-    assert "stopped is stopped by critical quality rules: invoicedate_not_null,invoiceno_not_null" in caplog.text
-    assert "stockcode_not_null" in caplog.text
+    stopped = ingestion.enforce_gate(gate_decisions(measure(raw)), str(tmp_path)).where("stopped")
+    assert rows_of(admitted_lines(raw, stopped), "run_id") == [("warned",)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/gate"), "run_id", "error") == [
+        (None, "Extract null is stopped by critical quality rules: stockcode_not_null"),
+        ("stopped", "Extract stopped is stopped by critical quality rules: invoicedate_not_null,invoiceno_not_null"),
+        ("warned", None),
+    ]
+    assert f"2 extracts are stopped, all listed in {tmp_path}/gate" in caplog.text
     assert "warned fails non-critical quality rules: customerid_not_null" in caplog.text
 
 

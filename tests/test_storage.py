@@ -10,10 +10,11 @@ import pytest
 from tests.support import at, frame, rows_of, write_rows
 from tillhouse.errors import PublishConflictError, RunIdInUseError, SettingsError
 from tillhouse.schemas import LOAD_RUNS, LONG, TEXT, TIME, schema_of
-from tillhouse.session import concurrently, shared_folder
+from tillhouse.session import concurrently, scratch_space, shared_folder
 from tillhouse.sources import exports
 from tillhouse.sources.runlog import RunLog
 from tillhouse.sources.snapshots import SnapshotStore
+from tillhouse.sources.tables import set_aside
 
 NUMBERS = schema_of(id=LONG)
 
@@ -163,6 +164,18 @@ def test_the_shared_folder_comes_from_the_session(spark):
     assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
 
 
+def test_a_scratch_space_removes_only_its_own_tables(spark):
+    def on_disk(table):
+        return Path(table.inputFiles()[0].removeprefix("file://")).exists()
+
+    with scratch_space(spark):
+        with scratch_space(spark):
+            (inner,) = concurrently(spark, lambda: set_aside(spark.range(1), "inner"))
+        outer = set_aside(spark.range(1), "outer")
+        assert (on_disk(inner), on_disk(outer)) == (False, True)
+    assert (on_disk(outer), on_disk(set_aside(spark.range(1), "lasting"))) == (False, True)
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(SettingsError, match="spark.checkpoint.dir"):

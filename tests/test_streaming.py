@@ -1,12 +1,12 @@
 """The streaming jobs over several batches of awkward lines in no order, with a restart and a batch sent again."""
 
 import random
-from datetime import timedelta
+from functools import partial
 
 import pytest
 
 from tests.awkward import awkward_tables, staged_lines
-from tests.support import assert_matches_sql, at, rows_of, sale, sales_frame, write_data_folder, write_rows
+from tests.support import assert_matches_sql, rows_of, sale, sales_frame, write_data_folder, write_rows
 from tillhouse.errors import SettingsError
 from tillhouse.operators import frames
 from tillhouse.operators.facts import describe_facts
@@ -16,8 +16,9 @@ from tillhouse.queries import history_sql, ingestion_sql, loads_sql, streams_sql
 from tillhouse.queries.star_sql import SALE
 from tillhouse.schemas import GRAIN, STAGED_LINES, STORED_TABLES
 from tillhouse.sources.files import Journal
+from tillhouse.sources.snapshots import files_holding
 from tillhouse.sources.tables import read_table
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Warehouse, row_count
 from tillhouse.streaming import ingestion, sales, warehouse
 from tillhouse.streaming.batches import read_stream
 
@@ -112,12 +113,38 @@ def test_batch_loads_and_a_stream_do_not_share_a_warehouse(spark, tmp_path):
         load(streamed, batch)
 
 
-def test_recent_repeats_are_dropped_across_batches(spark, tmp_path):
-    for day in range(2):
-        arrival = {"arrived_at": at("2022-03-06") + timedelta(days=day)}
-        lines = [sale(**arrival), sale(invoiceno=f"day {day}", **arrival)]
-        write_rows(tmp_path / f"arrivals/{day}.parquet", lines, STAGED_LINES)
-        fresh = sales.drop_recent_repeats(read_stream(spark, f"{tmp_path}/arrivals", STAGED_LINES), "3 days")
-        writer = fresh.writeStream.trigger(availableNow=True).option("checkpointLocation", f"{tmp_path}/checkpoint")
-        writer.start(f"{tmp_path}/passed").awaitTermination()
-    assert rows_of(spark.read.parquet(f"{tmp_path}/passed"), "invoiceno") == [("1001",), ("day 0",), ("day 1",)]
+def stream_in(spark, tmp_path, start, *lines):
+    arrivals = tmp_path / "arrivals"
+    write_rows(arrivals / f"{len(list(arrivals.glob('*')))}.parquet", lines, STAGED_LINES)
+    start(read_stream(spark, str(arrivals), STAGED_LINES)).awaitTermination()
+
+
+def test_a_batch_reads_only_the_months_that_it_has(spark, tmp_path):
+    store = sales.sales_store(spark, f"{tmp_path}/store")
+    start = partial(sales.pass_sales_once, store=store)
+    stream_in(spark, tmp_path, start, sale("2022-01-10"), sale("2022-02-10"), sale("2022-03-10"))
+    # Damaged on purpose, so that reading it would fail.
+    (february,) = (tmp_path / "store").rglob("sale_month=202202/*.parquet")
+    february.write_bytes(b"damaged")
+    stream_in(spark, tmp_path, start, sale("2022-01-10"), sale("2022-01-11"), sale("2022-03-10"))
+    assert store.latest().in_months("sales", lambda month: month != 202202).count() == 3
+
+
+def test_a_batch_revises_only_its_own_products(spark, tmp_path, monkeypatch):
+    target, revised = Warehouse(spark, f"{tmp_path}/store"), []
+
+    def recording(*arguments, revise=warehouse.revise_versions):
+        revised.append(rows_of(revise(*arguments), "stockcode"))
+        return revise(*arguments)
+
+    monkeypatch.setattr(warehouse, "revise_versions", recording)
+    start = partial(warehouse.load_continuously, warehouse=target)
+    stream_in(spark, tmp_path, start, sale("2022-01-10"), sale("2022-01-10", stockcode="quiet"))
+    stream_in(spark, tmp_path, start, sale("2022-02-10", "Cup"))
+    quiet_files = files_holding(target.published()["dim_product"], lambda rows: rows.where("stockcode = 'quiet'"))
+    stream_in(spark, tmp_path, start, sale("2022-03-10", "Jug"))
+
+    published = target.published()
+    assert revised[1:] == [[("0042",)] * 2, [("0042",)] * 3]
+    assert files_holding(published["dim_product"], lambda rows: rows.where("stockcode = 'quiet'")) == quiet_files
+    assert published["dim_product"].count() == row_count(published, "dim_product") == 4

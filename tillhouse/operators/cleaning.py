@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import parse_identifier, parse_number, parse_time
-from tillhouse.functions.text import squeeze, strip, title_case
+from tillhouse.functions.text import fold_case, squeeze, strip, title_case
 from tillhouse.operators.columns import reorder
-from tillhouse.operators.frames import column, fingerprint, narrow_by_fingerprints, splittable, with_costly
+from tillhouse.operators.frames import column, splittable, with_costly
 from tillhouse.schemas import (
     CLEANED_LINES,
     COUNTRY_CODES,
@@ -15,7 +15,6 @@ from tillhouse.schemas import (
     REQUIRED_COLUMNS,
     TEXT,
 )
-from tillhouse.session import materialize
 
 # Values of the country field that name no country. Their lines are dropped.
 DROPPED_REGIONS = ("unspecified", "european community", "channel islands")
@@ -29,7 +28,7 @@ def _normal_text(name: str) -> Column:
 
 
 def _canonical(name: Column) -> Column:
-    return F.struct(title_case(name).alias("country"), F.lower(name).isin(*DROPPED_REGIONS).alias("dropped"))
+    return F.struct(title_case(name).alias("country"), fold_case(name).isin(*DROPPED_REGIONS).alias("dropped"))
 
 
 def trim_extra_text(raw: DataFrame) -> DataFrame:
@@ -51,16 +50,19 @@ def parse_measures(raw: DataFrame) -> DataFrame:
     return with_costly(raw, {name: parse(F.col(name)) for name, parse in parsers.items()})
 
 
+def _plain_customer() -> Column:
+    return F.coalesce(parse_identifier(F.col("customerid")), F.lit(NOT_AVAILABLE))
+
+
 def coerce_types(raw: DataFrame) -> DataFrame:
     """Type the measures, and reduce customer ids to plain whole numbers or ``N/A``."""
-    customer = F.coalesce(parse_identifier(F.col("customerid")), F.lit(NOT_AVAILABLE))
-    return parse_measures(raw).withColumn("customerid", customer)
+    return parse_measures(raw).withColumn("customerid", _plain_customer())
 
 
 def _country_lookup(country_codes: DataFrame) -> DataFrame:
-    """Each lower-cased code or name with the country ``_listed`` for it; the smallest alpha2 wins a clash."""
+    """Each case-folded code or name with the country ``_listed`` for it; the smallest alpha2 wins a clash."""
     aliases = country_codes.select(
-        F.explode(F.array(*map(F.lower, COUNTRY_CODES.names))).alias("_alias"), "alpha2", "country_name"
+        F.explode(F.array(*map(fold_case, COUNTRY_CODES.names))).alias("_alias"), "alpha2", "country_name"
     )
     names = aliases.groupBy("_alias").agg(_canonical(F.min_by("country_name", "alpha2")).alias("_listed"))
     return splittable(names, ["_alias"])
@@ -73,7 +75,7 @@ def canonicalize_country(lines: DataFrame, country_codes: DataFrame | None) -> D
     """
     canonical, matched = _canonical(F.col("country")), F.lit(False)
     if country_codes is not None:
-        lines = lines.join(_country_lookup(country_codes), F.lower("country") == F.col("_alias"), "left")
+        lines = lines.join(_country_lookup(country_codes), fold_case("country") == F.col("_alias"), "left")
         canonical, matched = F.coalesce("_listed", canonical), F.isnotnull("_listed")
     return lines.withColumns(
         {"country": canonical["country"], "_matched": matched, "_dropped": canonical["dropped"]}
@@ -101,25 +103,30 @@ def is_readable() -> Column:
     return F.expr(" and ".join(f"{name} is not null" for name in MEASURED_FIELDS))
 
 
-def clean_fields(raw: DataFrame, country_codes: DataFrame | None) -> DataFrame:
-    """Every raw line in its cleaned form, none removed yet. ``_dropped`` marks those of dropped regions."""
+def clean_fields(raw: DataFrame, country_codes: DataFrame | None, *tags: Column) -> DataFrame:
+    """Every raw line in its cleaned form, none removed yet.
+
+    ``_dropped`` marks those of dropped regions, and ``_delivered`` keeps the measures of unreadable ones as
+    they came. ``tags`` are further columns, computed when only the measures have been typed.
+    """
     # Typing comes first, so that a filter on its outcome spares the other lines the work on their text.
-    tidy = normalize_text(trim_extra_text(coerce_types(raw)))
-    return canonicalize_country(tidy, country_codes).drop("_matched")
+    typed = parse_measures(raw.withColumn("_delivered", F.struct(*MEASURED_FIELDS))).select("*", *tags)
+    to_repair = F.when(~is_readable(), F.col("_delivered"))
+    filled = typed.withColumns({"customerid": _plain_customer(), "_delivered": to_repair})
+    return canonicalize_country(normalize_text(trim_extra_text(filled)), country_codes).drop("_matched")
 
 
-def valid_lines(raw: DataFrame, country_codes: DataFrame | None) -> DataFrame:
-    """The readable lines, cleaned, without those of dropped regions. Repeats are kept."""
-    valid = clean_fields(raw, country_codes).where(is_readable() & ~F.col("_dropped"))
-    return reorder(valid.drop("_dropped"), CLEANED_LINES.names)
+def valid_lines(cleaned: DataFrame) -> DataFrame:
+    """Of the result of ``clean_fields``, the readable lines outside dropped regions. Repeats are kept."""
+    valid = cleaned.where(is_readable() & ~F.col("_dropped"))
+    return reorder(valid.drop("_dropped", "_delivered"), CLEANED_LINES.names)
 
 
-def unreadable_lines(raw: DataFrame, country_codes: DataFrame | None) -> DataFrame:
-    """The lines for the quarantine, cleaned, without those of dropped regions. Repeats are kept.
+def unreadable_lines(cleaned: DataFrame) -> DataFrame:
+    """Of the result of ``clean_fields``, the lines for the quarantine, outside dropped regions. Repeats are kept.
 
     ``reasons`` names the unreadable fields, and ``delivered`` keeps their text so that a line can be repaired.
     """
-    cleaned = clean_fields(raw.withColumn("_delivered", F.struct(*MEASURED_FIELDS)), country_codes)
     reasons = F.concat_ws(",", *(F.when(F.isnull(name), name) for name in MEASURED_FIELDS))
     explained = cleaned.where(~is_readable() & ~F.col("_dropped")).withColumns(
         {"reasons": reasons, "delivered": F.col("_delivered")}
@@ -139,13 +146,8 @@ def unreadable_values(quarantined: DataFrame) -> DataFrame:
 
 
 def repeated_deliveries(raw: DataFrame) -> DataFrame:
-    """Lines delivered more than once, byte for byte, with their ``copies`` and ``extracts``.
-
-    Counting fingerprints first rules out most lines cheaply. The rest are compared in full.
-    """
-    repeated = materialize(raw.groupBy(fingerprint(REQUIRED_COLUMNS)).count().where("count > 1").drop("count"))
-    candidates = narrow_by_fingerprints(raw, REQUIRED_COLUMNS, repeated, repeated.count())
-    per_extract = candidates.groupBy(*REQUIRED_COLUMNS, "run_id").count()
+    """Lines delivered more than once, byte for byte, with their ``copies`` and ``extracts``."""
+    per_extract = raw.groupBy(*REQUIRED_COLUMNS, "run_id").count()
     return (
         per_extract.groupBy(*REQUIRED_COLUMNS)
         .agg(F.sum("count").alias("copies"), F.count("run_id").alias("extracts"))

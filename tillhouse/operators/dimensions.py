@@ -1,12 +1,18 @@
 """Surrogate keys, and extending the date, customer, country and invoice dimensions."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import calendar_attributes, date_labels
-from tillhouse.operators.frames import splittable
+from tillhouse.operators.frames import array_literal, splittable
+from tillhouse.session import scratch_folder
+from tillhouse.sources.tables import save_measured
+
+# ``monotonically_increasing_id`` counts a task's rows in this many low bits, below the task's number.
+_ROW_BITS = 33
 
 
 def highest_key(table: DataFrame) -> int:
@@ -15,16 +21,24 @@ def highest_key(table: DataFrame) -> int:
 
 
 def assign_keys(rows: DataFrame, key: str, above: int, order: Sequence[str]) -> DataFrame:
-    """Give a unique ``key`` greater than ``above`` to every row that does not have one.
+    """Give the rows that have no ``key`` the consecutive numbers after ``above``.
 
-    Each task numbers its rows in a range of its own, so keys need no shuffle and have gaps. Sorting
-    by the business key ``order`` makes a retried task number them alike. Another job may partition
-    the rows differently, so save the result and read it back before using its keys.
+    Each task numbers its own rows by the business key ``order`` and saves them. The tasks' counts then give
+    each its offset. Since the keys follow from saved numbers, a retried task or a second read finds the same.
     """
-    new_key = F.monotonically_increasing_id() + (above + 1)
-    kept_or_new = F.coalesce(key, new_key) if key in rows.columns else new_key
     others = [name for name in rows.columns if name != key]
-    return rows.sortWithinPartitions(*order).select(kept_or_new.alias(key), *others)
+    if key not in rows.columns:
+        rows = rows.withColumn(key, F.lit(None).cast("long"))
+    ordered = rows.sortWithinPartitions(F.isnotnull(key), *order)
+    numbered = ordered.withColumn("_number", F.monotonically_increasing_id())
+    task = F.when(F.isnull(key), F.shiftright("_number", _ROW_BITS).cast("int"))
+    saved, measured = save_measured(numbered, scratch_folder(rows.sparkSession, "keys"), F.max(task).alias("last_task"))
+
+    earlier_tasks = range(measured["last_task"] or 0)
+    counts = dict(saved.groupBy(task).count().collect()) if earlier_tasks else {}
+    offsets = list(accumulate((counts.get(number, 0) for number in earlier_tasks), initial=above + 1))
+    new_key = F.get(array_literal(offsets, "long"), task) + F.col("_number") % (1 << _ROW_BITS)
+    return saved.select(F.coalesce(key, new_key).alias(key), *others)
 
 
 def new_members(lines: DataFrame, dimension: DataFrame, above: int) -> DataFrame:
@@ -34,6 +48,12 @@ def new_members(lines: DataFrame, dimension: DataFrame, above: int) -> DataFrame
     return assign_keys(unseen.where(F.isnull(key)).select(member), key, above, [member])
 
 
+def visits(lines: DataFrame) -> DataFrame:
+    """Each day's combinations of invoice, customer and country, with their ``first_sale`` and ``last_sale``."""
+    members = lines.groupBy(F.to_date("invoicedate").alias("full_date"), "invoiceno", "customerid", "country")
+    return members.agg(F.min("invoicedate").alias("first_sale"), F.max("invoicedate").alias("last_sale"))
+
+
 def sale_days(lines: DataFrame) -> DataFrame:
     """The ``full_date`` of each line."""
     return lines.selectExpr("to_date(invoicedate) as full_date")
@@ -47,4 +67,4 @@ def with_calendar(dates: DataFrame) -> DataFrame:
 def key_lookup(dimension: DataFrame) -> DataFrame:
     """One key per member, the smallest, so that a member stored twice cannot double a sale."""
     key, member = dimension.columns[:2]
-    return splittable(dimension.groupBy(member).agg(F.min(key).alias(key)), [member])
+    return splittable(dimension.groupBy(member).agg(F.min(key).alias(key)).select(key, member), [member])

@@ -30,9 +30,21 @@ def literal_frame(spark: SparkSession, rows: Sequence[Sequence[object]], schema:
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
+def array_literal(values: Sequence[float], element_type: str) -> Column:
+    """A constant array that stays a single node of the plan, however long it is."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
 def evaluated(summary: DataFrame) -> DataFrame:
     """Compute a result with a fixed handful of rows now, so that reading it again costs nothing."""
-    return literal_frame(summary.sparkSession, summary.collect(), summary.schema)
+    rows = [list(row.asDict(recursive=True).values()) for row in summary.collect()]
+    return literal_frame(summary.sparkSession, rows, summary.schema)
+
+
+def aggregated_together(rows: DataFrame, summaries: Mapping[str, Sequence[Column]]) -> dict[str, DataFrame]:
+    """Several one-row summaries by name, all computed now in a single scan."""
+    combined = evaluated(rows.agg(*(F.struct(*measures).alias(name) for name, measures in summaries.items())))
+    return {name: combined.select(f"{name}.*") for name in summaries}
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -90,21 +102,13 @@ def having_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Data
     return splittable(rows.join(wanted, list(keys), "left_semi"), keys)
 
 
-def fingerprint(keys: Sequence[str]) -> Column:
-    """A 64-bit hash of these columns."""
-    return F.xxhash64(*keys).alias("_fingerprint")
-
-
-def narrow_by_fingerprints(rows: DataFrame, keys: Sequence[str], fingerprints: DataFrame, count: int) -> DataFrame:
-    """Drop the rows whose ``keys`` have none of the ``count`` fingerprints, if those are few enough to broadcast.
+def narrow(rows: DataFrame, keys: Sequence[str], wanted: DataFrame, count: int) -> DataFrame:
+    """Drop the rows whose ``keys`` are not among the ``count`` rows of ``wanted``, if those are few enough.
 
-    This needs no shuffle and only saves work. Other rows may remain, so an exact step has to follow.
+    Only 64-bit fingerprints are broadcast. This needs no shuffle and only saves work: other rows may
+    remain, so an exact step has to follow.
     """
     if count > BROADCAST_FINGERPRINTS:
         return rows
+    fingerprints = wanted.select(F.xxhash64(*keys).alias("_fingerprint"))
     return rows.join(F.broadcast(fingerprints), F.xxhash64(*keys) == F.col("_fingerprint"), "left_semi")
-
-
-def narrow(rows: DataFrame, keys: Sequence[str], wanted: DataFrame, count: int) -> DataFrame:
-    """Like ``narrow_by_fingerprints``, for the ``keys`` of the ``count`` rows of ``wanted``."""
-    return narrow_by_fingerprints(rows, keys, wanted.select(fingerprint(keys)), count)

@@ -60,8 +60,7 @@ def merge_versions(stored: DataFrame, derived: DataFrame, above: int) -> DataFra
 
     After the dimension's own columns come the ``action`` taken (inserted, updated, unchanged, or
     untouched if the version is only stored), the ``stored_key``, and ``changed_from``: the time
-    from which sales may belong to another version because of this row. See ``assign_keys`` for how
-    to use the keys of inserted versions.
+    from which sales may belong to another version because of this row.
     """
     require_columns(stored.columns, DIM_PRODUCT.names, "The product dimension")
     identity = list(BUSINESS_KEYS["dim_product"])

@@ -68,20 +68,30 @@ def _is_critical(rules: Sequence[Rule]) -> Column:
     return F.col("rule_name").isin([rule.name for rule in rules if rule.critical])
 
 
+def broken_rules(rules: Sequence[Rule] = RULES) -> Column:
+    """``_broken``, a flag per rule, for a line whose measures are typed."""
+    return F.struct(*(rule.broken().alias(rule.name) for rule in rules)).alias("_broken")
+
+
 def count_failures(raw: DataFrame, by: Sequence[Column | str], rules: Sequence[Rule] = RULES) -> DataFrame:
     """Per group and ``rule_name``, the ``failed_rows`` and ``total_rows``, from a single scan.
 
     ``by`` sees the measures typed. Without any ``by`` the whole input is one group.
     """
+    return count_flags(parse_measures(raw).select("*", broken_rules(rules)), by, rules)
+
+
+def count_flags(flagged: DataFrame, by: Sequence[Column | str], rules: Sequence[Rule] = RULES) -> DataFrame:
+    """Like ``count_failures``, for lines that already have their ``broken_rules``."""
     counts = [
         F.struct(
             F.lit(rule.name).alias("rule_name"),
-            F.count_if(rule.broken()).alias("failed_rows"),
+            F.count_if(F.col("_broken")[rule.name]).alias("failed_rows"),
             F.count("*").alias("total_rows"),
         )
         for rule in rules
     ]
-    return parse_measures(raw).groupBy(*by).agg(F.inline(F.array(*counts)))
+    return flagged.groupBy(*by).agg(F.inline(F.array(*counts)))
 
 
 def judge(counts: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -133,7 +143,7 @@ def account_for_rows(raw: DataFrame, country_codes: DataFrame, rules: Sequence[R
     """
     gate_rules = [rule for rule in rules if rule.critical]
     decisions = gate_decisions(measure(raw, rules=gate_rules), gate_rules).select("run_id", "stopped")
-    cleaned = clean_fields(spread(raw), country_codes)
+    cleaned = clean_fields(spread(raw), country_codes).drop("_delivered")
     distinct = cleaned.groupBy(*map(column, cleaned.columns)).agg(F.count("*").alias("_copies"))
     counts = (
         distinct.withColumn("_readable", is_readable())

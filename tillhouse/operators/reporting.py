@@ -143,8 +143,11 @@ def product_sales(facts: DataFrame, versions: DataFrame) -> DataFrame:
 def customer_analysis(facts: DataFrame, customers: DataFrame) -> DataFrame:
     """Revenue, orders, range of products and first and last purchase of each identified customer."""
     identified = customers.where(F.col("customerid") != NOT_AVAILABLE)
+    # The anonymous customer is the hottest key, and its facts need not be shuffled only to be dropped.
+    anonymous = customers.where(F.col("customerid") == NOT_AVAILABLE).agg(F.min("customer_key")).scalar()
     return (
         facts.drop("customerid")
+        .where(~F.col("customer_key").eqNullSafe(anonymous))
         .join(identified, "customer_key")
         .groupBy("customerid")
         .agg(

@@ -30,7 +30,7 @@ from tillhouse.schemas import (
 from tillhouse.session import concurrently, materialize
 from tillhouse.sources.snapshots import SnapshotStore
 from tillhouse.sources.tables import save, save_measured
-from tillhouse.sources.warehouse import Warehouse, row_count
+from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -129,7 +129,7 @@ def rehearse_renaming(warehouse: Warehouse, staged: DataFrame, folder: str) -> D
     """Load, rename two products, load again and verify.
 
     Returns the versions of those products, with their ``facts`` and whether the first load gave
-    them the same key. The verification is saved under ``folder``.
+    them the same key. The verification is saved under ``folder``, and raises if a renamed product fails it.
     """
     lines = staged.where(~changes.is_drill()).select(*TYPED_LINES.names)
     first_run = load(warehouse, lines)
@@ -146,11 +146,14 @@ def rehearse_renaming(warehouse: Warehouse, staged: DataFrame, folder: str) -> D
     # These lines skip ingestion, so they get the suffix as its title-casing would leave it.
     suffix = changes.DRILL_SUFFIX.title()
     renaming = changes.renaming_lines(offers, time_literal(first_run.watermark_end), suffix=suffix)
-    added = literal_frame(warehouse.spark, renaming.collect(), TYPED_LINES)
+    picked = renaming.collect()
+    added = literal_frame(warehouse.spark, picked, TYPED_LINES)
     load(warehouse, lines.unionByName(added), "incremental")
 
     after = warehouse.published()
-    verify_drill(after["fact_sales"], after["dim_product"], folder)
+    passed, _ = verify_drill(after["fact_sales"], after["dim_product"], folder, expected=len(picked))
+    if not passed:
+        raise ValidationError(f"The change drill failed its verification; see {folder}")
     counts = after["fact_sales"].groupBy("product_key").agg(F.count("*").alias("facts"))
     identity = ["product_key", "stockcode", "effective_from"]
     return (
@@ -183,7 +186,8 @@ def rehearse_restart(
         except (RehearsedStop, ValidationError) as error:
             log.warning("Attempt %d failed: %s", attempt, error)
         visible = warehouse.store.latest()
-        attempts.append((run_id, attempt, *(row_count(visible, table) for table in _COUNTED.values())))
+        counts = concurrently(warehouse.spark, *(visible[table].count for table in _COUNTED.values()))
+        attempts.append((run_id, attempt, *counts))
     schema = schema_of(run_id=TEXT, attempt=INT, **dict.fromkeys(_COUNTED, LONG))
     logged = warehouse.run_log().entries().join(literal_frame(warehouse.spark, attempts, schema), "run_id")
     return logged.select("attempt", "status", "watermark_start", "watermark_end", *_COUNTED)

@@ -9,21 +9,18 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import QualityGateError
 from tillhouse.functions.calendar import time_literal, utc_now
-from tillhouse.operators.cleaning import unreadable_lines, valid_lines
+from tillhouse.operators.cleaning import clean_fields, unreadable_lines, valid_lines
 from tillhouse.operators.columns import conform_delivery
-from tillhouse.operators.frames import column, literal_frame, spread
+from tillhouse.operators.frames import column, spread
 from tillhouse.operators.profiling import sign_counts
-from tillhouse.operators.quality import RULES, Rule, admitted_lines, gate_decisions, measure
-from tillhouse.schemas import CLEANED_LINES, QUALITY_METRICS, TEXT
+from tillhouse.operators.quality import RULES, Rule, admitted_lines, broken_rules, count_flags, gate_decisions, judge
+from tillhouse.schemas import CLEANED_LINES, QUALITY_METRICS, QUARANTINED_LINES, TEXT
 from tillhouse.session import concurrently
 from tillhouse.sources.snapshots import SnapshotStore
-from tillhouse.sources.tables import read_saved, save, save_measured
+from tillhouse.sources.tables import read_saved, save, save_measured, set_aside
 
 log = logging.getLogger(__name__)
 
-# Up to this many failing extracts are broadcast, which spares the raw lines a shuffle.
-_FEW_EXTRACTS = 10_000
-
 
 @dataclass(frozen=True)
 class Ingested:
@@ -48,6 +45,11 @@ def saved_cleaned(spark: SparkSession, folder: str) -> DataFrame:
     return read_saved(spark, f"{folder}/cleaned", CLEANED_LINES, "The cleaned dataset")
 
 
+def saved_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantined lines of the last ingestion."""
+    return read_saved(spark, f"{folder}/quarantine", QUARANTINED_LINES, "The quarantine")
+
+
 def save_metrics(metrics: DataFrame, folder: str, job_run_id: str | None = None) -> DataFrame:
     """Keep metrics in place of earlier ones with the same ``run_id``, and return them as saved.
 
@@ -67,30 +69,35 @@ def save_metrics(metrics: DataFrame, folder: str, job_run_id: str | None = None)
     return fresh.select(*metrics.columns)
 
 
-def enforce_gate(decisions: DataFrame, *, strict: bool = False) -> DataFrame:
-    """Log every extract that failed a rule, and return the stopped ones. If ``strict``, a stop fails the job."""
-    flagged = decisions.where("failed_rules > 0")
-    first = flagged.take(_FEW_EXTRACTS + 1)
-    are_few, stop = len(first) <= _FEW_EXTRACTS, None
-    for extract in first if are_few else flagged.toLocalIterator():
-        if extract.warnings:
-            log.warning("Extract %s fails non-critical quality rules: %s", extract.run_id, extract.warnings)
-        if extract.stopped:
-            stop = f"Extract {extract.run_id} is stopped by critical quality rules: {extract.critical}"
-            log.error(stop)
-    if strict and stop:
-        raise QualityGateError(stop)
-    if are_few:
-        flagged = F.broadcast(literal_frame(decisions.sparkSession, first, flagged.schema))
-    return flagged.where("stopped")
+def enforce_gate(decisions: DataFrame, folder: str, *, strict: bool = False) -> DataFrame:
+    """Save each decision, with its ``error`` and ``warning``, as ``gate`` under ``folder``, and return them.
+
+    The log gets the counts, the path and one example of each. If ``strict``, a stop fails the job.
+    """
+    path = f"{folder}/gate"
+    stop = F.format_string("Extract %s is stopped by critical quality rules: %s", "run_id", "critical")
+    warning = F.format_string("Extract %s fails non-critical quality rules: %s", "run_id", "warnings")
+    messages = {"error": F.when(F.col("stopped"), stop), "warning": F.when(F.col("warnings") != "", warning)}
+    summaries = (F.struct(F.count(name), F.min(name)).alias(name) for name in messages)
+    saved, found = save_measured(decisions.withColumns(messages), path, *summaries)
+    (warned, first_warning), (stopped, first_error) = found["warning"], found["error"]
+    if warned:
+        log.warning("%d extracts have warnings, all listed in %s. %s", warned, path, first_warning)
+    if stopped:
+        error = f"{stopped} extracts are stopped, all listed in {path}. {first_error}"
+        if strict:
+            raise QualityGateError(error)
+        log.error(error)
+    return saved
 
 
 def quarantine(raw: DataFrame, country_codes: DataFrame | None, folder: str) -> tuple[DataFrame, DataFrame]:
     """Without any gate, save the ``valid`` lines and the ``quarantine``, repeats kept, and return both."""
+    parsed = set_aside(clean_fields(spread(raw), country_codes), "parsed")
     valid, quarantined = concurrently(
         raw.sparkSession,
-        lambda: save(valid_lines(spread(raw), country_codes), f"{folder}/valid"),
-        lambda: save(unreadable_lines(raw, country_codes), f"{folder}/quarantine"),
+        lambda: save(valid_lines(parsed), f"{folder}/valid"),
+        lambda: save(unreadable_lines(parsed), f"{folder}/quarantine"),
     )
     return valid, quarantined
 
@@ -122,25 +129,26 @@ def ingest(
     run_id: str | None = None,
     rules: Sequence[Rule] = RULES,
     strict: bool = False,
+    quarantine_folder: str | None = None,
 ) -> Ingested:
-    """Write ``quality``, ``quarantine`` and ``cleaned`` under ``folder``.
+    """Write ``quality``, ``gate`` and ``cleaned`` under ``folder``, and ``quarantine`` there or in its own.
 
     Each value of the column ``run_id`` is one extract. A stopped extract is left out or, if
     ``strict``, fails the job. Without that column all lines are one extract, named for this job's
     ``run_id``, whose stop always fails the job. Metrics are saved before the gate decides, so a stop
-    leaves its evidence.
+    leaves its evidence. The raw lines are read and parsed once; all outputs come from that saved copy.
     """
     raw = conform_delivery(raw)
     if "run_id" not in raw.columns:
         raw, strict = raw.withColumn("run_id", F.lit(run_id).cast(TEXT)), True
-    decisions = gate_decisions(save_metrics(measure(raw, rules=rules), folder, run_id), rules)
-    stopped = enforce_gate(decisions, strict=strict)
-    valid = valid_lines(admitted_lines(spread(raw), stopped), country_codes)
-    rejected = unreadable_lines(admitted_lines(raw, stopped), country_codes)
+    parsed = set_aside(clean_fields(spread(raw), country_codes, broken_rules(rules)), "parsed")
+    metrics = save_metrics(judge(count_flags(parsed, ["run_id"], rules), rules), folder, run_id)
+    decisions = enforce_gate(gate_decisions(metrics, rules), folder, strict=strict)
+    admitted = admitted_lines(parsed.drop("_broken"), decisions.where("stopped"))
     cleaned, (quarantined, totals) = concurrently(
         raw.sparkSession,
-        lambda: _save_cleaned(valid, f"{folder}/cleaned"),
-        lambda: save_measured(rejected, f"{folder}/quarantine"),
+        lambda: _save_cleaned(valid_lines(admitted), f"{folder}/cleaned"),
+        lambda: save_measured(unreadable_lines(admitted), f"{quarantine_folder or folder}/quarantine"),
     )
     log.info("Quarantined %d lines", totals["row_count"])
     return Ingested(cleaned, quarantined, decisions)

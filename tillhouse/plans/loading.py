@@ -6,7 +6,6 @@ from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.errors import SettingsError, ValidationError
 from tillhouse.operators.dimensions import sale_days
@@ -15,13 +14,13 @@ from tillhouse.operators.frames import literal_frame
 from tillhouse.operators.history import derive_versions, most_versioned_history, retired_versions
 from tillhouse.operators.history_checks import audit
 from tillhouse.operators.watermarks import in_scope
-from tillhouse.plans.star import load_dimensions, load_facts
+from tillhouse.plans.star import load_facts, load_members, load_products, stored_since
 from tillhouse.schemas import STAR
-from tillhouse.session import concurrently
+from tillhouse.session import concurrently, scratch_space
 from tillhouse.sources.exports import export_snapshot
 from tillhouse.sources.runlog import Run
 from tillhouse.sources.tables import save
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Warehouse, require_stored_columns
 
 log = logging.getLogger(__name__)
 
@@ -56,27 +55,29 @@ def load(
     """
     if warehouse.is_streamed():
         raise SettingsError(f"The warehouse at {warehouse.folder} is loaded by a stream; batch loads need their own")
-    days = sale_days(lines) if days is None else days
     with warehouse.run_log().run(run_id or str(uuid.uuid4()), mode) as run:
-        scope = lines.where(in_scope(mode, run.watermark_start))
-        with warehouse.store.draft() as draft:
+        is_taken = in_scope(mode, run.watermark_start)
+        taken, further_days = lines.where(is_taken), sale_days(lines.where(~is_taken)) if days is None else days
+        with warehouse.store.draft() as draft, scratch_space(warehouse.spark):
+            require_stored_columns(draft)
             before_step("dimensions")
             versions = derive_versions(lines)
             if prune_versions:
                 versions = versions.unionByName(retired_versions(draft["dim_product"], lines))
                 draft.state["validated"] = False
-            history, (first_sale, last_sale) = concurrently(
+            history, scope = concurrently(
                 warehouse.spark,
-                lambda: load_dimensions(draft, scope, days, versions, keep_leftovers=not prune_versions),
-                scope.agg(F.min("invoicedate"), F.max("invoicedate")).first,
+                lambda: load_products(draft, versions, keep_leftovers=not prune_versions),
+                lambda: load_members(draft, taken, further_days),
             )
             before_step("facts")
             # Both sides start at the first sale, so an empty scope is known to be empty without a scan.
-            load_facts(draft, unloaded_sales(since(scope, first_sale), since(draft["fact_sales"], first_sale)), history)
+            loaded = stored_since(draft, "fact_sales", scope.first_sale)
+            load_facts(draft, unloaded_sales(since(taken, scope.first_sale), loaded), scope, history)
         if export_folder:
             before_step("export")
             export_snapshot(draft, STAR, export_folder)
-        run.watermark_end = last_sale or run.watermark_start
+        run.watermark_end = scope.last_sale or run.watermark_start
     log.info("Run %s moved the watermark from %s to %s", run.run_id, run.watermark_start, run.watermark_end)
     return run
 

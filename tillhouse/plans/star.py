@@ -1,45 +1,90 @@
 """The steps that bring a draft of the star schema up to date, shared by batch and streaming loads."""
 
 import logging
+import uuid
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.errors import HistoryError, ValidationError
-from tillhouse.functions.calendar import time_literal
-from tillhouse.operators.dimensions import assign_keys, new_members, with_calendar
-from tillhouse.operators.facts import repoint, resolve_keys
-from tillhouse.operators.frames import narrow
+from tillhouse.operators.dimensions import assign_keys, new_members, visits, with_calendar
+from tillhouse.operators.facts import repoint, resolve_keys, since
+from tillhouse.operators.frames import having_keys, narrow, splittable
 from tillhouse.operators.history import merge_versions
 from tillhouse.operators.history_checks import blocking_products, history_checks, history_outline
 from tillhouse.operators.integrity import extreme_facts, fact_checks
 from tillhouse.operators.validity import HistoryShape, with_valid_version
-from tillhouse.schemas import FACT_SALES, GRAIN_BY_TIME, MEMBER_DIMENSIONS, PLAIN_DIMENSIONS, STAR
-from tillhouse.session import concurrently, materialize
-from tillhouse.sources.files import plain_path
-from tillhouse.sources.snapshots import Draft
+from tillhouse.schemas import BUSINESS_KEYS, FACT_SALES, GRAIN_BY_TIME, MEMBER_DIMENSIONS, PLAIN_DIMENSIONS, STAR
+from tillhouse.session import concurrently, scratch_folder
+from tillhouse.sources.months import month_of
+from tillhouse.sources.snapshots import Draft, Snapshot, files_holding
+from tillhouse.sources.tables import save_measured
 from tillhouse.sources.warehouse import highest_key, member_keys, row_count, write_table
 
 log = logging.getLogger(__name__)
 
-# Only the message is shortened; the error itself carries every product.
-_NAMED_PRODUCTS = 20
+
+@dataclass(frozen=True)
+class Scope:
+    """The saved ``visits`` of the lines that a load takes, their ``count``, and the times that they span."""
+
+    visits: DataFrame
+    count: int
+    first_sale: datetime | None
+    last_sale: datetime | None
+
+    @classmethod
+    def of(cls, lines: DataFrame) -> "Scope":
+        """Read the lines once for all dimensions without history."""
+        span = (F.min("first_sale").alias("first"), F.max("last_sale").alias("last"))
+        saved, measured = save_measured(visits(lines), scratch_folder(lines.sparkSession, "visits"), *span)
+        return cls(saved, measured["row_count"], measured["first"], measured["last"])
+
+    def members_in(self, snapshot: Snapshot, table: str) -> DataFrame:
+        """The ``member_keys`` that the scope may need. A dimension larger than the scope is narrowed unshuffled."""
+        keys = member_keys(snapshot, table)
+        if row_count(snapshot, table) <= self.count:
+            return keys
+        return narrow(keys, BUSINESS_KEYS[table], self.visits, self.count)
+
+
+@dataclass(frozen=True)
+class Products:
+    """The products that are named in ``count`` saved ``rows``."""
+
+    rows: DataFrame
+    count: int
+
+    def rows_in(self, table: DataFrame) -> DataFrame:
+        """The rows of these products."""
+        return having_keys(narrow(table, ["stockcode"], self.rows, self.count), self.rows, ["stockcode"])
+
+    def remove_from(self, draft: Draft, table: str) -> int:
+        """Take these products out of a table, rewriting only the files that hold one. Returns the rows removed."""
+        files = files_holding(draft[table], self.rows_in)
+        if not files:
+            return 0
+        held = draft.read(table, files)
+        draft.leave_out(table, files)
+        codes = splittable(self.rows.select("stockcode").distinct(), ["stockcode"])
+        _, kept = draft.append(table, held.join(codes, "stockcode", "left_anti").select(*held.columns))
+        return held.count() - kept["row_count"]
 
 
 @dataclass(frozen=True)
 class MergedHistory:
-    """A product history that has passed its checks.
+    """The checked ``versions`` of the products that a load has merged.
 
-    Only sales of the products in ``changes``, from ``changed_from`` on, may now have another version.
+    Only sales of the products in ``changes``, from their ``changed_from`` on, may now have another version.
     """
 
+    versions: DataFrame
     shape: HistoryShape
-    changes: DataFrame
-    change_count: int
-    changed_from: datetime | None
+    changes: Products
+    first_change: datetime | None
 
 
 def history_failure(checks: DataFrame) -> str | None:
@@ -55,104 +100,121 @@ def fact_failure(checks: DataFrame) -> str | None:
     return f"The facts failed their checks: {listed}" if any(counts.values()) else None
 
 
-def _load_members(draft: Draft, table: str, scope: DataFrame) -> None:
-    write_table(draft, table, new_members(scope, draft[table], highest_key(draft, table)))
+def stored_since(snapshot: Snapshot, table: str, moment: datetime | None) -> DataFrame:
+    """The rows of a table from ``moment`` on, without opening the files of earlier months; none if it is None."""
+    return since(snapshot.in_months(table, lambda month: moment is not None and month >= month_of(moment)), moment)
+
 
+def _add_members(draft: Draft, table: str, scope: Scope) -> None:
+    write_table(draft, table, new_members(scope.visits, scope.members_in(draft, table), highest_key(draft, table)))
 
-def _load_dates(draft: Draft, days: DataFrame) -> None:
+
+def _add_dates(draft: Draft, days: DataFrame) -> None:
     stored = draft["dim_date"].select("date_key", "full_date")
     dates = stored.unionByName(new_members(days, stored, highest_key(draft, "dim_date")))
     write_table(draft, "dim_date", with_calendar(dates), whole=True)
 
 
-def _history_error(merged: DataFrame) -> HistoryError:
-    # The draft is about to be discarded, and the evidence has to outlive it.
-    blockers = materialize(blocking_products(merged, F.expr("count_if(action = 'untouched') as leftover_versions")))
-    first = ", ".join(row.stockcode for row in blockers.orderBy("stockcode").take(_NAMED_PRODUCTS))
-    return HistoryError(f"{history_failure(history_checks(blockers))}. Products at fault include: {first}", blockers)
+def load_members(draft: Draft, lines: DataFrame, further_days: DataFrame | None = None) -> Scope:
+    """Add the unseen days, customers, countries and invoices of ``lines``, and any ``further_days``."""
+    scope = Scope.of(lines)
+    days = scope.visits.select("full_date")
+    if further_days is not None:
+        days = days.union(further_days.select("full_date"))
+    members = (partial(_add_members, draft, table, scope) for table in MEMBER_DIMENSIONS)
+    concurrently(draft.store.spark, partial(_add_dates, draft, days), *members)
+    return scope
 
 
-def _load_products(draft: Draft, versions: DataFrame, keep_leftovers: bool) -> MergedHistory:
-    merged = merge_versions(draft["dim_product"], versions, highest_key(draft, "dim_product"))
-    if not keep_leftovers:
-        merged = merged.where("action != 'untouched'")
-    measures = (F.count("changed_from").alias("changes"), F.min("changed_from").alias("first_change"))
-    merged, measured = write_table(draft, "dim_product", merged, *measures, whole=True)
-    outline = history_outline(merged).first()
-    if not outline.sound:
-        raise _history_error(merged)
-    return MergedHistory(
-        shape=HistoryShape(outline.longest_history, may_overlap=False),
-        changes=merged.where("changed_from is not null"),
-        change_count=measured["changes"],
-        changed_from=measured["first_change"],
-    )
+def _history_error(draft: Draft, merged: DataFrame) -> HistoryError:
+    # The draft is about to be discarded, and the evidence has to outlive it.
+    path = f"{draft.store.folder.path}/refusals/{uuid.uuid4().hex}"
+    at_fault = blocking_products(merged, F.expr("count_if(action = 'untouched') as leftover_versions"))
+    blockers, found = save_measured(at_fault, path, F.min("stockcode").alias("first"))
+    listing = f"All {found['row_count']} products at fault are listed in {path} (the first: {found['first']})"
+    return HistoryError(f"{history_failure(history_checks(blockers))}. {listing}", blockers)
 
 
-def load_dimensions(
-    draft: Draft, scope: DataFrame, days: DataFrame, versions: DataFrame, *, keep_leftovers: bool = True
+def load_products(
+    draft: Draft, versions: DataFrame, *, only: Products | None = None, keep_leftovers: bool = True
 ) -> MergedHistory:
-    """Add the unseen ``days`` and members of ``scope``, merge ``versions``, and check the history.
+    """Merge ``versions`` into the product dimension, or into ``only`` some of its products, and check them.
 
     Stored versions that ``versions`` lacks stay, unless ``keep_leftovers`` is false.
     """
-    history, *_ = concurrently(
+    stored = only.rows_in(draft["dim_product"]) if only else draft["dim_product"]
+    merged = merge_versions(stored, versions, highest_key(draft, "dim_product"))
+    if not keep_leftovers:
+        merged = merged.where("action != 'untouched'")
+    removed = only.remove_from(draft, "dim_product") if only else 0
+    measures = (F.count("changed_from").alias("changes"), F.min("changed_from").alias("first_change"))
+    (written, measured), outline = concurrently(
         draft.store.spark,
-        partial(_load_products, draft, versions, keep_leftovers),
-        partial(_load_dates, draft, days),
-        *(partial(_load_members, draft, table, scope) for table in MEMBER_DIMENSIONS),
+        partial(write_table, draft, "dim_product", merged, *measures, whole=not only, replacing=removed),
+        history_outline(merged).first,
+    )
+    if not outline.sound:
+        raise _history_error(draft, written)
+    shape = HistoryShape(outline.longest_history, may_overlap=False)
+    changes = Products(written.where("changed_from is not null"), measured["changes"])
+    return MergedHistory(written, shape, changes, measured["first_change"])
+
+
+def _after_changes(facts: DataFrame, history: MergedHistory) -> DataFrame:
+    """The facts of each changed product from its own first change on."""
+    changes = history.changes
+    starts = changes.rows.groupBy(F.col("stockcode").alias("_product")).agg(F.min("changed_from").alias("_since"))
+    return narrow(facts, ["stockcode"], changes.rows, changes.count).join(
+        splittable(starts, ["_product"]), F.expr("stockcode = _product and invoicedate >= _since"), "left_semi"
     )
-    return history
-
-
-def _in_doubt(draft: Draft, history: MergedHistory) -> Column:
-    """True for the stored facts whose product key may be wrong after the merge.
-
-    In a validated warehouse these are only the facts from the history's first change on. Facts are
-    stored in time order, so Parquet skips the others.
-    """
-    if draft.state.get("validated"):
-        return F.col("invoicedate") >= time_literal(history.changed_from)
-    return F.lit(True)
 
 
 def _rewrite_moved_facts(draft: Draft, history: MergedHistory) -> list[str]:
     """Append new copies of the stored files that hold a fact whose version has changed, and return the old files."""
-    validated = draft.state.get("validated")
-    if not draft.base.paths["fact_sales"] or (validated and not history.change_count):
-        return []
-    stored = draft.base["fact_sales"].where(_in_doubt(draft, history)).withColumn("_file", F.col("_metadata.file_path"))
-    if validated:
-        stored = narrow(stored, ["stockcode"], history.changes, history.change_count)
-    moved = partial(repoint, versions=draft["dim_product"], shape=history.shape)
-    stale = moved(stored).where("product_key is distinct from old_product_key").select("_file").distinct()
-    files = [plain_path(uri) for (uri,) in stale.collect()]
+    validated, base = draft.state.get("validated"), draft.base
+    repointed = partial(repoint, versions=history.versions, shape=history.shape)
+
+    def moving(facts: DataFrame) -> DataFrame:
+        in_doubt = _after_changes(facts, history) if validated else facts
+        return repointed(in_doubt).where("product_key is distinct from old_product_key")
+
+    stored = stored_since(base, "fact_sales", history.first_change) if validated else base["fact_sales"]
+    files = files_holding(stored, moving)
     if files:
-        rewritten = moved(draft.read("fact_sales", files)).select(*FACT_SALES.names)
-        draft.append("fact_sales", rewritten.sortWithinPartitions("invoicedate"))
+        stale = draft.read("fact_sales", files)
+        rewrite = partial(draft.append, "fact_sales", repointed(stale).select(*FACT_SALES.names))
+        (_, written), replaced = concurrently(draft.store.spark, rewrite, stale.count)
+        if written["row_count"] != replaced:
+            raise ValidationError(f"Repointing wrote {written['row_count']} facts in place of {replaced}")
     return files
 
 
-def _add_facts(draft: Draft, sales: DataFrame, shape: HistoryShape) -> None:
-    versioned = with_valid_version(sales, draft["dim_product"], shape=shape)
+def _add_facts(draft: Draft, sales: DataFrame, scope: Scope, history: MergedHistory) -> DataFrame:
+    versioned = with_valid_version(sales, history.versions, shape=history.shape)
     # Outer joins, so that a sale without a key fails the checks instead of vanishing.
-    keyed = resolve_keys(versioned, [member_keys(draft, table) for table in PLAIN_DIMENSIONS], "left")
+    keyed = resolve_keys(versioned, [scope.members_in(draft, table) for table in PLAIN_DIMENSIONS], "left")
     facts = keyed.selectExpr("*", "version.product_key", "1 as line_count").select(*FACT_SALES.names[1:])
-    write_table(draft, "fact_sales", assign_keys(facts, "sales_key", highest_key(draft, "fact_sales"), GRAIN_BY_TIME))
+    numbered = assign_keys(facts, "sales_key", highest_key(draft, "fact_sales"), GRAIN_BY_TIME)
+    return write_table(draft, "fact_sales", numbered)[0]
+
 
+def load_facts(draft: Draft, sales: DataFrame, scope: Scope, history: MergedHistory) -> None:
+    """Repoint the stored facts, add the result of ``unloaded_sales``, and check both.
 
-def load_facts(draft: Draft, sales: DataFrame, history: MergedHistory) -> None:
-    """Repoint the stored facts, add the result of ``unloaded_sales``, and check both."""
-    is_new = F.col("sales_key") > highest_key(draft, "fact_sales")
-    stale_files, _ = concurrently(
+    Once a warehouse has been validated, only new facts and those after a change of their product are checked.
+    """
+    stale_files, added = concurrently(
         draft.store.spark,
         partial(_rewrite_moved_facts, draft, history),
-        partial(_add_facts, draft, sales, history.shape),
+        partial(_add_facts, draft, sales, scope, history),
     )
     draft.leave_out("fact_sales", stale_files)
-    unchecked, versions = draft["fact_sales"].where(is_new | _in_doubt(draft, history)), draft["dim_product"]
+    if draft.state.get("validated"):
+        unchecked = added.unionByName(_after_changes(stored_since(draft, "fact_sales", history.first_change), history))
+    else:
+        unchecked = draft["fact_sales"]
     # The facts themselves are only joined, to be counted, once their stand-ins have failed.
-    if fact_failure(fact_checks(extreme_facts(unchecked), versions)):
-        raise ValidationError(fact_failure(fact_checks(unchecked, versions)))
+    if fact_failure(fact_checks(extreme_facts(unchecked), history.versions)):
+        raise ValidationError(fact_failure(fact_checks(unchecked, history.versions)))
     draft.state["validated"] = True
     log.info("Rows per table: %s", {table: row_count(draft, table) for table in STAR})

@@ -4,8 +4,9 @@ import io
 import tempfile
 import uuid
 import zipfile
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
@@ -13,7 +14,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.errors import SettingsError
-from tillhouse.sources.files import Folder
+from tillhouse.sources.files import Folder, NewFolder
 
 SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -27,6 +28,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
+# A property of the thread, which the threads of ``concurrently`` inherit.
+_SCRATCH_PROPERTY = "tillhouse.scratch"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -58,6 +61,28 @@ def job_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/tillhouse/{job}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Keep the intermediate tables of this block in a new folder, and remove that when the block ends.
+
+    Whatever is needed afterwards must have been saved elsewhere by then.
+    """
+    context, folder = spark.sparkContext, NewFolder(spark, f"{shared_folder(spark)}/tillhouse")
+    outer = context.getLocalProperty(_SCRATCH_PROPERTY)
+    context.setLocalProperty(_SCRATCH_PROPERTY, folder.path)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCRATCH_PROPERTY, outer)
+        folder.discard()
+
+
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """A new shared folder for an intermediate table. Outside any ``scratch_space`` it is never removed."""
+    space = spark.sparkContext.getLocalProperty(_SCRATCH_PROPERTY)
+    return f"{space}/{name}-{uuid.uuid4().hex}" if space else job_folder(spark, name)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where it survives the loss of executors."""
     shared_folder(rows.sparkSession)

@@ -1,4 +1,7 @@
-"""CSV copies of tables, for BI tools: one folder per table, with a header in every file."""
+"""CSV copies of tables, for BI tools: one folder per table, with a header in every file.
+
+A table that its store files by month of sale is exported with a subfolder per month as well.
+"""
 
 import uuid
 from collections.abc import Iterable, Mapping
@@ -9,7 +12,9 @@ from pyspark.sql.types import StructType
 
 from tillhouse.session import concurrently
 from tillhouse.sources.files import Folder, Journal
+from tillhouse.sources.months import MONTH, month_in_path, sale_month
 from tillhouse.sources.snapshots import Snapshot
+from tillhouse.sources.tables import require_dataset
 
 # Quotes are doubled as in RFC 4180, padding is kept, null is an empty field and empty text is "".
 CSV_FORMAT = {
@@ -27,6 +32,11 @@ def _write(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
     rows.write.mode(mode).options(**CSV_FORMAT).csv(path)
 
 
+def _write_by_month(rows: DataFrame, path: str, mode: str = "overwrite", *, keep_other_months: bool = False) -> None:
+    writer = rows.withColumn(MONTH, sale_month()).write.mode(mode).partitionBy(MONTH)
+    writer.options(**CSV_FORMAT, partitionOverwriteMode="dynamic" if keep_other_months else "static").csv(path)
+
+
 def export_csv(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:
     """Write each table to ``folder/<name>`` in place of its last export."""
     concurrently(spark, *(partial(_write, rows, f"{folder}/{name}") for name, rows in tables.items()))
@@ -37,23 +47,30 @@ def _catch_up(snapshot: Snapshot, name: str, path: str) -> None:
     journal = Journal(Folder(snapshot.store.spark, f"{path}/_exported"))
     number = journal.last_number()
     exported, wanted = set(journal.read(number) if number else ()), set(snapshot.paths[name])
-    if not exported or not exported <= wanted:
-        _write(snapshot[name], path)
+    write = _write_by_month if name in snapshot.store.monthly else _write
+    outdated = {month_in_path(replaced) for replaced in exported - wanted}
+    if not exported or None in outdated:
+        write(snapshot[name], path)
         journal.write(1, sorted(wanted))
     elif exported != wanted:
-        # If the job stops during the append, this empty entry makes the next export start over.
+        # If the job stops before the next entry, this empty one makes the next export start over.
         journal.write(number + 1, [])
-        _write(snapshot.read(name, wanted - exported), path, "append")
+        if added := [new for new in wanted - exported if month_in_path(new) not in outdated]:
+            write(snapshot.read(name, added), path, "append")
+        if outdated:
+            current = snapshot.in_months(name, outdated.__contains__).where(sale_month().isin(*outdated))
+            _write_by_month(current, path, keep_other_months=True)
         journal.write(number + 2, sorted(wanted))
 
 
 def export_snapshot(snapshot: Snapshot, names: Iterable[str], folder: str) -> None:
-    """Like ``export_csv``, but a table that has only grown since its last export just has its new rows added."""
+    """Bring an export up to date: new rows are added, and only a month or table with changed rows is replaced."""
     concurrently(snapshot.store.spark, *(partial(_catch_up, snapshot, name, f"{folder}/{name}") for name in names))
 
 
 def read_export(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
     """An exported table, exactly as it was written."""
+    require_dataset(spark, f"{folder}/{name}", f"The export of {name}")
     # The reader takes "" for null too, unless null is given a spelling that no value has.
     reader = spark.read.options(**CSV_FORMAT, multiLine=True, nullValue=uuid.uuid4().hex, mode="FAILFAST")
-    return reader.schema(schema).csv(f"{folder}/{name}")
+    return reader.schema(schema).csv(f"{folder}/{name}", recursiveFileLookup=True)

@@ -71,11 +71,15 @@ class Journal:
 
     def __init__(self, folder: Folder):
         self._folder = folder
+        self._seen = 0
 
     def last_number(self) -> int:
-        """The number of the newest entry, or 0."""
-        newest = self._folder.last_match("[0-9]*.json")
-        return int(newest.removesuffix(".json")) if newest else 0
+        """The number of the newest entry, or 0. The folder is listed only until an entry has been seen."""
+        if not self._seen and (newest := self._folder.last_match("[0-9]*.json")):
+            self._seen = int(newest.removesuffix(".json"))
+        while self._folder.exists(f"{self._seen + 1:012d}.json"):
+            self._seen += 1
+        return self._seen
 
     def read(self, number: int) -> Any:
         """The entry with this number."""

@@ -8,16 +8,18 @@ long as it likes. A store expects one writer at a time.
 
 import copy
 import uuid
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.errors import PublishConflictError
 from tillhouse.operators.frames import empty_frame
 from tillhouse.sources.files import Folder, Journal, NewFolder, plain_path
+from tillhouse.sources.months import month_in_path, save_by_month
 from tillhouse.sources.tables import save_measured
 
 
@@ -44,6 +46,19 @@ class Snapshot(Mapping[str, DataFrame]):
         spark, schema = self.store.spark, self.store.schemas[name]
         return spark.read.schema(schema).parquet(*paths) if paths else empty_frame(spark, schema)
 
+    def in_months(self, name: str, wanted: Callable[[int], bool]) -> DataFrame:
+        """A part of a table that has all rows of the ``wanted`` months. Files of other months are not opened."""
+        months = {path: month_in_path(path) for path in self.paths[name]}
+        return self.read(name, [path for path, month in months.items() if month is None or wanted(month)])
+
+
+def files_holding(table: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> list[str]:
+    """The files of a snapshot's ``table`` in which ``choose`` finds a row. The result is one name per file."""
+    if not table.inputFiles():
+        return []
+    chosen = choose(table.withColumn("_file", F.col("_metadata.file_path")))
+    return [plain_path(uri) for (uri,) in chosen.select("_file").distinct().collect()]
+
 
 class Draft(Snapshot):
     """The next snapshot, visible only to its writer. Different tables may be written concurrently."""
@@ -56,6 +71,10 @@ class Draft(Snapshot):
     def append(self, name: str, rows: DataFrame, *measures: Column) -> tuple[DataFrame, dict[str, Any]]:
         """Add rows to a table. Returns them as written, with their ``row_count`` and ``measures``."""
         path = f"{self.folder.path}/{name}-{uuid.uuid4().hex[:8]}"
+        if name in self.store.monthly:
+            folders, measured = save_by_month(rows, path, *measures)
+            self.paths[name].extend(folders)
+            return self.read(name, folders), measured
         written, measured = save_measured(rows, path, *measures)
         if measured["row_count"]:
             self.paths[name].append(path)
@@ -81,12 +100,15 @@ class Draft(Snapshot):
 
 
 class SnapshotStore:
-    """The tables named in ``schemas``, kept under ``folder``."""
+    """The tables named in ``schemas``, kept under ``folder``. The ``monthly`` ones are filed by month of sale."""
 
-    def __init__(self, spark: SparkSession, folder: str, schemas: Mapping[str, StructType]):
+    def __init__(
+        self, spark: SparkSession, folder: str, schemas: Mapping[str, StructType], monthly: Collection[str] = ()
+    ):
         self.spark = spark
         self.folder = Folder(spark, folder)
         self.schemas = schemas
+        self.monthly = monthly
         self._manifests = Journal(Folder(spark, f"{folder}/manifests"))
 
     def latest(self) -> Snapshot:

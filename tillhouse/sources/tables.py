@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from tillhouse.errors import MissingDataError
 from tillhouse.operators.columns import require_columns
 from tillhouse.schemas import STORED_TABLES
-from tillhouse.session import concurrently, job_folder
+from tillhouse.session import concurrently, scratch_folder
 from tillhouse.sources.files import Folder
 
 
@@ -60,7 +60,7 @@ def save(rows: DataFrame, path: str) -> DataFrame:
 
 def set_aside(rows: DataFrame, name: str) -> DataFrame:
     """Compute ``rows`` once into a new table in the shared folder, from which single columns can be read again."""
-    return save(rows, job_folder(rows.sparkSession, name))
+    return save(rows, scratch_folder(rows.sparkSession, name))
 
 
 def save_all(spark: SparkSession, datasets: Mapping[str, Callable[[], DataFrame]], folder: str) -> dict[str, DataFrame]:

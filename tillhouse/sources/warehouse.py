@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import MissingDataError, SettingsError
+from tillhouse.operators.columns import require_columns
 from tillhouse.operators.dimensions import key_lookup
 from tillhouse.schemas import (
     BUSINESS_KEYS,
@@ -16,19 +17,20 @@ from tillhouse.schemas import (
     PLAIN_DIMENSIONS,
     PRODUCT_EVENTS,
     STAR,
+    STORED_TABLES,
 )
 from tillhouse.session import concurrently
 from tillhouse.sources.files import Folder
 from tillhouse.sources.runlog import RunLog
 from tillhouse.sources.snapshots import Draft, Snapshot, SnapshotStore
-from tillhouse.sources.tables import read_checked, table_path
+from tillhouse.sources.tables import read_table, table_path
 
 # Beside the star: the runs from before an adoption, and the events that a streaming load keeps.
 _TABLES = {**STAR, "load_runs": LOAD_RUNS, "product_events": PRODUCT_EVENTS}
 
 
 def _measure(spark: SparkSession, data_dir: str, table: str) -> dict[str, Any]:
-    rows = read_checked(spark, data_dir, table)
+    rows = read_table(spark, data_dir, table)
     measures = ["count(*) as row_count", f"max({rows.columns[0]}) as highest_key"]
     if table in PLAIN_DIMENSIONS:
         measures.append(f"count(distinct {rows.columns[1]}) < count(*) as repeats_members")
@@ -38,7 +40,7 @@ def _measure(spark: SparkSession, data_dir: str, table: str) -> dict[str, Any]:
 
 
 def _inspect(spark: SparkSession, data_dir: str) -> dict[str, dict[str, Any]]:
-    """What loads need to know about tables that they did not write. Fails if one lacks a column."""
+    """What loads need to know about tables that they did not write."""
     measured = concurrently(spark, *(partial(_measure, spark, data_dir, table) for table in STAR))
     tables = dict(zip(STAR, measured, strict=True))
     # A fact may name a key that its dimension lacks, and a new member must not inherit that fact.
@@ -56,7 +58,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.store = SnapshotStore(spark, folder, _TABLES)
+        self.store = SnapshotStore(spark, folder, _TABLES, monthly=("fact_sales", "product_events"))
         self.folder = self.store.folder.path
 
     def published(self) -> Snapshot:
@@ -75,10 +77,11 @@ class Warehouse:
         snapshot = self.store.latest()
         return RunLog(self.spark, f"{self.folder}/runs", snapshot["load_runs"] if snapshot.paths["load_runs"] else None)
 
-    def adopt(self, data_dir: str) -> Snapshot:
+    def adopt(self, data_dir: str, *, check_columns: bool = True) -> Snapshot:
         """Start from the star, and the run log if there is one, in a data folder.
 
-        Those files are neither copied nor changed, and must stay where they are.
+        Those files are neither copied nor changed, and must stay where they are. Without
+        ``check_columns``, a missing column is left for the next load to find and to log.
         """
         with self.store.draft() as draft:
             if draft.base.version:
@@ -87,11 +90,13 @@ class Warehouse:
                 draft.link(name, table_path(data_dir, name))
             if Folder(self.spark, table_path(data_dir, "load_runs")).exists():
                 draft.link("load_runs", table_path(data_dir, "load_runs"))
+            if check_columns:
+                require_stored_columns(draft)
             draft.state["tables"] = _inspect(self.spark, data_dir)
         return self.published()
 
     def compact(self) -> None:
-        """Rewrite the tables that loads append to. Facts are put in time order, which lets loads skip old ones."""
+        """Rewrite the tables that loads append to. This also files adopted facts by month."""
         self.published()
         for name in ("fact_sales", "product_events"):
             self.store.compact(name, "invoicedate", "stockcode")
@@ -99,6 +104,20 @@ class Warehouse:
             self.store.compact(name, *BUSINESS_KEYS[name])
 
 
+def require_stored_columns(snapshot: Snapshot) -> None:
+    """Raise if the files lack a column, which reading them with the declared schema would turn into nulls.
+
+    The product dimension is always checked, and the other tables until a load has validated them.
+    """
+
+    def check(table: str) -> None:
+        present = snapshot.store.spark.read.parquet(*snapshot.paths[table]).columns
+        require_columns(present, STORED_TABLES[table].names, f"The table {table}")
+
+    tables = ["dim_product"] if snapshot.state.get("validated") else STAR
+    concurrently(snapshot.store.spark, *(partial(check, table) for table in tables if snapshot.paths[table]))
+
+
 def _described(snapshot: Snapshot, table: str) -> dict[str, Any]:
     return snapshot.state.setdefault("tables", {}).setdefault(table, {})
 
@@ -120,13 +139,16 @@ def member_keys(snapshot: Snapshot, table: str) -> DataFrame:
 
 
 def write_table(
-    draft: Draft, table: str, rows: DataFrame, *measures: Column, whole: bool = False
+    draft: Draft, table: str, rows: DataFrame, *measures: Column, whole: bool = False, replacing: int = 0
 ) -> tuple[DataFrame, dict[str, Any]]:
-    """Add to a table of the star, or replace the ``whole`` of it, keeping its description current."""
+    """Add to a table of the star, or replace the ``whole`` of it, keeping its description current.
+
+    ``replacing`` is the number of rows that the caller has taken out to make way for these.
+    """
     write = draft.replace if whole else draft.append
     written, measured = write(table, rows, F.max(STAR[table].names[0]).alias("highest_key"), *measures)
     _described(draft, table).update(
-        row_count=measured["row_count"] + (0 if whole else row_count(draft, table)),
+        row_count=measured["row_count"] + (0 if whole else row_count(draft, table) - replacing),
         highest_key=max(measured["highest_key"] or 0, highest_key(draft, table)),
     )
     return written, measured

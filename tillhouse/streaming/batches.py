@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillhouse.functions.calendar import time_literal
 from tillhouse.operators.frames import narrow
+from tillhouse.session import materialize, scratch_space
+from tillhouse.sources.months import sale_month
 from tillhouse.sources.snapshots import Draft, SnapshotStore
 
 
@@ -46,7 +47,7 @@ def publish_batches(
         # A new checkpoint counts its batches from 0 again, under a new query id.
         position = [batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), batch_id]
         if store.latest().state.get("batch") != position:
-            with store.draft() as draft:
+            with store.draft() as draft, scratch_space(store.spark):
                 apply(draft, batch)
                 draft.state["batch"] = position
 
@@ -55,16 +56,17 @@ def publish_batches(
     return writer.option("checkpointLocation", f"{store.folder.path}/checkpoint").start()
 
 
-def unseen(lines: DataFrame, seen: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One line for each value of ``keys`` that ``seen`` lacks, in time order. The keys include time and invoice.
+def append_unseen(draft: Draft, table: str, lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add to a monthly table, and return, one line for each value of ``keys`` that it lacks.
 
-    Only the part of ``seen`` near those times and invoices is compared, and copies among the lines
-    shrink before they are shuffled.
+    The keys include time and invoice. The lines are computed once, and their copies shrink before they
+    are shuffled. Only their months are read, and only stored rows with their times and invoices compared.
     """
     time_first = sorted(keys, key=lambda name: name != "invoicedate")
     fresh = lines.dropDuplicates(time_first)
-    if not seen.isEmpty():
-        count, *span = lines.agg(F.count("*"), F.min("invoicedate"), F.max("invoicedate")).first()
-        same_period = seen.where(F.col("invoicedate").between(*map(time_literal, span)))
-        fresh = fresh.join(narrow(same_period, ["invoicedate", "invoiceno"], lines, count), time_first, "left_anti")
-    return fresh.sortWithinPartitions("invoicedate")
+    if draft.paths[table]:
+        fresh = materialize(fresh)
+        count, months = fresh.agg(F.count("*"), F.collect_set(sale_month())).first()
+        seen = narrow(draft.in_months(table, set(months).__contains__), ["invoicedate", "invoiceno"], fresh, count)
+        fresh = fresh.join(seen, time_first, "left_anti")
+    return draft.append(table, fresh.select(*lines.columns))[0]

@@ -5,18 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.cleaning import unreadable_lines, valid_lines
+from tillhouse.operators.cleaning import clean_fields, unreadable_lines, valid_lines
 from tillhouse.operators.frames import spread
 from tillhouse.operators.quality import RULES, Rule, measure
 from tillhouse.schemas import CLEANED_LINES, QUALITY_METRICS, QUARANTINED_LINES
-from tillhouse.session import concurrently
+from tillhouse.session import concurrently, materialize
 from tillhouse.sources.snapshots import Draft, SnapshotStore
-from tillhouse.streaming.batches import publish_batches, unseen
+from tillhouse.streaming.batches import append_unseen, publish_batches
 
 
 def cleaning_store(spark: SparkSession, folder: str) -> SnapshotStore:
     """The tables ``cleaned`` and ``quarantine`` of a stream."""
-    return SnapshotStore(spark, folder, {"cleaned": CLEANED_LINES, "quarantine": QUARANTINED_LINES})
+    tables = {"cleaned": CLEANED_LINES, "quarantine": QUARANTINED_LINES}
+    return SnapshotStore(spark, folder, tables, monthly=["cleaned"])
 
 
 def clean_lines(
@@ -24,13 +25,13 @@ def clean_lines(
 ) -> StreamingQuery:
     """Append each distinct cleaned line once, and every unreadable line to the quarantine."""
 
-    def append_cleaned(draft: Draft, batch: DataFrame) -> None:
-        valid = valid_lines(spread(batch), country_codes).select(*CLEANED_LINES.names)
-        draft.append("cleaned", unseen(valid, draft["cleaned"], valid.columns))
-
     def apply(draft: Draft, batch: DataFrame) -> None:
-        rejected = unreadable_lines(batch, country_codes)
-        concurrently(store.spark, lambda: append_cleaned(draft, batch), lambda: draft.append("quarantine", rejected))
+        parsed, fields = materialize(clean_fields(spread(batch), country_codes)), CLEANED_LINES.names
+        concurrently(
+            store.spark,
+            lambda: append_unseen(draft, "cleaned", valid_lines(parsed).select(*fields), fields),
+            lambda: draft.append("quarantine", unreadable_lines(parsed)),
+        )
 
     return publish_batches(raw, store, apply, every=every)
 

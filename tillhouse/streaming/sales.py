@@ -8,38 +8,28 @@ from pyspark.sql.types import DateType
 from tillhouse.functions.sales import amount, money_total
 from tillhouse.schemas import GRAIN, LONG, MONEY_TOTAL, TEXT, TYPED_LINES, schema_of
 from tillhouse.sources.snapshots import Draft, SnapshotStore
-from tillhouse.streaming.batches import publish_batches, unseen
+from tillhouse.streaming.batches import append_unseen, publish_batches
 
 DAILY_REVENUE = schema_of(full_date=DateType(), country=TEXT, line_count=LONG, units=LONG, revenue=MONEY_TOTAL)
 
 
 def sales_store(spark: SparkSession, folder: str) -> SnapshotStore:
     """The table ``sales`` of a stream, with one line per grain."""
-    return SnapshotStore(spark, folder, {"sales": TYPED_LINES})
+    return SnapshotStore(spark, folder, {"sales": TYPED_LINES}, monthly=["sales"])
 
 
 def pass_sales_once(lines: DataFrame, store: SnapshotStore, every: str | None = None) -> StreamingQuery:
     """Append one line of each grain, however far apart its lines arrive."""
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        draft.append("sales", unseen(batch.select(*TYPED_LINES.names), draft["sales"], GRAIN))
+        append_unseen(draft, "sales", batch.select(*TYPED_LINES.names), GRAIN)
 
     return publish_batches(lines, store, apply, every=every)
 
 
-def drop_recent_repeats(lines: DataFrame, within: str) -> DataFrame:
-    """A stream without the repeats of a grain that arrive ``within`` a time such as ``"3 days"``.
-
-    For sinks that cannot be read back. State is dropped after that time, so later repeats pass, and
-    ``arrived_at`` must not itself run behind by more. Use ``pass_sales_once`` where neither is certain.
-    """
-    timed = lines.withColumn("_arrival", F.col("arrived_at").cast("timestamp")).withWatermark("_arrival", within)
-    return timed.dropDuplicatesWithinWatermark(list(GRAIN)).drop("_arrival")
-
-
 def revenue_store(spark: SparkSession, folder: str) -> SnapshotStore:
     """The table ``daily_revenue`` of a stream, and the ``counted`` lines behind it."""
-    return SnapshotStore(spark, folder, {"daily_revenue": DAILY_REVENUE, "counted": TYPED_LINES})
+    return SnapshotStore(spark, folder, {"daily_revenue": DAILY_REVENUE, "counted": TYPED_LINES}, monthly=["counted"])
 
 
 def track_daily_revenue(lines: DataFrame, store: SnapshotStore, every: str | None = None) -> StreamingQuery:
@@ -47,7 +37,7 @@ def track_daily_revenue(lines: DataFrame, store: SnapshotStore, every: str | Non
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         fields = TYPED_LINES.names
-        fresh, _ = draft.append("counted", unseen(batch.select(*fields), draft["counted"], fields))
+        fresh = append_unseen(draft, "counted", batch.select(*fields), fields)
         additions = fresh.select(F.to_date("invoicedate"), "country", F.lit(1), "quantity", amount())
         totals = (
             draft["daily_revenue"]

@@ -1,19 +1,18 @@
 """Keeping product history, and the whole star schema, current from lines that arrive in any order."""
 
 from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.errors import SettingsError
-from tillhouse.operators.dimensions import sale_days
-from tillhouse.operators.facts import since, unloaded_sales
+from tillhouse.operators.facts import unloaded_sales
 from tillhouse.operators.frames import narrow
 from tillhouse.operators.history import product_events, revise_versions
-from tillhouse.plans.star import load_dimensions, load_facts
+from tillhouse.plans.star import Products, load_facts, load_members, load_products, stored_since
 from tillhouse.schemas import PRODUCT_EVENTS, PRODUCT_VERSIONS
+from tillhouse.session import concurrently
 from tillhouse.sources.snapshots import Draft, SnapshotStore
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.batches import publish_batches
@@ -21,41 +20,40 @@ from tillhouse.streaming.batches import publish_batches
 
 @dataclass(frozen=True)
 class _Arrivals:
-    """The product events of one batch."""
+    """The ``products`` that one batch has events of, their revised ``versions``, and the ``months`` of the events."""
 
-    events: DataFrame
-    count: int
-    first_sale: datetime | None
+    products: Products
+    versions: DataFrame
+    months: set[int]
 
-    def touching(self, table: DataFrame, *keys: str) -> DataFrame:
-        """A part of a saved table that has all its rows, from the first sale on, that share ``keys`` with an event."""
-        return narrow(since(table, self.first_sale), keys, self.events, self.count)
 
-
-def _take_in(draft: Draft, batch: DataFrame, versions: DataFrame) -> tuple[_Arrivals, DataFrame]:
-    """Record the batch's product events, and return them with the revised ``versions``.
+def _take_in(draft: Draft, batch: DataFrame, versions: DataFrame) -> _Arrivals:
+    """Record the batch's product events, and revise the ``versions`` of those products alone.
 
     Events are kept, not only versions, because a late line can split a version, and the old
     description then resumes at the next sale after it.
     """
-    events = product_events(batch).sortWithinPartitions("invoicedate")
-    events, measured = draft.append("product_events", events, F.min("invoicedate").alias("first_sale"))
-    arrivals = _Arrivals(events, measured["row_count"], measured["first_sale"])
-    return arrivals, revise_versions(versions, arrivals.touching(draft.base["product_events"], "stockcode"), events)
+    events, measured = draft.append("product_events", product_events(batch), F.min("invoicedate").alias("first_sale"))
+    products = Products(events, measured["row_count"])
+    later = stored_since(draft.base, "product_events", measured["first_sale"])
+    revised = revise_versions(products.rows_in(versions), narrow(later, ["stockcode"], events, products.count), events)
+    return _Arrivals(products, revised, set(measured["months"]))
 
 
 def history_store(spark: SparkSession, folder: str) -> SnapshotStore:
     """The table ``versions`` of a stream, and the ``product_events`` behind it."""
-    return SnapshotStore(spark, folder, {"versions": PRODUCT_VERSIONS, "product_events": PRODUCT_EVENTS})
+    tables = {"versions": PRODUCT_VERSIONS, "product_events": PRODUCT_EVENTS}
+    return SnapshotStore(spark, folder, tables, monthly=["product_events"])
 
 
 def track_product_history(lines: DataFrame, store: SnapshotStore, every: str | None = None) -> StreamingQuery:
     """Keep the versions that all lines so far would give in one batch job."""
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        arrivals, versions = _take_in(draft, batch, draft["versions"])
-        if arrivals.count:
-            draft.replace("versions", versions)
+        arrivals = _take_in(draft, batch, draft["versions"])
+        if arrivals.products.count:
+            arrivals.products.remove_from(draft, "versions")
+            draft.append("versions", arrivals.versions)
 
     return publish_batches(lines, store, apply, every=every)
 
@@ -68,11 +66,17 @@ def load_continuously(lines: DataFrame, warehouse: Warehouse, every: str | None
     """
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        arrivals, versions = _take_in(draft, batch, draft["dim_product"])
-        if arrivals.count:
-            history = load_dimensions(draft, batch, sale_days(arrivals.events), versions, keep_leftovers=False)
-            loaded = arrivals.touching(draft["fact_sales"], "stockcode", "invoicedate")
-            load_facts(draft, unloaded_sales(batch, loaded), history)
+        arrivals = _take_in(draft, batch, draft["dim_product"])
+        touched = arrivals.products
+        if touched.count:
+            history, scope = concurrently(
+                warehouse.spark,
+                lambda: load_products(draft, arrivals.versions, only=touched, keep_leftovers=False),
+                lambda: load_members(draft, batch),
+            )
+            same_months = draft.in_months("fact_sales", arrivals.months.__contains__)
+            loaded = narrow(same_months, ["stockcode", "invoicedate"], touched.rows, touched.count)
+            load_facts(draft, unloaded_sales(batch, loaded), scope, history)
 
     if warehouse.store.latest().paths["dim_product"] and not warehouse.is_streamed():
         raise SettingsError(f"The warehouse at {warehouse.folder} was loaded in batches; a stream needs its own")
