@@ -4,15 +4,21 @@ import re
 from datetime import datetime
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import session_settings
-from tillhouse.operators import dimensions, facts, history, validity
+from tests.support import raw_frame, raw_line, rows_of, sale, sales_frame, session_settings
+from tillhouse.operators import cleaning, dimensions, facts, history, reporting, validity
 from tillhouse.operators.watermarks import in_scope
+from tillhouse.plans import star as star_plan
+from tillhouse.plans.exploration import write_datasets
+from tillhouse.plans.ingestion import ingest
+from tillhouse.plans.loading import load
 from tillhouse.queries import dashboard, exploration, ingestion, staging, star
 from tillhouse.queries import history as history_queries
 from tillhouse.sources.tables import read_table, save
+from tillhouse.sources.warehouse import Warehouse
 
 LINES = 60_000
 # A cluster in miniature: nothing is small enough to broadcast, and a few kilobytes fill a task.
@@ -115,3 +121,66 @@ def test_the_sales_of_a_hot_customer_find_their_key_in_many_tasks(skewed):
     lines, _ = skewed
     customers = lines.select(F.xxhash64("customerid").alias("customer_key"), "customerid")
     assert busiest_share(facts.resolve_keys(lines, [dimensions.key_lookup(customers)])) < 0.12
+
+
+def test_the_facts_of_a_hot_version_are_joined_in_many_tasks(skewed):
+    lines, versions = skewed
+    hot_key = "if(stockcode = 'hot', 1, xxhash64(invoiceno)) as old_product_key"
+    repointed = lines.selectExpr("xxhash64(invoiceno) as sales_key", hot_key, "2 as product_key")
+    assert busiest_share(facts.key_changes(repointed, versions)) < 0.12
+
+
+def test_the_anonymous_customer_is_left_out_before_any_shuffle(spark, data_dir):
+    stored, customers = (read_table(spark, data_dir, name) for name in ("fact_sales", "dim_customer"))
+    plan = reporting.customer_analysis(stored, customers)._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Filter .*NOT \(customer_key#\d+L <=> scalar-subquery", plan)
+
+
+def rows_read(spark, rows: DataFrame, job) -> int:
+    """How many times ``job`` reads a row of ``rows``."""
+    reads = spark.sparkContext.accumulator(0)
+    counted = spark.sparkContext.parallelize(rows.collect()).map(lambda row: reads.add(1) or row)
+    job(spark.createDataFrame(counted, rows.schema))
+    return reads.value
+
+
+def test_each_job_keeps_to_its_number_of_scans(spark, data_dir, tmp_path):
+    raw, staged = raw_frame(spark, raw_line()), sales_frame(spark, sale())
+    cleaned = read_table(spark, data_dir, "cleaned_lines").limit(1)
+    assert rows_read(spark, raw, lambda lines: ingest(lines, None, f"{tmp_path}/ingestion")) == 1
+    assert rows_read(spark, raw, lambda lines: cleaning.repeated_deliveries(lines).collect()) == 1
+    assert rows_read(spark, staged, lambda lines: load(Warehouse(spark, f"{tmp_path}/warehouse"), lines)) == 3
+    assert rows_read(spark, cleaned, lambda lines: write_datasets(lines, f"{tmp_path}/exploration")) == 7
+
+
+def test_a_small_load_joins_only_its_own_invoices_and_customers(spark, tmp_path, monkeypatch):
+    old = [sale("2022-01-10", invoiceno=f"old {n}", customerid=str(n)) for n in range(500)]
+    new = [sale("2022-02-10", invoiceno=f"new {n}", customerid=str(n)) for n in range(10)]
+    warehouse, joined = Warehouse(spark, str(tmp_path)), []
+    load(warehouse, sales_frame(spark, *old))
+
+    def new_members(lines, dimension, above):
+        joined.append(dimension.count())
+        return dimensions.new_members(lines, dimension, above)
+
+    def resolve_keys(lines, lookups, how):
+        joined.extend(lookup.count() for lookup in lookups)
+        assert not any("hashpartitioning" in str(lookup._jdf.queryExecution().executedPlan()) for lookup in lookups)
+        return facts.resolve_keys(lines, lookups, how)
+
+    monkeypatch.setattr(star_plan, "new_members", new_members)
+    monkeypatch.setattr(star_plan, "resolve_keys", resolve_keys)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        load(warehouse, sales_frame(spark, *old, *new), "incremental")
+    assert len(joined) == 8 and max(joined) == 10
+
+
+def test_keys_are_consecutive_over_many_tasks_that_all_fail_once(spark):
+    def survives(_):
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost the executor")
+        return True
+
+    rows = spark.range(1250, numPartitions=64).where(F.udf(survives, "boolean")("id"))
+    keyed = dimensions.assign_keys(rows.selectExpr("id", "if(id % 5 = 0, -id, null) as key"), "key", 70, ["id"])
+    assert [key for key, _ in rows_of(keyed)] == [*range(-1245, 1, 5), *range(71, 1071)]

@@ -33,10 +33,19 @@ class _Cell(NamedTuple):
     high: Decimal
 
 
+def tally(rows: DataFrame, name: str) -> DataFrame:
+    """Each distinct value with its frequency. Quantiles, the description and the histogram also accept this form."""
+    return rows.groupBy(name).agg(F.count("*").alias("_frequency"))
+
+
+def _frequency(rows: DataFrame) -> Column:
+    return F.col("_frequency") if "_frequency" in rows.columns else F.lit(1)
+
+
 def _count_cells(rows: DataFrame, name: str, cell: Column) -> list[Row]:
     """One row per cell. Their number is bounded by the constants above, whatever the size of the data."""
-    counts = rows.groupBy(cell).agg(F.count("*").alias("n"), F.min(name).alias("low"), F.max(name).alias("high"))
-    return counts.collect()
+    count = F.sum(_frequency(rows)).alias("n")
+    return rows.groupBy(cell).agg(count, F.min(name).alias("low"), F.max(name).alias("high")).collect()
 
 
 def _locate(ranks: Iterable[int], counted: Iterable[Row], below: int) -> dict[int, _Cell]:
@@ -70,7 +79,7 @@ def exact_quantiles(rows: DataFrame, name: str, shares: Sequence[Fraction] = QUA
     logarithmic cells instead, and splits only the cells that hold a wanted rank until each has one
     value left. That usually takes two scans of the column, and only the counts are shuffled.
     """
-    rows = rows.select(name).dropna()
+    rows = rows.dropna(subset=name)
     rough = F.col(name).cast(DOUBLE)
     counted = _count_cells(rows, name, F.floor(F.signum(rough) * F.log1p(F.abs(rough)) * _CELLS_PER_LOG_UNIT))
     if not counted:
@@ -87,10 +96,15 @@ def describe_amounts(lines: DataFrame) -> DataFrame:
     """One row with the count, mean, sample deviation, extremes and exact quartiles of ``amount``."""
     quartiles = exact_quantiles(lines, "amount")
     q1, median, q3 = (F.lit(float(q)) for q in quartiles) if quartiles else [F.lit(None).cast(DOUBLE)] * 3
-    return lines.agg(
-        F.expr("count(amount) as line_count"),
-        F.expr("try_divide(double(sum(amount)), count(amount)) as mean_amount"),
-        F.expr("stddev_samp(amount) as std_amount"),
+    frequency = _frequency(lines)
+    count = F.sum(frequency)
+    # The median is within one deviation of the mean, so squares taken around it lose no precision.
+    distance = F.col("amount").cast(DOUBLE) - median
+    squares = F.sum(frequency * distance**2) - F.try_divide(F.sum(frequency * distance) ** 2, count)
+    return lines.dropna(subset="amount").agg(
+        F.coalesce(count, F.lit(0)).alias("line_count"),
+        F.try_divide(F.sum(frequency * F.col("amount")).cast(DOUBLE), count).alias("mean_amount"),
+        F.sqrt(F.try_divide(squares, count - 1)).alias("std_amount"),
         F.expr("double(min(amount)) as min_amount"),
         q1.alias("q1"),
         median.alias("median_amount"),
@@ -123,7 +137,8 @@ def histogram(rows: DataFrame, name: str, bins: int = 50) -> DataFrame:
     kind = rows.schema[name].dataType
     low, high = (F.lit(smallest) - margin).cast(kind), (F.lit(largest) + margin).cast(kind)
     index = F.call_function("div", (F.col(name) - low) * bins, high - low)
-    counts = rows.dropna(subset=name).select(F.least(index + 1, F.lit(bins)).alias("bin"), F.lit(1).alias("line_count"))
+    own_bin = F.least(index + 1, F.lit(bins)).alias("bin")
+    counts = rows.dropna(subset=name).select(own_bin, _frequency(rows).alias("line_count"))
     every_bin = spark.range(1, bins + 1, numPartitions=1).selectExpr("id as bin", "0 as line_count")
 
     def edge(passed: Column) -> Column:

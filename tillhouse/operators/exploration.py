@@ -30,13 +30,21 @@ def _total_orders() -> Column:
     return F.count_distinct("invoiceno").alias("total_orders")
 
 
-def kpi_summary(lines: DataFrame) -> DataFrame:
-    """One row: net revenue and the numbers of invoices, products, customers and countries."""
+def kpi_measures() -> list[Column]:
+    """Aggregates for net revenue and the numbers of invoices, products, customers and countries."""
     counted = {"invoices": "invoiceno", "products": "stockcode", "customers": "customerid", "countries": "country"}
-    return lines.agg(
-        money_total("amount").alias("total_revenue"),
-        *(F.count_distinct(field).alias(name) for name, field in counted.items()),
-    )
+    distinct = (F.count_distinct(field).alias(name) for name, field in counted.items())
+    return [money_total("amount").alias("total_revenue"), *distinct]
+
+
+def kpi_summary(lines: DataFrame) -> DataFrame:
+    """One row with the ``kpi_measures``."""
+    return lines.agg(*kpi_measures())
+
+
+def invoice_amounts(lines: DataFrame) -> DataFrame:
+    """Far fewer rows that give the same monthly trend, top countries and top customers."""
+    return lines.groupBy("month", "invoiceno", "customerid", "country").agg(F.sum("amount").alias("amount"))
 
 
 def monthly_trend(lines: DataFrame) -> DataFrame:
@@ -70,11 +78,11 @@ def special_records(cleaned: DataFrame) -> DataFrame:
     return marked.where("keyword is not null")
 
 
-def headline_counts(lines: DataFrame) -> DataFrame:
-    """One row: all lines and their net sales, and how many are not positive or are special."""
-    return lines.agg(
+def headline_measures() -> list[Column]:
+    """Aggregates for all lines and their net sales, and how many are not positive or are special."""
+    return [
         F.count("*").alias("line_count"),
         money_total("amount").alias("total_sales"),
         F.expr("count_if(quantity <= 0 or unitprice <= 0) as nonpositive_lines"),
         F.count_if(contains_any("description", NON_COMMERCIAL_WORDS)).alias("special_lines"),
-    )
+    ]

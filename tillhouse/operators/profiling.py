@@ -89,12 +89,17 @@ def sign_counts() -> list[Column]:
     ]
 
 
-def summarize_lines(lines: DataFrame) -> DataFrame:
-    """One row with the size, sign counts, number of countries and date range of typed lines."""
-    return lines.agg(
+def summary_measures() -> list[Column]:
+    """Aggregates for the size, sign counts, number of countries and date range of typed lines."""
+    return [
         F.count("*").alias("row_count"),
         *sign_counts(),
         F.count_distinct("country").alias("countries"),
         F.min("invoicedate").alias("first_sale"),
         F.max("invoicedate").alias("last_sale"),
-    )
+    ]
+
+
+def summarize_lines(lines: DataFrame) -> DataFrame:
+    """One row with the ``summary_measures``."""
+    return lines.agg(*summary_measures())

@@ -1,33 +1,63 @@
 """The exploration run: the datasets behind a first look at the cleaned sales, and what stands out."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators import distribution, exploration, profiling
-from tillhouse.sources.tables import save_all
+from tillhouse.operators.frames import aggregated_together
+from tillhouse.session import concurrently, scratch_space
+from tillhouse.sources.tables import save_all, set_aside
+
+Builders = dict[str, Callable[[], DataFrame]]
 
 
 def write_datasets(cleaned: DataFrame, folder: str) -> dict[str, DataFrame]:
-    """Save each exploration dataset under its name in ``folder``, and return them by name."""
-    lines = exploration.with_amounts(cleaned)
-    datasets = {
-        "column_profile": partial(profiling.column_profile, cleaned),
-        "duplicates": partial(profiling.duplicate_count, cleaned),
-        "summary": partial(profiling.summarize_lines, cleaned),
-        "headline": partial(exploration.headline_counts, lines),
-        "kpis": partial(exploration.kpi_summary, lines),
-        "monthly_trend": partial(exploration.monthly_trend, lines),
-        "top_countries": partial(exploration.top_countries, lines),
-        "top_products": partial(exploration.top_products, lines),
-        "top_customers": partial(exploration.top_customers, lines),
-        "amount_summary": partial(distribution.describe_amounts, lines),
-        "amount_histogram": partial(distribution.histogram, lines, "amount"),
-        "special_records": partial(exploration.special_records, cleaned),
-    }
-    return save_all(cleaned.sparkSession, datasets, folder)
+    """Save each exploration dataset under its name in ``folder``, and return them by name.
+
+    The twelve datasets take seven scans of the lines, because those that can share an aggregate do.
+    """
+    spark, lines = cleaned.sparkSession, exploration.with_amounts(cleaned)
+
+    def of_lines() -> Builders:
+        return {
+            "column_profile": partial(profiling.column_profile, cleaned),
+            "duplicates": partial(profiling.duplicate_count, cleaned),
+            "top_products": partial(exploration.top_products, lines),
+            "special_records": partial(exploration.special_records, cleaned),
+        }
+
+    def of_totals() -> Builders:
+        measures = {
+            "summary": profiling.summary_measures(),
+            "headline": exploration.headline_measures(),
+            "kpis": exploration.kpi_measures(),
+        }
+        return {name: partial(row.select, "*") for name, row in aggregated_together(lines, measures).items()}
+
+    def of_invoices() -> Builders:
+        invoices = set_aside(exploration.invoice_amounts(lines), "invoices")
+        return {
+            "monthly_trend": partial(exploration.monthly_trend, invoices),
+            "top_countries": partial(exploration.top_countries, invoices),
+            "top_customers": partial(exploration.top_customers, invoices),
+        }
+
+    def of_amounts() -> Builders:
+        amounts = set_aside(distribution.tally(lines, "amount"), "amounts")
+        return {
+            "amount_summary": partial(distribution.describe_amounts, amounts),
+            "amount_histogram": partial(distribution.histogram, amounts, "amount"),
+        }
+
+    def write(group: Callable[[], Builders]) -> dict[str, DataFrame]:
+        return save_all(spark, group(), folder)
+
+    with scratch_space(spark):
+        groups = concurrently(spark, *(partial(write, own) for own in (of_lines, of_totals, of_invoices, of_amounts)))
+    return {name: dataset for group in groups for name, dataset in group.items()}
 
 
 def key_findings(datasets: Mapping[str, DataFrame]) -> DataFrame:
