@@ -1,58 +1,29 @@
 """Reading deliveries in each format. The files are made up, and some are damaged on purpose."""
 
-import io
 import json
-import zipfile
 
 import pytest
 
 from tests.support import raw_frame, raw_line, rows_of
+from tests.workbooks import inline, workbook
 from tillhouse.errors import MissingColumnsError, MissingDataError, SettingsError
 from tillhouse.plans.ingestion import ingest
 from tillhouse.plans.landing import land, land_extracts
 from tillhouse.schemas import REQUIRED_COLUMNS
 from tillhouse.sources.deliveries import Delivery, read_extracts
-from tillhouse.sources.workbooks import workbook_to_csv
 
 HEADER = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
 LINE = '1001,0042,"TIN, 7"" TALL",2,2022-03-05 09:07:00,1.50,,Veskar'
 FIELDS = ("1001", "0042", 'TIN, 7" TALL', "2", "2022-03-05 09:07:00", "1.50", None, "Veskar")
 
 
-def workbook(rows: list[str], properties: str = "") -> bytes:
-    """A workbook whose first sheet has these rows. Style 1 is a built-in time, 2 a custom one and 3 money."""
-    main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
-    parts = {
-        "xl/workbook.xml": f'<workbook {main} xmlns:r="r"><workbookPr {properties}/>'
-        '<sheets><sheet r:id="b"/><sheet r:id="a"/></sheets></workbook>',
-        "xl/_rels/workbook.xml.rels": '<Relationships><Relationship Id="a" Target="worksheets/sheet1.xml"/>'
-        '<Relationship Id="b" Target="worksheets/sheet2.xml"/></Relationships>',
-        "xl/sharedStrings.xml": f"<sst {main}><si><t>0042</t></si>"
-        '<si><r><t>TIN,\n</t></r><r><t>7" TALL</t></r><rPh><t>ignored</t></rPh></si></sst>',
-        "xl/styles.xml": f'<styleSheet {main}><numFmts><numFmt numFmtId="164" formatCode="yyyy\\-mm\\-dd"/>'
-        '<numFmt numFmtId="165" formatCode="[Red]0.00&quot; a day&quot;"/></numFmts><cellXfs>'
-        '<xf numFmtId="0"/><xf numFmtId="22"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs></styleSheet>',
-        "xl/worksheets/sheet2.xml": f"<worksheet {main}><sheetData><row>{'</row><row>'.join(rows)}</row></sheetData>"
-        "</worksheet>",
-    }
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as book:
-        for name, text in parts.items():
-            book.writestr(name, text)
-    return content.getvalue()
-
-
-def inline(text: str, address: str = "") -> str:
-    return f'<c r="{address}" t="inlineStr"><is><t>{text}</t></is></c>'
-
-
 @pytest.mark.parametrize("file_format", ["parquet", "orc", "csv", "json", "csv-extracts", "xlsx"])
 def test_every_format_gives_the_same_raw_line(spark, tmp_path, file_format):
     delivered, named = tmp_path / "delivered", dict(zip(HEADER.split(","), FIELDS))
     delivered.mkdir()
     if file_format == "xlsx":
         cells = '<c><v>1001</v></c><c t="s"><v>0</v></c><c t="s"><v>1</v></c><c><v>2</v></c>'
-        cells += f'<c s="1"><v>44625.379861111112</v></c><c s="3"><v>1.50</v></c>{inline("Veskar", "H3")}'
+        cells += f'<c s="1"><v>44625.379861111112</v></c>{inline("1.50")}{inline("Veskar", "H3")}'
         (delivered / "sales.xlsx").write_bytes(workbook(["".join(map(inline, named)), '<c s="1"/>', cells]))
     elif file_format == "json":
         (delivered / "sales.json").write_text(json.dumps(named | {"Quantity": 2}))
@@ -65,14 +36,13 @@ def test_every_format_gives_the_same_raw_line(spark, tmp_path, file_format):
     assert rows_of(landed, *REQUIRED_COLUMNS) == [FIELDS]
 
 
-def test_workbook_rows_are_padded_and_times_follow_the_workbooks_calendar():
-    rows = [inline("a") + inline("b"), '<c s="2"><v>1.5</v></c>', '<c s="2"><v>1e12</v></c>' + inline("far", "AA3")]
-    lines = workbook_to_csv(workbook(rows, 'date1904="1"')).splitlines()
-    assert lines == ["a,b", "1904-01-02 12:00:00,", "1e12" + "," * 26 + "far"]
-
-
-def test_a_file_that_is_no_workbook_has_no_lines():
-    assert workbook_to_csv(b"locked for editing") == ""
+def test_long_and_short_csv_lines_are_set_aside_and_counted(spark, tmp_path, caplog):
+    malformed = ["1,A,MUG,2", "1,A,MUG,2,2022-03-05 09:07:00,1,250.00,77,France", f"{LINE}, Republic of"]
+    (tmp_path / "sales.csv").write_text("\n".join([HEADER, *malformed, LINE]))
+    landed = land(spark, Delivery(f"{tmp_path}/sales.csv", "csv"), f"{tmp_path}/landing")
+    assert rows_of(landed) == [FIELDS]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/landing/malformed")) == [(line,) for line in malformed]
+    assert "Skipped 3 lines" in caplog.text
 
 
 @pytest.fixture

@@ -3,15 +3,18 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import MissingColumnsError
+from tillhouse.operators import workbooks
 from tillhouse.operators.columns import conform_delivery
 from tillhouse.operators.extracts import check_headers, parse_extracts
+from tillhouse.operators.frames import spread
 from tillhouse.session import concurrently
-from tillhouse.sources.deliveries import TABLE_FORMATS, Delivery, read_extracts, read_lines
-from tillhouse.sources.tables import save, save_measured
+from tillhouse.sources.deliveries import MALFORMED, TABLE_FORMATS, Delivery, read_extracts, read_lines
+from tillhouse.sources.tables import save, save_measured, set_aside
+from tillhouse.sources.workbooks import workbook_records
 
 log = logging.getLogger(__name__)
 
@@ -35,39 +38,67 @@ def _name_files(files: DataFrame, columns: str) -> str:
     return "; ".join(f"{file_name} ({names})" for file_name, names in first)
 
 
-def _report_files(extracts: DataFrame, path: str) -> tuple[DataFrame, int, str | None]:
-    """Save and log what the headers show. Returns that, the data lines on offer, and any refusal."""
+def _report(checked: DataFrame, what: str, path: str, *measures: Column) -> tuple[DataFrame, dict, str | None]:
+    """Save and log what the headers of files or sheets show. Returns that, the ``measures``, and any refusal."""
     extended = F.expr("accepted and unexpected != ''")
-    files, totals = save_measured(
-        check_headers(extracts),
-        path,
-        F.expr("count_if(not accepted) as refused"),
-        F.count_if(extended).alias("extended"),
-        F.expr("coalesce(sum(if(accepted, data_lines, 0)), 0) as data_lines"),
-    )
+    counts = (F.expr("count_if(not accepted) as refused"), F.count_if(extended).alias("extended"))
+    saved, totals = save_measured(checked, path, *counts, *measures)
     if totals["extended"]:
-        named = _name_files(files.where(extended), "unexpected")
-        log.warning("%d files have unexpected columns, which are kept. See %s: %s", totals["extended"], path, named)
+        named = _name_files(saved.where(extended), "unexpected")
+        log.warning("%d %s have unexpected columns, which are kept. See %s: %s", totals["extended"], what, path, named)
     refusal = None
     if totals["refused"]:
-        named = _name_files(files.where("not accepted"), "missing")
-        refusal = f"{totals['refused']} files are refused for missing columns. See {path}: {named}"
+        named = _name_files(saved.where("not accepted"), "missing")
+        refusal = f"{totals['refused']} {what} are refused for missing columns. See {path}: {named}"
         log.error(refusal)
-    return files, totals["data_lines"], refusal
+    return saved, totals, refusal
 
 
 def land_extracts(extracts: DataFrame, folder: str) -> Landed:
     """Replace ``lines`` under ``folder`` by the well-formed lines of the acceptable files, and report on ``files``."""
+    data_lines = F.expr("coalesce(sum(if(accepted, data_lines, 0)), 0) as data_lines")
     (files, offered, refusal), (lines, totals) = concurrently(
         extracts.sparkSession,
-        lambda: _report_files(extracts, f"{folder}/files"),
+        lambda: _report(check_headers(extracts), "files", f"{folder}/files", data_lines),
         lambda: save_measured(parse_extracts(extracts), f"{folder}/lines"),
     )
-    landed, skipped = totals["row_count"], offered - totals["row_count"]
+    landed, skipped = totals["row_count"], offered["data_lines"] - totals["row_count"]
     log.log(logging.WARNING if skipped else logging.INFO, "Landed %d lines and skipped %d", landed, skipped)
     return Landed(lines, files, landed, skipped, refusal)
 
 
+def land_workbooks(files: DataFrame, folder: str) -> Landed:
+    """Replace ``lines`` under ``folder`` by the data rows of every acceptable sheet, hidden ones included.
+
+    ``unreadable`` lists the files that are refused whole, and ``sheets`` reports on the header of every other sheet.
+    """
+    records = set_aside(workbook_records(spread(files)), "workbook-records")
+    books = set_aside(workbooks.outline_workbooks(records), "workbooks")
+    path = f"{folder}/unreadable"
+    (unreadable, damaged), rows = concurrently(
+        files.sparkSession,
+        lambda: save_measured(books.select("file_name", "error").where("error is not null"), path),
+        lambda: set_aside(workbooks.sheet_rows(records, books), "workbook-rows"),
+    )
+    sheets, _, refusal = _report(workbooks.check_sheets(rows, books), "sheets", f"{folder}/sheets")
+    if damaged["row_count"]:
+        damage = f"{damaged['row_count']} files are unreadable. See {path}: {_name_files(unreadable, 'error')}"
+        log.error(damage)
+        refusal = f"{damage}. {refusal}" if refusal else damage
+    lines, totals = save_measured(workbooks.sheet_lines(rows, sheets), f"{folder}/lines")
+    log.info("Landed %d lines", totals["row_count"])
+    return Landed(lines, sheets, totals["row_count"], 0, refusal)
+
+
+def _well_formed(lines: DataFrame, folder: str) -> DataFrame:
+    """Set the CSV lines aside as ``malformed`` whose values may be in the wrong columns, and return the others."""
+    parsed, path = set_aside(lines, "csv"), f"{folder}/malformed"
+    _, totals = save_measured(parsed.select(F.col(MALFORMED).alias("line")).dropna(), path)
+    if totals["row_count"]:
+        log.warning("Skipped %d lines with too many or too few fields. See %s", totals["row_count"], path)
+    return parsed.where(F.isnull(MALFORMED)).drop(MALFORMED)
+
+
 def land(spark: SparkSession, delivery: Delivery, folder: str, *, strict: bool = False) -> DataFrame:
     """The raw lines of a delivery, read from Parquet so that any other format is parsed only once.
 
@@ -77,11 +108,11 @@ def land(spark: SparkSession, delivery: Delivery, folder: str, *, strict: bool =
     if delivery.file_format == "parquet":
         return conform_delivery(read_lines(spark, delivery))
     if delivery.file_format in TABLE_FORMATS:
-        return save(conform_delivery(read_lines(spark, delivery)), f"{folder}/lines")
-    extracts = read_extracts(spark, delivery)
-    if delivery.file_format == "xlsx":
-        extracts = save(extracts, f"{folder}/sheets")
-    landed = land_extracts(extracts, folder)
+        lines = read_lines(spark, delivery)
+        sound = _well_formed(lines, folder) if delivery.file_format == "csv" else lines
+        return save(conform_delivery(sound), f"{folder}/lines")
+    land_files = land_workbooks if delivery.file_format == "xlsx" else land_extracts
+    landed = land_files(read_extracts(spark, delivery), folder)
     if landed.refusal and (strict or not landed.landed_lines):
         raise MissingColumnsError(landed.refusal)
-    return landed.lines.withColumnRenamed("file_name", "run_id").drop("line_no")
+    return landed.lines.withColumnRenamed("file_name", "run_id").drop("sheet_no", "line_no")

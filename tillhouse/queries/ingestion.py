@@ -6,7 +6,7 @@ from tillhouse.operators import cleaning, profiling, quality, thresholds
 from tillhouse.operators.extracts import check_headers
 from tillhouse.operators.frames import spread
 from tillhouse.plans import ingestion
-from tillhouse.plans.landing import land_extracts
+from tillhouse.plans.landing import land_extracts, land_workbooks
 from tillhouse.session import job_folder
 from tillhouse.sources.tables import read_table, read_tables, table_path
 
@@ -26,6 +26,12 @@ def land_csv_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed.lines.drop("extra")
 
 
+def land_workbook_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land every sheet of the delivered workbooks as Parquet, and return the required fields of the landed lines."""
+    landed = land_workbooks(read_table(spark, data_dir, "workbook_extracts"), job_folder(spark, "landing"))
+    return landed.lines.drop("extra")
+
+
 def normalize_text_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four text fields of every raw line, tidied."""
     normalized = cleaning.normalize_text(spread(_raw(spark, data_dir)))
@@ -51,7 +57,7 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered values that put lines into quarantine and how often, to be taken up with their senders."""
-    return cleaning.unreadable_values(cleaning.unreadable_lines(_raw(spark, data_dir), None))
+    return cleaning.unreadable_values(cleaning.unreadable_lines(cleaning.clean_fields(_raw(spark, data_dir), None)))
 
 
 def exact_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,8 +73,8 @@ def quality_rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_gate_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which extracts the gate stops and why, decided from their saved metrics."""
     decisions = quality.gate_decisions(quality_rule_metrics(spark, data_dir))
-    ingestion.enforce_gate(decisions)
-    return decisions.select("run_id", "stopped", "critical", "warnings")
+    saved = ingestion.enforce_gate(decisions, job_folder(spark, "quality"))
+    return saved.select("run_id", "stopped", "critical", "warnings")
 
 
 def run_quality_trace(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The columns and types of every dataset, and the business keys that tie them together."""
 
 from pyspark.sql.types import (
+    BinaryType,
     BooleanType,
     DataType,
     DateType,
@@ -15,6 +16,7 @@ from pyspark.sql.types import (
 )
 
 TEXT = StringType()
+BOOLEAN = BooleanType()
 INT = IntegerType()
 LONG = LongType()
 DOUBLE = DoubleType()
@@ -125,7 +127,7 @@ PRODUCT_VERSIONS = schema_of(
     description=TEXT,
     effective_from=TIME,
     effective_to=TIME,
-    is_current=BooleanType(),
+    is_current=BOOLEAN,
 )
 DIM_PRODUCT = schema_of(StructField("product_key", LONG), *PRODUCT_VERSIONS)
 
@@ -194,6 +196,7 @@ PLAIN_DIMENSIONS = ("dim_date", *MEMBER_DIMENSIONS)
 # amounts as narrow as staging's.
 STORED_TABLES = {
     "csv_extracts": CSV_EXTRACTS,
+    "workbook_extracts": schema_of(file_name=TEXT, content=BinaryType()),
     "raw_lines": RAW_LINES,
     "country_codes": COUNTRY_CODES,
     "cleaned_lines": CLEANED_LINES,

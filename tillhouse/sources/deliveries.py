@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillhouse.errors import SettingsError
 from tillhouse.schemas import TEXT
 from tillhouse.sources.tables import require_dataset
-from tillhouse.sources.workbooks import workbook_to_csv
 
 # Files of any size that share one layout, with the options that keep their values as text.
 TABLE_FORMATS = {
@@ -20,6 +19,8 @@ TABLE_FORMATS = {
 # Many small files whose layouts may differ, with the names to look for. Each file is one extract.
 EXTRACT_FORMATS = {"csv-extracts": "*.csv", "xlsx": "*.xlsx"}
 FORMATS = (*TABLE_FORMATS, *EXTRACT_FORMATS)
+# The whole text of a CSV line that has more or fewer fields than its header; null for a sound line.
+MALFORMED = "_malformed_line"
 
 
 @dataclass(frozen=True)
@@ -35,18 +36,24 @@ class Delivery:
 
 
 def read_lines(spark: SparkSession, delivery: Delivery) -> DataFrame:
-    """The lines of a delivery in one of the ``TABLE_FORMATS``, under the column names they came with."""
+    """The lines of a delivery in one of the ``TABLE_FORMATS``, under the column names they came with.
+
+    CSV lines also get the column ``MALFORMED``, which is only reliable when all columns are read.
+    """
     require_dataset(spark, delivery.path, "The delivery")
-    return spark.read.load(delivery.path, delivery.file_format, **TABLE_FORMATS[delivery.file_format])
+    reader = spark.read.format(delivery.file_format).options(**TABLE_FORMATS[delivery.file_format])
+    lines = reader.load(delivery.path)
+    if delivery.file_format == "csv":
+        return reader.schema(lines.schema.add(MALFORMED, TEXT)).load(delivery.path, columnNameOfCorruptRecord=MALFORMED)
+    return lines
 
 
 def read_extracts(spark: SparkSession, delivery: Delivery) -> DataFrame:
-    """The ``file_name`` and the CSV ``content`` of each file of a delivery in one of the ``EXTRACT_FORMATS``."""
+    """The ``file_name`` and ``content`` of each file in one of the ``EXTRACT_FORMATS``: text or bytes."""
     require_dataset(spark, delivery.path, "The delivery")
     names = EXTRACT_FORMATS[delivery.file_format]
     files = spark.read.load(delivery.path, "binaryFile", pathGlobFilter=names, recursiveFileLookup=True)
-    if delivery.file_format == "xlsx":
-        content = F.udf(workbook_to_csv, TEXT, useArrow=True)("content")
-    else:
-        content = F.regexp_replace(F.col("content").cast(TEXT), r"\A\ufeff", "")
+    content = F.col("content")
+    if delivery.file_format != "xlsx":
+        content = F.regexp_replace(content.cast(TEXT), r"\A\ufeff", "")
     return files.select(F.col("path").alias("file_name"), content.alias("content"))

@@ -1,94 +1,104 @@
-"""The first sheet of an ``.xlsx`` workbook as CSV text, since Spark has no reader for that format.
+"""Unzipping ``.xlsx`` files into flat records, the one step of reading them that Spark has no function for.
 
-A sheet has at most 1,048,576 rows, so the work for one file is bounded. Everything after this
-conversion, from the header check on, is done by Spark.
+Nothing is interpreted here. Which sheet a cell is on, which shared string it shows and whether it is a
+date are joins between these records; see ``operators.workbooks``.
 """
 
-import csv
 import io
-import re
 import zipfile
-from collections.abc import Iterator
-from datetime import datetime, timedelta
-from xml.etree import ElementTree
-
-# The ids of the built-in number formats that show a date or a time (ECMA-376, part 1, 18.8.30).
-_TIME_FORMAT_IDS = (*range(14, 23), *range(45, 48))
-_QUOTED_OR_BRACKETED = re.compile(r'"[^"]*"|\[[^]]*]|\\.')
-
-
-def _elements(book: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
-    if part in book.namelist():
-        for _, element in ElementTree.iterparse(book.open(part)):
-            if element.tag.rpartition("}")[2] == tag:
-                yield element
-                element.clear()
-
-
-def _text(item: ElementTree.Element) -> str:
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from decimal import Decimal
+from functools import reduce
+from itertools import batched
+from xml.etree.ElementTree import Element, iterparse
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from tillhouse.schemas import INT, TEXT, schema_of
+from tillhouse.session import ship_package
+
+RECORDS = schema_of(file_name=TEXT, part=TEXT, kind=TEXT, line_no=INT, place=INT, type=TEXT, ref=TEXT, text=TEXT)
+
+_RECORDS_PER_BATCH = 20_000
+# The most rows and columns that the format allows on a sheet.
+_LAST_ROW, _LAST_COLUMN = 1_048_576, 16_384
+
+
+def workbook_records(files: DataFrame) -> DataFrame:
+    """The records of each ``file_name`` with binary ``content``. A damaged file ends with one of the kind ``error``."""
+    ship_package(files.sparkSession)
+    return files.select("file_name", "content").mapInArrow(_unpack, RECORDS)
+
+
+def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    records = (record for batch in batches for file in batch.to_pylist() for record in _file_records(**file))
+    for some in batched(records, _RECORDS_PER_BATCH):
+        yield pa.RecordBatch.from_struct_array(pa.array(some, pa.struct(to_arrow_schema(RECORDS))))
+
+
+def _file_records(file_name: str, content: bytes | None) -> Iterator[dict]:
+    yield {"file_name": file_name, "kind": "file"}
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(content or b""))
+        for part in dict.fromkeys(archive.namelist()):
+            if part.startswith("xl/") and part.endswith((".xml", "/workbook.xml.rels")):
+                for record in _part_records(archive.open(part)):
+                    yield {"file_name": file_name, "part": part, **record}
+    except MemoryError:
+        raise
+    # Damage surfaces as many kinds of error in the zip, zlib and XML libraries, and must not stop other files.
+    except Exception as damage:
+        yield {"file_name": file_name, "kind": "error", "text": f"{type(damage).__name__}: {damage}"}
+
+
+def _part_records(xml: io.IOBase) -> Iterator[dict]:
+    yield {"kind": "part"}
+    seen, line_no = Counter(), 0
+    for _, element in iterparse(xml):
+        tag, get = element.tag.rpartition("}")[2], element.get
+        match tag:
+            case "row" if len(element) or not (element.text or "").strip():
+                line_no = int(get("r", line_no + 1))
+                yield from _cells(element, line_no)
+            case "si":
+                yield {"kind": "string", "place": seen[tag], "text": _runs(element)}
+            case "sheet":
+                link = next((value for name, value in element.items() if name.endswith("}id")), None)
+                yield {"kind": "sheet", "place": seen[tag] + 1, "ref": link}
+            case "Relationship":
+                yield {"kind": "link", "ref": get("Id"), "text": get("Target")}
+            case "workbookPr":
+                yield {"kind": "calendar", "text": get("date1904")}
+            case "numFmts":
+                yield from ({"kind": "format", "ref": e.get("numFmtId"), "text": e.get("formatCode")} for e in element)
+            case "cellXfs":
+                yield from ({"kind": "style", "place": n, "ref": e.get("numFmtId")} for n, e in enumerate(element))
+            case _:
+                continue
+        seen[tag] += 1
+        element.clear()
+
+
+def _cells(row: Element, line_no: int) -> Iterator[dict]:
+    place, namespace = 0, row.tag.removesuffix("row")
+    for cell in row.findall(f"{namespace}c"):
+        letters = cell.get("r", "").rstrip("0123456789")
+        place = reduce(lambda number, letter: 26 * number + ord(letter) - ord("A") + 1, letters, 0) or place + 1
+        if not (0 < line_no <= _LAST_ROW and 0 < place <= _LAST_COLUMN):
+            raise ValueError(f"row {line_no}, column {place} lies outside the sheet")
+        cell_type, text = cell.get("t", "n"), cell.findtext(f"{namespace}v")
+        if cell_type == "inlineStr":
+            text = "".join(map(_runs, cell.findall(f"{namespace}is")))
+        elif cell_type == "n" and text:
+            # Java 17 does not always print the shortest digits of a double.
+            text = format(Decimal(repr(float(text))).normalize(), "f")
+        if text:
+            style = cell.get("s", "0")
+            yield {"kind": "cell", "line_no": line_no, "place": place, "type": cell_type, "ref": style, "text": text}
+
+
+def _runs(item: Element) -> str:
     return "".join(run.text or "" for path in ("{*}t", "{*}r/{*}t") for run in item.iterfind(path))
-
-
-def _first_sheet(book: zipfile.ZipFile) -> str:
-    sheet = next(_elements(book, "xl/workbook.xml", "sheet"))
-    link = next(value for name, value in sheet.items() if name.endswith("}id"))
-    parts = _elements(book, "xl/_rels/workbook.xml.rels", "Relationship")
-    target = next(part.get("Target") for part in parts if part.get("Id") == link)
-    return target[1:] if target.startswith("/") else f"xl/{target}"
-
-
-def _time_styles(book: zipfile.ZipFile) -> set[str]:
-    """The cell styles under which a number is a count of days."""
-    formats = set(map(str, _TIME_FORMAT_IDS)) | {
-        custom.get("numFmtId")
-        for custom in _elements(book, "xl/styles.xml", "numFmt")
-        if re.search("[ymdh]", _QUOTED_OR_BRACKETED.sub("", custom.get("formatCode")).lower())
-    }
-    return {
-        str(number)
-        for styles in _elements(book, "xl/styles.xml", "cellXfs")
-        for number, style in enumerate(styles)
-        if style.get("numFmtId") in formats
-    }
-
-
-def _column_number(address: str) -> int:
-    letters = address.rstrip("0123456789")
-    return sum((ord(letter) - ord("A") + 1) * 26**place for place, letter in enumerate(reversed(letters)))
-
-
-def workbook_to_csv(content: bytes) -> str:
-    """Times become ``yyyy-MM-dd HH:mm:ss``, line breaks become spaces, and empty rows are left out.
-
-    A file that is no workbook, such as an editor's lock file, gives no text and so is refused like an empty file.
-    """
-    if not zipfile.is_zipfile(io.BytesIO(content)):
-        return ""
-    book = zipfile.ZipFile(io.BytesIO(content))
-    shared = [_text(item) for item in _elements(book, "xl/sharedStrings.xml", "si")]
-    time_styles = _time_styles(book)
-    properties = _elements(book, "xl/workbook.xml", "workbookPr")
-    from_1904 = any(entry.get("date1904") in ("1", "true") for entry in properties)
-    day_zero = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
-    last_day = (datetime.max - day_zero).days
-
-    def value_of(cell: ElementTree.Element) -> str:
-        kind, value = cell.get("t", "n"), cell.findtext("{*}v")
-        if not value:
-            return "".join(map(_text, cell.iterfind("{*}is")))
-        if kind == "n" and cell.get("s") in time_styles and 0 <= float(value) <= last_day:
-            return str(day_zero + timedelta(seconds=round(float(value) * 86400)))
-        return shared[int(value)] if kind == "s" else value
-
-    text, width = io.StringIO(), 0
-    writer = csv.writer(text)
-    for row in _elements(book, _first_sheet(book), "row"):
-        filled, number = {}, 0
-        for cell in row.iterfind("{*}c"):
-            number = _column_number(cell.get("r", "")) or number + 1
-            if value := value_of(cell):
-                filled[number] = re.sub("[\r\n]+", " ", value)
-        if filled:
-            width = width or max(filled)
-            writer.writerow(filled.get(number) for number in range(1, max(width, *filled) + 1))
-    return text.getvalue()
