@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import awkward_tables, mendable_tables
-from tests.support import assert_matches_sql, run_sql, write_data_folder
+from tests.support import assert_matches_sql, rows_of, run_sql, write_data_folder
+from tests.workbooks import plain_lines
 from tillhouse.cli import QUERIES
 from tillhouse.operators.quality import RULES
 from tillhouse.queries import (
@@ -207,3 +208,18 @@ def test_approx_amount_quartiles(spark, data_dir):
         for share, estimate in ((0.25, row.q1), (0.5, row.median_amount), (0.75, row.q3)):
             assert bisect_left(values, estimate) <= (share + 0.01) * len(values) + 1
             assert bisect_right(values, estimate) >= (share - 0.01) * len(values) - 1
+
+
+def test_land_workbook_extracts(spark, data_dir):
+    files = read_table(spark, data_dir, "workbook_extracts").collect()
+    expected = sorted((name, *line) for name, content in files for line in plain_lines(content))
+    assert rows_of(ingestion.land_workbook_extracts(spark, data_dir)) == expected
+
+
+def test_run_configured_environments(spark, data_dir):
+    written = loads.run_configured_environments(spark, data_dir).where("written")
+    counts = dict(rows_of(written, "output_name", "row_count"))
+    assert (written.count(), written.select("output_name", "row_count").distinct().count()) == (11, 6)
+    assert counts["cleaned"] == len(run_sql(data_dir, ingestion_sql.INGEST_EXTRACTS))
+    assert counts["report"] == len(run_sql(data_dir, loads_sql.RUN_ALL_STAGES))
+    assert counts["export"] == counts["warehouse"] <= counts["staging"] <= counts["cleaned"]

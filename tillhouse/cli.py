@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import os
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -18,6 +19,7 @@ from tillhouse.operators.watermarks import LOAD_MODES
 from tillhouse.plans.drills import DrillSource, verify_drill
 from tillhouse.plans.exploration import key_findings, write_datasets
 from tillhouse.plans.ingestion import saved_cleaned, saved_metrics
+from tillhouse.plans.inventory import output_inventory
 from tillhouse.plans.landing import land
 from tillhouse.plans.loading import audit_history
 from tillhouse.plans.reporting import saved_report, write_dashboard
@@ -77,10 +79,15 @@ def _stream(spark: SparkSession, options: Options) -> None:
 def _status(spark: SparkSession, options: Options) -> None:
     """Show the latest warehouse runs and the latest failures of quality rules."""
     _warehouse(spark, options).run_log().entries().orderBy(F.desc("started_at")).show(truncate=60)
-    metrics = saved_metrics(spark, options.environment.folder("ingestion"))
+    metrics = saved_metrics(spark, options.environment.folder("cleaned"))
     metrics.where("status = 'FAIL'").orderBy(F.desc("executed_at"), "run_id", "rule_name").show(truncate=60)
 
 
+def _outputs(spark: SparkSession, options: Options) -> None:
+    """Show where the environment keeps each output, and how many rows it has."""
+    output_inventory(spark, [options.environment]).show(truncate=False)
+
+
 def _check(spark: SparkSession, options: Options) -> None:
     """Check every key and constraint of the warehouse, and audit its product history."""
     published = _warehouse(spark, options).published()
@@ -93,7 +100,7 @@ def _check(spark: SparkSession, options: Options) -> None:
 def _explore(spark: SparkSession, options: Options) -> None:
     """Save the profile, trend, rankings and distribution of the cleaned lines."""
     folder = options.environment.folder
-    datasets = write_datasets(saved_cleaned(spark, folder("ingestion")), folder("exploration"))
+    datasets = write_datasets(saved_cleaned(spark, folder("cleaned")), folder("exploration"))
     key_findings(datasets).show(truncate=60, vertical=True)
 
 
@@ -167,10 +174,13 @@ def build_parser() -> argparse.ArgumentParser:
 
     def command(name: str, action: Callable, *, in_environment: bool = True) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
-        added.set_defaults(action=action, root=None)
+        added.set_defaults(action=action, root=None, config=None)
         if in_environment:
-            added.add_argument("--root", required=True, help="the folder that holds all environments")
-            added.add_argument("--env", help=f"dev, test or prod (default: ${ENVIRONMENT_VARIABLE}, else dev)")
+            place = added.add_mutually_exclusive_group(required=True)
+            place.add_argument("--root", help="the folder that holds all environments")
+            place.add_argument("--config", help="a JSON file with the location of each output in each environment")
+            choice = f"dev, test or prod (default: ${ENVIRONMENT_VARIABLE}, else the configured one, else dev)"
+            added.add_argument("--env", default=os.environ.get(ENVIRONMENT_VARIABLE), help=choice)
         added.add_argument("--log-file", help="also append the log to this file")
         return added
 
@@ -199,6 +209,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     command("export", _export)
     command("status", _status)
+    command("outputs", _outputs)
     command("check", _check)
     command("explore", _explore)
     command("dashboard", _dashboard)
@@ -218,10 +229,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
     handlers = [logging.StreamHandler(), *([logging.FileHandler(options.log_file)] if options.log_file else [])]
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s", handlers=handlers)
     try:
-        if options.root is not None:
+        spark = SparkSession.getActiveSession() or build_session()
+        if options.config is not None:
+            options.environment = Environment.configured(spark, options.config, options.env)
+        elif options.root is not None:
             options.environment = Environment.select(options.root, options.env)
+        if "environment" in options:
             log.setLevel(options.environment.log_level)
-        options.action(SparkSession.getActiveSession() or build_session(), options)
+        options.action(spark, options)
     except TillhouseError as error:
         log.error(error)
         return 1

@@ -18,6 +18,7 @@ from tillhouse.plans.loading import audit_history, load
 from tillhouse.plans.reporting import write_report
 from tillhouse.plans.staging import refresh, saved_staging
 from tillhouse.schemas import COUNTRY_CODES
+from tillhouse.session import scratch_space
 from tillhouse.settings import Environment
 from tillhouse.sources.deliveries import Delivery
 from tillhouse.sources.warehouse import Warehouse
@@ -54,12 +55,20 @@ def _ingestion(spark: SparkSession, job: Job) -> None:
     delivered = land(spark, job.delivery, folder("landing"), strict=job.strict)
     raw = DrillSource(spark, folder("drill")).added_to(delivered)
     countries = spark.read.schema(COUNTRY_CODES).parquet(job.country_codes) if job.country_codes else None
-    ingest(raw, countries, folder("ingestion"), run_id=job.run_id, rules=job.rules, strict=job.strict)
+    ingest(
+        raw,
+        countries,
+        folder("cleaned"),
+        run_id=job.run_id,
+        rules=job.rules,
+        strict=job.strict,
+        quarantine_folder=folder("quarantine"),
+    )
 
 
 def _staging(spark: SparkSession, job: Job) -> None:
     folder = job.environment.folder
-    refresh(saved_cleaned(spark, folder("ingestion")), folder("staging"), job.run_id)
+    refresh(saved_cleaned(spark, folder("cleaned")), folder("staging"), job.run_id)
 
 
 def _warehouse(spark: SparkSession, job: Job) -> None:
@@ -105,6 +114,7 @@ def run_stages(spark: SparkSession, job: Job, stage: str = "all", *, dry_run: bo
             continue
         log.info("Run %s starts the %s stage in %s", job.run_id, name, job.environment.name)
         started = time.monotonic()
-        STAGES[name](spark, job)
+        with scratch_space(spark):
+            STAGES[name](spark, job)
         log.info("Run %s finished the %s stage in %.1f s", job.run_id, name, time.monotonic() - started)
     return names

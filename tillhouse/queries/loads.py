@@ -8,14 +8,16 @@ from tillhouse.operators.facts import describe_facts
 from tillhouse.operators.profiling import column_counts
 from tillhouse.plans.backfill import backfill_store, replay_by_quarter
 from tillhouse.plans.drills import rehearse_restart
+from tillhouse.plans.inventory import output_inventory
 from tillhouse.plans.loading import load, try_load
 from tillhouse.plans.reporting import saved_report
 from tillhouse.plans.stages import Job, run_stages
 from tillhouse.schemas import GRAIN, STAR
 from tillhouse.session import job_folder
-from tillhouse.settings import Environment
+from tillhouse.settings import OUTPUTS, Environment
 from tillhouse.sources.deliveries import Delivery
 from tillhouse.sources.exports import export_csv, read_export
+from tillhouse.sources.files import Folder
 from tillhouse.sources.tables import read_table, table_path
 from tillhouse.sources.warehouse import Warehouse, highest_key
 
@@ -46,7 +48,7 @@ def warehouse_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the sales after the watermark into the stored star, and return all facts afterwards."""
     warehouse = _new_warehouse(spark)
-    was_stored = F.col("sales_key") <= highest_key(warehouse.adopt(data_dir), "fact_sales")
+    was_stored = F.col("sales_key") <= highest_key(warehouse.adopt(data_dir, check_columns=False), "fact_sales")
     try_load(warehouse, _staged(spark, data_dir), "incremental", export_folder=_export_folder(warehouse))
     stored_key = F.when(was_stored, F.col("sales_key")).alias("stored_sales_key")
     return describe_facts(warehouse.published()).select(*GRAIN, stored_key, *_FACT_DETAILS)
@@ -55,7 +57,7 @@ def warehouse_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all sales into the stored star, and return the facts added; ``late`` ones lay behind the watermark."""
     warehouse = _new_warehouse(spark)
-    is_added = F.col("sales_key") > highest_key(warehouse.adopt(data_dir), "fact_sales")
+    is_added = F.col("sales_key") > highest_key(warehouse.adopt(data_dir, check_columns=False), "fact_sales")
     run = try_load(warehouse, _staged(spark, data_dir), "full", export_folder=_export_folder(warehouse))
     late = (F.col("invoicedate") <= time_literal(run and run.watermark_start)).eqNullSafe(True)
     added = describe_facts(warehouse.published()).where(is_added)
@@ -65,7 +67,7 @@ def warehouse_full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_restart_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four incremental loads of the stored star, the first two of which are stopped on purpose."""
     warehouse = _new_warehouse(spark)
-    warehouse.adopt(data_dir)
+    warehouse.adopt(data_dir, check_columns=False)
     return rehearse_restart(warehouse, _staged(spark, data_dir), _export_folder(warehouse))
 
 
@@ -84,9 +86,30 @@ def export_star_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.drop("data_type")
 
 
+def _job(environment: Environment, data_dir: str) -> Job:
+    return Job(environment, Delivery(table_path(data_dir, "raw_lines")), table_path(data_dir, "country_codes"))
+
+
 def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the raw lines through every stage in a new environment, and return the report."""
-    environment = Environment(job_folder(spark, "stages"))
-    delivery = Delivery(table_path(data_dir, "raw_lines"))
-    run_stages(spark, Job(environment, delivery, table_path(data_dir, "country_codes")))
+    environment = Environment.select(job_folder(spark, "stages"), "dev")
+    run_stages(spark, _job(environment, data_dir))
     return saved_report(spark, environment.folder("report")).drop("run_id", "created_at")
+
+
+def run_configured_environments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run all stages in prod, the first two in test and ingestion in dev, and list what each location then holds.
+
+    All three read the same raw lines. A new configuration file names every location, with prod as its default.
+    """
+    folder = Folder(spark, job_folder(spark, "configuration"))
+    names = ("dev", "test", "prod")
+    locations = {name: {output: job_folder(spark, f"{name}-{output}") for output in OUTPUTS} for name in names}
+    folder.create_json("environments.json", {"default_environment": "prod", "environments": locations})
+
+    environments = []
+    for name, stages in ((None, ["all"]), ("test", ["ingestion", "staging"]), ("dev", ["ingestion"])):
+        environments.append(Environment.configured(spark, f"{folder.path}/environments.json", name))
+        for stage in stages:
+            run_stages(spark, _job(environments[-1], data_dir), stage)
+    return output_inventory(spark, environments)

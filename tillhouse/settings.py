@@ -1,33 +1,76 @@
 """Environments, which keep the outputs of development, test and production runs apart."""
 
+import json
 import logging
 import os
+from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import permutations
+from typing import Any
+
+from pyspark.sql import SparkSession
 
 from tillhouse.errors import SettingsError
+from tillhouse.sources.files import Folder
 
 ENVIRONMENT_VARIABLE = "TILLHOUSE_ENV"
 DEFAULT_ENVIRONMENT = "dev"
 LOG_LEVELS = {"dev": logging.INFO, "test": logging.DEBUG, "prod": logging.WARNING}
 
+# The outputs that a configuration must give a location.
+OUTPUTS = ("cleaned", "quarantine", "staging", "warehouse", "export", "report")
+# Lesser outputs, each with the one in whose location a configuration puts it.
+_KEPT_WITH = {
+    "landing": "cleaned",
+    "drill": "cleaned",
+    "exploration": "cleaned",
+    "audit": "warehouse",
+    "verification": "warehouse",
+    "dashboard": "report",
+}
+
 
 @dataclass(frozen=True)
 class Environment:
-    """Where each stage saves its outputs: in a folder of its own under ``root/name``."""
+    """Where each stage of the environment ``name`` saves its outputs, and reads those of the stage before."""
 
-    root: str
-    name: str = DEFAULT_ENVIRONMENT
+    name: str
+    locations: Mapping[str, str]
 
-    def __post_init__(self) -> None:
-        if self.name not in LOG_LEVELS:
-            raise SettingsError(f"Unknown environment {self.name!r}; choose from {', '.join(LOG_LEVELS)}")
-        if not self.root:
+    @classmethod
+    def select(cls, root: str, name: str | None = None) -> "Environment":
+        """Everything under ``root/name``. Without a name that is the one in ``TILLHOUSE_ENV``, else ``dev``."""
+        name = _known(name or os.environ.get(ENVIRONMENT_VARIABLE) or DEFAULT_ENVIRONMENT, LOG_LEVELS)
+        if not root:
             raise SettingsError("An environment needs a root folder")
+        folders = {output: output for output in (*OUTPUTS, *_KEPT_WITH)}
+        folders.update(cleaned="ingestion", quarantine="ingestion")
+        return cls(name, {output: f"{root.rstrip('/')}/{name}/{folder}" for output, folder in folders.items()})
 
     @classmethod
-    def select(cls, root: str, name: str | None = None) -> "Environment":
-        """The environment ``name``, else the one in ``TILLHOUSE_ENV``, else ``dev``."""
-        return cls(root, name or os.environ.get(ENVIRONMENT_VARIABLE) or DEFAULT_ENVIRONMENT)
+    def configured(cls, spark: SparkSession, path: str, name: str | None = None) -> "Environment":
+        """The locations that a JSON file lists under ``environments``, by environment and output.
+
+        Without a name, its ``default_environment`` is used. The locations may lie
+        in different stores, but none within another, not even one of another environment.
+        """
+        configuration = _read_configuration(spark, path)
+        environments = configuration["environments"]
+        name = _known(name or configuration.get("default_environment", DEFAULT_ENVIRONMENT), environments)
+        given = {
+            (environment, output): location
+            for environment, own in environments.items()
+            for output, location in own.items()
+            if output in OUTPUTS and isinstance(location, str) and location.strip()
+        }
+        if missing := [output for output in OUTPUTS if (name, output) not in given]:
+            raise SettingsError(f"{path} gives the environment {name!r} no location for: {', '.join(missing)}")
+        folders = {owner: Folder(spark, location).path.rstrip("/") for owner, location in given.items()}
+        for inner, outer in permutations(folders, 2):
+            if f"{folders[inner]}/".startswith(f"{folders[outer]}/"):
+                raise SettingsError(f"In {path}, the location {'.'.join(inner)} lies within {'.'.join(outer)}")
+        main = {output: folders[name, output] for output in OUTPUTS}
+        return cls(name, main | {output: f"{main[holder]}/{output}" for output, holder in _KEPT_WITH.items()})
 
     @property
     def log_level(self) -> int:
@@ -35,4 +78,25 @@ class Environment:
 
     def folder(self, output: str) -> str:
         """The folder for one kind of output, such as ``staging`` or ``warehouse``."""
-        return f"{self.root.rstrip('/')}/{self.name}/{output}"
+        return self.locations[output]
+
+
+def _known(name: str, available: Mapping[str, Any]) -> str:
+    known = [environment for environment in LOG_LEVELS if environment in available]
+    if name not in known:
+        raise SettingsError(f"Unknown environment {name!r}; choose from {', '.join(known)}")
+    return name
+
+
+def _read_configuration(spark: SparkSession, path: str) -> dict[str, Any]:
+    file = Folder(spark, path)
+    if not file.exists():
+        raise SettingsError(f"The configuration {path} does not exist")
+    try:
+        configuration = file.read_json("")
+    except json.JSONDecodeError as error:
+        raise SettingsError(f"The configuration {path} is not valid JSON: {error}") from error
+    match configuration:
+        case {"environments": dict(environments)} if all(isinstance(own, dict) for own in environments.values()):
+            return configuration
+    raise SettingsError(f"The configuration {path} must list the locations of each of its environments")
