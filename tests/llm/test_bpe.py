@@ -16,8 +16,8 @@ from tillhouse.llm.ragged import to_lists
 from tillhouse.llm.tokenizer import Encoder
 
 FRAGMENTS = [
-    *("a", "the", "ing", "'s", "'", "ll", "!", "1", "Σ", "İ", "é", "😀", "中", "́", "̣", "ᄀ", "ᅡ"),
-    *(" ", "\n", "\t", "\r", "\xa0", "\x85", " ", "　", "\x1c", "\x00", "<|endoftext|>", "<|startoftext|>"),
+    *("a", "the", "ing", "'s", "'", "ll", "!", "1", "Σ", "İ", "é", "😀", "中", "\u0301", "\u0323", "\u1100", "\u1161"),
+    *(" ", "\n", "\t", "\r", "\xa0", "\x85", "\u2003", "\u3000", "\x1c", "\x00", "<|endoftext|>", "<|startoftext|>"),
 ]
 RUNS = st.builds(str.__mul__, st.sampled_from(FRAGMENTS), st.sampled_from([1, 1, 1, 1, 2, 3, 70, 301]))
 TEXTS = st.lists(RUNS, max_size=30).map("".join)

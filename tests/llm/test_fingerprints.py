@@ -33,9 +33,9 @@ def test_merging_gives_the_sketch_of_both_texts(spark):
 
 def test_exactly_the_hashes_below_the_threshold_are_kept_and_survive_as_text(spark):
     text = F.col("text")
-    as_text = fingerprints.to_fingerprint(scaled_sketch(text))
+    read_back = fingerprints.from_fingerprint(fingerprints.to_fingerprint(scaled_sketch(text)))
     sketches = (scaled_sketch(text, scale=1), scaled_sketch(text), rescaled(scaled_sketch(text, scale=2), 8))
-    every, *eighths = documents(spark, [(1, prose(1, 900))]).select(*sketches, fingerprints.from_fingerprint(as_text)).first()
+    every, *eighths = documents(spark, [(1, prose(1, 900))]).select(*sketches, read_back).first()
     assert len(every) == 896
     assert eighths == [[value for value in every if value < 2**60]] * 3
 

@@ -42,13 +42,15 @@ def stepwise_log_likelihood(weights: gru.Weights, symbols: np.ndarray) -> float:
         group, member = divmod(symbol, gru.CLASS_SIZE)
         of_classes = weights["classes"] @ state + weights["class_bias"][:, 0]
         of_members = weights["members"][group] @ state + weights["member_bias"][group, :, 0]
-        total += of_classes[group] - np.logaddexp.reduce(of_classes) + of_members[member] - np.logaddexp.reduce(of_members)
+        total += of_classes[group] - np.logaddexp.reduce(of_classes)
+        total += of_members[member] - np.logaddexp.reduce(of_members)
     return total
 
 
 def test_state_is_carried_across_windows_to_the_end_of_each_document(weights):
     random = np.random.default_rng(1)
-    texts = [np.append(random.integers(1, gru.SYMBOLS, size), gru.END) for size in [0, 4500, *random.integers(0, 40, 300)]]
+    sizes = [0, 4500, *random.integers(0, 40, 300)]
+    texts = [np.append(random.integers(1, gru.SYMBOLS, size), gru.END) for size in sizes]
     found = gru.log_likelihoods(weights, np.concatenate(texts), offsets_of([len(text) for text in texts]))
     assert found == pytest.approx([stepwise_log_likelihood(weights, text) for text in texts], rel=1e-9)
 
@@ -59,7 +61,8 @@ def test_gradients_equal_finite_differences(weights):
     gradients, _ = gru.window_gradients(weights, inputs, targets, np.zeros((5, 2)))
     for name, values in weights.items():
         nudge = 1e-6 * np.random.default_rng(2).normal(size=values.shape)
-        up, down = (gru.log_likelihoods({**weights, name: values + way}, symbols, offsets).sum() for way in (nudge, -nudge))
+        nudged = ({**weights, name: values + way} for way in (nudge, -nudge))
+        up, down = (gru.log_likelihoods(own, symbols, offsets).sum() for own in nudged)
         assert (gradients[name] * nudge).sum() == pytest.approx((down - up) / 2, rel=1e-5), name
 
 

@@ -27,7 +27,8 @@ def mix(spark):
 def test_sources_reach_their_reshared_targets(mix):
     usage = mix.usage()
     assert not runs_python(usage)
-    totals = usage.groupBy("source", "source_size", "target").agg(F.sum("taken"), F.min("taken"), F.max("taken")).collect()
+    by_source = usage.groupBy("source", "source_size", "target")
+    totals = by_source.agg(F.sum("taken"), F.min("taken"), F.max("taken")).collect()
     assert len(totals) == len(SIZES)
     for source, size, target, taken, least, most in totals:
         assert (size, target) == (SIZES[source], pytest.approx(TARGETS[source]))

@@ -18,7 +18,8 @@ def shingles(text: str | None, size: int) -> set:
 
 def brute_force(rows: list[tuple], size: int) -> list[tuple]:
     sets = {doc_id: shingles(text, size) for doc_id, text in rows}
-    links = [(a, b) for a, b in combinations(sets, 2) if 0 < 80 * len(sets[a] | sets[b]) <= 100 * len(sets[a] & sets[b])]
+    pairs = combinations(sets, 2)
+    links = [(a, b) for a, b in pairs if 0 < 80 * len(sets[a] | sets[b]) <= 100 * len(sets[a] & sets[b])]
     least = components(sets, links)
     return sorted((doc_id, len(own), least[doc_id], least[doc_id] == doc_id) for doc_id, own in sets.items())
 

@@ -20,7 +20,8 @@ def data_dir(sample_data):
 
 @pytest.fixture(scope="module")
 def texts(data_dir) -> list[tuple[int, str]]:
-    return sorted((row["doc_id"], row["text"] or "") for row in pq.read_table(data_dir / "documents.parquet").to_pylist())
+    rows = pq.read_table(data_dir / "documents.parquet").to_pylist()
+    return sorted((row["doc_id"], row["text"] or "") for row in rows)
 
 
 @pytest.mark.parametrize("name", ["near_duplicate_groups", "deduplicated_lines", "embedding_duplicate_groups"])

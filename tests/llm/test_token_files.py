@@ -89,6 +89,7 @@ def test_scanned_counts_of_odd_documents_equal_the_library(spark, tmp_path):
     rows = [(None, "x"), (1, None), (2, ""), (3, "no <|endoftext|> here"), (4, "a b"), (4, "a b"), (5, prose(1, 9000))]
     docs = with_clashing_columns(documents(spark, rows))
     write_token_store(docs, store, path, END_OF_TEXT, by_doc_id=False, specials_as_text=True)
-    counts = count_tokens(spark, store, END_OF_TEXT, block_tokens=1000).join(stored_doc_ids(spark, store), ["path", "doc_no"])
+    scanned = count_tokens(spark, store, END_OF_TEXT, block_tokens=1000)
+    counts = scanned.join(stored_doc_ids(spark, store), ["path", "doc_no"])
     expected = [(doc_id, len(tokenizer.encode(text or "", add_special_tokens=False))) for doc_id, text in rows]
     assert rows_of(counts, "doc_id", "n_tokens") == expected

@@ -28,7 +28,8 @@ def test_held_out_documents_are_told_apart(spark, model):
 
 
 def test_unseen_misspellings_share_the_vectors_of_their_words(spark, model):
-    rows = [(n, f"{prose(900 + n, 40)} {word}") for n, word in enumerate(["numbskul", "BLOCKHEEAD!", "d1mwitted", "table"])]
+    unseen = ["numbskul", "BLOCKHEEAD!", "d1mwitted", "table"]
+    rows = [(n, f"{prose(900 + n, 40)} {word}") for n, word in enumerate(unseen)]
     assert rows_of(drop_toxic(documents(spark, rows), model), "doc_id") == [(3,)]
 
 

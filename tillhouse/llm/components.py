@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.grouping import join_totals, salted, salts_used
-from tillhouse.session import job_folder
+from tillhouse.session import scratch_folder
 from tillhouse.sources.tables import save_measured, set_aside
 
 
@@ -25,7 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         both_ways = salted(edges.selectExpr("stack(2, node, other, other, node) as (node, other)"), "other")
         neighbourhoods, found = save_measured(
             _neighbourhoods(both_ways),
-            job_folder(links.sparkSession, "neighbourhoods"),
+            scratch_folder(links.sparkSession, "neighbourhoods"),
             F.expr("count_if(smallest < node and degree > 1) as unsettled"),
         )
         if not found["unsettled"]:

@@ -1,11 +1,11 @@
 """Group totals and running totals that never bring a whole group, or a whole table, into one task."""
 
-import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillhouse.operators.frames import array_literal
 from tillhouse.sources.tables import set_aside
 
 _SALTS = 64
@@ -44,24 +44,20 @@ def sum_before(amount: Column | str, window: WindowSpec) -> Column:
 
 def range_starts(rows: DataFrame, value: Column, count: int) -> list[int]:
     """Up to ``count`` ascending values that occur and cut the rows into even ranges; the first is the least."""
-    shares = _array_literal([part / count for part in range(count)], "double")
+    shares = array_literal([part / count for part in range(count)], "double")
     least, cuts = rows.agg(F.min(value), F.percentile_approx(value, shares, max(1000, 10 * count))).first()
     return [] if least is None else sorted({least, *cuts[1:]})
 
 
 def range_number(value: Column, starts: Sequence[int]) -> Column:
     """The number of the last of the ``starts`` that is not above ``value``, by binary search; 0 for a null."""
-    bounds = _array_literal(starts, "long")
-    strides = _array_literal([1 << power for power in reversed(range(len(starts).bit_length()))], "int")
+    bounds = array_literal(starts, "long")
+    strides = array_literal([1 << power for power in reversed(range(len(starts).bit_length()))], "int")
     return F.aggregate(
         strides, F.lit(0), lambda at, stride: F.when(F.get(bounds, at + stride) <= value, at + stride).otherwise(at)
     )
 
 
-def _array_literal(values: Sequence[float], element_type: str) -> Column:
-    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
-
-
 def with_offsets(rows: DataFrame, order: Sequence[Column], amounts: Mapping[str, Column]) -> DataFrame:
     """Add, under each name of ``amounts``, the sum of that amount over all rows earlier in ``order``.
 

@@ -88,5 +88,5 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_documents(spark, data_dir), in_fold(1, 5)
     model = fit_language_model(docs.where(~held_out))
     train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
-    scores = score_documents(spread(docs), model)
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    scores = score_documents(spread(docs), model).withColumn("held_out", held_out)
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")

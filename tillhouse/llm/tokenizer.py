@@ -19,7 +19,7 @@ _LONGEST_REMEMBERED = 40
 _WORDS_PER_CALL = 256
 # The second last byte of every white space character that takes several bytes in UTF-8.
 _WIDE_SPACE_BYTES = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
-_PROBE = "It's  a\n\n test,\nreally: 12 34 !? Été  x 'll ́y of the \n"
+_PROBE = "It's  a\n\n test,\nreally: 12 34 !? Été\u00a0 x 'll \u0301y of the \n"
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
