@@ -14,7 +14,7 @@ from tillhouse.llm.queries import WORD_VOCABULARY, read_documents, standard_mix,
 from tillhouse.llm.tokenizer import vocabulary_path
 from tillhouse.llm.toxicity import drop_toxic
 from tillhouse.llm.words import WORD
-from tillhouse.session import job_folder
+from tillhouse.session import job_folder, scratch_space
 from tillhouse.sources.tables import save
 
 
@@ -36,7 +36,8 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """
     untouched = F.size("removed_lines") == 0
     cut = remove_repeated_lines(docs).where(untouched | F.col("text").rlike(WORD))
-    return cut.withColumn("n_chars", F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))).drop("removed_lines")
+    n_chars = F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))
+    return cut.withColumn("n_chars", n_chars).drop("removed_lines")
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,9 +77,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's documents through all stages, each saved as Parquet in the cluster's shared folder."""
-    docs, folder = read_documents(spark, sf_dir), job_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Take the folder's documents through all stages, and return the result of the last.
+
+    Each stage is saved as Parquet under its name: in ``output``, or else in a new shared folder.
+    """
+    docs, folder = read_documents(spark, sf_dir), output or job_folder(spark, "corpus")
     for name, stage in STAGES:
-        docs = save(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        with scratch_space(spark):
+            docs = save(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
