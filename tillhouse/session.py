@@ -2,6 +2,7 @@
 
 import io
 import tempfile
+import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
@@ -30,6 +31,7 @@ SESSION_SETTINGS = {
 }
 # A property of the thread, which the threads of ``concurrently`` inherit.
 _SCRATCH_PROPERTY = "tillhouse.scratch"
+_SHIPPING = threading.Lock()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -98,15 +100,16 @@ def ship_package(spark: SparkSession) -> None:
     """Let Python tasks import this package even if only the submitting machine has it installed."""
     context, package = spark.sparkContext, Path(__file__).parent
     archive = f"{package.name}.zip"
-    if not package.is_dir() or any(path.endswith(f"/{archive}") for path in context.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as modules:
-        for module in sorted(package.rglob("*.py")):
-            modules.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    folder = Folder(spark, job_folder(spark, "package"))
-    folder.create(archive, content.getvalue())
-    context.addPyFile(f"{folder.path}/{archive}")
+    with _SHIPPING:
+        if not package.is_dir() or any(path.endswith(f"/{archive}") for path in context.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as modules:
+            for module in sorted(package.rglob("*.py")):
+                modules.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        folder = Folder(spark, job_folder(spark, "package"))
+        folder.create(archive, content.getvalue())
+        context.addPyFile(f"{folder.path}/{archive}")
 
 
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
