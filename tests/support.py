@@ -108,9 +108,8 @@ def rows_of(result: DataFrame, *names: str) -> list[tuple]:
 def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
     """DuckDB's answer over the tables of a data folder."""
     with duckdb.connect() as database:
-        for name in STORED_TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return pa.table(database.sql(sql))
 
 
