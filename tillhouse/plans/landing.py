@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import MissingColumnsError
 from tillhouse.operators import workbooks
-from tillhouse.operators.columns import conform_delivery
+from tillhouse.operators.columns import conform_delivery, normalize_headers, require_columns
 from tillhouse.operators.extracts import check_headers, parse_extracts
 from tillhouse.operators.frames import spread
+from tillhouse.schemas import REQUIRED_COLUMNS
 from tillhouse.session import concurrently
 from tillhouse.sources.deliveries import MALFORMED, TABLE_FORMATS, Delivery, read_extracts, read_lines
 from tillhouse.sources.tables import save, save_measured, set_aside
@@ -92,6 +93,7 @@ def land_workbooks(files: DataFrame, folder: str) -> Landed:
 
 def _well_formed(lines: DataFrame, folder: str) -> DataFrame:
     """Set the CSV lines aside as ``malformed`` whose values may be in the wrong columns, and return the others."""
+    require_columns(normalize_headers(lines).columns, REQUIRED_COLUMNS, "The delivery")
     parsed, path = set_aside(lines, "csv"), f"{folder}/malformed"
     _, totals = save_measured(parsed.select(F.col(MALFORMED).alias("line")).dropna(), path)
     if totals["row_count"]:

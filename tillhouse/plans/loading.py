@@ -57,7 +57,8 @@ def load(
         raise SettingsError(f"The warehouse at {warehouse.folder} is loaded by a stream; batch loads need their own")
     with warehouse.run_log().run(run_id or str(uuid.uuid4()), mode) as run:
         is_taken = in_scope(mode, run.watermark_start)
-        taken, further_days = lines.where(is_taken), sale_days(lines.where(~is_taken)) if days is None else days
+        taken = lines.where(is_taken)
+        further_days = sale_days(lines.where(~is_taken)) if days is None else days
         with warehouse.store.draft() as draft, scratch_space(warehouse.spark):
             require_stored_columns(draft)
             before_step("dimensions")

@@ -44,10 +44,12 @@ def export_csv(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str
 
 def _catch_up(snapshot: Snapshot, name: str, path: str) -> None:
     # The journal lists the Parquet paths that the export holds. Overwriting the export clears it.
-    journal = Journal(Folder(snapshot.store.spark, f"{path}/_exported"))
+    # Each layout has its own, so an export in the other layout is replaced whole.
+    monthly = name in snapshot.store.monthly
+    write, entries = (_write_by_month, "_exported_months") if monthly else (_write, "_exported")
+    journal = Journal(Folder(snapshot.store.spark, f"{path}/{entries}"))
     number = journal.last_number()
     exported, wanted = set(journal.read(number) if number else ()), set(snapshot.paths[name])
-    write = _write_by_month if name in snapshot.store.monthly else _write
     outdated = {month_in_path(replaced) for replaced in exported - wanted}
     if not exported or None in outdated:
         write(snapshot[name], path)

@@ -60,7 +60,7 @@ def _part_records(xml: io.IOBase) -> Iterator[dict]:
     for _, element in iterparse(xml):
         tag, get = element.tag.rpartition("}")[2], element.get
         match tag:
-            case "row" if len(element) or not (element.text or "").strip():
+            case "row":
                 line_no = int(get("r", line_no + 1))
                 yield from _cells(element, line_no)
             case "si":
