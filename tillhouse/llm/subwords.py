@@ -5,16 +5,16 @@ character n-grams of Bojanowski et al., "Enriching Word Vectors with Subword Inf
 A misspelling that was never seen still shares most of its n-grams, and so their vectors, with the word.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 
 from tillhouse.llm.optimizer import Adam
-from tillhouse.llm.ragged import GOLDEN, offsets_of, owners, ranges
+from tillhouse.llm.ragged import GOLDEN, list_sums, offsets_of, owners, ranges
 from tillhouse.llm.words import Words
 
-_SHORTEST_GRAM, _LONGEST_GRAM = 3, 6
+_GRAM_SIZES = range(3, 7)
 _PUNCTUATION = b'.,;:?"()[]{}<>'
 _SPACE = 0x20
 _BUCKET_BITS = 19
@@ -27,12 +27,11 @@ class SubwordBags:
     """A batch of texts as two sparse tables: the share of each word in each text, and the subwords of each word."""
 
     n_texts: int
-    n_words: int
     texts: np.ndarray
     words: np.ndarray
     shares: np.ndarray
-    gram_words: np.ndarray
-    gram_buckets: np.ndarray
+    buckets: np.ndarray
+    bucket_offsets: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> "SubwordBags":
@@ -42,44 +41,53 @@ class SubwordBags:
         codes, hashes = distinct.indices.to_numpy(), distinct.dictionary.to_numpy()
         example = np.empty(len(hashes), np.int64)
         example[codes] = np.arange(len(codes))
-        gram_words, grams = _character_grams(split.data, split.starts[example], split.lengths[example])
-        gram_words = np.concatenate([gram_words, np.arange(len(hashes), dtype=np.int32)])
-        buckets = (np.concatenate([grams, hashes]) >> (64 - _BUCKET_BITS)).astype(np.int32)
+        buckets, offsets = _subword_buckets(split.data, split.starts[example], split.lengths[example], hashes)
 
-        lengths = np.diff(split.offsets)
-        pairs, counts = np.unique(owners(lengths) << 32 | codes, return_counts=True)
+        pairs, counts = np.unique(owners(np.diff(split.offsets)) << 32 | codes, return_counts=True)
         in_text, words = (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
-        sizes = np.bincount(in_text, counts * np.bincount(gram_words)[words])
-        shares = (counts / sizes[in_text]).astype(np.float32)
-        return cls(len(texts), len(hashes), in_text, words, shares, gram_words, buckets)
+        sizes = np.bincount(in_text, counts * np.diff(offsets)[words])
+        return cls(len(texts), in_text, words, (counts / sizes[in_text]).astype(np.float32), buckets, offsets)
+
+    def within(self, wanted: np.ndarray) -> "SubwordBags":
+        """Without the buckets that are not ``wanted``. The means stay the same as long as their values are 0."""
+        kept = np.flatnonzero(wanted[self.buckets])
+        offsets = np.searchsorted(kept, self.bucket_offsets)
+        used = np.diff(offsets)[self.words] > 0
+        pairs = {"texts": self.texts[used], "words": self.words[used], "shares": self.shares[used]}
+        return replace(self, **pairs, buckets=self.buckets[kept], bucket_offsets=offsets)
 
     def means(self, values: np.ndarray) -> np.ndarray:
         """For each text, the mean of its subwords' ``values``; 0 if it has none."""
-        of_words = np.bincount(self.gram_words, values.take(self.gram_buckets), self.n_words)
-        return np.bincount(self.texts, of_words.take(self.words) * self.shares, self.n_texts)
+        of_words = list_sums(values[self.buckets], self.bucket_offsets)
+        return np.bincount(self.texts, of_words[self.words] * self.shares, self.n_texts)
 
     def by_bucket(self, amounts: np.ndarray) -> np.ndarray:
         """Add one amount for each word of each text to all the buckets of that word."""
-        of_words = np.bincount(self.words, amounts, self.n_words)
-        return np.bincount(self.gram_buckets, of_words.take(self.gram_words), _BUCKETS)
+        sizes = np.diff(self.bucket_offsets)
+        return np.bincount(self.buckets, np.repeat(np.bincount(self.words, amounts, len(sizes)), sizes), _BUCKETS)
 
 
-def _character_grams(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The word number and hash of every n-gram of these words, each between two spaces."""
+def _subword_buckets(
+    data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, hashes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of each word and their offsets: those of its n-grams between two spaces, then its own."""
     framed_offsets = offsets_of(lengths + 2)
     framed = np.full(framed_offsets[-1], _SPACE, np.uint8)
     framed[ranges(framed_offsets[:-1] + 1, lengths)] = data[ranges(starts, lengths)]
     letters = np.frombuffer(framed.tobytes().decode(errors="replace").encode("utf-32-le"), "<u4")
-    word = (np.cumsum(letters == _SPACE, dtype=np.int32) - 1) // 2
-
-    found_words, found_hashes, rolling = [], [], letters * GOLDEN
-    for size in range(2, _LONGEST_GRAM + 1):
+    opening, closing = np.flatnonzero(letters == _SPACE).reshape(-1, 2).T
+    widths = closing - opening + 1
+    room = np.repeat(closing + 1, widths) - np.arange(len(letters))
+
+    by_start = np.full((len(letters), len(_GRAM_SIZES)), -1, np.int32)
+    by_start[closing, 0] = hashes >> (64 - _BUCKET_BITS)
+    rolling = letters * GOLDEN
+    for size in range(2, _GRAM_SIZES.stop):
         rolling = ((rolling ^ (rolling >> 29))[:-1] + letters[size - 1 :]) * GOLDEN
-        if size >= _SHORTEST_GRAM:
-            within = np.flatnonzero(word[: len(rolling)] == word[size - 1 :])
-            found_words.append(word[within])
-            found_hashes.append(rolling[within])
-    return np.concatenate(found_words), np.concatenate(found_hashes)
+        if size in _GRAM_SIZES:
+            grams = (rolling >> (64 - _BUCKET_BITS)).astype(np.int32)
+            np.copyto(by_start[: len(grams), size - _GRAM_SIZES.start], grams, where=room[: len(grams)] >= size)
+    return by_start[by_start >= 0], offsets_of(1 + sum(np.maximum(widths - size + 1, 0) for size in _GRAM_SIZES))
 
 
 @dataclass(frozen=True)
@@ -120,7 +128,7 @@ def fit_classifier(
 
     cuts = np.cumsum([bags.n_texts for bags in batches])[:-1]
     trust = _evidence(batches, np.split(labels, cuts))
-    moving = np.flatnonzero(trust)
+    moving, batches = np.flatnonzero(trust), [bags.within(trust > 0) for bags in batches]
     trained = {"embeddings": model.embeddings[moving], "output": model.output, "bias": model.bias}
     optimizer = Adam(trained, {**_RATES, "embeddings": _RATES["embeddings"] * trust[moving, None]}, memory=0.9)
     for _ in range(epochs):

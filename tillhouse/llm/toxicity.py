@@ -42,7 +42,7 @@ def fit_toxicity(
     marks = sample["toxic"].to_numpy()
     totals = dict(known.groupBy("toxic").count().collect())
     stands_for = [totals.get(label, 0) / max(np.count_nonzero(marks == label), 1) for label in (0, 1)]
-    bags = [SubwordBags.of(chunk["text"]) for chunk in chunks(sample.combine_chunks().to_batches(), size=5_000_000)]
+    bags = [SubwordBags.of(chunk["text"]) for chunk in chunks(sample.combine_chunks().to_batches())]
     return fit_classifier(bags, marks, np.take(stands_for, marks), dimensions, epochs)
 
 
