@@ -7,6 +7,7 @@ from tillhouse.errors import SettingsError
 from tillhouse.llm.documents import attach, row_key, texts_of
 from tillhouse.llm.expressions import computed_once, positions
 from tillhouse.llm.grouping import repeats
+from tillhouse.sources.tables import set_aside
 
 _PADDING = " \t\x0b\x0c\r"
 
@@ -27,7 +28,7 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
     if window_lines < 1:
         raise SettingsError("A window needs at least one line")
     windows = texts_of(docs).select(row_key("text"), F.inline(_windows(F.col("text"), window_lines)))
-    placed = windows.select("hash", "check", F.struct("row_key.*", "start", "end").alias("place"))
+    placed = set_aside(windows.select("hash", "check", F.struct("row_key.*", "start", "end").alias("place")), "windows")
     later = repeats(placed, ["hash", "check"], "place").where("place <> first").select("place.*")
     covered = later.selectExpr("struct(doc_id, content) as row_key", "explode(sequence(start, end)) as line")
     removals = covered.groupBy("row_key").agg(F.sort_array(F.collect_set("line")).alias("removed_lines"))
