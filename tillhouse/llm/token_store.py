@@ -9,7 +9,7 @@ A store is a folder of shards. All numbers are little-endian, and no file has a
 - ``index``: a Parquet table of the shards, written last. ``base`` counts the ids of all earlier shards.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -75,39 +75,33 @@ def read_token_store(spark: SparkSession, path: str, packed: bool = False) -> Da
 
     ``ids`` is an array or, if ``packed``, the bytes of little-endian unsigned 32-bit numbers.
     """
-    folder = Folder(spark, path).path
 
-    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-        for shard in _rows(batches):
-            stem = _stem(folder, shard["shard"])
-            doc_ids = _doc_ids(stem, shard["n_docs"])
-            offsets = read_numbers(f"{stem}.offsets", "<u8", 0, shard["n_docs"] + 1).view(np.int64)
-            firsts = np.unique(offsets[:-1] // CHUNK_SIZE, return_index=True)[1].tolist()
-            for first, end in zip(firsts, [*firsts[1:], shard["n_docs"]]):
-                start, bounds = int(offsets[first]), offsets[first : end + 1] - offsets[first]
-                ids = read_numbers(f"{stem}.tokens", shard["id_type"], start, int(bounds[-1])).astype("<i4")
-                yield {
-                    "doc_id": doc_ids[first:end],
-                    "start": shard["base"] + offsets[first:end],
-                    "n_tokens": np.diff(bounds),
-                    "ids": to_binaries(ids, bounds) if packed else to_lists(ids, bounds),
-                }
+    def read(stem: str, shard: dict) -> Iterator[Columns]:
+        doc_ids = _doc_ids(stem, shard["n_docs"])
+        offsets = read_numbers(f"{stem}.offsets", "<u8", 0, shard["n_docs"] + 1).view(np.int64)
+        firsts = np.unique(offsets[:-1] // CHUNK_SIZE, return_index=True)[1].tolist()
+        for first, end in zip(firsts, [*firsts[1:], shard["n_docs"]]):
+            start, bounds = int(offsets[first]), offsets[first : end + 1] - offsets[first]
+            ids = read_numbers(f"{stem}.tokens", shard["id_type"], start, int(bounds[-1])).astype("<i4")
+            yield {
+                "doc_id": doc_ids[first:end],
+                "start": shard["base"] + offsets[first:end],
+                "n_tokens": np.diff(bounds),
+                "ids": to_binaries(ids, bounds) if packed else to_lists(ids, bounds),
+            }
 
     schema = f"doc_id long, start long, n_tokens long, ids {'binary' if packed else 'array<int>'}"
-    return map_partitions(_index(spark, folder), read, schema)
+    return _read_shards(spark, path, read, schema)
 
 
 def stored_doc_ids(spark: SparkSession, path: str) -> DataFrame:
     """Which ``doc_id`` is number ``doc_no``, from 0, in the token file at ``path``. Reads no ids and no offsets."""
-    folder = Folder(spark, path).path
 
-    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-        for shard in _rows(batches):
-            stem, count = _stem(folder, shard["shard"]), shard["n_docs"]
-            paths = pa.repeat(f"{stem}.tokens", count)
-            yield {"path": paths, "doc_no": np.arange(count), "doc_id": _doc_ids(stem, count)}
+    def read(stem: str, shard: dict) -> Iterator[Columns]:
+        count = shard["n_docs"]
+        yield {"path": pa.repeat(f"{stem}.tokens", count), "doc_no": np.arange(count), "doc_id": _doc_ids(stem, count)}
 
-    return map_partitions(_index(spark, folder), read, "path string, doc_no long, doc_id long")
+    return _read_shards(spark, path, read, "path string, doc_no long, doc_id long")
 
 
 def _in_id_order(texts: DataFrame) -> DataFrame:
@@ -136,13 +130,19 @@ def _stem(folder: str, shard: int) -> str:
     return f"{folder}/shard-{shard:07d}"
 
 
-def _index(spark: SparkSession, folder: str) -> DataFrame:
+def _read_shards(
+    spark: SparkSession, path: str, read: Callable[[str, dict], Iterable[Columns]], schema: str
+) -> DataFrame:
+    """What ``read`` yields for the file stem and the index row of each shard."""
+    folder = Folder(spark, path).path
     index = read_saved(spark, f"{folder}/index", StructType.fromDDL(f"{_SHARD}, base long"), "The token store")
-    return index.repartitionById(shuffle_partitions(spark), "shard")
 
+    def each_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        for shard in (row for batch in batches for row in batch.to_pylist()):
+            yield from read(_stem(folder, shard["shard"]), shard)
 
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    return (row for batch in batches for row in batch.to_pylist())
+    # Spark takes the result to be as small as the index, and would broadcast it in a join.
+    return map_partitions(index.repartitionById(shuffle_partitions(spark), "shard"), each_shard, schema).hint("merge")
 
 
 def _doc_ids(stem: str, count: int) -> pa.Array:
