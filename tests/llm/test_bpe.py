@@ -82,6 +82,13 @@ def test_odd_rows_equal_the_library(spark, loaded):
     assert encode_documents(documents(spark, []), path).collect() == []
 
 
+def test_bytes_that_are_no_utf8_are_replaced(spark):
+    # Corrupted on purpose.
+    docs = spark.sql("select 1 as doc_id, string(x'61ff62') as text")
+    encoded = encode_documents(docs, vocabulary(BYTE_VOCABULARY)[0], decode=True)
+    assert rows_of(encoded, "decoded") == [("a\ufffdb",)]
+
+
 def test_byte_level_round_trip_and_odd_ids(spark):
     path, _ = vocabulary(BYTE_VOCABULARY)
     rows = [(1, "".join(FRAGMENTS) * 20), (2, "")]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import SettingsError
 from tillhouse.llm.batches import Columns, chunks, map_groups, map_partitions, map_texts
-from tillhouse.llm.documents import texts_of
+from tillhouse.llm.documents import encodable_texts
 from tillhouse.llm.ragged import from_lists, owners, ranges, to_lists
 from tillhouse.llm.tokenizer import encoder_for, share_vocabulary
 
@@ -57,7 +57,7 @@ def encode_documents(docs: DataFrame, vocabulary: str, leaf_size: int = 32_768,
         carried = {name: leaves[name][:1] for name in ("doc_id", "count")}
         return {**carried, **finish(to_lists(whole, np.array([0, len(whole)])))}
 
-    texts = texts_of(docs).fillna({"text": ""})
+    texts = encodable_texts(docs)
     is_long = F.octet_length("text") > leaf_size
     short = map_texts(texts.where(~is_long), lambda chunk: finish(encode(chunk)), added)
 

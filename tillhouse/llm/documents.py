@@ -19,6 +19,11 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
+def encodable_texts(docs: DataFrame) -> DataFrame:
+    """Like ``texts_of``, for a tokenizer: a null is empty, and bytes that are no UTF-8 become U+FFFD."""
+    return texts_of(docs).withColumn("text", F.make_valid_utf8(F.coalesce("text", F.lit(""))))
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of the decimal ``doc_id`` leaves the remainder ``fold``. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.errors import SettingsError
 from tillhouse.llm.batches import CHUNK_SIZE, Columns, chunks, map_partitions
-from tillhouse.llm.documents import texts_of
+from tillhouse.llm.documents import encodable_texts
 from tillhouse.llm.flat_files import new_file, read_numbers
 from tillhouse.llm.grouping import range_number, range_starts, sum_before
 from tillhouse.llm.ragged import to_binaries, to_lists
@@ -63,8 +63,8 @@ def write_token_store(
             encoder = encoder_for(shared.value, specials_as_text)
             yield _write_shard(chain([first], parts), folder, TaskContext.get().partitionId(), encoder, end_id)
 
-    texts = _in_id_order(texts_of(docs)) if by_doc_id else texts_of(docs)
-    shards = map_partitions(texts, write, _SHARD)
+    texts = encodable_texts(docs)
+    shards = map_partitions(_in_id_order(texts) if by_doc_id else texts, write, _SHARD)
     # This shuffle keeps the writing parallel; only the one row per shard meets in the window's task.
     index = shards.repartition(1).withColumn("base", sum_before("n_tokens", Window.orderBy("shard")))
     return save(index, f"{folder}/index")
