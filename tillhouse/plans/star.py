@@ -70,8 +70,9 @@ class Products:
         held = draft.read(table, files)
         draft.leave_out(table, files)
         codes = splittable(self.rows.select("stockcode").distinct(), ["stockcode"])
-        _, kept = draft.append(table, held.join(codes, "stockcode", "left_anti").select(*held.columns))
-        return held.count() - kept["row_count"]
+        others = held.join(codes, "stockcode", "left_anti").select(*held.columns)
+        before, (_, kept) = concurrently(draft.store.spark, held.count, partial(draft.append, table, others))
+        return before - kept["row_count"]
 
 
 @dataclass(frozen=True)
@@ -143,10 +144,13 @@ def load_products(
     Stored versions that ``versions`` lacks stay, unless ``keep_leftovers`` is false.
     """
     stored = only.rows_in(draft["dim_product"]) if only else draft["dim_product"]
-    merged = merge_versions(stored, versions, highest_key(draft, "dim_product"))
+    merged, removed = concurrently(
+        draft.store.spark,
+        partial(merge_versions, stored, versions, highest_key(draft, "dim_product")),
+        lambda: only.remove_from(draft, "dim_product") if only else 0,
+    )
     if not keep_leftovers:
         merged = merged.where("action != 'untouched'")
-    removed = only.remove_from(draft, "dim_product") if only else 0
     measures = (F.count("changed_from").alias("changes"), F.min("changed_from").alias("first_change"))
     (written, measured), outline = concurrently(
         draft.store.spark,

@@ -25,6 +25,8 @@ SESSION_SETTINGS = {
     # One load compiles more than the default 100 classes, so a stream would compile them again for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
+    # A table filed by month soon has more than the default 32 folders, above which each read starts a listing job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Capturing the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
