@@ -29,14 +29,18 @@ class Folder:
         matches = self._files.globStatus(self._at(pattern))
         return matches[-1].getPath().getName() if matches else None
 
-    def read_json(self, name: str) -> Any:
-        """The value in a JSON file."""
+    def read(self, name: str) -> bytes:
+        """The content of a file."""
         stream = self._files.open(self._at(name))
         try:
-            return json.loads(stream.readAllBytes())
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_json(self, name: str) -> Any:
+        """The value in a JSON file."""
+        return json.loads(self.read(name))
+
     def create_json(self, name: str, value: Any) -> bool:
         """Like ``create``, for a value written as JSON."""
         return self.create(name, json.dumps(value, default=str).encode())
