@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import raw_frame, raw_line, rows_of, sale, sales_frame, session_settings
-from tillhouse.operators import cleaning, dimensions, facts, history, reporting, validity
+from tillhouse.operators import cleaning, dimensions, facts, history, integrity, reporting, validity
 from tillhouse.operators.watermarks import in_scope
 from tillhouse.plans import star as star_plan
 from tillhouse.plans.exploration import write_datasets
@@ -130,6 +130,16 @@ def test_the_facts_of_a_hot_version_are_joined_in_many_tasks(skewed):
     assert busiest_share(facts.key_changes(repointed, versions)) < 0.12
 
 
+@pytest.mark.parametrize("summarize", [integrity.fact_checks, reporting.product_sales])
+def test_summaries_split_the_join_of_a_hot_version(skewed, summarize):
+    lines, versions = skewed
+    hot_key = "if(stockcode = 'hot', 1, pmod(xxhash64(invoiceno), 4000)) as product_key"
+    ones = (f"1 as {name}" for name in ("date_key", "customer_key", "country_key", "invoice_key", "quantity"))
+    summary = summarize(lines.selectExpr("invoiceno", "invoicedate", hot_key, "1.50 as line_amount", *ones), versions)
+    summary.collect()
+    assert "Join(skew=true) [product_key#" in summary._jdf.queryExecution().executedPlan().toString()
+
+
 def test_the_anonymous_customer_is_left_out_before_any_shuffle(spark, data_dir):
     stored, customers = (read_table(spark, data_dir, name) for name in ("fact_sales", "dim_customer"))
     plan = reporting.customer_analysis(stored, customers)._jdf.queryExecution().optimizedPlan().toString()
