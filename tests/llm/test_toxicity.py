@@ -33,6 +33,12 @@ def test_unseen_misspellings_share_the_vectors_of_their_words(spark, model):
     assert rows_of(drop_toxic(documents(spark, rows), model), "doc_id") == [(3,)]
 
 
+def test_symbols_around_a_word_do_not_hide_it(spark, model):
+    rows = [(n, f"{prose(900, 40)} {word}") for n, word in enumerate(["numbskull", "**numbskull**", "#numbskull$$$"])]
+    (plain,), *decorated = rows_of(score_toxicity(documents(spark, rows), model), "score")
+    assert plain >= toxicity.THRESHOLD and decorated == [(pytest.approx(plain),)] * 2
+
+
 def test_odd_rows_are_scored_by_their_whole_text_alone(spark, model):
     clean = prose(1, 50_000)
     rows = [(None, "dimwitted"), (1, None), (2, ""), (3, "dimwitted"), (3, "dimwitted"), (4, clean)]

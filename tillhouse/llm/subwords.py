@@ -20,6 +20,8 @@ _SPACE = 0x20
 _BUCKET_BITS = 19
 _BUCKETS = 1 << _BUCKET_BITS
 _RATES = {"embeddings": 0.4, "output": 0.1, "bias": 0.2}
+# By how many standard errors a subword must be more frequent under label 1 before its vector moves.
+_DOUBT = 1.5
 
 
 @dataclass(frozen=True)
@@ -35,13 +37,13 @@ class SubwordBags:
 
     @classmethod
     def of(cls, texts: pa.Array) -> "SubwordBags":
-        """Each distinct word of the batch is taken apart once."""
+        """Each distinct word of the batch is taken apart once. Symbols count inside a word, but not around it."""
         split = Words.of(texts, also_between=_PUNCTUATION)
         distinct = pa.array(split.hashes()).dictionary_encode()
-        codes, hashes = distinct.indices.to_numpy(), distinct.dictionary.to_numpy()
-        example = np.empty(len(hashes), np.int64)
+        codes = distinct.indices.to_numpy()
+        example = np.empty(len(distinct.dictionary), np.int64)
         example[codes] = np.arange(len(codes))
-        buckets, offsets = _subword_buckets(split.data, split.starts[example], split.lengths[example], hashes)
+        buckets, offsets = _subword_buckets(split.take(example).trimmed())
 
         pairs, counts = np.unique(owners(np.diff(split.offsets)) << 32 | codes, return_counts=True)
         in_text, words = (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
@@ -67,20 +69,18 @@ class SubwordBags:
         return np.bincount(self.buckets, np.repeat(np.bincount(self.words, amounts, len(sizes)), sizes), _BUCKETS)
 
 
-def _subword_buckets(
-    data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, hashes: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
+def _subword_buckets(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The buckets of each word and their offsets: those of its n-grams between two spaces, then its own."""
-    framed_offsets = offsets_of(lengths + 2)
+    framed_offsets = offsets_of(words.lengths + 2)
     framed = np.full(framed_offsets[-1], _SPACE, np.uint8)
-    framed[ranges(framed_offsets[:-1] + 1, lengths)] = data[ranges(starts, lengths)]
+    framed[ranges(framed_offsets[:-1] + 1, words.lengths)] = words.data[ranges(words.starts, words.lengths)]
     letters = np.frombuffer(framed.tobytes().decode(errors="replace").encode("utf-32-le"), "<u4")
     opening, closing = np.flatnonzero(letters == _SPACE).reshape(-1, 2).T
     widths = closing - opening + 1
     room = np.repeat(closing + 1, widths) - np.arange(len(letters))
 
     by_start = np.full((len(letters), len(_GRAM_SIZES)), -1, np.int32)
-    by_start[closing, 0] = hashes >> (64 - _BUCKET_BITS)
+    by_start[closing, 0] = words.hashes() >> (64 - _BUCKET_BITS)
     rolling = letters * GOLDEN
     for size in range(2, _GRAM_SIZES.stop):
         rolling = ((rolling ^ (rolling >> 29))[:-1] + letters[size - 1 :]) * GOLDEN
@@ -131,18 +131,18 @@ def fit_classifier(
     moving, batches = np.flatnonzero(trust), [bags.within(trust > 0) for bags in batches]
     trained = {"embeddings": model.embeddings[moving], "output": model.output, "bias": model.bias}
     optimizer = Adam(trained, {**_RATES, "embeddings": _RATES["embeddings"] * trust[moving, None]}, memory=0.9)
-    for _ in range(epochs):
+    for epoch in range(epochs):
         folded = model.folded()
         errors = (np.concatenate([folded.probabilities(bags) for bags in batches]) - labels) * weights / weights.sum()
         pulls = (bags.by_bucket(own[bags.texts] * bags.shares) for bags, own in zip(batches, np.split(errors, cuts)))
         pull, signs = sum(pulls)[moving], np.array([-1, 1])
-        optimizer.step(
-            {
-                "embeddings": np.outer(pull, signs @ model.output),
-                "output": np.outer(signs, pull @ trained["embeddings"]),
-                "bias": signs * errors.sum(),
-            }
-        )
+        gradients = {
+            "embeddings": np.outer(pull, signs @ model.output),
+            "output": np.outer(signs, pull @ trained["embeddings"]),
+            "bias": signs * errors.sum(),
+        }
+        # Steps shrink over the second half, so that training does not end in the middle of a swing.
+        optimizer.step(gradients, scale=min(1, 2 * (1 - epoch / epochs)))
         model.embeddings[moving] = trained["embeddings"]
     return model
 
@@ -158,4 +158,4 @@ def _evidence(batches: list[SubwordBags], labels: list[np.ndarray]) -> np.ndarra
     clean, flagged = (own + 2 * share for own, share in zip(counts, totals / totals.sum()))
     log_ratio = np.log(flagged / totals[1]) - np.log(clean / totals[0])
     error = np.sqrt(1 / (counts[0] + 1) + 1 / (counts[1] + 1))
-    return np.maximum(log_ratio - 2 * error, 0) ** 3
+    return np.maximum(log_ratio - _DOUBT * error, 0) ** 3

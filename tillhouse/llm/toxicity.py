@@ -23,7 +23,7 @@ def fit_toxicity(
     max_examples: int = 8000,
     max_bytes: int = 20_000_000,
     dimensions: int = 8,
-    epochs: int = 30,
+    epochs: int = 50,
 ) -> SubwordClassifier:
     """Learn from the texts of the ``docs`` that ``labels`` marks with ``toxic`` 0 or 1.
 

@@ -1,6 +1,7 @@
 """Words: the runs of characters between ASCII white space, as column expressions and inside tasks."""
 
-from dataclasses import dataclass
+import string
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from tillhouse.llm.ragged import GOLDEN, list_sums, offsets_of, ranges, raw_byte
 WORD = r"[^\x20\x09-\x0D]+"
 
 _FIRST_BYTES = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
+_IS_SYMBOL = np.isin(np.arange(256), list(string.punctuation.encode()))
 
 
 def words_of(text: Column) -> Column:
@@ -50,6 +52,21 @@ class Words:
         starts, ends = np.flatnonzero(inside > joined[:-1]), np.flatnonzero(inside > joined[1:]) + 1
         return cls(data, starts, ends - starts, np.searchsorted(starts, bounds))
 
+    def take(self, chosen: np.ndarray) -> "Words":
+        """The ``chosen`` words as one text that holds no other bytes."""
+        lengths = self.lengths[chosen]
+        data = self.data[ranges(self.starts[chosen], lengths)]
+        return Words(data, offsets_of(lengths)[:-1], lengths, np.array([0, len(chosen)]))
+
+    def trimmed(self) -> "Words":
+        """Without the ASCII symbols that a word begins or ends with. A word of symbols alone stays whole."""
+        letters = np.flatnonzero(~_IS_SYMBOL[self.data])
+        first, beyond = np.searchsorted(letters, self.starts), np.searchsorted(letters, self.starts + self.lengths)
+        starts, lengths, spelled = self.starts.copy(), self.lengths.copy(), first < beyond
+        starts[spelled] = letters[first[spelled]]
+        lengths[spelled] = letters[beyond[spelled] - 1] + 1 - starts[spelled]
+        return replace(self, starts=starts, lengths=lengths)
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word, read eight bytes at a time."""
         eights = eight_byte_view(self.data)
