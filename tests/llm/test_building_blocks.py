@@ -1,6 +1,8 @@
 import random
+import string
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import components, split_words
 from tests.support import rows_of, session_settings
 from tillhouse.llm.components import connected_components
-from tillhouse.llm.grouping import range_number, range_starts, repeats, with_offsets
+from tillhouse.llm.grouping import looked_up, range_number, range_starts, repeats, with_offsets
 from tillhouse.llm.words import Words
 
 SPREAD_OUT = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -25,6 +27,15 @@ def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
     assert len(set(zip(flat, hashes, strict=True))) == len(set(flat)) == len(set(hashes))
 
 
+@settings(deadline=None)
+@given(st.lists(st.none() | st.text("aé !#*", max_size=20), min_size=1, max_size=4))
+def test_trimming_takes_symbols_only_from_the_ends_of_words(texts):
+    words = Words.of(pa.array(texts, pa.string()))
+    trimmed = words.take(np.arange(len(words.starts))).trimmed()
+    found = [trimmed.data[start:][:length].tobytes().decode() for start, length in zip(trimmed.starts, trimmed.lengths)]
+    assert found == [word.strip(string.punctuation) or word for text in texts for word in split_words(text)]
+
+
 def test_components_of_a_long_chain_a_hub_and_odd_links(spark):
     chain = random.Random(1).sample(range(200), 200)
     links = [*zip(chain, chain[1:]), *((900, spoke) for spoke in range(500, 560)), (-5, 700), (700, -5), (800, 800)]
@@ -41,6 +52,15 @@ def test_a_hot_group_is_joined_in_many_tasks_without_adaptive_execution(spark):
     assert max(row["count"] for row in found) < 600
 
 
+def test_a_hot_key_is_looked_up_in_many_tasks_without_adaptive_execution(spark):
+    rows = spark.range(6000).selectExpr("id", "if(id % 3 = 0, 0, id) as key")
+    table = spark.range(3000).selectExpr("id as key", "-id as value")
+    with session_settings(spark, SPREAD_OUT):
+        found = looked_up(rows, table, ["key"], spread_by="id")
+        assert rows_of(found, "id", "value") == rows_of(rows.join(table, "key"), "id", "value")
+        assert max(row["count"] for row in found.groupBy(F.spark_partition_id()).count().collect()) < 900
+
+
 def test_offsets_run_on_across_partitions(spark):
     with session_settings(spark, SPREAD_OUT):
         summed = with_offsets(spark.range(500).repartition(5), [F.col("id")], {"before": F.col("id")})

@@ -26,10 +26,17 @@ def join_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str]) -> Data
 
     A total is copied once per salt in use, so a hot group is joined in many tasks at no cost to small ones.
     """
-    in_use = F.expr(f"explode(filter(sequence(0, {_SALTS - 1}), bit -> bit_get(salts, bit) = 1))")
+    only, several = "array(length(bin(salts)) - 1)", f"filter(sequence(0, {_SALTS - 1}), n -> bit_get(salts, n) = 1)"
+    in_use = F.expr(f"explode(if(bit_count(salts) = 1, {only}, {several}))")
     return rows.join(totals.withColumn("salt", in_use).drop("salts"), [*keys, "salt"]).drop("salt")
 
 
+def looked_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """The inner join with a ``table`` of any size that is unique by ``keys``. A hot key is dealt by ``spread_by``."""
+    rows = salted(rows, spread_by)
+    return join_totals(rows, rows.groupBy(*keys).agg(salts_used()).join(table, list(keys)), keys)
+
+
 def repeats(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """The rows whose ``keys`` occur more than once, with their group's least ``order`` as ``first``."""
     rows = salted(rows, order)

@@ -19,6 +19,7 @@ from tillhouse.errors import SettingsError
 from tillhouse.llm import gru
 from tillhouse.llm.batches import Columns, chunks, map_partitions
 from tillhouse.llm.documents import texts_of
+from tillhouse.llm.grouping import looked_up
 from tillhouse.llm.optimizer import Adam
 from tillhouse.llm.ragged import list_sums, offsets_of, scramble, to_lists
 from tillhouse.llm.words import Words, eight_byte_view, leading_bytes
@@ -147,8 +148,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     scored = map_partitions(texts_of(docs), score, schema)
     scored = set_aside(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
 
-    # The lexicon has taken the frequent words, so this join is small and its keys are rare.
-    rare = scored.select("row", F.explode("rare").alias("key")).join(model.counts, "key")
+    # The lexicon has taken the words that were frequent in training, but any other may fill the scored texts.
+    rare = looked_up(scored.select("row", F.explode("rare").alias("key")), model.counts, ["key"], spread_by="row")
     gain = F.log10(F.col("count") / SMOOTHING + 1)
     seen = rare.groupBy("row").agg(F.count("*").alias("n_seen"), F.sum(gain).alias("gain"))
     log_counts = F.col("log_counts") + F.coalesce("gain", F.lit(0.0))
@@ -200,8 +201,8 @@ def _train_phase(texts: DataFrame, lexicon: Broadcast, start: gru.Weights, windo
         weights = {name: values.copy() for name, values in start.items()}
         optimizer, n_tokens, updates = Adam(weights, dict.fromkeys(weights, _RATE), memory=0.99), 0, 0
         for batch in filter(len, batches):
-            looked_up = (lexicon.value.look_up(token_keys(chunk["text"])[0]) for chunk in chunks([batch]))
-            symbols = np.concatenate([own for own, _ in looked_up])
+            found = (lexicon.value.look_up(token_keys(chunk["text"])[0]) for chunk in chunks([batch]))
+            symbols = np.concatenate([own for own, _ in found])
             lanes = min(1 + len(symbols) // (_UPDATES_PER_BATCH * window_steps), _MOST_LANES)
             for gradients in gru.stream_gradients(weights, symbols, lanes, window_steps):
                 updates += 1
