@@ -71,7 +71,10 @@ class Mix:
         used = self.spans().groupBy("source_no", "start", "size")
         tallies = used.agg(F.sum("n_words").alias("taken"), F.count_if(has_middle).alias("copies"))
         keys = ["source_no", "start", "size"]
-        return self.layout.join(splittable(tallies, keys), keys, "left").fillna(0, ["taken", "copies"])
+        # Any number of wordless documents may share a start, so they stay out of the join.
+        tallied = self.layout.where("size > 0").join(tallies, keys, "left")
+        wordless = self.layout.where("size = 0")
+        return tallied.unionByName(wordless, allowMissingColumns=True).fillna(0, ["taken", "copies"])
 
     def documents(self, docs: DataFrame) -> DataFrame:
         """The mix rounded to whole documents: each row of ``docs`` once for every slot that holds its middle word.
