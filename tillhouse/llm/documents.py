@@ -9,9 +9,19 @@ from tillhouse.sources.tables import require_dataset, table_path
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``documents``, ``labels`` or ``embeddings`` of a data folder."""
+    return spark.read.parquet(_existing_table(spark, data_dir, name))
+
+
+def table_version(spark: SparkSession, data_dir: str, name: str) -> int | None:
+    """A checksum of the paths, sizes and times of a table's files. Their contents are not read."""
+    files = spark.read.format("binaryFile").load(_existing_table(spark, data_dir, name), recursiveFileLookup=True)
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
+def _existing_table(spark: SparkSession, data_dir: str, name: str) -> str:
     path = table_path(data_dir, name)
     require_dataset(spark, path, f"The table {name}")
-    return spark.read.parquet(path)
+    return path
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
