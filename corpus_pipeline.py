@@ -4,19 +4,29 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage
 ``sf_dir`` is the folder of the corpus tables. All stages but the last return the columns they were given.
 """
 
+import argparse
+import logging
+from collections.abc import Sequence
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.errors import SettingsError, TillhouseError
 from tillhouse.llm.bpe import encode_documents
+from tillhouse.llm.documents import table_version
 from tillhouse.llm.line_dedup import remove_repeated_lines
 from tillhouse.llm.near_duplicates import drop_near_duplicates
 from tillhouse.llm.queries import WORD_VOCABULARY, read_documents, standard_mix, toxicity_model
 from tillhouse.llm.tokenizer import vocabulary_path
 from tillhouse.llm.toxicity import drop_toxic
 from tillhouse.llm.words import WORD
-from tillhouse.session import job_folder, scratch_space
+from tillhouse.session import build_session, job_folder, scratch_space
+from tillhouse.sources.files import Folder
 from tillhouse.sources.tables import save
 
+log = logging.getLogger(__name__)
+
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier of the folder's labelled ones finds toxic.
@@ -80,10 +90,42 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Take the folder's documents through all stages, and return the result of the last.
 
-    Each stage is saved as Parquet under its name: in ``output``, or else in a new shared folder.
+    Each stage is saved as Parquet in ``<name>/attempt-N``: under ``output``, or else under a new shared folder.
+    Running again with the same ``output`` resumes after the last finished stage, and is refused if the tables'
+    files have changed. Nothing there is ever replaced: a stage that was interrupted gets the next attempt.
     """
-    docs, folder = read_documents(spark, sf_dir), output or job_folder(spark, "corpus")
+    docs, folder = read_documents(spark, sf_dir), Folder(spark, output or job_folder(spark, "corpus"))
+    _claim(folder, {name: table_version(spark, sf_dir, name) for name in ("documents", "labels")})
     for name, stage in STAGES:
-        with scratch_space(spark):
-            docs = save(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        attempts = (Folder(spark, f"{folder.path}/{name}/attempt-{number}") for number in count(1))
+        attempt = next(own for own in attempts if own.exists("_SUCCESS") or not own.exists())
+        if attempt.exists():
+            docs = spark.read.parquet(attempt.path)
+        else:
+            with scratch_space(spark):
+                docs = save(stage(spark, docs, sf_dir), attempt.path)
+        log.info("The result of the stage %s is in %s", name, attempt.path)
     return docs
+
+
+def _claim(folder: Folder, inputs: dict[str, int | None]) -> None:
+    if not folder.create_json("inputs.json", inputs) and folder.read_json("inputs.json") != inputs:
+        raise SettingsError(f"{folder.path} holds the stages of other tables; name a new output folder")
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and encode a corpus.")
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the stages, or that of a run to resume")
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
+    try:
+        run(SparkSession.getActiveSession() or build_session(), options.data, options.output)
+    except TillhouseError as error:
+        parser.exit(1, f"{error}\n")
+
+
+if __name__ == "__main__":
+    main()
