@@ -6,6 +6,7 @@ import corpus_pipeline
 from tests.llm.corpus import documents, prose, vocabulary, with_clashing_columns
 from tests.llm.test_toxicity import ROWS, labels
 from tests.support import rows_of
+from tillhouse.errors import SettingsError
 from tillhouse.llm.queries import WORD_VOCABULARY
 from tillhouse.sources.tables import save
 
@@ -60,3 +61,34 @@ def test_stage_on_odd_rows_and_on_none(spark, data_dir, name, stage):
     else:
         assert found == Counter(doc_id for doc_id, _ in rows)
     assert stage(spark, documents(spark, []), data_dir).collect() == []
+
+
+def test_an_interrupted_run_resumes_and_replaces_nothing(spark, data_dir, tmp_path, monkeypatch):
+    called = []
+
+    def keep_first(limit):
+        return lambda spark, docs, sf_dir: called.append(limit) or docs.where(f"doc_id <= {limit}")
+
+    def fail(spark, docs, sf_dir):
+        return docs.where("assert_true(doc_id < 0, 'lost the connection') is null")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("nine", keep_first(9)), ("two", fail)])
+    with pytest.raises(Exception, match="lost the connection"):
+        corpus_pipeline.run(spark, data_dir, str(tmp_path))
+    finished = set(tmp_path.glob("nine/*/*"))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("nine", keep_first(9)), ("two", keep_first(2))])
+    corpus_pipeline.main(["--data", data_dir, "--output", str(tmp_path)])
+    assert rows_of(corpus_pipeline.run(spark, data_dir, str(tmp_path)), "doc_id") == [(1,), (2,)]
+    assert called == [9, 2] and set(tmp_path.glob("nine/*/*")) == finished
+    assert [mark.parent.name for mark in tmp_path.glob("two/*/_SUCCESS")] == ["attempt-2"]
+
+
+def test_a_run_is_not_resumed_with_changed_tables(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [])
+    save(labels(spark), f"{tmp_path}/labels.parquet")
+    save(documents(spark, ROWS[:3]), f"{tmp_path}/documents.parquet")
+    corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/stages")
+    save(documents(spark, ROWS[:4]), f"{tmp_path}/documents.parquet")
+    with pytest.raises(SettingsError, match="other tables"):
+        corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/stages")
