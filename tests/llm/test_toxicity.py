@@ -2,8 +2,7 @@ import pytest
 
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.support import rows_of
-from tillhouse.llm import toxicity
-from tillhouse.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from tillhouse.llm.toxicity import THRESHOLD, drop_toxic, fit_toxicity, score_toxicity, training_sample
 
 # Mild insults, made up for the test.
 INSULTS = ("numbskull", "blockhead", "dimwitted")
@@ -36,7 +35,7 @@ def test_unseen_misspellings_share_the_vectors_of_their_words(spark, model):
 def test_symbols_around_a_word_do_not_hide_it(spark, model):
     rows = [(n, f"{prose(900, 40)} {word}") for n, word in enumerate(["numbskull", "**numbskull**", "#numbskull$$$"])]
     (plain,), *decorated = rows_of(score_toxicity(documents(spark, rows), model), "score")
-    assert plain >= toxicity.THRESHOLD and decorated == [(pytest.approx(plain),)] * 2
+    assert plain >= THRESHOLD and decorated == [(pytest.approx(plain),)] * 2
 
 
 def test_odd_rows_are_scored_by_their_whole_text_alone(spark, model):
@@ -49,12 +48,18 @@ def test_odd_rows_are_scored_by_their_whole_text_alone(spark, model):
     assert scores[0] == scores[3] and scores[1] == scores[2] and all(0 <= score <= 1 for score in scores)
 
 
-@pytest.mark.parametrize(("bounds", "most"), [({"max_examples": 30}, 30), ({"max_bytes": 5000}, 12)])
-def test_the_sample_keeps_its_bounds(spark, monkeypatch, bounds, most):
-    monkeypatch.setattr(toxicity, "fit_classifier", lambda bags, marks, weights, *_: (marks, weights))
-    marks, weights = fit_toxicity(documents(spark, ROWS), labels(spark), **bounds)
-    assert most - 4 <= len(marks) <= most
-    assert weights[marks == 1].sum() / weights.sum() == pytest.approx(0.2, abs=0.01)
+@pytest.mark.parametrize(("max_examples", "max_bytes", "most"), [(30, 10**7, 30), (8000, 5000, 12)])
+def test_the_sample_keeps_its_bounds(spark, max_examples, max_bytes, most):
+    sample = training_sample(documents(spark, ROWS), labels(spark), max_examples, max_bytes).collect()
+    assert most - 4 <= len(sample) <= most
+    assert sum(len(row.text.encode()) for row in sample) <= max_bytes
+    toxic_share = sum(row.weight * row.toxic for row in sample) / sum(row.weight for row in sample)
+    assert toxic_share == pytest.approx(0.2, abs=0.01)
+
+
+def test_the_model_does_not_depend_on_order_or_partitioning(spark, model):
+    again = fit_toxicity(documents(spark, ROWS[::-1], partitions=7), labels(spark))
+    assert all((values == vars(model)[name]).all() for name, values in vars(again).items())
 
 
 def test_empty_tables(spark, model):

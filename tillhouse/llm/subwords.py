@@ -5,6 +5,8 @@ character n-grams of Bojanowski et al., "Enriching Word Vectors with Subword Inf
 A misspelling that was never seen still shares most of its n-grams, and so their vectors, with the word.
 """
 
+import io
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -98,6 +100,25 @@ class SubwordClassifier:
     output: np.ndarray
     bias: np.ndarray
 
+    @classmethod
+    def untrained(cls, dimensions: int, label_weights: Sequence[float] = (0, 0)) -> "SubwordClassifier":
+        """A classifier that knows only how much each label weighs, and so scores all texts alike."""
+        # One imagined example makes label 1 the rare one when there are no others.
+        prior = np.add(label_weights, [0.9, 0.1])
+        output = np.random.default_rng(0).normal(size=(2, dimensions)).astype(np.float32)
+        return cls(np.zeros((_BUCKETS, dimensions), np.float32), output, np.log(prior / prior.sum()))
+
+    def to_bytes(self) -> bytes:
+        """The classifier as a compressed numpy archive."""
+        archive = io.BytesIO()
+        np.savez_compressed(archive, **vars(self))
+        return archive.getvalue()
+
+    @classmethod
+    def from_bytes(cls, archive: bytes) -> "SubwordClassifier":
+        """The classifier that ``to_bytes`` wrote."""
+        return cls(**np.load(io.BytesIO(archive)))
+
     def folded(self) -> "FoldedClassifier":
         """Averaging commutes with the linear layer, so the layer can be applied to each bucket beforehand."""
         return FoldedClassifier(self.embeddings @ (self.output[1] - self.output[0]), self.bias[1] - self.bias[0])
@@ -119,10 +140,7 @@ def fit_classifier(
     batches: list[SubwordBags], labels: np.ndarray, weights: np.ndarray, dimensions: int, epochs: int
 ) -> SubwordClassifier:
     """Train embeddings and softmax together on the weighted cross-entropy of the texts in ``batches``."""
-    # One imagined example makes label 1 the rare one when there are no others.
-    prior = np.bincount(labels, weights, 2) + [0.9, 0.1]
-    output = np.random.default_rng(0).normal(size=(2, dimensions)).astype(np.float32)
-    model = SubwordClassifier(np.zeros((_BUCKETS, dimensions), np.float32), output, np.log(prior / prior.sum()))
+    model = SubwordClassifier.untrained(dimensions, np.bincount(labels, weights, 2))
     if len(np.unique(labels)) < 2:
         return model
 

@@ -7,10 +7,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import chunks
+from tillhouse.llm.batches import Columns, chunks, map_groups
 from tillhouse.llm.documents import texts_of
 from tillhouse.llm.subwords import SubwordBags, SubwordClassifier, fit_classifier
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.frames import array_literal, union_all
 from tillhouse.session import ship_package
 from tillhouse.sources.tables import set_aside
 
@@ -25,25 +25,46 @@ def fit_toxicity(
     dimensions: int = 8,
     epochs: int = 50,
 ) -> SubwordClassifier:
-    """Learn from the texts of the ``docs`` that ``labels`` marks with ``toxic`` 0 or 1.
+    """Learn from the ``training_sample`` of at most ``max_examples`` labelled texts and ``max_bytes``.
+
+    The sample stays on the cluster: a task fits it, and only the model, whose size is fixed, is fetched.
+    Unless both labels occur, every text gets the same score, which is below the usual threshold if none was toxic.
+    """
+
+    def fit(sample: pa.Table) -> Columns:
+        # In a fixed order, so that a repeated task gives the same model.
+        sample = sample.sort_by("doc_id").combine_chunks()
+        bags = [SubwordBags.of(chunk["text"]) for chunk in chunks(sample.to_batches())]
+        model = fit_classifier(bags, sample["toxic"].to_numpy(), sample["weight"].to_numpy(), dimensions, epochs)
+        return {"model": [model.to_bytes()]}
+
+    examples = training_sample(docs, labels, max_examples, max_bytes).withColumn("sample", F.lit(0))
+    fitted = map_groups(examples, ["sample"], fit, "model binary").collect()
+    return SubwordClassifier.from_bytes(fitted[0].model) if fitted else SubwordClassifier.untrained(dimensions)
 
-    The sample is pseudorandom and holds whole texts: at most ``max_examples`` of them and ``max_bytes``
-    in all, half of both for each label. Weights restore the labels' true proportions.
 
-    Other and null labels are ignored. A document that is labelled both ways is toxic, and of the texts under
-    one ``doc_id`` only the greatest is used. Unless both labels occur, every text gets the same score, which
-    is below the usual threshold if none was toxic.
+def training_sample(docs: DataFrame, labels: DataFrame, max_examples: int, max_bytes: int) -> DataFrame:
+    """``doc_id``, ``toxic``, ``text`` and ``weight`` of some ``docs`` that ``labels`` marks with ``toxic`` 0 or 1.
+
+    The sample is pseudorandom and holds whole texts: at most ``max_examples`` of them and ``max_bytes`` in all,
+    half of both for each label. The broadcast and the windows hold no more rows than that. The weights restore
+    the labels' true proportions.
+
+    Other and null labels are ignored. A document that is labelled both ways is toxic, a null text is empty, and
+    of the texts under one ``doc_id`` only the greatest is used.
     """
-    toxic = F.col("toxic").cast("int")
+    examples, size, toxic = max_examples // 2, max_bytes // 2, F.col("toxic").cast("int")
     known = labels.where(toxic.isin(0, 1)).groupBy(F.col("doc_id").cast("long").alias("doc_id"))
     known = set_aside(known.agg(F.max(toxic).alias("toxic")), "labels")
-    sample = _sample(texts_of(docs), known, max_examples // 2, max_bytes // 2)
+    totals = array_literal(known.agg(*(F.count_if(toxic == label) for label in (0, 1))).first(), "long")
 
-    marks = sample["toxic"].to_numpy()
-    totals = dict(known.groupBy("toxic").count().collect())
-    stands_for = [totals.get(label, 0) / max(np.count_nonzero(marks == label), 1) for label in (0, 1)]
-    bags = [SubwordBags.of(chunk["text"]) for chunk in chunks(sample.combine_chunks().to_batches())]
-    return fit_classifier(bags, marks, np.take(stands_for, marks), dimensions, epochs)
+    lot, of_label = [F.xxhash64("doc_id"), F.col("doc_id")], Window.partitionBy("toxic")
+    chosen = union_all(known.where(toxic == label).orderBy(*lot).limit(examples) for label in (0, 1))
+    texts = texts_of(docs).fillna({"text": ""}).join(F.broadcast(chosen), "doc_id")
+    single = texts.where(F.octet_length("text") <= size).groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
+    filled = F.sum(F.octet_length("text")).over(of_label.orderBy(*lot))
+    sample = single.withColumn("filled", filled).where(F.col("filled") <= size).drop("filled")
+    return sample.withColumn("weight", F.get(totals, toxic) / F.count("*").over(of_label))
 
 
 def score_toxicity(docs: DataFrame, model: SubwordClassifier, threshold: float = THRESHOLD) -> DataFrame:
@@ -62,16 +83,6 @@ def drop_toxic(docs: DataFrame, model: SubwordClassifier, threshold: float = THR
     return docs.where(_score(docs.sparkSession, model) < threshold)
 
 
-def _sample(texts: DataFrame, known: DataFrame, examples: int, size: int) -> pa.Table:
-    """At most so many ``examples``, and ``size`` bytes, of each label. The broadcast and the window hold no more."""
-    lot = [F.xxhash64("doc_id"), F.col("doc_id")]
-    chosen = union_all(known.where(F.col("toxic") == label).orderBy(*lot).limit(examples) for label in (0, 1))
-    fitting = texts.fillna({"text": ""}).join(F.broadcast(chosen), "doc_id").where(F.octet_length("text") <= size)
-    single = fitting.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
-    filled = F.sum(F.octet_length("text")).over(Window.partitionBy("toxic").orderBy(*lot))
-    return single.withColumn("filled", filled).where(F.col("filled") <= size).toArrow().sort_by("doc_id")
-
-
 def _score(spark: SparkSession, model: SubwordClassifier) -> Column:
     ship_package(spark)
     shared = spark.sparkContext.broadcast(model.folded())
