@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import at, evaluate, session_settings
 from tillhouse.functions.csv import first_line, split_fields, split_lines, unquote
 from tillhouse.functions.parsing import parse_identifier, parse_number, parse_time
+from tillhouse.functions.text import WHITE_SPACE
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "legacy"])
@@ -66,6 +67,12 @@ def test_times(any_mode):
     assert evaluate(any_mode, parse_time, expected) == expected
 
 
+def test_times_in_every_layout_may_be_padded(spark):
+    layouts = ["2022-03-25 09:07:00", "3/25/2022 9:07", "25/03/2022 09:07"]
+    expected = {f"{space}{text}{space}": at("2022-03-25 09:07") for text in layouts for space in WHITE_SPACE}
+    assert evaluate(spark, parse_time, expected) == expected
+
+
 def test_fields_written_by_a_csv_writer_come_back(spark):
     pick, expected = random.Random(3), {}
     for _ in range(500):

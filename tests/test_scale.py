@@ -163,6 +163,24 @@ def test_each_job_keeps_to_its_number_of_scans(spark, data_dir, tmp_path):
     assert rows_read(spark, cleaned, lambda lines: write_datasets(lines, f"{tmp_path}/exploration")) == 7
 
 
+def cleaned_files(spark, lines, folder) -> DataFrame:
+    """The number of cleaned ``lines`` and of the ``files`` that they lie in, per invoice."""
+    with session_settings(spark, MINIATURE_CLUSTER | {"spark.sql.shuffle.partitions": "4"}):
+        cleaned = ingest(raw_frame(spark, *lines), None, str(folder)).cleaned
+    by_invoice = cleaned.select("invoiceno", "_metadata.file_path").groupBy("invoiceno")
+    return by_invoice.agg(F.count("*").alias("lines"), F.count_distinct("file_path").alias("files"))
+
+
+def test_the_cleaned_lines_of_an_invoice_stay_together(spark, tmp_path):
+    lines = [raw_line(invoiceno=str(n // 5), stockcode=str(n)) for n in range(1000)]
+    assert rows_of(cleaned_files(spark, lines * 2, tmp_path), "lines", "files") == [(5, 1)] * 200
+
+
+def test_the_lines_of_a_hot_invoice_are_cleaned_by_all_tasks(spark, tmp_path):
+    lines = [raw_line(stockcode=str(n)) for n in range(1000)]
+    assert rows_of(cleaned_files(spark, lines * 2, tmp_path), "lines", "files") == [(1000, 4)]
+
+
 def test_a_small_load_joins_only_its_own_invoices_and_customers(spark, tmp_path, monkeypatch):
     old = [sale("2022-01-10", invoiceno=f"old {n}", customerid=str(n)) for n in range(500)]
     new = [sale("2022-02-10", invoiceno=f"new {n}", customerid=str(n)) for n in range(10)]

@@ -4,6 +4,7 @@ import random
 import sys
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import evaluate
 from tillhouse.functions.sales import NON_COMMERCIAL_WORDS, is_non_commercial
@@ -62,6 +63,18 @@ def test_letters_without_case_continue_a_run(spark):
     assert evaluate(spark, title_case, ["茶POT", "茶 POT", None]) == {"茶POT": "茶pot", "茶 POT": "茶 Pot", None: None}
 
 
+def test_only_text_with_irregular_case_is_title_cased_run_by_run(spark, monkeypatch):
+    monkeypatch.setattr("tillhouse.functions.text._title_case_each_run", lambda text: F.lit("run by run"))
+    simple = {"TEA-POT 茶": "Tea-Pot 茶", "BAKER’S™ 5€": "Baker’S™ 5€", "ŁÓDŹ/ЧАЙ": "Łódź/Чай"}
+    expected = simple | dict.fromkeys(["İZMİR", "MKⅡ", "ⓐ", "ŉA", "A\0 B"], "run by run")
+    assert evaluate(spark, title_case, expected) == expected
+
+
+def test_squeezing_mends_bad_utf8(spark):
+    broken = F.unhex(F.lit("41FF")).cast("string")
+    assert spark.range(1).select(F.hex(squeeze(broken))).first() == ("41EFBFBD",)
+
+
 def test_defaults_replace_only_spaces_and_null(spark):
     expected = {None: "Unknown", "": "Unknown", "  ": "Unknown", "\t": "\t", " Mug ": "Mug"}
     assert evaluate(spark, lambda text: blank_to(text, "Unknown"), expected) == expected

@@ -8,16 +8,18 @@ from tillhouse.functions.text import strip
 from tillhouse.schemas import DELIVERED_NUMBER, LONG, TEXT, TIME
 
 _MANTISSA = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
+_PADDING = r"(?U:\s*+)"
 _YEAR = "((?!0000)[0-9]{4})"
 _DAY = "([0-9]{1,2})"
 _MONTH = "(0?[1-9]|1[0-2])"
 _HOUR_MINUTE = "([0-9]{1,2}:[0-9]{2})"
 
-# yyyy-MM-dd HH:mm:ss, then M/d/yyyy H:mm and d/M/yyyy H:mm with their rewrites into ISO order.
 _ISO_TIME = _YEAR + "-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
-_OTHER_TIME_LAYOUTS = (
+# M/d/yyyy H:mm, d/M/yyyy H:mm and yyyy-MM-dd HH:mm:ss, with their rewrites into ISO order.
+_TIME_LAYOUTS = (
     (f"{_MONTH}/{_DAY}/{_YEAR} {_HOUR_MINUTE}", "$3-$1-$2 $4"),
     (f"{_DAY}/{_MONTH}/{_YEAR} {_HOUR_MINUTE}", "$3-$2-$1 $4"),
+    (f"({_ISO_TIME})", "$1"),
 )
 
 
@@ -53,8 +55,8 @@ def parse_time(text: Column) -> Column:
     The text is cast rather than parsed by pattern, because pattern parsing goes through the
     session's time zone and would move times that fall into a daylight-saving gap.
     """
-    text = strip(text)
     iso = F.when(text.rlike(_whole(_ISO_TIME)), text)
-    for layout, rewrite in _OTHER_TIME_LAYOUTS:
-        iso = iso.when(text.rlike(_whole(layout)), F.regexp_replace(text, _whole(layout), rewrite))
+    for layout, rewrite in _TIME_LAYOUTS:
+        padded = _whole(f"{_PADDING}{layout}{_PADDING}")
+        iso = iso.when(text.rlike(padded), F.regexp_replace(text, padded, rewrite))
     return iso.try_cast(TIME)

@@ -12,6 +12,12 @@ WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+# Characters without case, and the further Latin and Cyrillic letters whose cases are simple pairs.
+_SIMPLE_CASE = (
+    r"[\p{Lo}\p{P}\p{Z}\p{Nd}\p{No}\p{Sm}\p{Sc}[\p{So}&&[^\u24b6-\u24e9]]\u0132-\u0148\u014a-\u017e\u0400-\u045f]"
+)
+# Starts a word for ``initcap``, and is easy to find again in a text that had no NUL.
+_WORD_BREAK = "\0 "
 
 
 def strip(text: Column | str) -> Column:
@@ -21,8 +27,8 @@ def strip(text: Column | str) -> Column:
 
 def squeeze(text: Column) -> Column:
     """Strip, and turn each inner run of white space into one space."""
-    # Most text is printable ASCII with single spaces, which is far cheaper to see than to rewrite.
-    may_be_untidy = text.rlike("[^ -~]") | text.contains("  ")
+    # Most text has single plain spaces, which is far cheaper to see than to rewrite. Rewriting also mends bad UTF-8.
+    may_be_untidy = text.rlike(r"[^ -~](?U)(?<=[\s\ufffd])") | text.contains("  ")
     return F.trim(F.when(may_be_untidy, F.regexp_replace(text, r"(?U)\s+", " ")).otherwise(text))
 
 
@@ -41,18 +47,14 @@ def blank_to(text: Column | str, default: str) -> Column:
 def title_case(text: Column) -> Column:
     """Start every run of letters upper-case: ``BAKER'S 3d`` becomes ``Baker'S 3D``.
 
-    ``initcap`` only sees words that follow a space. Where a run follows anything else, a space is
-    put before each run and taken out again afterwards. Only letters change, and a second
+    ``initcap`` only sees words that follow a space. Where a run follows anything else, a break is
+    put before that run and taken out again afterwards. Only letters change, and a second
     application changes nothing.
     """
-    spaced = F.regexp_replace(text, r"\p{L}++", " $0")
-    by_runs = F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
-    beyond_common_latin = (F.octet_length(text) > F.length(text)) & text.rlike(r"[^\x00-\u012f]")
-    return (
-        F.when(beyond_common_latin, _title_case_each_run(text))
-        .when(text.rlike(r"[^\p{L} ]\p{L}"), by_runs)
-        .otherwise(F.initcap(text))
-    )
+    spaced = F.regexp_replace(text, r"[^\p{L} ](?=\p{L})", f"$0{_WORD_BREAK}")
+    at_once = F.replace(F.initcap(spaced), F.lit(_WORD_BREAK))
+    is_simple = text.rlike(rf"\A(?:[\x01-\u012f]++|{_SIMPLE_CASE})*+\z")
+    return F.when(is_simple, at_once).otherwise(_title_case_each_run(text))
 
 
 def _title_case_each_run(text: Column) -> Column:

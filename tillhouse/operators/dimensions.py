@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.calendar import calendar_attributes, date_labels
 from tillhouse.operators.frames import array_literal, splittable
 from tillhouse.session import scratch_folder
-from tillhouse.sources.tables import save_measured
+from tillhouse.sources.tables import LINE_STORAGE, save_measured
 
 # ``monotonically_increasing_id`` counts a task's rows in this many low bits, below the task's number.
 _ROW_BITS = 33
@@ -32,7 +32,8 @@ def assign_keys(rows: DataFrame, key: str, above: int, order: Sequence[str]) ->
     ordered = rows.sortWithinPartitions(F.isnotnull(key), *order)
     numbered = ordered.withColumn("_number", F.monotonically_increasing_id())
     task = F.when(F.isnull(key), F.shiftright("_number", _ROW_BITS).cast("int"))
-    saved, measured = save_measured(numbered, scratch_folder(rows.sparkSession, "keys"), F.max(task).alias("last_task"))
+    path = scratch_folder(rows.sparkSession, "keys")
+    saved, measured = save_measured(numbered, path, F.max(task).alias("last_task"), storage=LINE_STORAGE)
 
     earlier_tasks = range(measured["last_task"] or 0)
     counts = dict(saved.groupBy(task).count().collect()) if earlier_tasks else {}

@@ -8,8 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from tillhouse.session import shuffle_partitions
+
 # This many 64-bit fingerprints make a hash table of about 200 MB.
 BROADCAST_FINGERPRINTS = 3_000_000
+# A task is overloaded once it has this many times its even share of the rows.
+OVERLOAD_FACTOR = 2
 
 
 def column(name: str) -> Column:
@@ -86,6 +90,18 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() <= 0.75 * cores else rows
 
 
+def clustered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition by ``keys`` ahead of a finer grouping, which then needs no shuffle of its own.
+
+    The keys are scanned first. If a hot one would overload a task, the rows are left as they are, and the
+    grouping shrinks and spreads them as usual.
+    """
+    tasks = shuffle_partitions(rows.sparkSession)
+    loads = rows.groupBy(F.pmod(F.hash(*keys), F.lit(tasks))).count()
+    (is_even,) = loads.agg(F.max("count") * tasks < F.sum("count") * OVERLOAD_FACTOR).first()
+    return rows.repartition(*keys) if is_even else rows
+
+
 def splittable(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Make Spark forget that ``rows`` may be partitioned by ``keys``, so that a hot key can be split.
 

@@ -11,13 +11,13 @@ from tillhouse.errors import QualityGateError
 from tillhouse.functions.calendar import time_literal, utc_now
 from tillhouse.operators.cleaning import clean_fields, unreadable_lines, valid_lines
 from tillhouse.operators.columns import conform_delivery
-from tillhouse.operators.frames import column, spread
+from tillhouse.operators.frames import clustered, column, spread
 from tillhouse.operators.profiling import sign_counts
 from tillhouse.operators.quality import RULES, Rule, admitted_lines, broken_rules, count_flags, gate_decisions, judge
 from tillhouse.schemas import CLEANED_LINES, QUALITY_METRICS, QUARANTINED_LINES, TEXT
 from tillhouse.session import concurrently
 from tillhouse.sources.snapshots import SnapshotStore
-from tillhouse.sources.tables import read_saved, save, save_measured, set_aside
+from tillhouse.sources.tables import LINE_STORAGE, read_saved, save, save_measured, set_aside
 
 log = logging.getLogger(__name__)
 
@@ -93,7 +93,7 @@ def enforce_gate(decisions: DataFrame, folder: str, *, strict: bool = False) ->
 
 def quarantine(raw: DataFrame, country_codes: DataFrame | None, folder: str) -> tuple[DataFrame, DataFrame]:
     """Without any gate, save the ``valid`` lines and the ``quarantine``, repeats kept, and return both."""
-    parsed = set_aside(clean_fields(spread(raw), country_codes), "parsed")
+    parsed = set_aside(clean_fields(spread(raw), country_codes), "parsed", storage=LINE_STORAGE)
     valid, quarantined = concurrently(
         raw.sparkSession,
         lambda: save(valid_lines(parsed), f"{folder}/valid"),
@@ -106,16 +106,19 @@ def _save_cleaned(valid: DataFrame, path: str) -> DataFrame:
     """Save each distinct line once, and log what the cleaned data looks like.
 
     Each file is in time order. Staging keeps that order, so a watermark can skip the old lines unread.
+    The lines of an invoice stay together, so they compress well and later steps merge them before any shuffle.
     """
     fields = [column(name) for name in valid.columns if name != "run_id"]
     nulls = sum(F.count_if(field.isNull()) for field in fields)
+    by_invoice = clustered(valid, ["invoicedate", "invoiceno"])
     cleaned, totals = save_measured(
-        valid.groupBy(*fields).agg(F.count("*").alias("_copies")).sortWithinPartitions("invoicedate"),
+        by_invoice.groupBy(*fields).agg(F.count("*").alias("_copies")).sortWithinPartitions("invoicedate"),
         path,
         nulls.alias("null_values"),
         F.expr("coalesce(sum(_copies - 1), 0) as duplicates_removed"),
         *sign_counts(),
         without=["_copies"],
+        storage=LINE_STORAGE,
     )
     log.info("Cleaned data: %s", totals)
     return cleaned
@@ -141,7 +144,7 @@ def ingest(
     raw = conform_delivery(raw)
     if "run_id" not in raw.columns:
         raw, strict = raw.withColumn("run_id", F.lit(run_id).cast(TEXT)), True
-    parsed = set_aside(clean_fields(spread(raw), country_codes, broken_rules(rules)), "parsed")
+    parsed = set_aside(clean_fields(spread(raw), country_codes, broken_rules(rules)), "parsed", storage=LINE_STORAGE)
     metrics = save_metrics(judge(count_flags(parsed, ["run_id"], rules), rules), folder, run_id)
     decisions = enforce_gate(gate_decisions(metrics, rules), folder, strict=strict)
     admitted = admitted_lines(parsed.drop("_broken"), decisions.where("stopped"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.operators.staging import calendar_hours, commercial_lines, null_audit_measures, type_lines
 from tillhouse.schemas import CALENDAR_HOURS, COMMERCIAL_LINES, TYPED_LINES
 from tillhouse.session import concurrently
-from tillhouse.sources.tables import read_saved, save, save_measured
+from tillhouse.sources.tables import LINE_STORAGE, read_saved, save, save_measured
 
 log = logging.getLogger(__name__)
 
@@ -36,9 +36,9 @@ def refresh(cleaned: DataFrame, folder: str, run_id: str | None = None) -> Stagi
     lines = type_lines(cleaned)
     (typed, audit), calendar, sales = concurrently(
         cleaned.sparkSession,
-        lambda: save_measured(lines, f"{folder}/typed", *null_audit_measures()),
+        lambda: save_measured(lines, f"{folder}/typed", *null_audit_measures(), storage=LINE_STORAGE),
         lambda: save(calendar_hours(lines), f"{folder}/calendar"),
-        lambda: save(commercial_lines(lines), f"{folder}/sales"),
+        lambda: save(commercial_lines(lines), f"{folder}/sales", storage=LINE_STORAGE),
     )
     log.info("Values that run %s lost in typing: %s", run_id, audit)
     return Staging(typed, calendar, sales)

@@ -7,6 +7,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tillhouse.sources.tables import LINE_STORAGE
+
 MONTH = "sale_month"
 
 _IN_PATH = re.compile(rf"/{MONTH}=(-?\d+)(/[^/]+)?$")
@@ -36,6 +38,6 @@ def save_by_month(rows: DataFrame, path: str, *measures: Column) -> tuple[list[s
     observation = Observation()
     filed = rows.withColumn(MONTH, sale_month()).hint("rebalance", MONTH).sortWithinPartitions(MONTH, "invoicedate")
     totals = (F.count("*").alias("row_count"), F.collect_set(MONTH).alias("months"), *measures)
-    filed.observe(observation, *totals).write.partitionBy(MONTH).parquet(path)
+    filed.observe(observation, *totals).write.options(**LINE_STORAGE).partitionBy(MONTH).parquet(path)
     measured = observation.get
     return [f"{path}/{MONTH}={month}" for month in sorted(measured["months"])], measured

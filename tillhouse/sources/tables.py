@@ -14,6 +14,14 @@ from tillhouse.schemas import STORED_TABLES
 from tillhouse.session import concurrently, scratch_folder
 from tillhouse.sources.files import Folder
 
+# Parquet options for tables with a row per sale line. Invoices and descriptions have so many values that their
+# dictionaries overflow and are thrown away; light Zstandard finds the repeats faster and gives smaller files.
+LINE_STORAGE = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table, as one file or as a folder of files."""
@@ -52,15 +60,19 @@ def read_checked(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return rows
 
 
-def save(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` in place of the dataset's previous contents, and return the written copy."""
-    rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+def save(rows: DataFrame, path: str, *, storage: Mapping[str, str] | None = None) -> DataFrame:
+    """Write ``rows`` in place of the dataset's previous contents, and return the written copy.
+
+    ``storage`` holds Parquet options that override the session's.
+    """
+    writer = rows.write.mode("overwrite").options(**(storage or {}))
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def set_aside(rows: DataFrame, name: str) -> DataFrame:
+def set_aside(rows: DataFrame, name: str, *, storage: Mapping[str, str] | None = None) -> DataFrame:
     """Compute ``rows`` once into a new table in the shared folder, from which single columns can be read again."""
-    return save(rows, scratch_folder(rows.sparkSession, name))
+    return save(rows, scratch_folder(rows.sparkSession, name), storage=storage)
 
 
 def save_all(spark: SparkSession, datasets: Mapping[str, Callable[[], DataFrame]], folder: str) -> dict[str, DataFrame]:
@@ -73,7 +85,7 @@ def save_all(spark: SparkSession, datasets: Mapping[str, Callable[[], DataFrame]
 
 
 def save_measured(
-    rows: DataFrame, path: str, *measures: Column, without: Sequence[str] = ()
+    rows: DataFrame, path: str, *measures: Column, without: Sequence[str] = (), storage: Mapping[str, str] | None = None
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``save``, also giving the ``row_count`` and further aggregates, taken while writing.
 
@@ -81,4 +93,4 @@ def save_measured(
     """
     observation = Observation()
     observed = rows.observe(observation, F.expr("count(*) as row_count"), *measures)
-    return save(observed.drop(*without), path), observation.get
+    return save(observed.drop(*without), path, storage=storage), observation.get
