@@ -117,6 +117,45 @@ def test_the_sales_of_a_hot_product_find_their_versions_in_many_tasks(skewed, mo
     assert busiest_share(validity.with_valid_version(*skewed).select("invoiceno", "version.product_key")) < 0.12
 
 
+def shuffles_of(name: str, plan: str) -> int:
+    """How many shuffles of a formatted plan carry the column ``name``."""
+    return len(re.findall(rf"\) Exchange\nInput .*\b{name}#", plan))
+
+
+@pytest.mark.parametrize("page_size", [validity.PAGE_SIZE, 16], ids=["one level", "two levels"])
+def test_sales_are_shuffled_once_to_find_their_versions_by_pages(skewed, plan_of, monkeypatch, page_size):
+    monkeypatch.setattr(validity, "PAGE_SIZE", page_size)
+    assert shuffles_of("invoiceno", plan_of(validity.with_valid_version(*skewed))) == 1
+
+
+def test_pages_that_are_too_many_to_broadcast_give_the_same_versions(skewed, plan_of, monkeypatch):
+    expected = rows_of(validity.with_valid_version(*skewed), "invoiceno", "version.product_key")
+    monkeypatch.setattr(validity, "BROADCAST_PAGES", 0)
+    shuffled = validity.with_valid_version(*skewed)
+    assert "Broadcast" not in plan_of(shuffled)
+    assert rows_of(shuffled, "invoiceno", "version.product_key") == expected
+
+
+def test_new_facts_are_shuffled_once_for_their_version_and_once_for_other_keys(spark, tmp_path, plan_of, monkeypatch):
+    numbered = []
+
+    def assign_keys(rows, *arguments):
+        numbered.append(plan_of(rows))
+        return dimensions.assign_keys(rows, *arguments)
+
+    monkeypatch.setattr(star_plan, "assign_keys", assign_keys)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        load(Warehouse(spark, str(tmp_path)), sales_frame(spark, sale(), sale(invoiceno="1002")))
+    assert [(shuffles_of("unitprice", plan), shuffles_of("line_amount", plan)) for plan in numbered] == [(2, 0)]
+
+
+def test_the_sales_of_a_hot_visit_find_their_keys_in_many_tasks(skewed):
+    lines, _ = skewed
+    visit = ("customerid as invoiceno", "customerid", "'Veskar' as country", "timestamp_ntz'2022-01-01' as invoicedate")
+    keys = lines.selectExpr(*visit, "xxhash64(customerid) as invoice_key").distinct()
+    assert busiest_share(facts.with_visit_keys(lines.selectExpr(*visit, "invoiceno as stockcode"), keys)) < 0.12
+
+
 def test_the_sales_of_a_hot_customer_find_their_key_in_many_tasks(skewed):
     lines, _ = skewed
     customers = lines.select(F.xxhash64("customerid").alias("customer_key"), "customerid")

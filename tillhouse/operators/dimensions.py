@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import calendar_attributes, date_labels
 from tillhouse.operators.frames import array_literal, splittable
+from tillhouse.schemas import VISIT
 from tillhouse.session import scratch_folder
 from tillhouse.sources.tables import LINE_STORAGE, save_measured
 
@@ -51,7 +52,7 @@ def new_members(lines: DataFrame, dimension: DataFrame, above: int) -> DataFrame
 
 def visits(lines: DataFrame) -> DataFrame:
     """Each day's combinations of invoice, customer and country, with their ``first_sale`` and ``last_sale``."""
-    members = lines.groupBy(F.to_date("invoicedate").alias("full_date"), "invoiceno", "customerid", "country")
+    members = lines.withColumn("full_date", F.to_date("invoicedate")).groupBy(*VISIT)
     return members.agg(F.min("invoicedate").alias("first_sale"), F.max("invoicedate").alias("last_sale"))
 
 

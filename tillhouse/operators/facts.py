@@ -3,14 +3,19 @@
 from collections.abc import Iterable, Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import month_start, time_literal, year_month
 from tillhouse.functions.sales import amount, money_total
 from tillhouse.operators.frames import splittable
 from tillhouse.operators.validity import HistoryShape, with_valid_version
-from tillhouse.schemas import FACT_AMOUNT, GRAIN, GRAIN_BY_TIME, MONEY_TOTAL
+from tillhouse.schemas import FACT_AMOUNT, GRAIN, GRAIN_BY_TIME, MONEY_TOTAL, VISIT
+
+
+def fact_amount() -> Column:
+    """The ``line_amount`` of a sale."""
+    return amount().cast(FACT_AMOUNT)
 
 
 def to_grain(lines: DataFrame) -> DataFrame:
@@ -30,7 +35,7 @@ def to_grain(lines: DataFrame) -> DataFrame:
         "quantity",
         "unitprice",
         "country",
-        amount().cast(FACT_AMOUNT).alias("line_amount"),
+        fact_amount().alias("line_amount"),
         "source_lines",
         (F.col("_staged") - amount()).cast(MONEY_TOTAL).alias("discarded_amount"),
     )
@@ -58,6 +63,16 @@ def resolve_keys(lines: DataFrame, lookups: Iterable[DataFrame], how: str = "inn
     return keyed.drop("full_date")
 
 
+def with_visit_keys(sales: DataFrame, keyed_visits: DataFrame) -> DataFrame:
+    """Give each sale the keys that ``resolve_keys`` found for its visit, or nulls.
+
+    This shuffles the sales once, where resolving them directly would do so for every large dimension.
+    """
+    day = {"full_date": F.to_date("invoicedate")}
+    keys = splittable(keyed_visits.withColumns(day).drop("invoicedate"), VISIT)
+    return sales.withColumns(day).join(keys, list(VISIT), "left").drop(*day)
+
+
 def mark_loaded(lines: DataFrame, facts: DataFrame) -> DataFrame:
     """Add ``already_loaded``: whether a fact of the line's grain exists."""
     loaded = splittable(facts.select(*GRAIN).distinct(), GRAIN[:1]).withColumn("already_loaded", F.lit(True))

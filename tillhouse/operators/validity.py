@@ -6,6 +6,9 @@ row at most. Sales are then joined on the product, with the period as a further
 That join costs sales times versions, which is quadratic for a best seller with a long history. So
 long histories are grouped into pages of neighbouring stretches: one join finds a sale's page, and
 the next compares the sale with that page alone. The sales themselves are only ever joined.
+
+A sale that finds no later page belongs to the first, so the list of pages leaves out all short histories.
+It is then usually small enough to broadcast, and the sales are shuffled only once.
 """
 
 from collections.abc import Sequence
@@ -22,6 +25,8 @@ from tillhouse.session import materialize
 
 # The most versions, or pages of them, that one join compares a sale with.
 PAGE_SIZE = 128
+# This many pages make a hash table of about 50 MB.
+BROADCAST_PAGES = 400_000
 
 
 @dataclass(frozen=True)
@@ -116,12 +121,14 @@ def _join_by_pages(rows: DataFrame, stretches: DataFrame, most: int) -> DataFram
     keys = ("stockcode", "_page")
     rows = rows.withColumn("_page", F.lit(0))
     for size in reversed(sizes):
-        pages = (
-            in_pages(size * PAGE_SIZE)
-            .groupBy(*keys, F.expr(f"(_number - 1) div {size} as _inner_page"))
-            .agg(F.min("_from").alias("_from"), F.max_by("_to", "_from").alias("_to"))
+        later = in_pages(size * PAGE_SIZE).where(F.col("_number") > size)
+        pages = later.groupBy(*keys, F.expr(f"(_number - 1) div {size} as _inner_page")).agg(
+            F.min("_from").alias("_from"), F.max_by("_to", "_from").alias("_to")
         )
-        rows = _join_periods(rows, pages, keys).drop("_page").withColumnRenamed("_inner_page", "_page")
+        if later.where(f"(_number - 1) % {size} = 0").count() <= BROADCAST_PAGES:
+            pages = F.broadcast(pages)
+        found = _join_periods(rows, pages, keys)
+        rows = found.withColumn("_page", F.expr("coalesce(_inner_page, 0)")).drop("_inner_page")
     return _join_periods(rows, in_pages(PAGE_SIZE), keys).drop("_page", "_number")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import HistoryError, ValidationError
 from tillhouse.operators.dimensions import assign_keys, new_members, visits, with_calendar
-from tillhouse.operators.facts import repoint, resolve_keys, since
+from tillhouse.operators.facts import fact_amount, repoint, resolve_keys, since, with_visit_keys
 from tillhouse.operators.frames import having_keys, narrow, splittable
 from tillhouse.operators.history import merge_versions
 from tillhouse.operators.history_checks import blocking_products, history_checks, history_outline
@@ -195,8 +195,11 @@ def _rewrite_moved_facts(draft: Draft, history: MergedHistory) -> list[str]:
 
 def _add_facts(draft: Draft, sales: DataFrame, scope: Scope, history: MergedHistory) -> DataFrame:
     versioned = with_valid_version(sales, history.versions, shape=history.shape)
+    members = scope.visits.selectExpr("invoiceno", "customerid", "country", "first_sale as invoicedate")
     # Outer joins, so that a sale without a key fails the checks instead of vanishing.
-    keyed = resolve_keys(versioned, [scope.members_in(draft, table) for table in PLAIN_DIMENSIONS], "left")
+    keys = resolve_keys(members, [scope.members_in(draft, table) for table in PLAIN_DIMENSIONS], "left")
+    # Deriving the wide amount only here keeps it out of the joins' shuffles.
+    keyed = with_visit_keys(versioned, keys).withColumn("line_amount", fact_amount())
     facts = keyed.selectExpr("*", "version.product_key", "1 as line_count").select(*FACT_SALES.names[1:])
     numbered = assign_keys(facts, "sales_key", highest_key(draft, "fact_sales"), GRAIN_BY_TIME)
     return write_table(draft, "fact_sales", numbered)[0]

@@ -45,6 +45,8 @@ REQUIRED_COLUMNS = (
 GRAIN = ("invoiceno", "stockcode", "customerid", "invoicedate")
 # The same columns for grouping and sorting: times compare fastest, and facts are stored in their order.
 GRAIN_BY_TIME = ("invoicedate", "invoiceno", "stockcode", "customerid")
+# The lines that agree in these have the same key in every dimension without history.
+VISIT = ("invoiceno", "customerid", "country", "full_date")
 
 # Stands for a missing customer, description or country, and is an ordinary member downstream.
 NOT_AVAILABLE = "N/A"
