@@ -1,12 +1,15 @@
 import random
+import string
+from itertools import product
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import pre_tokenizers
+from tokenizers import AddedToken, normalizers, pre_tokenizers
 
 from tests.llm.corpus import documents, prose, vocabulary, with_clashing_columns
 from tests.support import rows_of
@@ -38,6 +41,12 @@ def by_tree(text: str, leaf_size: int, encode, encode_window=None) -> list[int]:
     return concatenate(leaves, encode_window or encode)[1].tolist()
 
 
+def sent_to_library(encoder: Encoder, text: str) -> list[str]:
+    with patch.object(encoder, "_tokenizer", wraps=encoder._tokenizer) as library:
+        encoder.encode(pa.array([text]))
+    return [word for call in library.encode.call_args_list for word in call.args[0]]
+
+
 @settings(deadline=None, max_examples=200)
 @given(st.lists(st.none() | TEXTS, min_size=1, max_size=4))
 def test_remembered_words_encode_and_decode_like_the_library(loaded, texts):
@@ -70,6 +79,35 @@ def test_a_vocabulary_that_cannot_be_cut_at_words_gets_whole_texts():
     assert ids.to_pylist() == [library_ids(tokenizer, text) for text in texts]
 
 
+def test_half_a_million_words_go_to_the_library_only_once():
+    encoder = Encoder(vocabulary(BYTE_VOCABULARY)[1].to_str())
+    text = " ".join(map(str, range(500_000)))
+    assert [len(sent_to_library(encoder, text)) for _ in range(2)] == [500_000, 0]
+
+
+def test_a_word_is_not_encoded_again_for_other_punctuation():
+    encoder = Encoder(vocabulary(BYTE_VOCABULARY)[1].to_str())
+    assert sent_to_library(encoder, " till, till. till shop. shop,") == [" till", ",", ".", " shop"]
+
+
+@pytest.mark.parametrize(
+    "added, normalizer",
+    [
+        ([], None),
+        (["e.g"], None),
+        ([AddedToken("the", single_word=True)], None),
+        ([], normalizers.Replace("e,", "o")),
+    ],
+)
+def test_punctuation_after_words_equals_the_library(added, normalizer):
+    _, tokenizer = vocabulary(BYTE_VOCABULARY)
+    tokenizer.add_tokens(added)
+    tokenizer.normalizer = normalizer
+    texts = list(map("".join, product([*FRAGMENTS, " the", "Z"], string.punctuation, [*FRAGMENTS, "", "s", "g"])))
+    ids = to_lists(*Encoder(tokenizer.to_str()).encode(pa.array(texts)))
+    assert ids.to_pylist() == [library_ids(tokenizer, text) for text in texts]
+
+
 def test_odd_rows_equal_the_library(spark, loaded):
     path, tokenizer, _ = loaded
     long, jumble = prose(1, 30_000), "".join(random.Random(0).choices(FRAGMENTS, k=5000))

@@ -1,6 +1,7 @@
 """A ``tokenizers`` vocabulary inside a task, with a memory for the words it has already encoded."""
 
 import os
+import string
 from functools import cached_property, lru_cache
 from itertools import chain
 
@@ -9,13 +10,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from tillhouse.errors import SettingsError
 from tillhouse.llm.ragged import from_lists, offsets_of, raw_bytes, to_binaries, to_lists
+from tillhouse.llm.word_memory import WordMemory
 
-_REMEMBERED_WORDS = 400_000
-_LONGEST_REMEMBERED = 40
 _WORDS_PER_CALL = 256
 # The second last byte of every white space character that takes several bytes in UTF-8.
 _WIDE_SPACE_BYTES = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
@@ -46,7 +46,8 @@ class Encoder:
     """Encodes exactly as the library does without added special tokens, truncation and padding.
 
     No token of the usual BPE vocabularies reaches from a word into the white space after it. Texts are
-    cut there, and only new words go to the library. Any other vocabulary gets whole texts.
+    cut there, and only new words go to the library. Any other vocabulary gets whole texts. Where the library
+    is certain to part a word from the punctuation after it, the two are remembered apart.
 
     With ``specials_as_text`` no text can produce a special id, even by spelling it out.
     """
@@ -58,8 +59,9 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = specials_as_text
-        self._remembered: dict[str, bytes] = {}
-        probe_words = _cut_after_words(pa.array([_PROBE]))[0].to_pylist()
+        self._memory = WordMemory()
+        self._marks = _parting_marks(self._tokenizer)
+        probe_words = _cut_after_words(pa.array([_PROBE]), self._marks)[0].to_pylist()
         self._by_word = self.encode_one(_PROBE) == list(chain(*map(self.encode_one, probe_words)))
 
     def encode_one(self, text: str) -> list[int]:
@@ -69,31 +71,22 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and their offsets; a null is empty."""
         if self._by_word:
-            words, first_words = _cut_after_words(texts)
+            words, first_words = _cut_after_words(texts, self._marks)
         else:
             words, first_words = texts.fill_null(""), np.arange(len(texts) + 1)
         distinct = words.dictionary_encode()
-        packed = pa.array(self._packed_ids(distinct.dictionary.to_numpy(False).tolist()), pa.large_binary())
+        packed = self._memory.packed_ids(distinct.dictionary, self._packed_ids)
         data, offsets = raw_bytes(packed.take(distinct.indices))
         return data.view(np.int32), offsets[first_words] // 4
 
-    def _packed_ids(self, words: list[str]) -> list[bytes]:
-        packed = list(map(self._remembered.get, words))
-        unknown = [place for place, ids in enumerate(packed) if ids is None]
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            places = unknown[start : start + _WORDS_PER_CALL]
-            new_words = [words[place] for place in places]
-            encoded = self._tokenizer.encode(new_words, is_pretokenized=True, add_special_tokens=False)
-            counts = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(places))
-            new_ids = to_binaries(np.array(encoded.ids, np.int32), offsets_of(counts)).to_numpy(False)
-            for place, word, ids in zip(places, new_words, new_ids):
-                packed[place] = ids
-                if len(word) <= _LONGEST_REMEMBERED:
-                    self._remembered[word] = ids
-        # Frequent words are met early, so the latest ones are the cheapest to forget.
-        while len(self._remembered) > _REMEMBERED_WORDS:
-            self._remembered.popitem()
-        return packed
+    def _packed_ids(self, words: pa.Array) -> pa.BinaryArray:
+        ids, counts = [np.zeros(0, np.int32)], np.zeros(len(words), np.int64)
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            some = words[start : start + _WORDS_PER_CALL].to_numpy(False).tolist()
+            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            counts[start : start + len(some)] = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some))
+            ids.append(np.array(encoded.ids, np.int32))
+        return to_binaries(np.concatenate(ids), offsets_of(counts))
 
     @cached_property
     def highest_id(self) -> int:
@@ -115,13 +108,34 @@ class Encoder:
         return pa.array([self._tokenizer.decode(own, skip_special_tokens=False) for own in each], pa.string())
 
 
-def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut before each space or line feed that follows a word. Also gives each text's first piece."""
+def _parting_marks(tokenizer: Tokenizer) -> list[int]:
+    """The punctuation bytes before which the library starts afresh whenever they follow a letter.
+
+    The built-in byte-level pattern does so for all of them, unless a normalizer or an added token gets there first.
+    """
+    splitter = tokenizer.pre_tokenizer
+    if tokenizer.normalizer is not None or not (isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex):
+        return []
+    added = tokenizer.get_added_tokens_decoder().values()
+    if any(token.single_word for token in added):
+        return []
+    return [ord(mark) for mark in string.punctuation if not any(mark in token.content for token in added)]
+
+
+def _cut_after_words(texts: pa.Array, marks: list[int]) -> tuple[pa.Array, np.ndarray]:
+    """Cut before each space or line feed that follows a word, and before ``marks`` that follow an ASCII letter.
+
+    Also gives each text's first piece.
+    """
     data, bounds = raw_bytes(texts)
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-1] = ((data[1:] == 0x20) | (data[1:] == 0x0A)) & (data[:-1] > 0x20)
     after_wide = np.flatnonzero(cut[1:] & (data >= 0x80)) + 1
     cut[after_wide[_WIDE_SPACE_BYTES[data[after_wide - 2]]]] = False
+    if marks:
+        letter = (data | 0x20) - np.uint8(0x61) < 26
+        after_letter = np.flatnonzero(letter[:-1] & ~letter[1:] & ~cut[1:-1]) + 1
+        cut[after_letter] = np.isin(data[after_letter], marks)
     cut[bounds] = True
     starts = np.flatnonzero(cut)
     pieces = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
